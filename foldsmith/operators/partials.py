@@ -1,0 +1,50 @@
+"""Adding up the model-sized partial results of many tasks, as ``treeAggregate`` does for RDDs.
+
+A partial result is any object with ``+``, such as a gradient or a set of moments. It travels as a
+row of a key, the ``part`` of the table that it covers, and its pickled ``value``.
+"""
+
+from __future__ import annotations
+
+import math
+import operator
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FAN_IN = 32
+
+
+def as_batches(key: str, results: Mapping[Any, Any]) -> Iterator[pa.RecordBatch]:
+    """Inside a task, its results by key as rows."""
+    if results:
+        parts = [TaskContext.get().partitionId()] * len(results)
+        values = [pickle.dumps(result) for result in results.values()]
+        yield pa.RecordBatch.from_pydict({key: list(results), "part": parts, "value": values})
+
+
+def total(values: Sequence[bytes]) -> Any:
+    """The sum of pickled results, or ``None`` if there are none."""
+    # Sorting fixes the order of the additions, whatever order a shuffle delivered them in.
+    return reduce(operator.add, map(pickle.loads, sorted(values))) if values else None
+
+
+def _merge_group(group: pa.Table) -> pa.Table:
+    merged = pickle.dumps(total(group["value"].to_pylist()))
+    return group.slice(0, 1).set_column(2, "value", pa.array([merged]))
+
+
+def merge(partials: DataFrame, parts: int, down_to: int = 1) -> DataFrame:
+    """Reduce the ``parts`` results of each key to at most ``down_to``, ``FAN_IN`` at a time."""
+    key = partials.columns[0]
+    while parts > down_to:
+        grouped = partials.withColumn("part", F.expr(f"part div {FAN_IN}")).groupBy(key, "part")
+        partials = grouped.applyInArrow(_merge_group, partials.schema)
+        parts = math.ceil(parts / FAN_IN)
+    return partials

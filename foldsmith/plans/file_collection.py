@@ -1,0 +1,256 @@
+"""Preparing and benchmarking a whole folder of raw datasets, each with its own columns.
+
+The number of files grows with the folder and one file may dwarf the rest, so nothing here loops
+over files: schemas, dictionaries and even the fitted models are tables keyed by ``file_name``.
+"""
+
+from __future__ import annotations
+
+import itertools
+import operator
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldsmith.functions.matrices import to_matrix
+from foldsmith.learning.moments import MomentLearner, Moments
+from foldsmith.learning.table import Rows
+from foldsmith.operators import partials
+from foldsmith.operators.folds import DEFAULT_SEED, stratified_folds
+from foldsmith.operators.joins import lookup
+from foldsmith.operators.metrics import binary_metrics
+from foldsmith.operators.preparation import with_codes
+from foldsmith.session import checkpointed, ship_package, shuffle_partitions
+from foldsmith.sources import arff, delimited
+
+LINE = ["file_name", "line_no"]
+LINES_PER_CHUNK = 2048
+
+
+class RawFiles(NamedTuple):
+    """Parsed files of any format.
+
+    ``rows`` has each data line's ``line``, ``problem`` and ``fields``. ``layouts`` has each file's
+    ``columns``, an array of ``name`` and ``kind``.
+    """
+
+    rows: DataFrame
+    layouts: DataFrame
+
+    def union(self, other: RawFiles) -> RawFiles:
+        """The files of both."""
+        return RawFiles(self.rows.union(other.rows), self.layouts.union(other.layouts))
+
+    def malformed(self) -> DataFrame:
+        """The lines that don't fit their file's header."""
+        return self.rows.where("problem IS NOT NULL").select(*LINE, "line", "problem")
+
+    def prepared_layouts(self) -> DataFrame:
+        """``layouts`` without the dates, which no learner takes and :func:`prepare` leaves out."""
+        return self.layouts.withColumn("columns", F.expr("filter(columns, c -> c.kind != 'date')"))
+
+
+_ROW_COLUMNS = (*LINE, "line", "problem", "fields")
+_NAMES_AND_KINDS = "transform(columns, c -> struct(c.name AS name, c.kind AS kind)) AS columns"
+
+
+def arff_files(lines: DataFrame) -> RawFiles:
+    """The ARFF files among ``lines``, typed by their headers."""
+    layouts = arff.layouts(lines)
+    rows = checkpointed(arff.parse(lines, layouts).select(*_ROW_COLUMNS))
+    return RawFiles(rows, layouts.selectExpr("file_name", _NAMES_AND_KINDS))
+
+
+def csv_files(lines: DataFrame) -> RawFiles:
+    """The CSV files among ``lines``, typed by their values."""
+    headers = delimited.headers(lines)
+    rows = checkpointed(delimited.parse(lines, headers).select(*_ROW_COLUMNS))
+    layouts = (
+        delimited.column_profile(rows, headers)
+        .groupBy("file_name")
+        .agg(F.expr("sort_array(collect_list(struct(position, name, kind))) AS columns"))
+    )
+    return RawFiles(rows, checkpointed(layouts.selectExpr("file_name", _NAMES_AND_KINDS)))
+
+
+def prepare(files: RawFiles, fill: int = 0) -> DataFrame:
+    """Every sound line as numeric ``cells``: gaps filled, and texts coded per file and column."""
+    sound = files.rows.where("problem IS NULL").select(*LINE, "fields")
+    kinds = files.layouts.selectExpr("file_name", "columns.kind AS kinds")
+    paired = "zip_with(fields, kinds, (text, kind) -> named_struct('text', text, 'kind', kind))"
+    typed = lookup(sound, kinds, ["file_name"]).selectExpr(
+        *LINE, f"filter({paired}, c -> c.kind != 'date') AS cells"
+    )
+    texts = (
+        typed.select(*LINE, F.posexplode_outer("cells").alias("position", "cell"))
+        .where("cell.kind IN ('nominal', 'string')")
+        .select(*LINE, "position", F.coalesce("cell.text", F.lit(str(fill))).alias("value"))
+    )
+    entry = ["file_name", "position", "value"]
+    dictionary = checkpointed(with_codes(texts.select(*entry).distinct(), entry[:2]))
+    codes = (
+        lookup(texts, dictionary, entry)
+        .groupBy(*LINE)
+        .agg(F.expr("map_from_entries(collect_list(struct(position, code))) AS codes"))
+    )
+    number = f"""CASE
+        WHEN c.kind IN ('nominal', 'string') THEN double(codes[i])
+        WHEN c.text IS NULL THEN double({fill:d})
+        WHEN c.kind = 'boolean' THEN double(boolean(c.text))
+        ELSE double(c.text)
+    END"""
+    return typed.join(codes, LINE, "left").selectExpr(
+        *LINE, f"transform(cells, (c, i) -> {number}) AS cells"
+    )
+
+
+def two_class_datasets(
+    prepared: DataFrame, layouts: DataFrame, label: str, min_class_rows: int
+) -> DataFrame:
+    """Per file: its size, where its label is, and the ``reason`` if it isn't a 0/1 dataset."""
+    is_label = F.transform("columns", lambda c: (c["name"] == label) & (c["kind"] == "numeric"))
+    located = layouts.withColumn("is_label", is_label).selectExpr(
+        "file_name",
+        "size(columns) - 1 AS n_features",
+        """if(size(filter(is_label, b -> b)) = 1, int(array_position(is_label, true)) - 1, NULL)
+            AS label_at""",
+    )
+    counts = (
+        lookup(prepared, located, ["file_name"])
+        .selectExpr("file_name", "get(cells, label_at) AS label")
+        .groupBy("file_name")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(label = 0) AS zeros"),
+            F.expr("count_if(label = 1) AS ones"),
+        )
+    )
+    reason = f"""CASE
+        WHEN label_at IS NULL THEN 'no_single_numeric_label'
+        WHEN n_features = 0 THEN 'no_features'
+        WHEN zeros + ones < n_rows THEN 'label_not_0_or_1'
+        WHEN nvl(least(zeros, ones), 0) < {min_class_rows:d} THEN 'class_too_small'
+    END AS reason"""
+    described = located.join(counts, "file_name", "left")
+    return described.selectExpr("file_name", "n_rows", "n_features", "label_at", reason)
+
+
+@dataclass(frozen=True)
+class _FoldMoments:
+    """The moments of each fold of one file."""
+
+    folds: tuple[Moments, ...]
+
+    @classmethod
+    def of(cls, parcel: bytes, with_scatter: bool) -> _FoldMoments:
+        return cls(tuple(Moments.of(rows, 2, with_scatter) for rows in pickle.loads(parcel)))
+
+    def __add__(self, other: _FoldMoments) -> _FoldMoments:
+        return _FoldMoments(tuple(map(operator.add, self.folds, other.folds)))
+
+    def training_sides(self) -> Iterator[Moments]:
+        for fold in range(len(self.folds)):
+            yield reduce(operator.add, self.folds[:fold] + self.folds[fold + 1 :])
+
+
+def _pack_parcels(folds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each run of rows from one file into a parcel: its rows, fold by fold."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_name"])
+        parcels = []
+        for start, end in itertools.pairwise([0, *runs.run_ends.to_pylist()]):
+            run = batch.slice(start, end - start)
+            ids, y, fold = (run[name].to_numpy() for name in ("line_no", "label", "fold"))
+            rows = Rows(ids, to_matrix(run["features"]), y, np.ones(len(y)))
+            by_fold = [Rows(*(part[fold == f + 1] for part in rows)) for f in range(folds)]
+            parcels.append(pickle.dumps(by_fold))
+        yield pa.RecordBatch.from_pydict({"file_name": runs.values, "parcel": parcels})
+
+
+def _sum_parcels(with_scatter: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for file_name, of_file in itertools.groupby(rows, lambda row: row["file_name"]):
+        moments = (_FoldMoments.of(row["parcel"], with_scatter) for row in of_file)
+        yield from partials.as_batches("file_name", {file_name: reduce(operator.add, moments)})
+
+
+def _fit_files(
+    learners: Sequence[MomentLearner], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def fit(moments: bytes) -> bytes:
+        sides = pickle.loads(moments).training_sides()
+        return pickle.dumps([[stage.from_moments(side) for stage in learners] for side in sides])
+
+    for batch in batches:
+        models = [fit(moments) for moments in batch["value"].to_pylist()]
+        yield pa.RecordBatch.from_pydict({"file_name": batch["file_name"], "models": models})
+
+
+def _predict_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        folds = enumerate(zip(pickle.loads(row["parcel"]), pickle.loads(row["models"])), 1)
+        pieces = [
+            np.broadcast_arrays(learner, fold, rows.y, model.predict(rows.x))
+            for fold, (rows, models) in folds
+            for learner, model in enumerate(models)
+        ]
+        scored = np.hstack(pieces, dtype=float)
+        columns = [pa.repeat(row["file_name"], scored.shape[1]), *scored]
+        yield pa.record_batch(columns, ["file_name", "learner", "fold", "label", "prediction"])
+
+
+def benchmark(
+    prepared: DataFrame,
+    datasets: DataFrame,
+    learners: Sequence[MomentLearner],
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Cross-validate closed-form learners on every dataset: one row per file, learner and fold.
+
+    ``datasets`` holds the accepted rows of :func:`two_class_datasets`. Models are fitted on the
+    executors from per-fold moments, and joined back to parcels of their own file's rows.
+    """
+    if any(learner.needs_fourth_powers for learner in learners):
+        raise ValueError("a file benchmark takes learners that need only means and covariances")
+    ship_package(prepared.sparkSession)
+    tasks = shuffle_partitions(prepared.sparkSession)
+    located = lookup(prepared, datasets.select("file_name", "label_at"), ["file_name"])
+    examples = located.selectExpr(
+        *LINE,
+        "int(get(cells, label_at) = 1) AS label",
+        "filter(cells, (c, i) -> i != label_at) AS features",
+    )
+    parcels = checkpointed(
+        stratified_folds(examples, ["file_name", "label"], folds, key="line_no", seed=seed)
+        .repartition(tasks, "file_name", F.expr(f"line_no div {LINES_PER_CHUNK}"))
+        .sortWithinPartitions(*LINE)
+        .mapInArrow(partial(_pack_parcels, folds), "file_name string, parcel binary")
+    )
+    moments = parcels.mapInArrow(
+        partial(_sum_parcels, any(learner.needs_scatter for learner in learners)),
+        "file_name string, part bigint, value binary",
+    )
+    models = partials.merge(moments, tasks).mapInArrow(
+        partial(_fit_files, learners), "file_name string, models binary"
+    )
+    predictions = lookup(parcels, checkpointed(models), ["file_name"]).mapInArrow(
+        _predict_parcels,
+        "file_name string, learner double, fold double, label double, prediction double",
+    )
+    learner = F.col("learner").cast("int")
+    described = {
+        "algorithm": F.get(F.lit([stage.name for stage in learners]), learner),
+        "params": F.get(F.lit([stage.params for stage in learners]), learner),
+        "fold": F.col("fold").cast("int"),
+    }
+    scores = binary_metrics(predictions, ["file_name", "learner", "fold"])
+    return scores.withColumns(described).drop("learner")
