@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.jobs.inputs import Destination, numeric_screenings
-from foldsmith.jobs.reports import stored_results
+from foldsmith.jobs.inputs import Destination, numeric_screenings, stored_results
 from foldsmith.jobs.trials import trial
 from foldsmith.learning.bayes import BernoulliNaiveBayes, GaussianNaiveBayes
 from foldsmith.learning.boosting import AdaBoost

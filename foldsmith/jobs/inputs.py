@@ -13,6 +13,7 @@ from foldsmith.learning.stage import Learner, SplitData
 from foldsmith.learning.table import TrainingTable
 from foldsmith.operators.metrics import BINARY, MULTICLASS
 from foldsmith.operators.preparation import fill_missing
+from foldsmith.operators.selection import run_results
 from foldsmith.plans.search import Search
 from foldsmith.session import new_folder
 from foldsmith.sources.outputs import Output
@@ -92,3 +93,11 @@ def two_class_specimens(spark: SparkSession, data_dir: str) -> Dataset:
     """The specimens that have a class; the label says whether it is 1."""
     labelled = load(spark, data_dir, "specimens").where(f"{LABEL} IS NOT NULL")
     return Dataset("specimens", with_binary_label(labelled), SPECIMEN_FEATURES, BINARY)
+
+
+def stored_results(
+    spark: SparkSession, data_dir: str, metric: str = "roc_auc", run_file: str | None = None
+) -> DataFrame:
+    """The workspace's fold results that have ``metric``, for one run or for all."""
+    tables = (load(spark, data_dir, name) for name in ("fold_results", "split_configs"))
+    return run_results(*tables, metric, run_file)

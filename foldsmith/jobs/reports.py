@@ -6,21 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldsmith.jobs.inputs import Destination
+from foldsmith.jobs.inputs import Destination, stored_results
 from foldsmith.operators import selection
 from foldsmith.operators.metrics import CLASSIFICATION_METRICS, METRICS, REGRESSION
 from foldsmith.session import in_parallel
 from foldsmith.sources.tables import load
 
 
-def stored_results(
-    spark: SparkSession, data_dir: str, metric: str = "roc_auc", run_file: str | None = None
-) -> DataFrame:
-    """The workspace's fold results that have ``metric``, for one run or for all."""
-    tables = (load(spark, data_dir, name) for name in ("fold_results", "split_configs"))
-    return selection.run_results(*tables, metric, run_file)
-
-
 def _write_report(
     data_dir: str, run_file: str | None, metrics: Sequence[str], deciding: str, to: Destination
 ) -> DataFrame:

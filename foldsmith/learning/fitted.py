@@ -6,6 +6,7 @@ That is all it takes for them to be saved and loaded.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -47,6 +48,13 @@ class FeatureMap(Fitted):
         return incoming
 
 
+def apply_maps(maps: Iterable[FeatureMap], x: np.ndarray) -> np.ndarray:
+    """Pass rows through feature maps, in order."""
+    for feature_map in maps:
+        x = feature_map.apply(x)
+    return x
+
+
 class Model(Fitted):
     """A fitted classifier or regressor."""
 

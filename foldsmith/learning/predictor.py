@@ -22,7 +22,7 @@ from foldsmith.functions.labels import class_at
 from foldsmith.functions.matrices import to_lists, to_matrix
 from foldsmith.functions.names import quoted
 from foldsmith.functions.numbers import all_finite, feature_array
-from foldsmith.learning.fitted import FeatureMap, Fitted, Model, TableModel
+from foldsmith.learning.fitted import FeatureMap, Fitted, Model, TableModel, apply_maps
 from foldsmith.learning.stage import PreProcessing
 from foldsmith.operators.preparation import encode_texts, fill_missing, text_columns, text_dictionary
 from foldsmith.session import ship_package
@@ -98,10 +98,7 @@ class Predictor(Fitted):
         maps = self.maps
 
         def mapped(features: pa.Array) -> np.ndarray:
-            x = to_matrix(features)
-            for feature_map in maps:
-                x = feature_map.apply(x)
-            return x
+            return apply_maps(maps, to_matrix(features))
 
         def through_maps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (to_lists(mapped(batch)) for batch in batches)

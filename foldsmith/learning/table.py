@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import class_at
 from foldsmith.functions.matrices import divide, to_lists, to_matrix
-from foldsmith.learning.fitted import FeatureMap
+from foldsmith.learning.fitted import FeatureMap, apply_maps
 from foldsmith.learning.stage import SplitData
 from foldsmith.operators import partials
 from foldsmith.operators.folds import DEFAULT_SEED, shuffled_positions
@@ -44,6 +44,8 @@ _BLOCK_SCHEMA = "ids binary, x binary, y binary, positions binary"
 _PARTIAL_SCHEMA = "slot bigint, part bigint, value binary"
 _ROW_SCHEMA = "side int, row_id bigint, label double, features array<double>, weight double"
 
+Weigher = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Block(NamedTuple):
     """A batch of cached rows, with their shuffled position in each repetition."""
@@ -80,7 +82,8 @@ class Side:
     names: tuple[str, ...]
     seed: int
     maps: tuple[FeatureMap, ...] = ()
-    weigher: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    weigher: Weigher | None = None
+    maps_before_weigher: int = 0
     memo: dict = field(default_factory=dict)
 
     @property
@@ -109,14 +112,18 @@ class Side:
         names = feature_map.names(self.names)
         return replace(self, maps=(*self.maps, feature_map), names=names, memo={})
 
+    def weighted(self, weigher: Weigher, seed: int) -> Side:
+        """This side with row weights that are a function of its present features and the label."""
+        return replace(self, weigher=weigher, maps_before_weigher=len(self.maps), seed=seed)
+
     def rows(self, block: Block, held_out: bool = False) -> Rows:
         """The training rows of a block, or its test rows if ``held_out``."""
         in_fold = block.positions[:, self.rep - 1] % self.folds + 1 == self.fold
         chosen = np.flatnonzero(in_fold == held_out)
         x, y = block.x.take(chosen, axis=0), block.y[chosen]
-        for feature_map in self.maps:
-            x = feature_map.apply(x)
+        x = apply_maps(self.maps[: self.maps_before_weigher], x)
         weight = np.ones(len(y)) if held_out or not self.weigher else self.weigher(x, y)
+        x = apply_maps(self.maps[self.maps_before_weigher :], x)
         return Rows(block.ids[chosen], x, y, weight)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldsmith.functions.names import quoted
 from foldsmith.session import checkpointed
 
 SLICE = "_slice"
@@ -24,9 +25,10 @@ def _range_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def _slice_offsets(sliced: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    group = [quoted(name) for name in keys]
+    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.groupBy(*keys, SLICE)
+        sliced.groupBy(*group, SLICE)
         .agg(F.sum(weight).alias("_size"))
         .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
     )
@@ -44,7 +46,7 @@ def number_slices(
     """Add each row's position in its group, given a ``SLICE`` column that rises with ``order``."""
     offsets = _slice_offsets(sliced, keys, F.lit(1)).where("_offset > 0").drop("_size")
     numbering = F.rank() if ties_share else F.row_number()
-    in_slice = numbering.over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    in_slice = numbering.over(Window.partitionBy(*map(quoted, keys), SLICE).orderBy(*order))
     return (
         sliced.withColumn("_in_slice", in_slice)
         .join(offsets, [*keys, SLICE], "left")

@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldsmith.functions.numbers import COMPARED_DECIMALS
 from foldsmith.learning.evaluation import held_out_predictions, permutation_importances
@@ -119,7 +120,7 @@ def fold_predictions(table: TrainingTable, folds: Sequence[Fold]) -> DataFrame:
     names = [(job, fold.chain.id, fold.file_id) for job, fold in enumerate(folds)]
     named = local_frame(table.spark, names, "job int, chain_id string, file_id int")
     predictions = held_out_predictions(table, [(fold.model, fold.side) for fold in folds])
-    return named.hint("broadcast").join(predictions, "job").drop("job")
+    return F.broadcast(named).join(predictions, "job").drop("job")
 
 
 class TrainedFolds:

@@ -58,7 +58,7 @@ def export_folds(
     spark = frame.sparkSession
     labelled = F.isnotnull(quoted(label))
     dealt = stratified_folds(
-        frame.where(labelled), [quoted(label)], folds, key=key, repetitions=repetitions, seed=seed
+        frame.where(labelled), [label], folds, key=key, repetitions=repetitions, seed=seed
     )
     numbers = range(1, folds + 1)
     manifest = {
