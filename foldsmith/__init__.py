@@ -1 +1,49 @@
-"""Model selection for large tables, as Spark jobs."""
+"""Cross-validated model selection for large tables, as Spark jobs."""
+
+from foldsmith.learning.bayes import BernoulliNaiveBayes, GaussianNaiveBayes
+from foldsmith.learning.boosting import AdaBoost
+from foldsmith.learning.discriminant import (
+    LinearDiscriminantAnalysis,
+    QuadraticDiscriminantAnalysis,
+)
+from foldsmith.learning.elimination import RecursiveElimination
+from foldsmith.learning.kernel import KernelSVC, NuSVC
+from foldsmith.learning.linear import LinearSVC, LogisticRegression
+from foldsmith.learning.networks import AdamNetwork, SgdNetwork
+from foldsmith.learning.pca import PCA, RandomizedPCA
+from foldsmith.learning.predictor import Predictor
+from foldsmith.learning.stage import PreProcessing, SplitData
+from foldsmith.learning.trees import DecisionTree, RandomForest
+from foldsmith.plans.search import Search, SearchResult
+from foldsmith.plans.submitted import search_from_settings
+from foldsmith.session import build_session
+from foldsmith.sources.datasets import read_dataset
+from foldsmith.sources.outputs import Output
+
+__all__ = [
+    "PCA",
+    "AdaBoost",
+    "AdamNetwork",
+    "BernoulliNaiveBayes",
+    "DecisionTree",
+    "GaussianNaiveBayes",
+    "KernelSVC",
+    "LinearDiscriminantAnalysis",
+    "LinearSVC",
+    "LogisticRegression",
+    "NuSVC",
+    "Output",
+    "PreProcessing",
+    "Predictor",
+    "QuadraticDiscriminantAnalysis",
+    "RandomForest",
+    "RandomizedPCA",
+    "RecursiveElimination",
+    "Search",
+    "SearchResult",
+    "SgdNetwork",
+    "SplitData",
+    "build_session",
+    "read_dataset",
+    "search_from_settings",
+]

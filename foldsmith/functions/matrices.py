@@ -45,6 +45,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Each row's scores as shares that sum to 1."""
+    # NumPy reduces short rows much faster when they are stored column by column.
+    scores = np.asfortranarray(scores)
     shares = np.exp(scores - scores.max(axis=1, keepdims=True))
     return shares / shares.sum(axis=1, keepdims=True)
 
@@ -62,6 +64,7 @@ def dense_scores(
 ) -> np.ndarray:
     """Pass rows through (weights, bias) layers, with ``activation`` after all but the last."""
     for weights, bias in layers[:-1]:
-        x = ACTIVATIONS[activation](x @ weights + bias)
+        x = x @ weights
+        x = ACTIVATIONS[activation](np.add(x, bias, out=x))
     weights, bias = layers[-1]
     return x @ weights + bias

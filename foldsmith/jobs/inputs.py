@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.functions.labels import one_against_rest
-from foldsmith.learning.stage import Learner, SplitData
+from foldsmith.learning.preparation import Preparation
+from foldsmith.learning.stage import Learner, PreProcessing, SplitData
 from foldsmith.learning.table import TrainingTable
 from foldsmith.operators.metrics import BINARY, MULTICLASS
-from foldsmith.operators.preparation import fill_missing
 from foldsmith.operators.selection import run_results
 from foldsmith.plans.search import Search
 from foldsmith.session import new_folder
@@ -36,12 +36,16 @@ class Destination:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Rows with ``row_id``, the ``features`` and the label ``class``."""
+    """Rows with ``row_id``, the ``features`` and the label ``class``.
+
+    With a ``fill`` value the gaps are filled; without one, incomplete rows are left out.
+    """
 
     name: str
     frame: DataFrame
     features: Sequence[str]
     task: str
+    fill: int | None = None
 
     @property
     def classes(self) -> tuple[int, ...]:
@@ -50,15 +54,19 @@ class Dataset:
 
     def table(self, splits: Sequence[SplitData] = (SplitData(),)) -> TrainingTable:
         """The dataset dealt to folds, by default to five."""
-        return TrainingTable(self.frame, LABEL, self.features, splits, classes=self.classes)
+        preparation = None if self.fill is None else Preparation(self.fill)
+        return TrainingTable(
+            self.frame, LABEL, self.features, splits, classes=self.classes, preparation=preparation
+        )
 
     def search(self, learners: Sequence[Learner], output: str | None, **settings: Any) -> Search:
-        """A search over this dataset."""
+        """A search over this dataset; one that fills gaps also encodes any text features."""
         return Search(
             self.frame,
             LABEL,
             learners,
             Destination(self.frame.sparkSession, output, "search").path,
+            preparations=[None if self.fill is None else PreProcessing(fill=self.fill)],
             task=self.task,
             classes=self.classes,
             features=self.features,
@@ -73,15 +81,14 @@ def with_binary_label(frame: DataFrame) -> DataFrame:
 
 
 def raw_screenings(spark: SparkSession, data_dir: str) -> Dataset:
-    """All screenings with their gaps and texts; the label says whether the class is 1."""
+    """All screenings, texts included and gaps as 0; the label says whether the class is 1."""
     frame = with_binary_label(load(spark, data_dir, "screenings"))
-    return Dataset("screenings", frame, SCREENING_FEATURES + SCREENING_TEXTS, BINARY)
+    return Dataset("screenings", frame, SCREENING_FEATURES + SCREENING_TEXTS, BINARY, fill=0)
 
 
 def numeric_screenings(spark: SparkSession, data_dir: str) -> Dataset:
-    """:func:`raw_screenings` with only the ten numeric features, their gaps filled with 0."""
-    frame = fill_missing(raw_screenings(spark, data_dir).frame, 0, SCREENING_FEATURES)
-    return Dataset("screenings", frame, SCREENING_FEATURES, BINARY)
+    """:func:`raw_screenings` with only the ten numeric features."""
+    return replace(raw_screenings(spark, data_dir), features=SCREENING_FEATURES)
 
 
 def specimen_classes(spark: SparkSession, data_dir: str) -> Dataset:

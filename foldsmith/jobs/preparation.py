@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.jobs.inputs import LABEL, Destination
-from foldsmith.learning.predictor import Preparation
+from foldsmith.learning.preparation import Preparation
 from foldsmith.learning.stage import PreProcessing
 from foldsmith.operators import folds, preparation
 from foldsmith.sources.exports import export_folds, lossless_csv
@@ -78,7 +78,8 @@ def repeated_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = load(spark, data_dir, "specimens").select("row_id", LABEL).dropna()
     k = F.col("k")
     return (
-        folds.shuffled_positions(labelled, [LABEL], repetitions=3)
+        folds.Shuffle(labelled, [LABEL], repetitions=3)
+        .positions()
         .withColumn("k", F.explode(F.lit([3, FOLDS])))
         .withColumn("fold", folds.fold_of(F.col("position"), k))
         .withColumn("file_id", folds.pair_id(F.col("rep"), F.col("fold"), k))

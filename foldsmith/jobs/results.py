@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldsmith.jobs.inputs import Destination
 from foldsmith.operators import metrics, registry
 from foldsmith.operators.metrics import BINARY, METRICS, MULTICLASS, REGRESSION
-from foldsmith.operators.preparation import snap_to_labels
+from foldsmith.operators.snapping import snap_to_labels
 from foldsmith.plans import result_store
 from foldsmith.plans.result_store import FOLD, RESULT_KEY
 from foldsmith.sources.exports import export_held_out

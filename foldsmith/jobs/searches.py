@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.feature import MinMaxScaler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +28,14 @@ from foldsmith.learning.discriminant import (
 from foldsmith.learning.elimination import RecursiveElimination
 from foldsmith.learning.kernel import KernelSVC, NuSVC
 from foldsmith.learning.linear import LinearSVC, LogisticRegression
+from foldsmith.learning.mllib import MLlibLearner
 from foldsmith.learning.networks import AdamNetwork, SgdNetwork
 from foldsmith.learning.options import as_text
 from foldsmith.learning.pca import PCA
 from foldsmith.learning.predictor import Predictor
-from foldsmith.learning.stage import PreProcessing, SplitData
+from foldsmith.learning.stage import SplitData
 from foldsmith.learning.trees import DecisionTree, RandomForest
+from foldsmith.operators.folds import DEFAULT_SEED
 from foldsmith.operators.metrics import REGRESSION
 from foldsmith.operators.preparation import fill_missing
 from foldsmith.operators.selection import merit
@@ -63,9 +68,8 @@ def search_binary(spark: SparkSession, data_dir: str, output: str | None = None)
         LinearDiscriminantAnalysis(),
         *QuadraticDiscriminantAnalysis.grid(regularisation=[0.01, 0.1]),
     ]
-    search = raw_screenings(spark, data_dir).search(
-        learners, output, preparations=[PreProcessing()], splits=[SplitData(folds=5, repetitions=2)]
-    )
+    splits = [SplitData(folds=5, repetitions=2)]
+    search = raw_screenings(spark, data_dir).search(learners, output, splits=splits)
     return search.run().leaderboard.select("algorithm", "params", *_BINARY_RANKING)
 
 
@@ -157,9 +161,7 @@ def search_resume(spark: SparkSession, data_dir: str, output: str | None = None)
 def search_then_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search on the raw screenings, then score the arrivals from the winner's model file alone."""
     to = Destination(spark, output, "search")
-    search = raw_screenings(spark, data_dir).search(
-        _GAUSSIAN_LEARNERS, to.path, preparations=[PreProcessing()]
-    )
+    search = raw_screenings(spark, data_dir).search(_GAUSSIAN_LEARNERS, to.path)
     best = search.run().best_model.first()
     if best is None:
         return local_frame(spark, [], "row_id bigint, algorithm string, fold int, prediction int")
@@ -217,6 +219,21 @@ def custom_stage(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def custom_mllib_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Let an MLlib estimator and an MLlib pipeline compete with a built-in learner."""
+    scaled_bayes = [
+        MinMaxScaler(inputCol="features", outputCol="scaled"),
+        NaiveBayes(featuresCol="scaled", modelType="gaussian"),
+    ]
+    learners = [
+        GaussianNaiveBayes(),
+        MLlibLearner("mllib_bayes", Pipeline(stages=scaled_bayes)),
+        MLlibLearner("mllib_tree", DecisionTreeClassifier(maxDepth=5, seed=DEFAULT_SEED)),
+    ]
+    search = numeric_screenings(spark, data_dir).search(learners, output)
+    return search.run().leaderboard.select("algorithm", *_BINARY_RANKING)
+
+
 def custom_regression_search(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 
 from foldsmith.learning import options
 from foldsmith.learning.fitted import FeatureMap, Fitted
-from foldsmith.learning.losses import TubeLoss
+from foldsmith.learning.losses import FIRST_SMOOTHING, TubeLoss
 from foldsmith.learning.newton import Problem, Solution, minimise
 from foldsmith.learning.options import Option
 from foldsmith.learning.stage import Transform
@@ -17,7 +17,7 @@ from foldsmith.learning.table import Side, TrainingTable
 
 TUBE_HALF_WIDTH = 0.1
 TOLERANCE = 5e-4
-COLD_SMOOTHING, WARM_SMOOTHING = 0.5, 0.03
+WARM_SMOOTHING = 0.03
 
 
 @dataclass(frozen=True)
@@ -95,6 +95,6 @@ def _regression(side: Side, selection: Selection) -> Problem:
         TubeLoss(targets, TUBE_HALF_WIDTH),
         ridge=np.append(np.ones(len(selection.kept)), 0),
         start=start,
-        smoothing=COLD_SMOOTHING if start is None else WARM_SMOOTHING,
+        smoothing=FIRST_SMOOTHING if start is None else WARM_SMOOTHING,
         tolerance=TOLERANCE,
     )

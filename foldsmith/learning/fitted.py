@@ -118,6 +118,7 @@ class Unfit(Model):
 
 def most_probable(shares: np.ndarray) -> np.ndarray:
     """The first class of each row whose share is the largest but for floating-point noise."""
+    shares = np.asfortranarray(shares)
     near_top = shares >= shares.max(axis=1, keepdims=True) * (1 - TIE_TOLERANCE)
     return np.where(near_top.any(axis=1), near_top.argmax(axis=1), NO_PREDICTION)
 

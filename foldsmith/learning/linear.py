@@ -77,17 +77,18 @@ class LinearLearner(Classifier):
         costs = self.cost * side.class_weights(self.class_weight)
         signs = (np.where(np.arange(len(costs)) == label, 1, -1) for label in self._labels(side))
         losses = (MarginLoss(costs * sign, self.loss, self.intercept_scale) for sign in signs)
-        return [self._problem(side, loss, side.width + 1) for loss in losses]
+        return [self._problem(side, loss, loss.featureless_fit(side)) for loss in losses]
 
     def _labels(self, side: Side) -> np.ndarray:
         return np.array([1]) if self._is_two_class(side) else side.labels
 
-    def _problem(self, side: Side, loss: Loss, size: int) -> Problem:
+    def _problem(self, side: Side, loss: Loss, start: np.ndarray) -> Problem:
         return Problem(
             side,
             loss,
-            ridge=np.full(size, float(self.penalty == "l2")),
+            ridge=np.full(len(start), float(self.penalty == "l2")),
             lasso=float(self.penalty == "l1"),
+            start=start,
             tolerance=self.tolerance,
             max_passes=self.max_passes,
         )
@@ -136,7 +137,7 @@ class LinearSVC(LinearLearner):
             return super().problems(side)
         costs = self.cost * side.class_weights(self.class_weight)
         loss = JointHingeLoss(side.labels, costs, self.intercept_scale)
-        return [self._problem(side, loss, len(side.labels) * (side.width + 1))]
+        return [self._problem(side, loss, np.zeros(len(side.labels) * (side.width + 1)))]
 
     def _is_two_class(self, side: Side) -> bool:
         return self.multi_class == "ovr" and super()._is_two_class(side)

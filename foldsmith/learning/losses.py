@@ -12,12 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from foldsmith.functions.matrices import sigmoid, softmax
-from foldsmith.learning.table import Rows
+from foldsmith.functions.matrices import divide, sigmoid, softmax
+from foldsmith.learning.table import Rows, Side
 
 LOGISTIC, HINGE, SQUARED_HINGE = "logistic", "hinge", "squared_hinge"
-STEP_SIZES = np.array([0, 1 / 256, 1 / 32, 1 / 8, 1 / 4, 1 / 2, 1])
-NEGLIGIBLE_CURVATURE = 1e-7
+STEP_SIZES = np.array([0, 1 / 64, 1 / 8, 1 / 2, 1])
+FIRST_SMOOTHING = 0.5
+# Rows far from the margin hardly bend the loss, and are left out of the Hessian but not the gradient.
+NEGLIGIBLE_CURVATURE = 0.01
 
 
 class Probe(NamedTuple):
@@ -52,28 +54,40 @@ def upper_triangle(size: int) -> np.ndarray:
     return np.triu(np.ones((size, size), bool))
 
 
-def _with_intercept(x: np.ndarray, scale: float) -> np.ndarray:
-    return np.column_stack([x, np.full(len(x), scale)])
-
-
 def _soft_positive_part(u: np.ndarray, width: float) -> np.ndarray:
-    return np.maximum(u, 0) + width * np.log1p(np.exp(np.abs(u) / -width))
+    return np.maximum(u, 0) + width * np.log(1 + np.exp(np.maximum(np.abs(u) / -width, -50)))
 
 
 def _weighted_gram(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    scaled = x * np.sqrt(weight)[:, None]
+    scaled = x * np.sqrt(weight).astype(x.dtype)[:, None]
     return scaled.T @ scaled
 
 
+class Violations(NamedTuple):
+    """Terms of the form ``offset - sign * ([x, extra] @ parameters)``, each with its ``cost``."""
+
+    x: np.ndarray
+    extra: np.ndarray
+    sign: np.ndarray
+    offset: np.ndarray | float
+    cost: np.ndarray
+
+
 class Loss:
     """A sum over rows that is convex in the model's parameters."""
 
     shape: str = HINGE
 
+    def violations(self, rows: Rows) -> Violations:
+        """By how much each row falls short of what the model should achieve."""
+        raise NotImplementedError
+
     def measure(self, rows: Rows, probe: Probe) -> Measurement:
-        """Sum a function, by ``shape``, of each violation ``offset - a @ parameters``."""
-        a, offset, cost = self.violations(rows)
-        line = (offset - a @ probe.origin) - np.outer(STEP_SIZES, a @ probe.step)
+        """Sum the function that ``shape`` names over the violations."""
+        x, extra, sign, offset, cost = self.violations(rows)
+        weights, others = np.split(np.column_stack([probe.origin, probe.step]), [x.shape[1]])
+        start, change = sign * (x @ weights.astype(x.dtype) + extra @ others).T
+        line = (offset - start) - np.outer(STEP_SIZES, change)
         u = line[-1]
         if self.shape == SQUARED_HINGE:
             values = np.maximum(line, 0) ** 2 @ cost
@@ -87,15 +101,13 @@ class Loss:
         if self.shape == HINGE:
             loss = np.maximum(u, 0) @ cost
             gap = loss - (slope * u) @ cost
-        bent = curvature > NEGLIGIBLE_CURVATURE * curvature.max(initial=0)
-        hessian = _weighted_gram(a[bent], (cost * curvature)[bent])
-        gradient = -(cost * slope) @ a
+        pull = -sign * cost * slope
+        gradient = np.append(pull.astype(x.dtype) @ x, pull @ extra)
+        bent = np.flatnonzero(curvature > NEGLIGIBLE_CURVATURE * divide(curvature.sum(), len(u)))
+        design = np.hstack([x[bent], extra[bent]], dtype=x.dtype)
+        hessian = _weighted_gram(design, (cost * curvature)[bent])
         return Measurement(values, loss, gap, gradient, hessian[upper_triangle(len(gradient))])
 
-    def violations(self, rows: Rows) -> tuple[np.ndarray, np.ndarray | float, np.ndarray]:
-        """The matrix ``a``, the ``offset`` and the cost of each violation."""
-        raise NotImplementedError
-
 
 @dataclass(frozen=True)
 class MarginLoss(Loss):
@@ -109,20 +121,32 @@ class MarginLoss(Loss):
     shape: str = HINGE
     intercept_scale: float = 1.0
 
-    def violations(self, rows: Rows) -> tuple[np.ndarray, float, np.ndarray]:
-        involved = np.flatnonzero(self.costs[rows.y])
-        signed = self.costs[rows.y[involved]]
-        a = _with_intercept(rows.x.take(involved, axis=0), self.intercept_scale)
-        a *= np.sign(signed)[:, None]
-        return a, float(self.shape != LOGISTIC), np.abs(signed) * rows.weight[involved]
+    def violations(self, rows: Rows) -> Violations:
+        signed = self.costs[rows.y] * rows.weight
+        involved = np.flatnonzero(signed) if not signed.all() else slice(None)
+        x, signed = rows.x[involved], signed[involved]
+        constant = np.full((len(x), 1), self.intercept_scale)
+        offset = float(self.shape != LOGISTIC)
+        return Violations(x, constant, np.sign(signed), offset, np.abs(signed))
+
+    def featureless_fit(self, side: Side) -> np.ndarray:
+        """Roughly the best parameters with all weights 0: a head start when one side is rare."""
+        totals = self.costs * side.class_rows
+        log_odds = np.log((1 + totals[totals > 0].sum()) / (1 - totals[totals < 0].sum()))
+        intercept = {
+            LOGISTIC: log_odds,
+            SQUARED_HINGE: np.tanh(log_odds / 2),
+            HINGE: np.tanh(log_odds / 2) + FIRST_SMOOTHING * log_odds,
+        }[self.shape]
+        return np.append(np.zeros(side.width), divide(intercept, self.intercept_scale))
 
 
 class FreeMarginLoss(MarginLoss):
     """The hinge loss of the nu-classifier, whose margin width is one more parameter."""
 
-    def violations(self, rows: Rows) -> tuple[np.ndarray, float, np.ndarray]:
-        a, _, cost = super().violations(rows)
-        return _with_intercept(a, -1), 0.0, cost
+    def violations(self, rows: Rows) -> Violations:
+        fixed = super().violations(rows)
+        return fixed._replace(extra=np.column_stack([fixed.extra, -fixed.sign]), offset=0.0)
 
 
 @dataclass(frozen=True)
@@ -132,11 +156,12 @@ class TubeLoss(Loss):
     targets: np.ndarray | None
     half_width: float
 
-    def violations(self, rows: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        x = _with_intercept(rows.x, 1)
-        target = rows.y if self.targets is None else self.targets[rows.y]
-        offset = np.concatenate([target, -target]) - self.half_width
-        return np.vstack([x, -x]), offset, np.tile(rows.weight, 2)
+    def violations(self, rows: Rows) -> Violations:
+        target = np.tile(rows.y if self.targets is None else self.targets[rows.y], 2)
+        sign = np.repeat([1.0, -1.0], len(rows.y))
+        x, constant = np.vstack([rows.x, rows.x]), np.ones((len(sign), 1))
+        offset = sign * target - self.half_width
+        return Violations(x, constant, sign, offset, np.tile(rows.weight, 2))
 
 
 @dataclass(frozen=True)
@@ -151,7 +176,7 @@ class JointHingeLoss(Loss):
     intercept_scale: float
 
     def measure(self, rows: Rows, probe: Probe) -> Measurement:
-        x = _with_intercept(rows.x, self.intercept_scale)
+        x = np.column_stack([rows.x, np.full(len(rows.x), self.intercept_scale)])
         own = rows.y[:, None] == self.labels
         cost = self.costs[rows.y] * rows.weight
 
@@ -171,7 +196,8 @@ class JointHingeLoss(Loss):
         shares = softmax(u / probe.smoothing)
         loss = u.max(axis=1) @ cost
         gradient = (((shares - own) * cost[:, None]).T @ x).ravel()
-        bent = shares.max(axis=1) < 1 - NEGLIGIBLE_CURVATURE
+        doubt = 1 - shares.max(axis=1)
+        bent = np.flatnonzero(doubt > NEGLIGIBLE_CURVATURE * doubt.mean())
         hessian = self._hessian(x[bent], shares[bent], cost[bent] / probe.smoothing)
         gap = loss - (shares * u).sum(axis=1) @ cost
         return Measurement(line, loss, gap, gradient, hessian[upper_triangle(len(gradient))])

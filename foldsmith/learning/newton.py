@@ -14,13 +14,20 @@ from typing import NamedTuple
 
 import numpy as np
 
-from foldsmith.learning.losses import HINGE, STEP_SIZES, Loss, Measurement, Probe, upper_triangle
+from foldsmith.learning.losses import (
+    FIRST_SMOOTHING,
+    HINGE,
+    STEP_SIZES,
+    Loss,
+    Measurement,
+    Probe,
+    upper_triangle,
+)
 from foldsmith.learning.table import Request, Rows, Side, TrainingTable
 
 SMOOTH_TOLERANCE = 1e-10
-SMOOTHING_DECAY = 0.25
+SMOOTHING_DECAY = 1 / 3
 SUFFICIENT_SHARE = 0.1
-DAMPING = 1e-13
 MAX_PASSES = 300
 
 
@@ -30,6 +37,7 @@ class Problem:
 
     A smooth loss is solved to full precision. One with kinks stops within ``tolerance`` times its
     objective of the minimum; objectives below ``floor`` count as ``floor`` for that purpose.
+    ``damping`` enlarges the Hessian's diagonal by a share that outweighs its rounding errors.
     """
 
     side: Side
@@ -38,9 +46,10 @@ class Problem:
     lasso: float = 0.0
     linear: np.ndarray | float = 0.0
     start: np.ndarray | None = None
-    smoothing: float = 0.5
+    smoothing: float = FIRST_SMOOTHING
     tolerance: float = 1e-3
     floor: float = 1e-12
+    damping: float = 1e-13
     max_passes: int = MAX_PASSES
 
     def penalty(self, parameters: np.ndarray) -> float:
@@ -139,7 +148,7 @@ class _Descent:
         gradient = measured.gradient + problem.ridge * point + problem.linear
         hessian = np.zeros((len(point), len(point)))
         hessian[upper_triangle(len(point))] = measured.hessian
-        diagonal = problem.ridge + DAMPING * (np.diag(hessian) + 1)
+        diagonal = problem.ridge + problem.damping * (np.diag(hessian) + 1)
         hessian += np.triu(hessian, 1).T + np.diag(diagonal)
         if problem.lasso:
             step = lasso_target(hessian, gradient, point, problem.lasso) - point

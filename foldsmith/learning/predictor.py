@@ -23,47 +23,14 @@ from foldsmith.functions.matrices import to_lists, to_matrix
 from foldsmith.functions.names import quoted
 from foldsmith.functions.numbers import all_finite, feature_array
 from foldsmith.learning.fitted import FeatureMap, Fitted, Model, TableModel, apply_maps
-from foldsmith.learning.stage import PreProcessing
-from foldsmith.operators.preparation import encode_texts, fill_missing, text_columns, text_dictionary
+from foldsmith.learning.preparation import Preparation
+from foldsmith.operators.preparation import fill_missing
 from foldsmith.session import ship_package
 from foldsmith.sources import files
-from foldsmith.sources.outputs import Output
 
 _STRUCTURE = "structure"
 
 
-@dataclass(frozen=True)
-class Preparation(Fitted):
-    """The fill value, and the codes of the ``texts`` columns.
-
-    The codes can be as many as the rows, so they stay in the table at ``dictionary_path``.
-    """
-
-    fill: int
-    texts: tuple[str, ...] = ()
-    dictionary_path: str | None = None
-
-    @classmethod
-    def fit(
-        cls, stage: PreProcessing, frame: DataFrame, columns: list[str], dictionary_path: str
-    ) -> Preparation:
-        """Learn the codes of the text columns among ``columns`` and write them."""
-        texts = text_columns(frame, columns) if stage.encode else []
-        if not texts:
-            return cls(stage.fill)
-        spark = frame.sparkSession
-        Output(spark, dictionary_path).replace(text_dictionary(frame, texts, stage.fill))
-        return cls(stage.fill, tuple(texts), files.qualified(spark, dictionary_path))
-
-    def apply(self, frame: DataFrame, columns: list[str]) -> DataFrame:
-        """Fill ``columns`` and encode the texts."""
-        filled = fill_missing(frame, self.fill, columns)
-        if not self.texts:
-            return filled
-        dictionary = Output(frame.sparkSession, self.dictionary_path).read()
-        return encode_texts(filled, dictionary, self.texts)
-
-
 @dataclass(frozen=True)
 class Predictor(Fitted):
     """A model with its feature names, classes, preparation and feature stages."""

@@ -3,8 +3,8 @@
 Rows are dealt to folds once, shuffled once and cached as blocks of a few thousand rows. A training
 set is then only a description (a :class:`Side`), so one scan of the blocks serves every fold of
 every configuration. Tasks reduce their blocks to model-sized partial results, and Spark merges
-those in a tree of shuffles. Passes keep no state on the executors and blocks are a deterministic
-function of the input, so a lost executor costs nothing but recomputation.
+those in a tree of shuffles. Passes keep no state on the executors and the blocks are checkpointed,
+so a lost executor costs no more than reading its blocks again.
 """
 
 from __future__ import annotations
@@ -27,18 +27,22 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import class_at
 from foldsmith.functions.matrices import divide, to_lists, to_matrix
+from foldsmith.functions.names import quoted
 from foldsmith.learning.fitted import FeatureMap, apply_maps
+from foldsmith.learning.preparation import Preparation
 from foldsmith.learning.stage import SplitData
 from foldsmith.operators import partials
-from foldsmith.operators.folds import DEFAULT_SEED, shuffled_positions
-from foldsmith.operators.preparation import assemble, class_counts, drop_incomplete
-from foldsmith.session import ship_package, shuffle_partitions
+from foldsmith.operators.folds import DEFAULT_SEED, Shuffle
+from foldsmith.operators.preparation import assemble, class_counts, drop_incomplete, fill_missing
+from foldsmith.operators.ranking import SIZE, slice_offsets
+from foldsmith.session import checkpointed, ship_package, shuffle_partitions
 
 PARTITION_BYTES = 64 << 20
 MIN_PARTITION_ROWS = 2_000
 PASS_BYTES = 256 << 20
 COLLECT_BYTES = 16 << 20
 TASKS_PER_SLOT = 4
+BROADCAST_OFFSETS = 1 << 20
 
 _BLOCK_SCHEMA = "ids binary, x binary, y binary, positions binary"
 _PARTIAL_SCHEMA = "slot bigint, part bigint, value binary"
@@ -136,11 +140,12 @@ class Request(NamedTuple):
 
 
 class TrainingTable:
-    """The complete rows of a labelled table, dealt to folds and cached for many passes.
+    """A labelled table, dealt to folds and cached for many passes.
 
     ``key`` must name a unique integer column. ``classes`` declares labels in addition to those
-    found. Without a ``label`` the table serves only stages that need none, such as PCA. Use the
-    table as a context manager, which releases the cache.
+    found. Incomplete rows are left out unless a ``preparation`` fills them. Without a ``label`` the
+    table serves only stages that need none, such as PCA. Use the table as a context manager, which
+    releases the cache.
     """
 
     def __init__(
@@ -154,42 +159,51 @@ class TrainingTable:
         seed: int = DEFAULT_SEED,
         regression: bool = False,
         classes: Sequence = (),
+        preparation: Preparation | None = None,
     ):
         if label is None:
             frame, label, regression = frame.withColumn("_no_label", F.lit(0.0)), "_no_label", True
         self.spark: SparkSession = frame.sparkSession
         self.features = tuple(features)
         self.label_type = "double" if regression else frame.schema[label].dataType.simpleString()
+        self.preparation = preparation
         self.seed = seed
-        self._repetitions = max((split.repetitions for split in splits), default=0)
+        self._repetitions = max((split.repetitions for split in splits), default=1)
+        self._strata = [] if regression else ["label"]
         self._sides: dict[tuple[int, int, int], Side] = {}
         ship_package(self.spark)
 
-        rows = assemble(drop_incomplete(frame, label, features), label, features, key)
-        rows = rows.toDF("row_id", "label", "features")
+        if preparation:
+            # Every prepared row is complete, so counting them reads only the keys and labels.
+            counted = fill_missing(frame, preparation.fill, [label])
+            frame = preparation.apply(counted, features)
+        else:
+            counted = frame = drop_incomplete(frame, label, features)
+        keys = counted.select(quoted(key), quoted(label)).toDF("row_id", "label")
+        rows = assemble(frame, label, features, key).toDF("row_id", "label", "features")
+        sizes = checkpointed(self._shuffle(keys).sizes())
+        first = sizes.where("rep = 1")
         if regression:
-            self.classes, self._totals = None, np.array([rows.count()])
+            self.classes, self._totals = None, np.array([first.agg(F.sum(SIZE)).first()[0] or 0])
         else:
-            counts = dict.fromkeys(classes, 0) | class_counts(rows, "label")
+            counts = dict.fromkeys(classes, 0) | class_counts(first, "label", F.col(SIZE))
             self.classes = tuple(sorted(counts))
             self._totals = np.array([counts[value] for value in self.classes], np.int64)
 
-        cores = self.spark.sparkContext.defaultParallelism
-        total = int(self._totals.sum())
-        row_bytes = 8 * (len(features) + self._repetitions + 2)
-        partitions = max(
-            math.ceil(total * row_bytes / PARTITION_BYTES), min(cores, total // MIN_PARTITION_ROWS), 1
-        )
-        self._cached = (
-            self._dealt(rows, partitions)
+        cores, total = self.spark.sparkContext.defaultParallelism, int(self._totals.sum())
+        table_bytes = 8 * total * (len(features) + self._repetitions + 2)
+        partitions = max(table_bytes // PARTITION_BYTES + 1, min(cores, total // MIN_PARTITION_ROWS))
+        blocks = (
+            self._dealt(rows, sizes, partitions)
+            .select("row_id", "label", "features", "positions")
             .sortWithinPartitions(F.xxhash64("row_id"))
             .mapInArrow(functools.partial(_pack, self.classes), _BLOCK_SCHEMA)
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        self._cached = checkpointed(blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         # On a large table each task reads several partitions, so that the number of partial
         # results follows the size of the cluster rather than that of the data.
         self.tasks = min(partitions, TASKS_PER_SLOT * max(cores, shuffle_partitions(self.spark)))
-        self._blocks = self._cached.coalesce(self.tasks) if self.tasks < partitions else self._cached
+        self._blocks = self._cached.coalesce(self.tasks)
 
     def __enter__(self) -> Self:
         return self
@@ -197,24 +211,26 @@ class TrainingTable:
     def __exit__(self, *failure: object) -> None:
         self._cached.unpersist()
 
-    def _dealt(self, rows: DataFrame, partitions: int) -> DataFrame:
-        """Deal the keys alone and join the result back, so the features are shuffled only once."""
-        wide = rows.repartition(partitions, "row_id")
-        if not self._repetitions:
-            return wide.withColumn("positions", F.expr("array(0L)"))
-        keys = shuffled_positions(
-            rows.drop("features"),
-            [] if self.classes is None else ["label"],
-            repetitions=self._repetitions,
-            seed=self.seed,
-        )
+    def _shuffle(self, rows: DataFrame) -> Shuffle:
+        return Shuffle(rows, self._strata, repetitions=self._repetitions, seed=self.seed)
+
+    def _dealt(self, rows: DataFrame, sizes: DataFrame, partitions: int) -> DataFrame:
+        """Add ``positions``, one per repetition, in such a way that features are shuffled once."""
+        shuffle = self._shuffle(rows)
+        offsets = slice_offsets(sizes, shuffle.groups)
+        if shuffle.slices * len(self._totals) * self._repetitions <= BROADCAST_OFFSETS:
+            offsets = F.broadcast(offsets)
+            if self._repetitions == 1 and partitions <= shuffle.slices:
+                dealt = shuffle.positions(offsets, partitions)
+                return dealt.withColumn("positions", F.array("position"))
         per_rep = [f"max(if(rep = {rep + 1}, position, NULL))" for rep in range(self._repetitions)]
         positions = (
-            keys.repartition(partitions, "row_id")
+            shuffle.positions(offsets)
+            .repartition(partitions, "row_id")
             .groupBy("row_id")
             .agg(F.expr(f"array({', '.join(per_rep)}) AS positions"))
         )
-        return wide.join(positions.hint("shuffle_hash"), "row_id")
+        return rows.repartition(partitions, "row_id").join(positions.hint("shuffle_hash"), "row_id")
 
     def sides(self, split: SplitData) -> dict[int, Side]:
         """The pairs of ``split`` that have test rows, by ``file_id``."""

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.names import quoted
 from foldsmith.operators.joins import lookup
-from foldsmith.operators.ranking import SLICE, number_slices, with_position
+from foldsmith.operators.ranking import SLICE, number_slices, slice_sizes, with_position
 from foldsmith.session import shuffle_partitions
 
 DEFAULT_SEED = 42
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 16
 
 
 def one_to(last: int) -> Column:
@@ -27,29 +27,45 @@ def with_row_ids(frame: DataFrame, name: str = "row_id") -> DataFrame:
     return with_position(frame, [], [F.col(quoted(c)) for c in frame.columns], name, start=1)
 
 
-def shuffled_positions(
-    frame: DataFrame,
-    strata: Sequence[str],
-    *,
-    key: str = "row_id",
-    repetitions: int = 1,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Shuffle each stratum once per repetition, adding the columns ``rep`` and ``position``.
+class Shuffle:
+    """A reproducible random order of each stratum's rows, drawn anew for each repetition ``rep``.
 
     The order is that of the MD5 digest of ``<seed>:<rep>:<key>``, so it doesn't depend on
     partitioning or retries. Digests are uniform, which lets their leading digits cut even the
     largest class into equal slices without sampling.
     """
-    slices = SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    digest = F.md5(F.concat_ws(":", F.lit(seed), "rep", quoted(key)))
-    sliced = (
-        frame.withColumn("rep", one_to(repetitions))
-        .withColumn("_digest", digest)
-        .withColumn(SLICE, F.substring("_digest", 1, math.ceil(math.log(slices, 16))))
-    )
-    order = ["_digest", quoted(key)]
-    return number_slices(sliced, ["rep", *strata], order, "position").drop("_digest")
+
+    def __init__(
+        self,
+        frame: DataFrame,
+        strata: Sequence[str],
+        *,
+        key: str = "row_id",
+        repetitions: int = 1,
+        seed: int = DEFAULT_SEED,
+    ):
+        wanted = SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+        digits = math.ceil(math.log(wanted, 16))
+        digest = f"md5(concat_ws(':', {seed:d}, rep, {quoted(key)}))"
+        self.slices = 16**digits
+        self.groups = ["rep", *strata]
+        self.order = ["_digest", quoted(key)]
+        self.sliced = frame.withColumn("rep", one_to(repetitions)).selectExpr(
+            "*", f"{digest} AS _digest", f"int(conv(left({digest}, {digits}), 16, 10)) AS {SLICE}"
+        )
+
+    def sizes(self) -> DataFrame:
+        """The number of rows in each slice of each stratum and repetition."""
+        return slice_sizes(self.sliced, self.groups)
+
+    def positions(self, offsets: DataFrame | None = None, partitions: int = 0) -> DataFrame:
+        """The rows with ``rep`` and their ``position`` in the stratum, counted from 0.
+
+        ``offsets`` saves a scan if it is at hand, and ``partitions`` fixes the result's number.
+        """
+        sliced = self.sliced.repartitionById(partitions, SLICE) if partitions else self.sliced
+        numbered = number_slices(sliced, self.groups, self.order, "position", offsets=offsets)
+        return numbered.drop("_digest")
 
 
 def fold_of(position: Column, folds: Column | int) -> Column:
@@ -75,7 +91,7 @@ def stratified_folds(
 
     Within a stratum the fold sizes differ by at most one row, the first folds being the larger.
     """
-    shuffled = shuffled_positions(frame, strata, key=key, repetitions=repetitions, seed=seed)
+    shuffled = Shuffle(frame, strata, key=key, repetitions=repetitions, seed=seed).positions()
     return (
         shuffled.withColumn("fold", fold_of(F.col("position"), folds))
         .withColumn("file_id", pair_id(F.col("rep"), F.col("fold"), folds))

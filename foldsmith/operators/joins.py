@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from foldsmith.functions.names import quoted
-from foldsmith.session import checkpointed, shuffle_partitions
+from foldsmith.session import shuffle_partitions
+from foldsmith.sources.tables import local_frame
 
 BROADCAST_SETTING = "spark.foldsmith.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 FIELD_OVERHEAD_BYTES = 16
+BUCKETS_PER_PARTITION = 16
+SALTS_PER_SHARE = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -57,23 +61,29 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    fair_share = rows.count() // shuffle_partitions(rows.sparkSession) + 1
-    # Fewer keys than there are shuffle partitions can exceed a partition's fair share of the
-    # rows, which bounds this broadcast whatever the data holds.
-    hot_keys = F.broadcast(
-        checkpointed(
-            rows.groupBy(*keys)
-            .agg(F.count("*").alias("_rows"))
-            .where(F.col("_rows") > fair_share)
-            .select(*keys, F.ceil(4 * F.col("_rows") / fair_share).alias("_salts"))
-        )
-    )
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    # Hot keys are found by counting rows per hash bucket of the key. The number of buckets follows
+    # the session's partitions, which bounds what is collected and broadcast here for any data.
+    typed = (F.col(quoted(name)).cast(rows.schema[name].dataType) for name in keys)
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(BUCKETS_PER_PARTITION * partitions))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = sum(sizes.values()) / partitions
+    hot = [
+        (number, math.ceil(SALTS_PER_SHARE * size / fair_share))
+        for number, size in sizes.items()
+        if size > fair_share
+    ]
+    if not hot:
+        return rows.join(table, keys, how)
+    hot_buckets = F.broadcast(local_frame(spark, hot, "_bucket bigint, _salts bigint"))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(hot_buckets, bucket == F.col("_bucket"), "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
+
     salts = F.coalesce("_salts", F.lit(1))
-    flat = [f.name for f in rows.schema if not isinstance(f.dataType, (ArrayType, MapType))]
-    salted = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*map(quoted, flat)), salts)
-    )
-    copies = table.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
-    )
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    hashable = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]
+    scattered = salted(rows, F.pmod(F.xxhash64(*map(quoted, hashable)), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    return scattered.join(copies, [*keys, "_salt"], how).drop("_salt")

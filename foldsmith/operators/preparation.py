@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from foldsmith.functions.labels import class_index, nearest_class, one_hot
+from foldsmith.functions.labels import class_index, one_hot
 from foldsmith.functions.names import quoted
-from foldsmith.functions.numbers import all_finite, feature_array, finite_or, is_finite
+from foldsmith.functions.numbers import all_finite, feature_array, finite_or
 from foldsmith.operators.joins import lookup, row_bytes
 from foldsmith.operators.ranking import with_position
-from foldsmith.session import checkpointed
 
 UNSEEN_CODE = -1
 MAX_CLASSES = 10_000
@@ -96,9 +95,9 @@ def assemble(
     return frame.select(quoted(key), F.col(quoted(label)).alias("label"), vector)
 
 
-def class_counts(frame: DataFrame, label: str) -> dict[object, int]:
+def class_counts(frame: DataFrame, label: str, weight: Column | int = 1) -> dict[object, int]:
     """Rows per non-null label, in ascending label order. Refuses a label that isn't a class."""
-    counts = frame.where(F.isnotnull(quoted(label))).groupBy(quoted(label)).count()
+    counts = frame.where(F.isnotnull(quoted(label))).groupBy(quoted(label)).agg(F.sum(F.lit(weight)))
     found = counts.limit(MAX_CLASSES + 1).collect()
     if len(found) > MAX_CLASSES:
         raise ValueError(f"{label!r} has more than {MAX_CLASSES} values; is it a class label?")
@@ -113,23 +112,3 @@ def with_indicators(labelled: DataFrame) -> DataFrame:
     return labelled.withColumns(
         {"class_index": class_index(label, classes), "indicators": one_hot(label, classes)}
     )
-
-
-def snap_to_labels(predictions: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``snapped``: the label of the row's group that is nearest to its ``prediction``.
-
-    ``groups`` holds the keys of the classifiers to treat; other rows are left out.
-    """
-    keys = groups.columns
-    labels = predictions.where(is_finite("label")).select(*keys, "label").distinct()
-    classes = (
-        lookup(labels, groups, keys, "left_semi")
-        .unionByName(groups, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("label")).alias("_classes"))
-    )
-    return (
-        lookup(predictions, checkpointed(classes), keys)
-        .withColumn("snapped", nearest_class(F.col("prediction"), F.col("_classes")))
-        .drop("_classes")
-    )

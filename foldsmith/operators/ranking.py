@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foldsmith.functions.names import quoted
 from foldsmith.session import checkpointed
 
-SLICE = "_slice"
+SLICE, SIZE = "_slice", "_size"
 
 
 def _range_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -24,14 +24,15 @@ def _range_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def _slice_offsets(sliced: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-    group = [quoted(name) for name in keys]
-    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.groupBy(*group, SLICE)
-        .agg(F.sum(weight).alias("_size"))
-        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    )
+def slice_sizes(sliced: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """The ``SIZE`` of each slice of each group."""
+    return sliced.groupBy(*map(quoted, keys), SLICE).agg(F.sum(F.lit(weight)).alias(SIZE))
+
+
+def slice_offsets(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to :func:`slice_sizes` how much of the group comes before each slice."""
+    so_far = Window.partitionBy(*map(quoted, keys)).orderBy(SLICE)
+    return sizes.withColumn("_offset", F.sum(SIZE).over(so_far) - F.col(SIZE))
 
 
 def number_slices(
@@ -42,16 +43,21 @@ def number_slices(
     *,
     start: int = 0,
     ties_share: bool = False,
+    offsets: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each row's position in its group, given a ``SLICE`` column that rises with ``order``."""
-    offsets = _slice_offsets(sliced, keys, F.lit(1)).where("_offset > 0").drop("_size")
+    """Add each row's position in its group, given a ``SLICE`` column that rises with ``order``.
+
+    Pass the slices' ``offsets`` if they are already at hand.
+    """
+    if offsets is None:
+        offsets = slice_offsets(slice_sizes(sliced, keys), keys)
     numbering = F.rank() if ties_share else F.row_number()
     in_slice = numbering.over(Window.partitionBy(*map(quoted, keys), SLICE).orderBy(*order))
     return (
         sliced.withColumn("_in_slice", in_slice)
-        .join(offsets, [*keys, SLICE], "left")
+        .join(offsets.where("_offset > 0"), [*keys, SLICE], "left")
         .withColumn(name, F.expr(f"nvl(_offset, 0L) + _in_slice + {start - 1}L"))
-        .drop(SLICE, "_offset", "_in_slice")
+        .drop(SLICE, SIZE, "_offset", "_in_slice")
     )
 
 
@@ -73,18 +79,31 @@ def with_position(
     return number_slices(sliced, keys, order, name, start=start, ties_share=ties_share)
 
 
+def with_running_total(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column, name: str
+) -> DataFrame:
+    """Add the column ``name``: the sum of ``weight`` over the group up to and including the row."""
+    sliced = _range_slices(frame, keys, order)
+    in_slice = F.sum(weight).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    return (
+        sliced.join(slice_offsets(slice_sizes(sliced, keys, weight), keys), [*keys, SLICE])
+        .withColumn(name, F.col("_offset") + in_slice)
+        .drop(SLICE, SIZE, "_offset")
+    )
+
+
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of each group, from its distinct values and their ``count``.
 
     Only the one or two slices that hold a group's middle rows are sorted.
     """
     sliced = _range_slices(counts, keys, [F.col(value)])
-    total = F.sum("_size").over(Window.partitionBy(*keys))
+    total = F.sum(SIZE).over(Window.partitionBy(*keys))
     middle_slices = (
-        _slice_offsets(sliced, keys, F.col("count"))
+        slice_offsets(slice_sizes(sliced, keys, F.col("count")), keys)
         .withColumn("_total", total)
         .selectExpr("*", "(_total - 1) div 2 AS _lower", "_total div 2 AS _upper")
-        .where("_offset <= _upper AND _offset + _size > _lower")
+        .where(f"_offset <= _upper AND _offset + {SIZE} > _lower")
     )
     so_far = Window.partitionBy(*keys, SLICE).orderBy(value)
     return (

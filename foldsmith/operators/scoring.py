@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from foldsmith.functions.labels import top_class
 from foldsmith.functions.matrices import ACTIVATIONS, dense_scores, to_lists, to_matrix
+from foldsmith.functions.names import quoted
 from foldsmith.functions.numbers import finite_or
 from foldsmith.operators.joins import DEFAULT_BROADCAST_BYTES, measured_bytes
 from foldsmith.session import ship_package
@@ -113,7 +114,8 @@ def accuracy_counts(label: str | None) -> list[Column]:
     """Aggregates for how many scored rows have a ``label`` and how many of those are right."""
     if not label:
         raise ValueError("accuracy needs a label column")
-    labelled, correct = F.count(label), F.count_if(F.col("prediction") == F.col(label))
+    truth = F.col(quoted(label))
+    labelled, correct = F.count(truth), F.count_if(F.col("prediction") == truth)
     return [
         F.count("*").alias("scored_rows"),
         labelled.alias("labelled_rows"),

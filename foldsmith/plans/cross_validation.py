@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldsmith.functions.numbers import COMPARED_DECIMALS
 from foldsmith.learning.evaluation import held_out_predictions, permutation_importances
 from foldsmith.learning.fitted import Model, Unfit
-from foldsmith.learning.predictor import Predictor, Preparation
+from foldsmith.learning.predictor import Predictor
 from foldsmith.learning.stage import Learner, PreProcessing, SplitData, Transform, fit_stages
 from foldsmith.learning.table import Side, TrainingTable
 from foldsmith.session import in_parallel
@@ -58,10 +58,10 @@ class Fold:
         """Whether there is a usable model."""
         return not isinstance(self.model, Unfit)
 
-    def predictor(self, table: TrainingTable, preparation: Preparation | None = None) -> Predictor:
+    def predictor(self, table: TrainingTable) -> Predictor:
         """The fold's model with everything that it needs to score new rows."""
         described = (str(self.chain), table.features, table.classes, table.label_type)
-        return Predictor(*described, preparation, self.side.maps, self.model)
+        return Predictor(*described, table.preparation, self.side.maps, self.model)
 
 
 def fit_feature_stages(table: TrainingTable, chains: Sequence[Chain]) -> list[Fold]:
@@ -140,12 +140,7 @@ class TrainedFolds:
 
     @classmethod
     def write(
-        cls,
-        table: TrainingTable,
-        folds: Sequence[Fold],
-        output: Output,
-        preparation: Preparation | None = None,
-        replaces: bool = True,
+        cls, table: TrainingTable, folds: Sequence[Fold], output: Output, replaces: bool = True
     ) -> TrainedFolds:
         """Store ``folds`` as one version of ``output``, which counts only once all parts exist."""
         trained = cls(table.spark, output.begin())
@@ -155,7 +150,7 @@ class TrainedFolds:
             lambda: trained.predictions.replace(fold_predictions(table, folds)),
             lambda: trained.importances.replace(fold_importances(table, folds).coalesce(1)),
             *(
-                partial(fold.predictor(table, preparation).save, table.spark, path)
+                partial(fold.predictor(table).save, table.spark, path)
                 for fold, path in zip(folds, paths)
                 if path
             ),

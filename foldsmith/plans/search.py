@@ -25,7 +25,8 @@ from pyspark.sql.types import BooleanType, IntegralType, NumericType, StringType
 
 from foldsmith.functions.names import quoted
 from foldsmith.functions.numbers import finite_mean
-from foldsmith.learning.predictor import Predictor, Preparation
+from foldsmith.learning.predictor import Predictor
+from foldsmith.learning.preparation import Preparation
 from foldsmith.learning.stage import (
     Classifier,
     Learner,
@@ -55,7 +56,7 @@ from foldsmith.plans.cross_validation import (
     fit_feature_stages,
     fit_learners,
 )
-from foldsmith.session import checkpointed, in_parallel
+from foldsmith.session import in_parallel
 from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCHEMAS, local_frame
 
@@ -245,14 +246,12 @@ class Search:
         in_parallel(self.spark, train_pending, lambda: self.stage_ids)
 
     def _train(self, attempt: int, stage: PreProcessing | None, chains: list[Chain]) -> None:
-        frame, preparation = self.frame, None
+        preparation = None
         if stage:
             path = self._own(f"dictionaries/attempt{attempt}-{chains[0].id}").path
-            preparation = Preparation.fit(stage, frame, list(self.features), path)
-            frame = preparation.apply(frame, [self.label, *self.features])
-            frame = checkpointed(frame) if preparation.texts else frame
+            preparation = Preparation.fit(stage, self.frame, self.features, path)
         with TrainingTable(
-            frame,
+            self.frame,
             self.label,
             self.features,
             self.splits,
@@ -260,6 +259,7 @@ class Search:
             seed=self.seed,
             regression=self.task == REGRESSION,
             classes=self.classes,
+            preparation=preparation,
         ) as table:
             if self.task == BINARY and len({self.positive, *table.classes}) > 2:
                 raise ValueError(
@@ -269,7 +269,7 @@ class Search:
 
             def train_batch(folds: list[Fold]) -> None:
                 fitted = fit_learners(table, folds)
-                TrainedFolds.write(table, fitted, self._own("trained"), preparation, replaces=False)
+                TrainedFolds.write(table, fitted, self._own("trained"), replaces=False)
 
             batches = _batches(fit_feature_stages(table, chains))
             in_parallel(self.spark, *(partial(train_batch, folds) for folds in batches))
@@ -340,11 +340,16 @@ class Search:
             F.count("*").cast("int").alias("folds"),
             *map(finite_mean, (*METRICS[self.task], *self.metrics)),
         )
+
+        def place_in(*group: str) -> Column:
+            return F.rank().over(Window.partitionBy("run_file", *group).orderBy(better_first))
+
         ranked = (
             self._chain_frame()
             .join(means, "chain_id", "left")
             .fillna(0, ["folds"])
-            .withColumn("rank", F.rank().over(Window.partitionBy("run_file").orderBy(better_first)))
+            .withColumn("rank", place_in())
+            .withColumn("best_of_algorithm", place_in("algorithm") == 1)
         )
         leaderboard = self._own("leaderboard").replace(ranked)
         standings = leaderboard.select("chain_id", "rank", F.col(self.rank_by).alias("chain_mean"))

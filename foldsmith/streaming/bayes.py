@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldsmith.functions.names import quoted
 from foldsmith.learning.bayes import GaussianNaiveBayes
 from foldsmith.learning.moments import Moments
-from foldsmith.learning.predictor import Predictor, Preparation
+from foldsmith.learning.predictor import Predictor
+from foldsmith.learning.preparation import Preparation
 from foldsmith.operators.preparation import MAX_CLASSES
 from foldsmith.sources.outputs import Output
 

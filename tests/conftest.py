@@ -5,8 +5,8 @@ import pytest
 
 from foldsmith.operators.joins import BROADCAST_SETTING
 from foldsmith.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_rows
+from tests.support import write_workspace
 
 
 def pytest_addoption(parser):
@@ -31,6 +31,11 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables", "sf0.01")))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_workspace(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every table count as too large to broadcast, and keep small shuffles spread out."""

@@ -151,6 +151,13 @@ def test_a_users_transform_learner_and_metric(spark, data_dir):
             assert_allclose(result.loc[name, fold], [len(error), np.mean(error == 0), cost])
 
 
+def test_mllib_estimators_compete_with_built_in_learners(spark, data_dir):
+    result = searches.custom_mllib_search(spark, data_dir).toPandas().set_index("algorithm")
+    assert list(result.folds) == [5, 5, 5]
+    assert result.roc_auc["mllib_bayes"] == pytest.approx(result.roc_auc["gaussian_nb"], abs=0.005)
+    assert result.roc_auc["mllib_tree"] > 0.75
+
+
 def test_a_users_regressors(spark, data_dir):
     result = searches.custom_regression_search(spark, data_dir).toPandas().set_index("params")
     rows = brute.table(data_dir, "screenings")
