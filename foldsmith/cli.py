@@ -45,9 +45,9 @@ def _read_settings(spark: SparkSession, path: str, run_file: str) -> DataFrame:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     entries = _read_settings(spark, args.settings, Path(args.data).name)
-    settings = {"key": args.key, "seed": args.seed, "positive": args.positive}
+    settings = {name: getattr(args, name) for name in ("key", "seed", "positive", "rank_by")}
     frame = read_dataset(spark, args.data, args.key)
-    result = search_from_settings(frame, entries, args.output, rank_by=args.rank_by, **settings).run()
+    result = search_from_settings(frame, entries, args.output, **settings).run()
     ranked = result.leaderboard.orderBy("rank", "listed").drop("run_file", "listed", "chain_id")
     ranked.show(args.rows, truncate=False)
     result.best_model.select("algorithm", "params", "file_id", "model_path").show(truncate=False)
@@ -62,7 +62,8 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    arguments = {name: _value(value) for name, _, value in (a.partition("=") for a in args.arguments)}
+    pairs = (argument.partition("=") for argument in args.arguments)
+    arguments = {name: _value(value) for name, _, value in pairs}
     JOBS[args.job](spark, args.data_dir, **arguments).show(args.rows, truncate=60)
 
 

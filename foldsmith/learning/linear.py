@@ -15,7 +15,14 @@ import numpy as np
 from foldsmith.functions.matrices import sigmoid
 from foldsmith.learning import options
 from foldsmith.learning.fitted import Model, coefficient_shares
-from foldsmith.learning.losses import HINGE, LOGISTIC, SQUARED_HINGE, JointHingeLoss, Loss, MarginLoss
+from foldsmith.learning.losses import (
+    HINGE,
+    LOGISTIC,
+    SQUARED_HINGE,
+    JointHingeLoss,
+    Loss,
+    MarginLoss,
+)
 from foldsmith.learning.newton import MAX_PASSES, Problem, Solution, minimise
 from foldsmith.learning.options import Option
 from foldsmith.learning.stage import Classifier

@@ -18,7 +18,7 @@ from foldsmith.learning.table import Rows, Side
 LOGISTIC, HINGE, SQUARED_HINGE = "logistic", "hinge", "squared_hinge"
 STEP_SIZES = np.array([0, 1 / 64, 1 / 8, 1 / 2, 1])
 FIRST_SMOOTHING = 0.5
-# Rows far from the margin hardly bend the loss, and are left out of the Hessian but not the gradient.
+# Rows far from the margin hardly bend the loss. They count in the gradient but not in the Hessian.
 NEGLIGIBLE_CURVATURE = 0.01
 
 
@@ -207,7 +207,7 @@ class JointHingeLoss(Loss):
         width, labels = x.shape[1], shares.shape[1]
         expanded = (shares[:, :, None] * x[:, None, :]).reshape(len(x), labels * width)
         hessian = -_weighted_gram(expanded, weight)
-        for label in range(labels):
+        for label, share in enumerate(shares.T):
             own = slice(label * width, (label + 1) * width)
-            hessian[own, own] = _weighted_gram(x, weight * shares[:, label] * (1 - shares[:, label]))
+            hessian[own, own] = _weighted_gram(x, weight * share * (1 - share))
         return hessian

@@ -26,7 +26,8 @@ class MLlibModel(TableModel):
         return PipelineModel.load(self.pipeline) if saved else self.pipeline
 
     def score(self, rows: DataFrame) -> DataFrame:
-        vectors = rows.select(F.struct("*").alias("_row"), array_to_vector("features").alias("features"))
+        vector = array_to_vector("features").alias("features")
+        vectors = rows.select(F.struct("*").alias("_row"), vector)
         return self._pipeline().transform(vectors).select("_row.*", "prediction")
 
     def copy_to(self, spark: SparkSession, folder: str) -> MLlibModel:

@@ -49,7 +49,8 @@ class Moments:
             positives[label] = w @ (x > 0)
             if with_scatter:
                 scatter[label] = centred.T @ centred
-        return cls(np.bincount(rows.y, minlength=classes), weight, mean, squares, positives, scatter)
+        counts = np.bincount(rows.y, minlength=classes)
+        return cls(counts, weight, mean, squares, positives, scatter)
 
     def __add__(self, other: Moments) -> Moments:
         """Merge without cancellation, by the update of Chan, Golub and LeVeque (1979)."""

@@ -87,9 +87,9 @@ class Predictor(Fitted):
             folder = files.qualified(spark, f"{path}.parts")
             saved = replace(self, model=self.model.copy_to(spark, folder))
         arrays: dict[str, np.ndarray] = {}
-        structure = json.dumps(_describe(saved, arrays))
+        arrays[_STRUCTURE] = np.array(json.dumps(_describe(saved, arrays)).encode())
         content = io.BytesIO()
-        np.savez(content, allow_pickle=False, **arrays, **{_STRUCTURE: np.array(structure.encode())})
+        np.savez(content, allow_pickle=False, **arrays)
         files.write_bytes(spark, path, content.getvalue())
 
     @staticmethod

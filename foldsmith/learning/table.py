@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import itertools
-import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -192,7 +191,8 @@ class TrainingTable:
 
         cores, total = self.spark.sparkContext.defaultParallelism, int(self._totals.sum())
         table_bytes = 8 * total * (len(features) + self._repetitions + 2)
-        partitions = max(table_bytes // PARTITION_BYTES + 1, min(cores, total // MIN_PARTITION_ROWS))
+        busy_cores = min(cores, total // MIN_PARTITION_ROWS)
+        partitions = max(table_bytes // PARTITION_BYTES + 1, busy_cores)
         blocks = (
             self._dealt(rows, sizes, partitions)
             .select("row_id", "label", "features", "positions")
@@ -247,9 +247,15 @@ class TrainingTable:
     def _side(self, folds: int, rep: int, fold: int) -> Side:
         if (folds, rep, fold) not in self._sides:
             held = (self._totals + folds - fold) // folds if fold else 0 * self._totals
-            seed = derived_seed(self.seed, folds, rep, fold)
             self._sides[folds, rep, fold] = Side(
-                folds, rep, fold, self.classes, self._totals - held, int(held.sum()), self.features, seed
+                folds,
+                rep,
+                fold,
+                self.classes,
+                class_rows=self._totals - held,
+                test_rows=int(held.sum()),
+                names=self.features,
+                seed=derived_seed(self.seed, folds, rep, fold),
             )
         return self._sides[folds, rep, fold]
 
@@ -264,7 +270,7 @@ class TrainingTable:
         schema: str,
         held_out: bool = False,
     ) -> DataFrame:
-        """A lazy DataFrame of ``function(rows, argument)``, a dict of columns, for every request."""
+        """A lazy DataFrame of ``function(rows, argument)``, a dict of columns, per request."""
 
         def scan(shared: Broadcast) -> DataFrame:
             def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,7 +282,7 @@ class TrainingTable:
         return functools.reduce(DataFrame.union, (scan(s) for _, s in self._broadcasts(requests)))
 
     def rows_frame(self, sides: Sequence[Side], held_out: bool = False) -> DataFrame:
-        """The rows of ``sides``, after their feature stages; ``side`` is the position in the list."""
+        """The rows of ``sides``, after their feature stages; ``side`` says whose they are."""
         requests = [Request(side, number) for number, side in enumerate(sides)]
         return self.map_rows(_as_columns, requests, _ROW_SCHEMA, held_out)
 

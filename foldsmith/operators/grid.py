@@ -129,7 +129,7 @@ def search_sizes(entries: DataFrame) -> DataFrame:
             F.sum(F.when(stage == SPLIT, pair_count("params"))).alias("pairs"),
         )
     )
-    optional = " * ".join(f"greatest({n}, 1)" for n in ("preparations", "extractions", "selections"))
+    optional = "greatest(preparations, 1) * greatest(extractions, 1) * greatest(selections, 1)"
     return per_run.selectExpr(
         "run_file",
         *counted,

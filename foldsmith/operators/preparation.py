@@ -97,7 +97,8 @@ def assemble(
 
 def class_counts(frame: DataFrame, label: str, weight: Column | int = 1) -> dict[object, int]:
     """Rows per non-null label, in ascending label order. Refuses a label that isn't a class."""
-    counts = frame.where(F.isnotnull(quoted(label))).groupBy(quoted(label)).agg(F.sum(F.lit(weight)))
+    value = F.col(quoted(label))
+    counts = frame.where(value.isNotNull()).groupBy(value).agg(F.sum(F.lit(weight)))
     found = counts.limit(MAX_CLASSES + 1).collect()
     if len(found) > MAX_CLASSES:
         raise ValueError(f"{label!r} has more than {MAX_CLASSES} values; is it a class label?")

@@ -1,6 +1,6 @@
 """Scoring rows with linear and network models that are kept as rows of a table.
 
-A stored model has ``features``, ``classes``, an ``activation`` and ``layers`` of weights and biases.
+A stored model has ``features``, ``classes``, ``activation`` and ``layers`` of weights and biases.
 Scoring neither shuffles nor keeps state, so it takes a stream as well as a table.
 """
 

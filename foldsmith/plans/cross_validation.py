@@ -69,7 +69,7 @@ def fit_feature_stages(table: TrainingTable, chains: Sequence[Chain]) -> list[Fo
 
     Chains that agree up to a stage share its fit.
     """
-    folds = [Fold(c, file_id, side) for c in chains for file_id, side in table.sides(c.split).items()]
+    folds = [Fold(chain, *pair) for chain in chains for pair in table.sides(chain.split).items()]
     for role in ("extraction", "selection"):
         wanted = [(getattr(fold.chain, role), fold.side) for fold in folds]
         jobs = [(stage, side) for stage, side in dict.fromkeys(wanted) if stage and side.train_rows]
@@ -172,7 +172,7 @@ class TrainedFolds:
 def cross_validate(
     table: TrainingTable, chains: Sequence[Chain], output: str
 ) -> tuple[list[Fold], TrainedFolds]:
-    """Fit every chain on every fold, and store models, predictions and importances in ``output``."""
+    """Fit every chain on every fold, and store the models, predictions and importances."""
     folds = fit_learners(table, fit_feature_stages(table, chains))
     return folds, TrainedFolds.write(table, folds, Output(table.spark, output))
 

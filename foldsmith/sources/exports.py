@@ -83,7 +83,9 @@ def export_folds(
         lambda: Output(spark, f"{output}/quarantine").replace(frame.where(~labelled)),
     )
     per_fold = exported.groupBy("rep", "fold", quoted(label)).agg(
-        F.count("*").alias("n_rows"), F.min(quoted(key)).alias("low"), F.max(quoted(key)).alias("high")
+        F.count("*").alias("n_rows"),
+        F.min(quoted(key)).alias("low"),
+        F.max(quoted(key)).alias("high"),
     )
     index = (
         train_test_views(per_fold, folds)

@@ -164,7 +164,7 @@ def _result(pick, result_id):
 def tables():
     """The rows of every table, by name."""
     pick = random.Random(5)
-    importances = ["N/A", "nan", None, "0", "-0", "0.0", " 1e-3 ", "\t1", "-2", "1f", "1e999", ".5"]
+    values = ["N/A", "nan", None, "0", "-0", "0.0", " 1e-3 ", "\t1", "-2", "1f", "1e999", ".5"]
     stage_configs = [
         (1, "algorithm", "Tree", "d=2"),
         (2, "algorithm", "Tree", "t=100;c=0.1"),
@@ -200,7 +200,7 @@ def tables():
         "fold_predictions": list(_predictions(pick)),
         "fold_results": [_result(pick, result_id) for result_id in range(200)],
         "importance_rows": [
-            {"feature_importance_path": f"p{i}", "name": name, "importance": pick.choice(importances)}
+            {"feature_importance_path": f"p{i}", "name": name, "importance": pick.choice(values)}
             for i, name in itertools.product(range(5), TEXTS[1:])
         ],
     }

@@ -8,9 +8,10 @@ from foldsmith.jobs import importances, learners
 from foldsmith.sources.tables import SCREENING_FEATURES
 from tests import brute_force as brute
 
+SHRUNK = {f"v={v}": partial(brute.lda, shrinkage=v) for v in (0.1, 0.5)}
 CASES = {
     "lda": (brute.specimens, {None: brute.lda}),
-    "lda_shrinkage": (brute.specimens, {f"v={v}": partial(brute.lda, shrinkage=v) for v in (0.1, 0.5)}),
+    "lda_shrinkage": (brute.specimens, SHRUNK),
     "lda_auto_shrinkage": (brute.screenings, {None: partial(brute.lda, shrinkage="auto")}),
     "lda_eigen": (brute.specimens, {None: partial(brute.lda, shrinkage=0.1, eigen=True)}),
     "qda": (brute.screenings, {f"p={p}": partial(brute.qda, regularisation=p) for p in (0, 0.1)}),

@@ -79,8 +79,8 @@ def test_first_rows_are_picked_before_the_shuffle(skewed):
 
 
 def test_snapping_is_the_same_for_groups_with_too_many_labels_to_list(spark, skewed):
-    prediction = "CASE id % 50 WHEN 0 THEN NULL WHEN 2 THEN double('nan') ELSE id % 1900 / 8 - 5 END"
-    rows = skewed.selectExpr("key", "id", "value AS label", f"{prediction} AS prediction")
+    guess = "CASE id % 50 WHEN 0 THEN NULL WHEN 2 THEN double('nan') ELSE id % 1900 / 8 - 5 END"
+    rows = skewed.selectExpr("key", "id", "value AS label", f"{guess} AS prediction")
     groups = spark.range(20).selectExpr("id AS key")
     listed, searched = (snap_to_labels(rows, groups, limit) for limit in (ROWS, 50))
     assert_same_rows(searched.select("id", "snapped"), listed.select("id", "snapped"))

@@ -57,7 +57,8 @@ def check_fit(row, objective, rival, slack, train, test):
     assert row.train_rows == len(train.y)
     assert row.objective == pytest.approx(objective(parameters(row)), rel=1e-9)
     assert row.objective <= objective(rival) * (1 + slack)
-    assert row.accuracy == pytest.approx(np.mean((with_ones(test.x) @ parameters(row) > 0) == test.y))
+    prediction = with_ones(test.x) @ parameters(row) > 0
+    assert row.accuracy == pytest.approx(np.mean(prediction == test.y))
 
 
 def test_logistic_probabilities_are_those_of_the_exact_minimiser(spark, data_dir):

@@ -24,7 +24,8 @@ def pets(spark):
         (i, kind, random.normal(30 if kind == "dog" else 4, 2), sound, i % 3 == 0)
         for i, (kind, sound) in enumerate([("dog", "woof"), ("cat", "meow"), ("cat", None)] * 30)
     ]
-    return local_frame(spark, rows, "id int, `the.kind` string, `kg ``x``` double, sound string, tag boolean")
+    schema = "id int, `the.kind` string, `kg ``x``` double, sound string, tag boolean"
+    return local_frame(spark, rows, schema)
 
 
 def pet_search(pets, learners, output, **changes):
@@ -126,8 +127,8 @@ def test_search_and_predict_from_the_command_line(spark, tmp_path, capsys):
     model = fs.Output(spark, f"{run}/best_model").read().first().model_path
     assert model in capsys.readouterr().out
 
-    main(["predict", str(data), "--model", model, "--label", "class", "--output", f"{tmp_path}/new"])
-    written = "".join(p.read_text() for p in sorted(tmp_path.glob("new/predictions/*/*.csv")))
+    main(["predict", str(data), "--model", model, "--label", "class", "--output", str(tmp_path)])
+    written = "".join(p.read_text() for p in sorted(tmp_path.glob("predictions/*/*.csv")))
     assert written.split() == [line[-1] for line in lines]
     assert "1.0|" in capsys.readouterr().out
 

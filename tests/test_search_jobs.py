@@ -127,7 +127,8 @@ def test_every_two_class_file_is_benchmarked_on_its_own(spark, data_dir, tmp_pat
         accepted.add(name)
         examples = brute.Examples(rows.line_no.to_numpy(), cells[:, ~is_label], cells @ is_label)
         for algorithm, scorer in QUICK.items():
-            row, means = result.loc[name, algorithm], brute.fold_metrics(scorer, examples.pairs()).mean()
+            row = result.loc[name, algorithm]
+            means = brute.fold_metrics(scorer, examples.pairs()).mean()
             assert (row.n_rows, row.n_features) == examples.x.shape
             assert_allclose([row.accuracy, row.roc_auc], [means.accuracy, means.roc_auc])
             assert row.is_best == (row.roc_auc > result.loc[name].roc_auc.max() - 1e-9)
@@ -143,9 +144,10 @@ def nearest_mean(train, x):
 
 def test_a_users_transform_learner_and_metric(spark, data_dir):
     result = searches.custom_stage(spark, data_dir).toPandas().set_index(["algorithm", "fold"])
+    scorers = {"gaussian_nb": brute.gaussian_nb, "nearest_mean": nearest_mean}
     for fold, train, test in brute.screenings(data_dir).pairs():
         scaled, x = ((p.x - train.x.min(axis=0)) / np.ptp(train.x, axis=0) for p in (train, test))
-        for name, scorer in {"gaussian_nb": brute.gaussian_nb, "nearest_mean": nearest_mean}.items():
+        for name, scorer in scorers.items():
             error = test.y - brute.classify(scorer, train._replace(x=scaled), x)[0]
             cost = np.mean(5 * (error == 1) + (error == -1))
             assert_allclose(result.loc[name, fold], [len(error), np.mean(error == 0), cost])
@@ -168,9 +170,11 @@ def test_a_users_regressors(spark, data_dir):
     def errors(penalty):
         for fold, train, test in examples.pairs(stratified=False):
             centred = train.x - train.x.mean(axis=0)
-            weights = np.linalg.solve(centred.T @ centred + penalty * np.eye(9), centred.T @ train.y)
+            scatter = centred.T @ centred
+            weights = np.linalg.solve(scatter + penalty * np.eye(9), centred.T @ train.y)
             error = test.y - train.y.mean() - (test.x - train.x.mean(axis=0)) @ weights
-            spread = {"mae": abs(error).mean(), "mse": np.mean(error**2), "medae": np.median(abs(error))}
+            size = np.abs(error)
+            spread = {"mae": size.mean(), "mse": np.mean(size**2), "medae": np.median(size)}
             yield {"fold": fold, "evs": 1 - error.var() / test.y.var(), **spread}
 
     for params, penalty in {"default": 1e30, "a=1": 1, "a=10000": 10_000}.items():

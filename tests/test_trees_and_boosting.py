@@ -54,11 +54,12 @@ def test_every_boosting_step_follows_from_the_stumps_before_it(spark, data_dir):
         assert_array_equal(stumps["round"], range(1, 51))
         weight, vote = np.ones(len(train.y)), np.zeros(len(test.y))
         for stump in stumps.itertuples():
-            missed = np.where(goes_low(train.x, stump), stump.low_label, stump.high_label) != train.y
+            labels = (stump.low_label, stump.high_label)
+            missed = np.where(goes_low(train.x, stump), *labels) != train.y
             error = weight[missed].sum() / weight.sum()
             assert_allclose([stump.error, stump.alpha], [error, np.log((1 - error) / error)])
             weight[missed] *= np.exp(stump.alpha)
-            choice = np.where(goes_low(test.x, stump), stump.low_label, stump.high_label)
+            choice = np.where(goes_low(test.x, stump), *labels)
             vote += stump.alpha * (2 * choice - 1)
             assert stump.accuracy == pytest.approx(np.mean((vote > 0) == test.y))
         assert stumps.accuracy.iloc[-1] >= 0.81
@@ -81,7 +82,8 @@ def test_every_base_learner_can_be_boosted(spark, data_dir):
 
 def test_tree_learners_on_uneven_classes(spark, data_dir):
     result = learners.tree_learners_multiclass(spark, data_dir).toPandas()
-    for algorithm, least in {"decision_tree": 0.66, "random_forest": 0.79, "adaboost": 0.58}.items():
+    floors = {"decision_tree": 0.66, "random_forest": 0.79, "adaboost": 0.58}
+    for algorithm, least in floors.items():
         assert accuracy(result[result.algorithm == algorithm]) >= least
 
 
