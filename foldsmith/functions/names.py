@@ -16,4 +16,4 @@ def quoted(name: str) -> str:
 def folder_name(text: Column | str) -> Column:
     """A portable folder name for a text: its readable part plus a digest of all of it."""
     readable = F.regexp_replace(text, "[^A-Za-z0-9._-]", "_").substr(1, READABLE_FOLDER_LENGTH)
-    return F.concat_ws("-", readable, F.lower(F.hex(F.xxhash64(text))))
+    return F.concat_ws("-", readable, F.hex(F.xxhash64(text)))

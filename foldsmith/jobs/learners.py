@@ -7,6 +7,7 @@ ranked importances. It returns either one row per prediction or a description of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from foldsmith.jobs.inputs import (
     specimen_classes,
     two_class_specimens,
 )
-from foldsmith.jobs.trials import trial
+from foldsmith.jobs.trials import predicted_rows, trial
 from foldsmith.learning.bayes import BernoulliNaiveBayes, GaussianNaiveBayes
 from foldsmith.learning.boosting import BASES, AdaBoost, accuracy_by_round
 from foldsmith.learning.discriminant import (
@@ -34,7 +35,6 @@ from foldsmith.learning.trees import DecisionTree, RandomForest
 from foldsmith.plans.cross_validation import Chain, Fold, TrainedFolds, fit_learners
 from foldsmith.sources.tables import local_frame
 
-_ROW = ("row_id", "fold", "label", "prediction")
 _COEFFICIENTS = ("train_rows", "weights", "intercept", "objective")
 _COEFFICIENT_SCHEMA = """
     label int, train_rows bigint, weights array<double>, intercept double, objective double"""
@@ -42,56 +42,57 @@ _COEFFICIENT_SCHEMA = """
 
 def gaussian_nb(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every screening by Gaussian naive Bayes, from the folds that don't hold it."""
-    with trial(numeric_screenings(spark, data_dir), [GaussianNaiveBayes()], output) as done:
-        return done.predictions().select(*_ROW, "confidence")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(dataset, [GaussianNaiveBayes()], output, "confidence")
 
 
 def bernoulli_nb(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every screening by Bernoulli naive Bayes, for two amounts of smoothing."""
     learners = BernoulliNaiveBayes.grid(smoothing=[0.1, 1])
-    with trial(numeric_screenings(spark, data_dir), learners, output) as done:
-        return done.predictions().select(done.setting("params"), *_ROW, "confidence")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(dataset, learners, output, "confidence", params=attrgetter("params"))
 
 
 def lda(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the specimens by linear discriminants, despite their singular covariance."""
-    with trial(specimen_classes(spark, data_dir), [LinearDiscriminantAnalysis()], output) as done:
-        return done.predictions().select(*_ROW, "confidence")
+    dataset = specimen_classes(spark, data_dir)
+    return predicted_rows(dataset, [LinearDiscriminantAnalysis()], output, "confidence")
 
 
 def lda_shrinkage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the specimens by linear discriminants, for two fixed covariance shrinkages."""
     learners = LinearDiscriminantAnalysis.grid(solver=["lsqr"], shrinkage=[0.1, 0.5])
-    with trial(specimen_classes(spark, data_dir), learners, output) as done:
-        params = done.setting("params", lambda learner: f"v={learner.shrinkage}")
-        return done.predictions().select(params, *_ROW, "confidence")
+    dataset = specimen_classes(spark, data_dir)
+    return predicted_rows(
+        dataset, learners, output, "confidence", params=lambda stage: f"v={stage.shrinkage}"
+    )
 
 
 def lda_auto_shrinkage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every screening by linear discriminants whose shrinkage the data chooses."""
     learner = LinearDiscriminantAnalysis(solver="lsqr", shrinkage="auto")
-    with trial(numeric_screenings(spark, data_dir), [learner], output) as done:
-        return done.predictions().select(*_ROW, "confidence")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(dataset, [learner], output, "confidence")
 
 
 def lda_eigen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the specimens by the eigenvector form of linear discriminant analysis."""
     learner = LinearDiscriminantAnalysis(solver="eigen", shrinkage=0.1)
-    with trial(specimen_classes(spark, data_dir), [learner], output) as done:
-        return done.predictions().select(*_ROW, "confidence")
+    dataset = specimen_classes(spark, data_dir)
+    return predicted_rows(dataset, [learner], output, "confidence")
 
 
 def qda(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every screening by quadratic discriminants, with and without regularisation."""
     learners = QuadraticDiscriminantAnalysis.grid(regularisation=[0, 0.1])
-    with trial(numeric_screenings(spark, data_dir), learners, output) as done:
-        return done.predictions().select(done.setting("params"), *_ROW, "confidence")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(dataset, learners, output, "confidence", params=attrgetter("params"))
 
 
 def logistic_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every screening its probability under L2-penalised logistic regression."""
-    with trial(numeric_screenings(spark, data_dir), [LogisticRegression()], output) as done:
-        return done.predictions().select(*_ROW, "probability")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(dataset, [LogisticRegression()], output, "probability")
 
 
 def _coefficients(fold: Fold) -> Iterator[tuple]:
@@ -172,16 +173,16 @@ def linear_svc_crammer_singer(
 
 def kernel_svc(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell specimens of class 1 from the rest with a radial kernel, giving each its margin."""
-    with trial(two_class_specimens(spark, data_dir), [KernelSVC()], output) as done:
-        return done.predictions().select(*_ROW, "margin")
+    dataset = two_class_specimens(spark, data_dir)
+    return predicted_rows(dataset, [KernelSVC()], output, "margin")
 
 
 def kernel_svc_probability(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Turn a kernel classifier's margins into probabilities, calibrated on training rows."""
-    with trial(two_class_specimens(spark, data_dir), [KernelSVC(probability=True)], output) as done:
-        return done.predictions().select("row_id", "fold", "label", "margin", "probability")
+    dataset, learner = two_class_specimens(spark, data_dir), KernelSVC(probability=True)
+    return predicted_rows(dataset, [learner], output, "margin", "probability").drop("prediction")
 
 
 def kernel_svc_multiclass(
@@ -189,8 +190,8 @@ def kernel_svc_multiclass(
 ) -> DataFrame:
     """Classify the specimens by the votes of all class pairs, under each of four kernels."""
     learners = KernelSVC.grid(kernel=["linear", "rbf", "poly", "sigmoid"])
-    with trial(specimen_classes(spark, data_dir), learners, output) as done:
-        return done.predictions().select(done.setting("kernel"), *_ROW, "votes")
+    dataset = specimen_classes(spark, data_dir)
+    return predicted_rows(dataset, learners, output, "votes", kernel=attrgetter("kernel"))
 
 
 def nu_svc(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -211,8 +212,8 @@ def nu_svc(spark: SparkSession, data_dir: str, output: str | None = None) -> Dat
 def decision_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every screening by class-balanced trees of two depths, naming its leaf."""
     learners = DecisionTree.grid(max_depth=[4, 8])
-    with trial(numeric_screenings(spark, data_dir), learners, output) as done:
-        return done.predictions().select(done.setting("max_depth"), *_ROW, "leaf")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(dataset, learners, output, "leaf", max_depth=attrgetter("max_depth"))
 
 
 def _named_test(names: tuple[str, ...], feature: int, threshold: float) -> tuple:
@@ -242,8 +243,10 @@ def decision_tree_limits(
 def random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every screening its probability under ten-tree forests of two depths."""
     learners = RandomForest.grid(max_depth=[5, 10])
-    with trial(numeric_screenings(spark, data_dir), learners, output) as done:
-        return done.predictions().select(done.setting("max_depth"), *_ROW, "probability")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(
+        dataset, learners, output, "probability", max_depth=attrgetter("max_depth")
+    )
 
 
 def adaboost(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -267,8 +270,8 @@ def adaboost(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 def adaboost_real(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every screening by boosted stumps that vote with their log-odds."""
     learner = AdaBoost(algorithm="SAMME.R")
-    with trial(numeric_screenings(spark, data_dir), [learner], output) as done:
-        return done.predictions().select(*_ROW, "margin")
+    dataset = numeric_screenings(spark, data_dir)
+    return predicted_rows(dataset, [learner], output, "margin")
 
 
 def adaboost_base_learners(
@@ -286,18 +289,18 @@ def tree_learners_multiclass(
 ) -> DataFrame:
     """Classify the specimens by a fully grown tree, a fully grown forest and boosted stumps."""
     learners = [DecisionTree(), RandomForest(), AdaBoost()]
-    with trial(specimen_classes(spark, data_dir), learners, output) as done:
-        return done.predictions().select(done.algorithm(), *_ROW)
+    dataset = specimen_classes(spark, data_dir)
+    return predicted_rows(dataset, learners, output, algorithm=attrgetter("name"))
 
 
 def mlp_adam(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify the specimens by a dense network; its importances come from permutation."""
-    with trial(specimen_classes(spark, data_dir), [AdamNetwork()], output) as done:
-        return done.predictions().select(*_ROW, "confidence")
+    dataset = specimen_classes(spark, data_dir)
+    return predicted_rows(dataset, [AdamNetwork()], output, "confidence")
 
 
 def mlp_sgd(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell specimens of class 1 from the rest by momentum-trained networks, at two rates."""
     learners = SgdNetwork.grid(learning_rate=[0.001, 0.01])
-    with trial(two_class_specimens(spark, data_dir), learners, output) as done:
-        return done.predictions().select(done.setting("params"), *_ROW, "probability")
+    dataset = two_class_specimens(spark, data_dir)
+    return predicted_rows(dataset, learners, output, "probability", params=attrgetter("params"))

@@ -6,19 +6,14 @@ The jobs read the table ``file_lines``, or the text files themselves if given th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from foldsmith.functions.names import folder_name
 from foldsmith.jobs.inputs import Destination
-from foldsmith.plans import file_collection
-from foldsmith.plans.file_collection import LINE
-from foldsmith.session import checkpointed, in_parallel, shuffle_partitions
+from foldsmith.plans.file_preparation import LINE, write_prepared
+from foldsmith.session import checkpointed
 from foldsmith.sources import arff, delimited
 from foldsmith.sources.lines import read_lines
 from foldsmith.sources.tables import load
 
-LINES_PER_FILE = 250_000
-
 
 def _lines(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     return read_lines(spark, folder) if folder else load(spark, data_dir, "file_lines")
@@ -68,26 +63,6 @@ def csv_schema(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 def prepare_files(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Turn every file into numeric rows, written in one folder per dataset beside its columns."""
-    to = Destination(spark, output, "prepared_files")
+    """Turn every file into numeric rows, and write them by dataset with their column names."""
     lines = _lines(spark, data_dir, folder)
-    from_arff, from_csv = in_parallel(
-        spark, lambda: file_collection.arff_files(lines), lambda: file_collection.csv_files(lines)
-    )
-    files = from_arff.union(from_csv)
-    dataset = folder_name("file_name").alias("dataset")
-    names = files.prepared_layouts().select("file_name", dataset, F.expr("columns.name AS names"))
-
-    def write_rows() -> DataFrame:
-        rows = file_collection.prepare(files).repartition(
-            shuffle_partitions(spark), "file_name", F.expr(f"line_no div {LINES_PER_FILE}")
-        )
-        return to("rows").replace(rows.select("*", dataset), partition_by=["dataset"])
-
-    written, _, _ = in_parallel(
-        spark,
-        write_rows,
-        lambda: to("columns").replace(names),
-        lambda: to("quarantine").replace(files.malformed()),
-    )
-    return written.drop("dataset")
+    return write_prepared(lines, Destination(spark, output, "prepared_files").path)

@@ -39,7 +39,8 @@ from foldsmith.operators.folds import DEFAULT_SEED
 from foldsmith.operators.metrics import REGRESSION
 from foldsmith.operators.preparation import fill_missing
 from foldsmith.operators.selection import merit
-from foldsmith.plans import file_collection
+from foldsmith.plans.file_benchmark import benchmark, two_class_datasets
+from foldsmith.plans.file_preparation import arff_files, prepare
 from foldsmith.plans.search import Search
 from foldsmith.session import checkpointed, in_parallel
 from foldsmith.sources.arff import is_arff
@@ -179,20 +180,16 @@ def search_file_collection(
     """
     to = Destination(spark, output, "file_benchmark")
     lines = load(spark, data_dir, "file_lines")
-    files = file_collection.arff_files(lines)
-    prepared = checkpointed(file_collection.prepare(files))
-    datasets = checkpointed(
-        file_collection.two_class_datasets(prepared, files.prepared_layouts(), LABEL, folds)
-    )
+    files = arff_files(lines)
+    prepared = checkpointed(prepare(files))
+    datasets = checkpointed(two_class_datasets(prepared, files.prepared_layouts(), LABEL, folds))
     accepted = datasets.where("reason IS NULL")
     unread = lines.select("file_name").distinct().join(datasets, "file_name", "left_anti")
     unread = unread.withColumn("reason", F.when(is_arff(), "no_data_section").otherwise("not_arff"))
     skipped = unread.union(datasets.where("reason IS NOT NULL").select("file_name", "reason"))
     results, _, _ = in_parallel(
         spark,
-        lambda: to("fold_results").replace(
-            file_collection.benchmark(prepared, accepted, _QUICK_LEARNERS, folds)
-        ),
+        lambda: to("fold_results").replace(benchmark(prepared, accepted, _QUICK_LEARNERS, folds)),
         lambda: to("quarantine").replace(files.malformed()),
         lambda: to("skipped_files").replace(skipped),
     )

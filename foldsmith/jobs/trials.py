@@ -37,10 +37,6 @@ class Trial:
         describe = value or (lambda learner: getattr(learner, name))
         return per_chain(self.chains, name, lambda chain: describe(chain.learner))
 
-    def algorithm(self) -> Column:
-        """A column with the name of each row's learner."""
-        return self.setting("algorithm", lambda learner: learner.name)
-
     def predictions(self) -> DataFrame:
         """The stored held-out predictions, by ``chain_id`` and ``fold``."""
         return self.stored.predictions.read().withColumnRenamed("file_id", "fold")
@@ -48,7 +44,8 @@ class Trial:
     def importances(self) -> DataFrame:
         """The stored importances, by ``algorithm`` and ``fold``."""
         stored = self.stored.importances.read().withColumnRenamed("file_id", "fold")
-        return stored.select(self.algorithm(), "fold", "name", "importance", "rank")
+        algorithm = self.setting("algorithm", lambda learner: learner.name)
+        return stored.select(algorithm, "fold", "name", "importance", "rank")
 
     def models(self, schema: str, rows_of: Callable[[Fold], Iterable[Sequence]]) -> DataFrame:
         """Rows that describe each fold's model, beside its ``test_rows`` and ``accuracy``."""
@@ -64,7 +61,9 @@ class Trial:
 
 
 @contextmanager
-def trial(dataset: Dataset, learners: Sequence[Learner], output: str | None) -> Iterator[Trial]:
+def trial(
+    dataset: Dataset, learners: Sequence[Learner], output: str | None, details: Sequence[str] = ()
+) -> Iterator[Trial]:
     """Cross-validate on five folds, storing models, predictions and importances under ``output``.
 
     The training table stays cached inside the ``with`` block.
@@ -72,4 +71,21 @@ def trial(dataset: Dataset, learners: Sequence[Learner], output: str | None) ->
     chains = [Chain(learner) for learner in learners]
     with dataset.table() as table:
         folder = Destination(table.spark, output, learners[0].name).path
-        yield Trial(table, chains, *cross_validate(table, chains, folder))
+        yield Trial(table, chains, *cross_validate(table, chains, folder, details))
+
+
+def predicted_rows(
+    dataset: Dataset,
+    learners: Sequence[Learner],
+    output: str | None,
+    *details: str,
+    **settings: Callable[[Learner], Any],
+) -> DataFrame:
+    """Run a :func:`trial` and return one row per learner and example.
+
+    Each of ``settings`` becomes a leading column that tells the learners apart.
+    """
+    with trial(dataset, learners, output, details) as done:
+        described = (done.setting(name, value) for name, value in settings.items())
+        row = ("row_id", "fold", "label", "prediction")
+        return done.predictions().select(*described, *row, *details)

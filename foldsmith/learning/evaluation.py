@@ -15,38 +15,40 @@ from foldsmith.functions.matrices import to_lists
 from foldsmith.learning.fitted import Model, TableModel
 from foldsmith.learning.table import Request, Rows, Side, TrainingTable, derived_seed
 
+# What a model may tell about a prediction, with the Spark and Arrow types of each.
 DETAILS = {
-    "confidence": pa.float64(),
-    "probability": pa.float64(),
-    "margin": pa.float64(),
-    "leaf": pa.int64(),
-    "votes": pa.int32(),
+    "confidence": ("double", pa.float64()),
+    "probability": ("double", pa.float64()),
+    "margin": ("double", pa.float64()),
+    "leaf": ("bigint", pa.int64()),
+    "votes": ("int", pa.int32()),
 }
-_PREDICTION_SCHEMA = """
-    job int, row_id bigint, label double, prediction double,
-    confidence double, probability double, margin double, leaf bigint, votes int"""
 DEFAULT_SHUFFLES = 5
 
 
-def _predict(rows: Rows, argument: tuple[int, Model]) -> dict[str, Any]:
-    job, model = argument
-    found, count = model.outputs(rows.x), len(rows.ids)
+def _predict(rows: Rows, argument: tuple[int, Model, Sequence[str]]) -> dict[str, Any]:
+    job, model, details = argument
+    found = model.outputs(rows.x) if details else {"prediction": model.predict(rows.x)}
+    count = len(rows.ids)
     columns = {
         "job": np.full(count, job, np.int32),
         "row_id": rows.ids,
         "label": rows.y.astype(float),
         "prediction": found["prediction"].astype(float),
     }
-    for name, kind in DETAILS.items():
+    for name in details:
+        _, kind = DETAILS[name]
         columns[name] = pa.array(found[name]).cast(kind) if name in found else pa.nulls(count, kind)
     return columns
 
 
-def held_out_predictions(table: TrainingTable, jobs: Sequence[tuple[Model, Side]]) -> DataFrame:
+def held_out_predictions(
+    table: TrainingTable, jobs: Sequence[tuple[Model, Side]], details: Sequence[str] = ()
+) -> DataFrame:
     """Each model's predictions for its side's test rows; ``job`` is its position in ``jobs``.
 
-    ``probability`` is that of the highest class and ``confidence`` that of the predicted one. Like
-    the other details, they are null for models that don't give them.
+    Among the ``details``, ``probability`` is that of the highest class and ``confidence`` that of
+    the predicted one. A detail is null for a model that doesn't give it.
     """
     requests, frames = [], []
     for job, (model, side) in enumerate(jobs):
@@ -54,10 +56,12 @@ def held_out_predictions(table: TrainingTable, jobs: Sequence[tuple[Model, Side]
             scored = model.score(table.rows_frame([side], held_out=True))
             frames.append(scored.withColumn("job", F.lit(job)))
         else:
-            requests.append(Request(side, (job, model)))
-    frames.append(table.map_rows(_predict, requests, _PREDICTION_SCHEMA, held_out=True))
+            requests.append(Request(side, (job, model, tuple(details))))
+    schema = "job int, row_id bigint, label double, prediction double"
+    schema += "".join(f", {name} {DETAILS[name][0]}" for name in details)
+    frames.append(table.map_rows(_predict, requests, schema, held_out=True))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).select(
-        "job", "row_id", table.decoded("label"), table.decoded("prediction"), *DETAILS
+        "job", "row_id", table.decoded("label"), table.decoded("prediction"), *details
     )
 
 

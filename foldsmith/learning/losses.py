@@ -18,30 +18,36 @@ from foldsmith.learning.table import Rows, Side
 LOGISTIC, HINGE, SQUARED_HINGE = "logistic", "hinge", "squared_hinge"
 STEP_SIZES = np.array([0, 1 / 64, 1 / 8, 1 / 2, 1])
 FIRST_SMOOTHING = 0.5
-# Rows far from the margin hardly bend the loss. They count in the gradient but not in the Hessian.
-NEGLIGIBLE_CURVATURE = 0.01
+# Exponents are cut off here, since smaller ones would only give slow subnormal numbers.
+FLAT_BELOW = -50
 
 
 class Probe(NamedTuple):
-    """What a pass measures: the loss along a line, and the derivatives at the line's end."""
+    """What a pass measures: the loss along a line, and the derivatives at the line's end.
+
+    Rows whose curvature is below the share ``thinning`` of the mean are left out of the Hessian.
+    That only affects the route to the minimum, since they still count in the loss and gradient.
+    """
 
     origin: np.ndarray
     step: np.ndarray
-    line_smoothing: float
     smoothing: float
+    thinning: float
 
 
 class Measurement(NamedTuple):
     """The sums for one probe.
 
     ``line`` holds the smoothed loss at each of the ``STEP_SIZES``, and the rest describes the full
-    step. ``gap`` bounds what the smoothing hides there. ``hessian`` is an upper triangle.
+    step. ``gap`` bounds what the smoothing hides there, and ``drift`` is the derivative of the
+    gradient by the logarithm of the smoothing. ``hessian`` is an upper triangle.
     """
 
     line: np.ndarray
     loss: float
     gap: float
     gradient: np.ndarray
+    drift: np.ndarray
     hessian: np.ndarray
 
     def __add__(self, other: Measurement) -> Measurement:
@@ -55,7 +61,7 @@ def upper_triangle(size: int) -> np.ndarray:
 
 
 def _soft_positive_part(u: np.ndarray, width: float) -> np.ndarray:
-    return np.maximum(u, 0) + width * np.log(1 + np.exp(np.maximum(np.abs(u) / -width, -50)))
+    return np.maximum(u, 0) + width * np.log(1 + np.exp(np.maximum(np.abs(u) / -width, FLAT_BELOW)))
 
 
 def _weighted_gram(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -93,20 +99,20 @@ class Loss:
             values = np.maximum(line, 0) ** 2 @ cost
             slope, curvature = 2 * np.maximum(u, 0), 2.0 * (u > 0)
         else:
-            widths = (probe.line_smoothing, probe.smoothing) if self.shape == HINGE else (1, 1)
-            values = _soft_positive_part(line, widths[0]) @ cost
-            slope = sigmoid(u / widths[1])
-            curvature = slope * (1 - slope) / widths[1]
+            width = probe.smoothing if self.shape == HINGE else 1
+            values = _soft_positive_part(line, width) @ cost
+            slope = sigmoid(np.maximum(u / width, FLAT_BELOW))
+            curvature = slope * (1 - slope) / width
         loss, gap = values[-1], 0.0
         if self.shape == HINGE:
             loss = np.maximum(u, 0) @ cost
             gap = loss - (slope * u) @ cost
-        pull = -sign * cost * slope
-        gradient = np.append(pull.astype(x.dtype) @ x, pull @ extra)
-        bent = np.flatnonzero(curvature > NEGLIGIBLE_CURVATURE * divide(curvature.sum(), len(u)))
+        pulls = sign * cost * [-slope, curvature * u]
+        gradient, drift = np.hstack([pulls.astype(x.dtype) @ x, pulls @ extra])
+        bent = np.flatnonzero(curvature > probe.thinning * divide(curvature.sum(), len(u)))
         design = np.hstack([x[bent], extra[bent]], dtype=x.dtype)
         hessian = _weighted_gram(design, (cost * curvature)[bent])
-        return Measurement(values, loss, gap, gradient, hessian[upper_triangle(len(gradient))])
+        return Measurement(values, loss, gap, gradient, drift, hessian[upper_triangle(len(drift))])
 
 
 @dataclass(frozen=True)
@@ -186,8 +192,8 @@ class JointHingeLoss(Loss):
 
         def soft_total(u: np.ndarray) -> float:
             top = u.max(axis=1)
-            spread = np.exp((u - top[:, None]) / probe.line_smoothing).sum(axis=1)
-            return (top + probe.line_smoothing * np.log(spread)) @ cost
+            spread = np.exp((u - top[:, None]) / probe.smoothing).sum(axis=1)
+            return (top + probe.smoothing * np.log(spread)) @ cost
 
         start, change = lead(probe.origin), lead(probe.step)
         start += ~own
@@ -196,11 +202,12 @@ class JointHingeLoss(Loss):
         shares = softmax(u / probe.smoothing)
         loss = u.max(axis=1) @ cost
         gradient = (((shares - own) * cost[:, None]).T @ x).ravel()
-        doubt = 1 - shares.max(axis=1)
-        bent = np.flatnonzero(doubt > NEGLIGIBLE_CURVATURE * doubt.mean())
+        expected = (shares * u).sum(axis=1, keepdims=True)
+        drift = ((shares * (expected - u) * cost[:, None]).T @ x).ravel() / probe.smoothing
+        bent = np.flatnonzero(shares.max(axis=1) < 1)
         hessian = self._hessian(x[bent], shares[bent], cost[bent] / probe.smoothing)
-        gap = loss - (shares * u).sum(axis=1) @ cost
-        return Measurement(line, loss, gap, gradient, hessian[upper_triangle(len(gradient))])
+        gap = loss - expected[:, 0] @ cost
+        return Measurement(line, loss, gap, gradient, drift, hessian[upper_triangle(len(drift))])
 
     @staticmethod
     def _hessian(x: np.ndarray, shares: np.ndarray, weight: np.ndarray) -> np.ndarray:

@@ -50,6 +50,7 @@ class Problem:
     tolerance: float = 1e-3
     floor: float = 1e-12
     damping: float = 1e-13
+    thinning: float = 0.0
     max_passes: int = MAX_PASSES
 
     def penalty(self, parameters: np.ndarray) -> float:
@@ -101,10 +102,10 @@ class _Descent:
     def __init__(self, problem: Problem):
         self.problem = problem
         origin = np.zeros(len(problem.ridge)) if problem.start is None else problem.start
-        self.probe = Probe(origin, 0 * origin, problem.smoothing, problem.smoothing)
+        self.probe = Probe(origin, 0 * origin, problem.smoothing, problem.thinning)
         self.best = Solution(origin, np.inf)
         self.passes = 0
-        self.converged = False
+        self.converged = self.narrowing = False
 
     @property
     def running(self) -> bool:
@@ -124,7 +125,7 @@ class _Descent:
         if gains[-1] >= SUFFICIENT_SHARE * gains.max() - noise:
             self._move_to(origin + step, measured)
         elif step.any():
-            size = STEP_SIZES[gains.argmax()] or STEP_SIZES[1] / 2
+            size = STEP_SIZES[gains.argmax()] or (0 if self.narrowing else STEP_SIZES[1] / 2)
             self.probe = self.probe._replace(step=size * step)
         else:
             self.converged = True
@@ -134,28 +135,38 @@ class _Descent:
         objective = measured.loss + problem.penalty(point)
         if objective <= self.best.objective:
             self.best = Solution(point, float(objective))
-        step, promised = self._newton_step(point, measured)
+        gradient = measured.gradient + problem.ridge * point + problem.linear
+        hessian = self._full_hessian(measured.hessian)
+        step = self._newton_step(point, gradient, hessian)
+        shrinkage = problem.lasso * (np.abs(point).sum() - np.abs(point + step).sum())
+        promised = shrinkage - step @ (gradient + hessian @ step / 2)
         tolerance = problem.tolerance if problem.loss.shape == HINGE else SMOOTH_TOLERANCE
         allowed = tolerance * max(abs(objective), problem.floor)
         self.converged = not promised + measured.gap > allowed
-        smoothing = self.probe.smoothing
-        narrowed = smoothing * SMOOTHING_DECAY if promised < measured.gap else smoothing
-        self.probe = Probe(point, step, smoothing, narrowed)
 
-    def _newton_step(self, point: np.ndarray, measured: Measurement) -> tuple[np.ndarray, float]:
-        """The step to the minimum of the quadratic model, and the decrease that it promises."""
-        problem = self.problem
-        gradient = measured.gradient + problem.ridge * point + problem.linear
-        hessian = np.zeros((len(point), len(point)))
-        hessian[upper_triangle(len(point))] = measured.hessian
-        diagonal = problem.ridge + problem.damping * (np.diag(hessian) + 1)
-        hessian += np.triu(hessian, 1).T + np.diag(diagonal)
-        if problem.lasso:
-            step = lasso_target(hessian, gradient, point, problem.lasso) - point
-        else:
-            step = _solve(hessian, -gradient)
-        shrinkage = problem.lasso * (np.abs(point).sum() - np.abs(point + step).sum())
-        return step, shrinkage - step @ (gradient + hessian @ step / 2)
+        # Once the smoothing hides more than is left to gain, narrow it and aim for where the
+        # minimum will then be.
+        self.narrowing = 0 <= promised < measured.gap
+        smoothing = self.probe.smoothing
+        if self.narrowing:
+            smoothing *= SMOOTHING_DECAY
+            gradient -= (1 - SMOOTHING_DECAY) * measured.drift
+            step = self._newton_step(point, gradient, hessian)
+        self.probe = Probe(point, step, smoothing, problem.thinning)
+
+    def _full_hessian(self, triangle: np.ndarray) -> np.ndarray:
+        size = len(self.problem.ridge)
+        hessian = np.zeros((size, size))
+        hessian[upper_triangle(size)] = triangle
+        diagonal = self.problem.ridge + self.problem.damping * (np.diag(hessian) + 1)
+        return hessian + np.triu(hessian, 1).T + np.diag(diagonal)
+
+    def _newton_step(
+        self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
+    ) -> np.ndarray:
+        if self.problem.lasso:
+            return lasso_target(hessian, gradient, point, self.problem.lasso) - point
+        return _solve(hessian, -gradient)
 
 
 def _measure(rows: Rows, argument: tuple[Loss, Probe]) -> Measurement:

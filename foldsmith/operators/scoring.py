@@ -62,9 +62,9 @@ def score(
 ) -> DataFrame:
     """Score every row with every model, reading a missing or non-finite feature as 0.
 
-    The models must have passed :func:`check_models`. The result has ``model_path``, ``algorithm``,
-    the ``carry`` columns, ``prediction`` and ``top_score``. Models reach the executors in groups of
-    about ``group_bytes``, with one scan of the rows for each group.
+    The models must have passed :func:`check_models`. The result has ``model_path``, the ``carry``
+    columns, ``prediction`` and ``top_score``. Models reach the executors in groups of about
+    ``group_bytes``, with one scan of the rows for each group.
     """
     ship_package(rows.sparkSession)
     vector = F.array(*(finite_or(name, 0) for name in columns)).cast("array<double>")
@@ -74,7 +74,6 @@ def score(
     parts = [_score_group(inputs, models.where(group == g), columns) for g in range(groups)]
     return reduce(DataFrame.unionByName, parts).select(
         "model_path",
-        "algorithm",
         *carry,
         top_class(F.col("_scores"), F.col("classes")).alias("prediction"),
         F.array_max("_scores").alias("top_score"),
@@ -104,8 +103,8 @@ def _score_group(inputs: DataFrame, models: DataFrame, columns: Sequence[str]) -
                 yield carried.append_column("_model", numbers).append_column("_scores", scores)
 
     added = StructType.fromDDL("_model int, _scores array<double>")
-    described = models.selectExpr("0 AS _model", "model_path", "algorithm", "classes").schema
-    names = [(number, m.model_path, m.algorithm, m.classes) for number, m in enumerate(group)]
+    described = models.selectExpr("0 AS _model", "model_path", "classes").schema
+    names = [(number, m.model_path, m.classes) for number, m in enumerate(group)]
     scored = inputs.mapInArrow(forward, StructType(inputs.schema.fields[:-1] + added.fields))
     return scored.join(F.broadcast(local_frame(spark, names, described)), "_model")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from foldsmith.functions.names import folder_name
+from foldsmith.operators.joins import lookup
 from foldsmith.operators.scoring import accuracy_counts, check_models, score
 from foldsmith.sources.exports import export_prediction_column
 from foldsmith.sources.outputs import Output
@@ -36,9 +37,11 @@ def score_table(
     carried = [key, label] if label else [key]
     features = [name for name in columns if name != label]
     distinct = rows.select(*carried, *features).dropDuplicates([key])
-    scored = score(distinct, fitting_models(models, features, output), features, carried)
+    fitting = fitting_models(models, features, output)
+    scored = score(distinct, fitting, features, carried).drop("top_score")
     written = Output(rows.sparkSession, f"{output}/scored").replace(scored)
-    by_model = written.withColumn("model", folder_name("model_path"))
+    folders = models.select("model_path", folder_name("model_path").alias("model"))
+    by_model = lookup(written, folders, ["model_path"])
     export_prediction_column(by_model, f"{output}/predictions", key, ["model"])
     return written
 

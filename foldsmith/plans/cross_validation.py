@@ -115,11 +115,13 @@ def fold_importances(table: TrainingTable, folds: Sequence[Fold]) -> DataFrame:
     return local_frame(table.spark, rows, IMPORTANCE_SCHEMA)
 
 
-def fold_predictions(table: TrainingTable, folds: Sequence[Fold]) -> DataFrame:
-    """Held-out labels and predictions, by ``chain_id`` and ``file_id``."""
+def fold_predictions(
+    table: TrainingTable, folds: Sequence[Fold], details: Sequence[str] = ()
+) -> DataFrame:
+    """Held-out labels, predictions and their ``details``, by ``chain_id`` and ``file_id``."""
     names = [(job, fold.chain.id, fold.file_id) for job, fold in enumerate(folds)]
     named = local_frame(table.spark, names, "job int, chain_id string, file_id int")
-    predictions = held_out_predictions(table, [(fold.model, fold.side) for fold in folds])
+    predictions = held_out_predictions(table, [(fold.model, fold.side) for fold in folds], details)
     return F.broadcast(named).join(predictions, "job").drop("job")
 
 
@@ -140,14 +142,19 @@ class TrainedFolds:
 
     @classmethod
     def write(
-        cls, table: TrainingTable, folds: Sequence[Fold], output: Output, replaces: bool = True
+        cls,
+        table: TrainingTable,
+        folds: Sequence[Fold],
+        output: Output,
+        details: Sequence[str] = (),
+        replaces: bool = True,
     ) -> TrainedFolds:
         """Store ``folds`` as one version of ``output``, which counts only once all parts exist."""
         trained = cls(table.spark, output.begin())
         paths = [trained.model_path(f.chain.id, f.file_id) if f.is_fitted else None for f in folds]
         in_parallel(
             table.spark,
-            lambda: trained.predictions.replace(fold_predictions(table, folds)),
+            lambda: trained.predictions.replace(fold_predictions(table, folds, details)),
             lambda: trained.importances.replace(fold_importances(table, folds).coalesce(1)),
             *(
                 partial(fold.predictor(table).save, table.spark, path)
@@ -170,11 +177,11 @@ class TrainedFolds:
 
 
 def cross_validate(
-    table: TrainingTable, chains: Sequence[Chain], output: str
+    table: TrainingTable, chains: Sequence[Chain], output: str, details: Sequence[str] = ()
 ) -> tuple[list[Fold], TrainedFolds]:
     """Fit every chain on every fold, and store the models, predictions and importances."""
     folds = fit_learners(table, fit_feature_stages(table, chains))
-    return folds, TrainedFolds.write(table, folds, Output(table.spark, output))
+    return folds, TrainedFolds.write(table, folds, Output(table.spark, output), details)
 
 
 def side_rows(table: TrainingTable, folds: Sequence[Fold], role: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Preparing and benchmarking a whole folder of raw datasets, each with its own columns.
+"""Benchmarking learners on every two-class dataset of a prepared folder, in one job.
 
-The number of files grows with the folder and one file may dwarf the rest, so nothing here loops
-over files: schemas, dictionaries and even the fitted models are tables keyed by ``file_name``.
+The number of datasets grows with the folder, so their moments and even their fitted models are
+tables keyed by ``file_name``, and never leave the executors.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,89 +26,8 @@ from foldsmith.operators import partials
 from foldsmith.operators.folds import DEFAULT_SEED, stratified_folds
 from foldsmith.operators.joins import lookup
 from foldsmith.operators.metrics import binary_metrics
-from foldsmith.operators.preparation import with_codes
+from foldsmith.plans.file_preparation import LINE, clustered_by_file
 from foldsmith.session import checkpointed, ship_package, shuffle_partitions
-from foldsmith.sources import arff, delimited
-
-LINE = ["file_name", "line_no"]
-LINES_PER_CHUNK = 2048
-
-
-class RawFiles(NamedTuple):
-    """Parsed files of any format.
-
-    ``rows`` has each data line's ``line``, ``problem`` and ``fields``. ``layouts`` has each file's
-    ``columns``, an array of ``name`` and ``kind``.
-    """
-
-    rows: DataFrame
-    layouts: DataFrame
-
-    def union(self, other: RawFiles) -> RawFiles:
-        """The files of both."""
-        return RawFiles(self.rows.union(other.rows), self.layouts.union(other.layouts))
-
-    def malformed(self) -> DataFrame:
-        """The lines that don't fit their file's header."""
-        return self.rows.where("problem IS NOT NULL").select(*LINE, "line", "problem")
-
-    def prepared_layouts(self) -> DataFrame:
-        """``layouts`` without the dates, which no learner takes and :func:`prepare` leaves out."""
-        return self.layouts.withColumn("columns", F.expr("filter(columns, c -> c.kind != 'date')"))
-
-
-_ROW_COLUMNS = (*LINE, "line", "problem", "fields")
-_NAMES_AND_KINDS = "transform(columns, c -> struct(c.name AS name, c.kind AS kind)) AS columns"
-
-
-def arff_files(lines: DataFrame) -> RawFiles:
-    """The ARFF files among ``lines``, typed by their headers."""
-    layouts = arff.layouts(lines)
-    rows = checkpointed(arff.parse(lines, layouts).select(*_ROW_COLUMNS))
-    return RawFiles(rows, layouts.selectExpr("file_name", _NAMES_AND_KINDS))
-
-
-def csv_files(lines: DataFrame) -> RawFiles:
-    """The CSV files among ``lines``, typed by their values."""
-    headers = delimited.headers(lines)
-    rows = checkpointed(delimited.parse(lines, headers).select(*_ROW_COLUMNS))
-    layouts = (
-        delimited.column_profile(rows, headers)
-        .groupBy("file_name")
-        .agg(F.expr("sort_array(collect_list(struct(position, name, kind))) AS columns"))
-    )
-    return RawFiles(rows, checkpointed(layouts.selectExpr("file_name", _NAMES_AND_KINDS)))
-
-
-def prepare(files: RawFiles, fill: int = 0) -> DataFrame:
-    """Every sound line as numeric ``cells``: gaps filled, and texts coded per file and column."""
-    sound = files.rows.where("problem IS NULL").select(*LINE, "fields")
-    kinds = files.layouts.selectExpr("file_name", "columns.kind AS kinds")
-    paired = "zip_with(fields, kinds, (text, kind) -> named_struct('text', text, 'kind', kind))"
-    typed = lookup(sound, kinds, ["file_name"]).selectExpr(
-        *LINE, f"filter({paired}, c -> c.kind != 'date') AS cells"
-    )
-    texts = (
-        typed.select(*LINE, F.posexplode_outer("cells").alias("position", "cell"))
-        .where("cell.kind IN ('nominal', 'string')")
-        .select(*LINE, "position", F.coalesce("cell.text", F.lit(str(fill))).alias("value"))
-    )
-    entry = ["file_name", "position", "value"]
-    dictionary = checkpointed(with_codes(texts.select(*entry).distinct(), entry[:2]))
-    codes = (
-        lookup(texts, dictionary, entry)
-        .groupBy(*LINE)
-        .agg(F.expr("map_from_entries(collect_list(struct(position, code))) AS codes"))
-    )
-    number = f"""CASE
-        WHEN c.kind IN ('nominal', 'string') THEN double(codes[i])
-        WHEN c.text IS NULL THEN double({fill:d})
-        WHEN c.kind = 'boolean' THEN double(boolean(c.text))
-        ELSE double(c.text)
-    END"""
-    return typed.join(codes, LINE, "left").selectExpr(
-        *LINE, f"transform(cells, (c, i) -> {number}) AS cells"
-    )
 
 
 def two_class_datasets(
@@ -229,11 +147,11 @@ def benchmark(
         "int(get(cells, label_at) = 1) AS label",
         "filter(cells, (c, i) -> i != label_at) AS features",
     )
+    dealt = stratified_folds(examples, ["file_name", "label"], folds, key="line_no", seed=seed)
     parcels = checkpointed(
-        stratified_folds(examples, ["file_name", "label"], folds, key="line_no", seed=seed)
-        .repartition(tasks, "file_name", F.expr(f"line_no div {LINES_PER_CHUNK}"))
-        .sortWithinPartitions(*LINE)
-        .mapInArrow(partial(_pack_parcels, folds), "file_name string, parcel binary")
+        clustered_by_file(dealt).mapInArrow(
+            partial(_pack_parcels, folds), "file_name string, parcel binary"
+        )
     )
     moments = parcels.mapInArrow(
         partial(_sum_parcels, any(learner.needs_scatter for learner in learners)),

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from foldsmith.jobs import raw_files
+from foldsmith.plans.file_preparation import read_prepared
 from foldsmith.sources import arff
 from foldsmith.sources.datasets import read_dataset
 from foldsmith.sources.lines import read_lines
@@ -55,6 +56,13 @@ def test_a_csv_file_as_a_typed_table(spark, folder):
     assert rows_of(table)[0] == (3, 1, 'x "y", z', True, "1", 2.0**63, None)
 
 
+def test_a_prepared_dataset_reads_back_with_its_column_names(spark, odd_dir, tmp_path):
+    raw_files.prepare_files(spark, odd_dir, str(tmp_path))
+    table = read_prepared(spark, str(tmp_path), "mixed.arff")
+    assert table.columns == ["line_no", "two words", "stray", "colour", "note"]
+    assert rows_of(table)[2] == (12, -1000.0, 4.0, 2.0, 0.0)
+
+
 def test_a_parquet_table_without_a_key_is_numbered(spark, tmp_path):
     spark.range(50).selectExpr("id % 3 AS `a.b`").write.parquet(f"{tmp_path}/rows.parquet")
     numbered = read_dataset(spark, f"{tmp_path}/rows.parquet")

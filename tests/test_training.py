@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import foldsmith as fs
 from foldsmith.learning import table as table_module
 from foldsmith.learning.binning import count_edges_below
-from foldsmith.learning.evaluation import permutation_importances
+from foldsmith.learning.evaluation import DETAILS, permutation_importances
 from foldsmith.learning.forests import Forest, StoredForest
 from foldsmith.learning.stage import fit_stages
 from foldsmith.learning.table import TrainingTable
@@ -98,7 +98,7 @@ def test_many_partitions_and_small_passes_give_the_same_models(xor, monkeypatch)
         with TrainingTable(xor, "y", FEATURES) as table:
             chains = [Chain(learner) for learner in learners]
             folds = fit_learners(table, fit_feature_stages(table, chains))
-            return fold_predictions(table, folds).toArrow()
+            return fold_predictions(table, folds, DETAILS).toArrow()
 
     plain = predictions()
     monkeypatch.setattr(table_module, "PARTITION_BYTES", 2500)
@@ -120,7 +120,7 @@ def test_a_forest_too_large_to_broadcast_predicts_the_same(spark, xor, tmp_path)
             spark.conf.unset(BROADCAST_SETTING)
         assert all(isinstance(fold.model, Forest) for fold in small)
         assert all(isinstance(fold.model, StoredForest) for fold in large)
-        assert_same_rows(fold_predictions(table, large), fold_predictions(table, small))
+        assert_same_rows(*(fold_predictions(table, folds, DETAILS) for folds in (large, small)))
         both = [(fold.model, fold.side) for fold in (small[0], large[0])]
         (_, in_memory), (_, by_table) = permutation_importances(table, both, shuffles=2)
     assert_array_equal(by_table, in_memory)
