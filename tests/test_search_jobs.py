@@ -96,7 +96,8 @@ def test_resumed_search_equals_an_uninterrupted_one(spark, data_dir, tmp_path):
         assert_allclose(rows[columns], brute.fold_metrics(scorer, pairs)[columns])
         assert set(rows.attempt) == {1 if name == "gaussian_nb" else 2}
     assert len(list(tmp_path.rglob("*.npz"))) == 15
-    assert Output(spark, f"{tmp_path}/stage_configs").read().count() == 3
+    registered = Output(spark, f"{tmp_path}/stage_configs").read().toPandas()
+    assert sorted(registered.executable) == sorted([*QUICK, "pre_processing"])
 
 
 def test_new_rows_are_scored_by_the_best_fold_of_the_winner(spark, data_dir):
