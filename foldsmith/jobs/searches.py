@@ -150,11 +150,9 @@ def search_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     interrupted.train(_QUICK_LEARNERS[:1])
     interrupted.score()
     interrupted.train(_QUICK_LEARNERS[:2])
-    for _ in range(2):
-        resumed = dataset.search(_QUICK_LEARNERS, folder)
-        resumed.train()
-        resumed.score()
-    return resumed.fold_results().selectExpr(
+    dataset.search(_QUICK_LEARNERS, folder).run()
+    finished = dataset.search(_QUICK_LEARNERS, folder).run()
+    return finished.fold_results.selectExpr(
         "algorithm", "file_id AS fold", "attempt", "n_rows AS test_rows", "accuracy", "roc_auc"
     )
 

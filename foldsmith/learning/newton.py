@@ -8,6 +8,7 @@ which lets the penalties apply to unscaled weights.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -181,4 +182,6 @@ def minimise(table: TrainingTable, groups: Sequence[Sequence[Problem]]) -> list[
         measurements = table.totals(_measure, [descent.request() for descent in running])
         for descent, measured in zip(running, measurements):
             descent.advance(measured)
+    if unfinished := sum(not descent.converged for group in descents for descent in group):
+        warnings.warn(f"{unfinished} fits reached their pass limit before converging", stacklevel=2)
     return [[descent.best for descent in group] for group in descents]

@@ -89,6 +89,10 @@ class Side:
     maps_before_weigher: int = 0
     memo: dict = field(default_factory=dict)
 
+    def __getstate__(self) -> dict:
+        """Leave the memo behind: tasks don't need it, and other fits may be adding to it."""
+        return {**vars(self), "memo": {}}
+
     @property
     def train_rows(self) -> int:
         """How many rows a model on this side learns from."""

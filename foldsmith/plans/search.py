@@ -188,8 +188,13 @@ class Search:
 
     @cached_property
     def attempt(self) -> int:
-        """This attempt's number. Refuses to continue a run that was started on something else."""
+        """This attempt's number. Refuses to continue a run that was started on something else.
+
+        Rows are recognised by their keys and labels, which spares a scan of the features.
+        """
+        digest = F.bit_xor(F.xxhash64(quoted(self.key), quoted(self.label)))
         identity = {
+            "rows": list(self.frame.agg(F.count("*"), digest).first()),
             "label": self.label,
             "features": list(self.features),
             "task": self.task,

@@ -105,6 +105,8 @@ def test_a_restart_keeps_finished_work_and_redoes_half_written_work(spark, pets,
     assert fs.Output(spark, f"{tmp_path}/stage_configs").read().count() == 4
     with pytest.raises(ValueError, match="belongs to"):
         pet_search(pets, good, tmp_path, seed=1).run()
+    with pytest.raises(ValueError, match="belongs to"):
+        pet_search(pets.where("id > 0"), good, tmp_path).run()
 
 
 def test_an_mllib_regressor_is_searched_saved_and_loaded(spark, tmp_path):
