@@ -25,8 +25,8 @@ def _is_finite_sql(name: str) -> str:
 
 
 def all_finite(names: Sequence[str]) -> Column:
-    """Whether every named column holds a real number; never null."""
-    return F.expr(f"({' AND '.join(map(_is_finite_sql, names)) or 'true'}) IS TRUE")
+    """True if every named column holds a real number; false or null if one doesn't."""
+    return F.expr(" AND ".join(map(_is_finite_sql, names)))
 
 
 def finite_or(name: str, fallback: float) -> Column:

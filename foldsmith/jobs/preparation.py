@@ -46,7 +46,7 @@ def assemble_features(spark: SparkSession, data_dir: str, output: str | None = N
     complete = preparation.is_complete(raw, LABEL, SPECIMEN_FEATURES)
     report = raw.agg(
         F.count("*").alias("input_rows"),
-        F.count_if(~complete).alias("dropped_rows"),
+        (F.count("*") - F.count_if(complete)).alias("dropped_rows"),
         F.lit(list(SPECIMEN_FEATURES)).alias("feature_names"),
     )
     Destination(spark, output, "assembled")("report").replace(report)

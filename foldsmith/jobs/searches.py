@@ -164,9 +164,10 @@ def search_then_score(spark: SparkSession, data_dir: str, output: str | None = N
     best = search.run().best_model.first()
     if best is None:
         return local_frame(spark, [], "row_id bigint, algorithm string, fold int, prediction int")
-    scored = Predictor.load(spark, best.model_path).transform(load(spark, data_dir, "arrivals"))
+    arrivals = load(spark, data_dir, "arrivals").drop("taken_at", LABEL).distinct()
+    scored = Predictor.load(spark, best.model_path).transform(arrivals)
     winner = (F.lit(best.algorithm).alias("algorithm"), F.lit(best.file_id).alias("fold"))
-    return to("predictions").replace(scored.select("row_id", *winner, "prediction").distinct())
+    return to("predictions").replace(scored.select("row_id", *winner, "prediction"))
 
 
 def search_file_collection(

@@ -59,7 +59,8 @@ class Predictor(Fitted):
         rows = rows.select("_input", "_complete", feature_array(names).alias("features"))
         position = F.when(F.col("_complete"), F.col("prediction"))
         label = class_at(position, self.classes, self.label_type)
-        return self._scored(rows).select("_input.*", label.alias(output))
+        scored = self._scored(rows).select("_input.*", label.alias("_label"))
+        return scored.drop(output).withColumnRenamed("_label", output)
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         maps = self.maps

@@ -19,46 +19,32 @@ from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, StorageLevel, cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import class_at
-from foldsmith.functions.matrices import divide, to_lists, to_matrix
+from foldsmith.functions.matrices import divide, to_lists
 from foldsmith.functions.names import quoted
+from foldsmith.learning.blocks import Block, build_blocks, unpack
 from foldsmith.learning.fitted import FeatureMap, apply_maps
 from foldsmith.learning.preparation import Preparation
 from foldsmith.learning.stage import SplitData
 from foldsmith.operators import partials
-from foldsmith.operators.folds import DEFAULT_SEED, Shuffle
-from foldsmith.operators.preparation import assemble, class_counts, drop_incomplete, fill_missing
-from foldsmith.operators.ranking import SIZE, slice_offsets
-from foldsmith.session import checkpointed, ship_package, shuffle_partitions
+from foldsmith.operators.folds import DEFAULT_SEED
+from foldsmith.operators.preparation import assemble, drop_incomplete, fill_missing
+from foldsmith.session import ship_package, shuffle_partitions
 
-PARTITION_BYTES = 64 << 20
-MIN_PARTITION_ROWS = 2_000
 PASS_BYTES = 256 << 20
 COLLECT_BYTES = 16 << 20
 TASKS_PER_SLOT = 4
-BROADCAST_OFFSETS = 1 << 20
 
-_BLOCK_SCHEMA = "ids binary, x binary, y binary, positions binary"
 _PARTIAL_SCHEMA = "slot bigint, part bigint, value binary"
 _ROW_SCHEMA = "side int, row_id bigint, label double, features array<double>, weight double"
 
 Weigher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-class Block(NamedTuple):
-    """A batch of cached rows, with their shuffled position in each repetition."""
-
-    ids: np.ndarray
-    x: np.ndarray
-    y: np.ndarray
-    positions: np.ndarray
-
-
 class Rows(NamedTuple):
     """The part of a block that one model sees. ``y`` holds class positions or target values."""
 
@@ -172,7 +158,6 @@ class TrainingTable:
         self.preparation = preparation
         self.seed = seed
         self._repetitions = max((split.repetitions for split in splits), default=1)
-        self._strata = [] if regression else ["label"]
         self._sides: dict[tuple[int, int, int], Side] = {}
         ship_package(self.spark)
 
@@ -182,31 +167,20 @@ class TrainingTable:
             frame = preparation.apply(counted, features)
         else:
             counted = frame = drop_incomplete(frame, label, features)
-        keys = counted.select(quoted(key), quoted(label)).toDF("row_id", "label")
-        rows = assemble(frame, label, features, key).toDF("row_id", "label", "features")
-        sizes = checkpointed(self._shuffle(keys).sizes())
-        first = sizes.where("rep = 1")
-        if regression:
-            self.classes, self._totals = None, np.array([first.agg(F.sum(SIZE)).first()[0] or 0])
-        else:
-            counts = dict.fromkeys(classes, 0) | class_counts(first, "label", F.col(SIZE))
-            self.classes = tuple(sorted(counts))
-            self._totals = np.array([counts[value] for value in self.classes], np.int64)
-
-        cores, total = self.spark.sparkContext.defaultParallelism, int(self._totals.sum())
-        table_bytes = 8 * total * (len(features) + self._repetitions + 2)
-        busy_cores = min(cores, total // MIN_PARTITION_ROWS)
-        partitions = max(table_bytes // PARTITION_BYTES + 1, busy_cores)
-        blocks = (
-            self._dealt(rows, sizes, partitions)
-            .select("row_id", "label", "features", "positions")
-            .sortWithinPartitions(F.xxhash64("row_id"))
-            .mapInArrow(functools.partial(_pack, self.classes), _BLOCK_SCHEMA)
+        blocks = build_blocks(
+            assemble(frame, label, features, key).toDF("row_id", "label", "features"),
+            counted.select(quoted(key), quoted(label)).toDF("row_id", "label"),
+            width=len(features),
+            repetitions=self._repetitions,
+            seed=seed,
+            classes=None if regression else classes,
         )
-        self._cached = checkpointed(blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.classes, self._totals = blocks.classes, blocks.totals
+        self._cached = blocks.frame.persist()
         # On a large table each task reads several partitions, so that the number of partial
         # results follows the size of the cluster rather than that of the data.
-        self.tasks = min(partitions, TASKS_PER_SLOT * max(cores, shuffle_partitions(self.spark)))
+        slots = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        self.tasks = min(blocks.partitions, TASKS_PER_SLOT * slots)
         self._blocks = self._cached.coalesce(self.tasks)
 
     def __enter__(self) -> Self:
@@ -215,27 +189,6 @@ class TrainingTable:
     def __exit__(self, *failure: object) -> None:
         self._cached.unpersist()
 
-    def _shuffle(self, rows: DataFrame) -> Shuffle:
-        return Shuffle(rows, self._strata, repetitions=self._repetitions, seed=self.seed)
-
-    def _dealt(self, rows: DataFrame, sizes: DataFrame, partitions: int) -> DataFrame:
-        """Add ``positions``, one per repetition, in such a way that features are shuffled once."""
-        shuffle = self._shuffle(rows)
-        offsets = slice_offsets(sizes, shuffle.groups)
-        if shuffle.slices * len(self._totals) * self._repetitions <= BROADCAST_OFFSETS:
-            offsets = F.broadcast(offsets)
-            if self._repetitions == 1 and partitions <= shuffle.slices:
-                dealt = shuffle.positions(offsets, partitions)
-                return dealt.withColumn("positions", F.array("position"))
-        per_rep = [f"max(if(rep = {rep + 1}, position, NULL))" for rep in range(self._repetitions)]
-        positions = (
-            shuffle.positions(offsets)
-            .repartition(partitions, "row_id")
-            .groupBy("row_id")
-            .agg(F.expr(f"array({', '.join(per_rep)}) AS positions"))
-        )
-        return rows.repartition(partitions, "row_id").join(positions.hint("shuffle_hash"), "row_id")
-
     def sides(self, split: SplitData) -> dict[int, Side]:
         """The pairs of ``split`` that have test rows, by ``file_id``."""
         if split.repetitions > self._repetitions:
@@ -352,22 +305,6 @@ def derived_seed(*parts: int) -> int:
     return int(np.random.SeedSequence([part % 2**64 for part in parts]).generate_state(1)[0])
 
 
-def _pack(classes: tuple | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        label = batch["label"]
-        if classes is None:
-            y = label.cast(pa.float64(), safe=False)
-        else:
-            y = pc.index_in(label, pa.array(classes, label.type)).cast(pa.int64())
-        block = Block(
-            batch["row_id"].cast(pa.int64()).to_numpy(),
-            to_matrix(batch["features"]),
-            y.to_numpy(),
-            to_matrix(batch["positions"]),
-        )
-        yield pa.RecordBatch.from_pydict({n: [a.tobytes()] for n, a in block._asdict().items()})
-
-
 def _visits(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, held_out: bool
 ) -> Iterator[tuple[int, Rows, Any]]:
@@ -375,16 +312,11 @@ def _visits(
     by_side = defaultdict(list)
     for slot, request in enumerate(pickle.loads(shared.value)):
         by_side[request.side].append((slot, request.argument))
-    for batch in batches:
-        for ids, x, y, positions in zip(*([v.as_buffer() for v in c] for c in batch.columns)):
-            ids = np.frombuffer(ids, np.int64)
-            x = np.frombuffer(x).reshape(len(ids), -1)
-            positions = np.frombuffer(positions, np.int64).reshape(len(ids), -1)
-            for side, wanted in by_side.items():
-                labels = np.frombuffer(y, float if side.classes is None else np.int64)
-                rows = side.rows(Block(ids, x, labels, positions), held_out)
-                if len(rows.ids):
-                    yield from ((slot, rows, argument) for slot, argument in wanted)
+    for block in unpack(batches, regression=any(side.classes is None for side in by_side)):
+        for side, wanted in by_side.items():
+            rows = side.rows(block, held_out)
+            if len(rows.ids):
+                yield from ((slot, rows, argument) for slot, argument in wanted)
 
 
 def _partial_results(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.names import quoted
 from foldsmith.operators.joins import lookup
-from foldsmith.operators.ranking import SLICE, number_slices, slice_sizes, with_position
+from foldsmith.operators.ranking import SLICE, number_slices, slice_sizes, with_running_total
 from foldsmith.session import shuffle_partitions
 
 DEFAULT_SEED = 42
 SLICES_PER_PARTITION = 16
+COPIES_PER_CHUNK = 100_000
 
 
 def one_to(last: int) -> Column:
@@ -23,8 +24,20 @@ def one_to(last: int) -> Column:
 
 
 def with_row_ids(frame: DataFrame, name: str = "row_id") -> DataFrame:
-    """Number the rows of a table without a key, by their content rather than their partition."""
-    return with_position(frame, [], [F.col(quoted(c)) for c in frame.columns], name, start=1)
+    """Number the rows of a table without a key, by their content rather than their partition.
+
+    Equal rows are counted rather than sorted, and written out again in chunks.
+    """
+    content = [F.col(quoted(column)) for column in frame.columns]
+    distinct = frame.groupBy(*content).agg(F.count("*").alias("_copies"))
+    firsts = f"explode(sequence(_last - _copies + 1, _last, {COPIES_PER_CHUNK}))"
+    numbers = f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK - 1}, _last)))"
+    return (
+        with_running_total(distinct, [], content, F.col("_copies"), "_last")
+        .withColumn("_first", F.expr(firsts))
+        .repartition(shuffle_partitions(frame.sparkSession), "_first")
+        .select(*content, F.expr(numbers).alias(name))
+    )
 
 
 class Shuffle:

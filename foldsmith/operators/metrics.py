@@ -30,7 +30,7 @@ LOWER_IS_BETTER = frozenset({"mae", "mse", "medae"})
 
 
 def is_usable(rows: DataFrame) -> Column:
-    """Whether a row has both a label and a prediction, neither of them NaN or infinite."""
+    """A filter for rows with both a label and a prediction, neither of them NaN or infinite."""
     if isinstance(rows.schema["label"].dataType, NumericType):
         return all_finite(["label", "prediction"])
     return F.expr("label IS NOT NULL AND prediction IS NOT NULL")

@@ -76,7 +76,7 @@ def encode_texts(frame: DataFrame, dictionary: DataFrame, columns: Sequence[str]
 
 
 def is_complete(frame: DataFrame, label: str, features: Sequence[str]) -> Column:
-    """Whether a row has a label and a real number in every feature."""
+    """A filter for rows with a label and a real number in every feature."""
     if isinstance(frame.schema[label].dataType, NumericType):
         return all_finite([label, *features])
     return F.isnotnull(quoted(label)) & all_finite(features)

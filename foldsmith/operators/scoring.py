@@ -81,6 +81,7 @@ def score(
 
 
 def _score_group(inputs: DataFrame, models: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Score with one group of models, whose size :func:`score` has measured and bounded."""
     spark = inputs.sparkSession
     group = models.collect()
     networks = spark.sparkContext.broadcast(

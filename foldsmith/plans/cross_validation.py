@@ -122,6 +122,7 @@ def fold_predictions(
     names = [(job, fold.chain.id, fold.file_id) for job, fold in enumerate(folds)]
     named = local_frame(table.spark, names, "job int, chain_id string, file_id int")
     predictions = held_out_predictions(table, [(fold.model, fold.side) for fold in folds], details)
+    # One row per fitted model, so the size of this broadcast doesn't depend on the data.
     return F.broadcast(named).join(predictions, "job").drop("job")
 
 

@@ -53,7 +53,7 @@ def unscorable_rows(predictions: DataFrame, manifests: DataFrame) -> DataFrame:
     """The prediction rows that lack a manifest, a label or a prediction, with the ``reason``."""
     orphans = predictions.select("output_id").distinct().join(manifests, "output_id", "left_anti")
     orphans = checkpointed(orphans.withColumn("reason", F.lit("no_manifest")))
-    incomplete = F.when(~metrics.is_usable(predictions), "no_label_or_prediction")
+    incomplete = F.when(metrics.is_usable(predictions), None).otherwise("no_label_or_prediction")
     return (
         lookup(predictions, orphans, ["output_id"], "left")
         .withColumn("reason", F.coalesce("reason", incomplete))

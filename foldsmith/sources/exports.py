@@ -60,20 +60,11 @@ def export_folds(
     dealt = stratified_folds(
         frame.where(labelled), [label], folds, key=key, repetitions=repetitions, seed=seed
     )
-    numbers = range(1, folds + 1)
     manifest = {
         "dataset": dataset,
         "label": label,
         "split": {"folds": folds, "repetitions": repetitions, "seed": seed},
-        "pairs": [
-            {
-                "file_id": folds * (rep - 1) + fold,
-                "test": [f"rep={rep}/fold={fold}"],
-                "train": [f"rep={rep}/fold={other}" for other in numbers if other != fold],
-            }
-            for rep in range(1, repetitions + 1)
-            for fold in numbers
-        ],
+        "pairs": _pair_folders(folds, repetitions),
     }
     exported, _ = in_parallel(
         spark,
@@ -82,12 +73,29 @@ def export_folds(
         ),
         lambda: Output(spark, f"{output}/quarantine").replace(frame.where(~labelled)),
     )
+    return Output(spark, f"{output}/index").replace(_pair_index(exported, label, key, folds))
+
+
+def _pair_folders(folds: int, repetitions: int) -> list[dict]:
+    numbers = range(1, folds + 1)
+    return [
+        {
+            "file_id": folds * (rep - 1) + fold,
+            "test": [f"rep={rep}/fold={fold}"],
+            "train": [f"rep={rep}/fold={other}" for other in numbers if other != fold],
+        }
+        for rep in range(1, repetitions + 1)
+        for fold in numbers
+    ]
+
+
+def _pair_index(exported: DataFrame, label: str, key: str, folds: int) -> DataFrame:
     per_fold = exported.groupBy("rep", "fold", quoted(label)).agg(
         F.count("*").alias("n_rows"),
         F.min(quoted(key)).alias("low"),
         F.max(quoted(key)).alias("high"),
     )
-    index = (
+    return (
         train_test_views(per_fold, folds)
         .groupBy("file_id", "role", quoted(label), "rep", "fold")
         .agg(
@@ -96,7 +104,6 @@ def export_folds(
             F.max("high").alias(f"max_{key}"),
         )
     )
-    return Output(spark, f"{output}/index").replace(index)
 
 
 def read_side(spark: SparkSession, output: str, file_id: int, role: str) -> DataFrame:

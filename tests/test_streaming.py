@@ -1,3 +1,5 @@
+from datetime import UTC, datetime
+
 import numpy as np
 import pytest
 from numpy.testing import assert_array_equal
@@ -9,6 +11,7 @@ from foldsmith.sources.tables import local_frame
 from foldsmith.streaming.bayes import latest_model, maintain_gaussian_nb
 from foldsmith.streaming.monitoring import track_leaders
 from foldsmith.streaming.replay import catch_up, replay
+from foldsmith.streaming.scoring import first_deliveries
 from tests import brute_force as brute
 from tests.support import rows_of
 
@@ -68,6 +71,18 @@ def test_overtaken_leaders_vanish_and_a_replayed_batch_counts_once(spark, tmp_pa
     assert deliver((2, 10, 0.1)) == [("a", 11, 1), ("a", 12, 1), ("b", 10, 1)]
 
 
+@pytest.mark.parametrize(("horizon", "kept"), [(None, [1, 2, 3, 4]), ("2 days", [1, 2, 3])])
+def test_only_a_horizon_drops_late_rows(spark, tmp_path, horizon, kept):
+    schema = "row_id bigint, taken_at timestamp"
+    for delivery in ([(1, 1), (2, 20)], [(1, 1), (2, 20), (3, 19), (4, 2)]):
+        rows = [(row_id, datetime(2024, 3, day, tzinfo=UTC)) for row_id, day in delivery]
+        local_frame(spark, rows, schema).write.parquet(f"{tmp_path}/inbox", mode="append")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")
+        writer = first_deliveries(stream, horizon).writeStream.option("path", f"{tmp_path}/kept")
+        catch_up(writer, f"{tmp_path}/checkpoint")
+    assert sorted(row.row_id for row in spark.read.parquet(f"{tmp_path}/kept").collect()) == kept
+
+
 def test_the_maintained_model_scores_new_rows(spark, tmp_path):
     rows = spark.range(60).selectExpr("if(id < 30, 'low', 'high') AS side", "double(id) AS x")
     models = Output(spark, f"{tmp_path}/models")

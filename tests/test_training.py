@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 import foldsmith as fs
+from foldsmith.learning import blocks
 from foldsmith.learning import table as table_module
 from foldsmith.learning.binning import count_edges_below
 from foldsmith.learning.evaluation import DETAILS, permutation_importances
@@ -91,6 +92,39 @@ def test_degenerate_tables_still_give_a_training_label(spark, rows):
             assert all(np.isfinite(values).all() for values in found.values()), str(fold.chain)
 
 
+def test_fitting_goes_on_after_every_cached_block_is_lost(spark, xor):
+    signed_zeros = xor.withColumn("y", F.expr("if(y = 0 AND a > 0, double('-0'), y)"))
+    with TrainingTable(signed_zeros, "y", FEATURES) as table:
+        (before,) = first_fold(table, [fs.LogisticRegression()])
+        spark.catalog.clearCache()
+        (after,) = first_fold(table, [fs.LogisticRegression()])
+    assert table.classes == (0, 1)
+    assert_array_equal(after.model.weights, before.model.weights)
+
+
+def test_the_less_common_settings_do_what_they_say(xor):
+    x = np.random.default_rng(2).normal(size=(300, 3))
+    learners = [
+        fs.LinearSVC(fit_intercept=False),
+        fs.LogisticRegression(class_weight={2: 1000}),
+        fs.NuSVC(nu=0.2, kernel="poly", degree=2, offset=1, probability=True),
+        fs.RandomForest(trees=3, criterion="entropy", max_features="log2", max_leaves=5),
+        fs.DecisionTree(min_leaf_weight=0.2, class_weight=None),
+        fs.SgdNetwork(layers=[8], filler="gaussian", input_dropout=0.1, learning_rate=1e9),
+    ]
+    three_classes = xor.withColumn("y", F.expr("int(a > 0) + int(b > 0)"))
+    with TrainingTable(three_classes, "y", FEATURES) as table:
+        plain, weighted, nu, forest, tree, network = (f.model for f in first_fold(table, learners))
+    assert not plain.intercepts.any()
+    assert np.mean(weighted.predict(x) == 2) > np.mean(plain.predict(x) == 2)
+    found = nu.outputs(x)
+    assert np.mean(found["prediction"] == (x[:, :2] > 0).sum(axis=1)) > 0.9
+    assert np.mean((found["probability"] > 0.5) == (found["prediction"] == 2)) > 0.95
+    assert [np.sum(member.feature < 0) for member in forest.trees] == [5, 5, 5]
+    assert tree.trees[0].sums[:, -1].min() >= 0.2 * tree.trees[0].sums[0, -1]
+    assert "diverged" in network.reason
+
+
 def test_many_partitions_and_small_passes_give_the_same_models(xor, monkeypatch):
     learners = [fs.QuadraticDiscriminantAnalysis(), fs.LogisticRegression()]
 
@@ -101,9 +135,9 @@ def test_many_partitions_and_small_passes_give_the_same_models(xor, monkeypatch)
             return fold_predictions(table, folds, DETAILS).toArrow()
 
     plain = predictions()
-    monkeypatch.setattr(table_module, "PARTITION_BYTES", 2500)
+    monkeypatch.setattr(blocks, "PARTITION_BYTES", 2500)
     monkeypatch.setattr(table_module, "TASKS_PER_SLOT", 1)
-    monkeypatch.setattr(table_module, "BROADCAST_OFFSETS", 0)
+    monkeypatch.setattr(blocks, "BROADCAST_OFFSETS", 0)
     monkeypatch.setattr(table_module, "PASS_BYTES", 2000)
     monkeypatch.setattr(partials, "FAN_IN", 2)
     assert_same_rows(predictions(), plain)
