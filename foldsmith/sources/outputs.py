@@ -41,7 +41,9 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        # Paths end up in stored results, which must stay valid from any working directory.
+        absolute = path.startswith("/") or ":/" in path
+        self.path = (path if absolute else files.qualified(spark, path)).rstrip("/")
 
     def begin(self) -> str:
         """A fresh folder for the next version. It counts only after :meth:`commit`."""

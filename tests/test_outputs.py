@@ -28,6 +28,11 @@ def test_a_failed_or_unfinished_write_leaves_the_old_content(spark, tmp_path):
     assert rows_of(output.read()) == [(1, "first"), (2, "second")]
 
 
+def test_a_relative_output_path_is_made_absolute(spark):
+    path = Output(spark, "some/folder/").path
+    assert path.startswith("file:/") and path.endswith("/some/folder")
+
+
 def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(outputs, "UPSERTS_BEFORE_COMPACTION", 2)
     output = Output(spark, str(tmp_path))
