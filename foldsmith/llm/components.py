@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.llm.frames import join_groups
 from foldsmith.session import checkpointed
 
 
@@ -31,7 +32,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "component")
-    moved = edges.join(onward, "component", "left")
+    moved = join_groups(edges, onward, "component", "left")
     return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
@@ -39,7 +40,7 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     attached = F.when(F.col("component") == F.col("lowest"), F.col("node"))
     return (
-        edges.join(_lowest_neighbours(edges), "node")
+        join_groups(edges, _lowest_neighbours(edges), "node")
         .select(F.coalesce(attached, "component").alias("node"), F.col("lowest").alias("component"))
         .distinct()
     )

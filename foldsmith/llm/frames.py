@@ -49,6 +49,22 @@ def restricted(rows: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
     return rows.join(F.broadcast(keys) if small else keys, keys.columns, "left_semi")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to aggregates by their integer ``key``, one value of which may be very common.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, and an aggregate on the join key doesn't. Joining on the key's complement sees to that.
+    """
+    complement = F.bitwise_not(key)
+    reshuffled = groups.withColumn("_complement", complement).drop(key)
+    return rows.join(reshuffled, complement == F.col("_complement"), how).drop("_complement")
+
+
+def text_digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand for a whole text."""
+    return F.unhex(F.sha2(text, 256)).substr(1, 16)
+
+
 def map_batches(
     frame: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

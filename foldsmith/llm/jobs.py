@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.llm import bpe, quality
-from foldsmith.llm.frames import words_of
+from foldsmith.llm.frames import stored, words_of
 from foldsmith.llm.html_text import extract_main_text
 from foldsmith.llm.language_model import LanguageModel
 from foldsmith.llm.line_dedup import remove_repeated_chunks
@@ -164,7 +164,7 @@ def labelled_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = pages.withColumn("body", F.regexp_replace("text", r"\A[^\n]*\n", ""))
     either = F.array_distinct(F.array(_words_digest("text"), _words_digest("body")))
     carried = pages.select("url", F.explode(either).alias("digest"))
-    return carried.join(verdicts, "digest").select("url", "blocked")
+    return carried.join(stored(verdicts, "verdicts"), "digest").select("url", "blocked")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

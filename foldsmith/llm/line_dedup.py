@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.frames import WORD_PATTERN, Corpus, let, stored
+from foldsmith.llm.frames import WORD_PATTERN, Corpus, join_groups, let, stored
 
 LEAST_LINES = 2
 
@@ -111,7 +111,7 @@ def remove_repeated_chunks(
     chunks = stored(chunks.where("fingerprint IS NOT NULL"), "line-chunks")
     repeated = chunks.groupBy("fingerprint").count().where("count > 1")
     suspects = (
-        chunks.join(repeated, "fingerprint", "left_semi")
+        join_groups(chunks, repeated, "fingerprint", "left_semi")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "stop")).alias("suspects"))
     )

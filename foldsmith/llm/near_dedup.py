@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from foldsmith.llm.batches import GOLDEN, Words, cut_lists, mix, offsets_of, ranges
 from foldsmith.llm.components import connected_components
-from foldsmith.llm.frames import Corpus, convert_column, restricted, stored
+from foldsmith.llm.frames import (
+    Corpus,
+    convert_column,
+    join_groups,
+    restricted,
+    stored,
+    text_digest,
+)
 from foldsmith.session import checkpointed
 
 PIVOT_GROWTH = 8
@@ -84,8 +91,7 @@ class NearDuplicates:
         return corpus.restore(rows)
 
     def _label(self, corpus: Corpus) -> DataFrame:
-        digest = F.unhex(F.sha2("text", 256)).substr(1, 16).alias("digest")
-        rows = corpus.rows.select("doc", digest, "text")
+        rows = corpus.rows.select("doc", text_digest("text").alias("digest"), "text")
         signed = convert_column(rows, "text", self._sign, "size bigint, halves array<bigint>")
         signed = stored(signed, "minhashes")
         firsts = [F.first(name).alias(name) for name in ("doc", "size", "halves")]
@@ -95,7 +101,7 @@ class NearDuplicates:
 
         nodes = _with_components(texts.select("node", "digest", "id"), self._link(corpus, texts))
         lowest = nodes.groupBy("component").agg(F.min("id").alias("lowest"))
-        labels = nodes.join(lowest, "component").select("digest", "component", "lowest")
+        labels = join_groups(nodes, lowest, "component").select("digest", "component", "lowest")
         component_id = F.coalesce("lowest", "doc.id")
         return signed.join(labels, "digest", "left").select(
             "doc",
@@ -149,14 +155,14 @@ class NearDuplicates:
             for side in (0, 1)
         )
         keys = (
-            halves.join(shared.where("count > 1"), "half")
+            join_groups(halves, shared.where("count > 1"), "half")
             .groupBy("node", "size")
             .agg(left.alias("left"), right.alias("right"))
             .withColumn("left", F.explode("left"))
             .withColumn("right", F.explode("right"))
             .select(F.xxhash64("left", "right").alias("bucket"), "node", "size")
         )
-        counted = keys.join(keys.groupBy("bucket").count().where("count > 1"), "bucket")
+        counted = join_groups(keys, keys.groupBy("bucket").count().where("count > 1"), "bucket")
         return counted.withColumn("crowded", F.col("count") > self.bucket_size).drop("count")
 
     def _rare_shingle_buckets(self, sets: DataFrame) -> DataFrame:
@@ -171,7 +177,7 @@ class NearDuplicates:
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         reach = F.expr(f"rest * {100 + self.percent}L DIV {self.percent} - size")
         return (
-            entries.join(shared, "bucket")
+            join_groups(entries, shared, "bucket")
             .withColumn("rest", F.row_number().over(commonest_first))
             .select("bucket", "node", "size", reach.alias("reach"))
             .where(100 * F.col("reach") >= self.percent * F.col("size"))
@@ -241,7 +247,7 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
     """One partner per text, the bucket leader with the longest reach. That settles most groups."""
     leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "size")).alias("lead"))
     return (
-        members.join(leaders, "bucket")
+        join_groups(members, leaders, "bucket")
         .where(_within_reach("lead") & (F.col("node") != F.col("lead.node")))
         .groupBy("node")
         .agg(F.max("lead")["node"].alias("partner"))
@@ -259,7 +265,8 @@ def _unsettled(members: DataFrame, parents: DataFrame, pivots: int) -> DataFrame
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best"),
         (F.min("component") < F.max("component")).alias("mixed"),
     )
-    hopeful = checkpointed(labelled.join(bounds.where("mixed"), "bucket").where(_within_reach("best")))
+    mixed = join_groups(labelled, bounds.where("mixed"), "bucket")
+    hopeful = checkpointed(mixed.where(_within_reach("best")).select(labelled.columns))
     largest = (
         hopeful.groupBy("bucket", "component")
         .count()
@@ -272,7 +279,7 @@ def _unsettled(members: DataFrame, parents: DataFrame, pivots: int) -> DataFrame
     )
     outsider = F.col("component") != F.col("largest")
     ticket = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(LOTTERY_TICKETS)) / LOTTERY_TICKETS
-    return hopeful.join(largest, "bucket").select(
+    return join_groups(hopeful, largest, "bucket").select(
         *labelled.columns,
         outsider.alias("outsider"),
         (outsider & (ticket * F.col("outsiders") < pivots)).alias("pivot"),
