@@ -49,4 +49,5 @@ def _small_stars(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that points to a lower one has any other edge."""
     ends = edges.selectExpr("stack(2, node, true, component, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS bad")).where("bad").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS unsettled"))
+    return not nodes.where("unsettled").count()

@@ -114,7 +114,8 @@ class NearDuplicates:
     def _link(self, corpus: Corpus, texts: DataFrame) -> DataFrame:
         """The components of the distinct texts, from confirmed links alone."""
         buckets = stored(self._tensored_buckets(texts), "buckets")
-        candidates = checkpointed(texts.join(buckets, "node", "left_semi").select("doc", "node"))
+        crowding = buckets.groupBy("node").agg(F.max("crowded").alias("crowded"))
+        candidates = checkpointed(texts.select("doc", "node").join(crowding, "node"))
         their_texts = restricted(corpus.rows, candidates.select("doc"), candidates.count())
         numbered = their_texts.select("doc", "text").dropDuplicates(["doc"]).join(candidates, "doc")
         sets = convert_column(numbered.drop("doc"), "text", self._sets, "shingles array<bigint>")
@@ -122,23 +123,19 @@ class NearDuplicates:
 
         largest_partner = F.expr(f"size * 100 DIV {self.percent}").alias("reach")
         roomy = buckets.where("NOT crowded").select("bucket", "node", "size", largest_partner)
-        crowd = checkpointed(buckets.where("crowded").select("node").distinct())
-        refined = self._rare_shingle_buckets(restricted(sets, crowd, crowd.count()))
-        members = stored(roomy.unionByName(refined), "members")
+        refined = self._rare_shingle_buckets(sets.where("crowded"))
+        members = stored(_with_leaders(roomy.unionByName(refined)), "members")
 
-        parents = connected_components(self._confirmed(_likeliest_pairs(members), sets))
+        # Texts with the same confirmed partner are connected, which is all that a round needs.
+        parents = self._confirmed(_likeliest_pairs(members), sets).toDF("node", "component")
         pivots = self.bucket_size
         while True:
             members = checkpointed(_unsettled(members, parents, pivots))
-            if members.isEmpty():
-                return parents
             links = self._confirmed(_pivot_pairs(members), sets)
-            if not links.isEmpty():
-                parents = connected_components(parents.union(links))
-            if members.where("outsider AND NOT pivot").isEmpty():
+            parents = connected_components(parents.union(links))
+            if not members.where("outsider AND NOT pivot").count():
                 return parents
-            members = members.where("NOT pivot").select("bucket", "node", "size", "reach")
-            pivots *= PIVOT_GROWTH
+            members, pivots = members.where("NOT pivot"), pivots * PIVOT_GROWTH
 
     def _tensored_buckets(self, texts: DataFrame) -> DataFrame:
         """The members of every table key that two or more texts have.
@@ -186,8 +183,10 @@ class NearDuplicates:
     def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``partner`` whose full sets are similar enough."""
         pairs = checkpointed(pairs)
-        involved = pairs.select(F.explode(F.array("node", "partner")).alias("node")).distinct()
-        sets = restricted(sets, involved, 2 * pairs.count())
+        if not (count := pairs.count()):
+            return pairs
+        involved = pairs.select(F.explode(F.array("node", "partner")).alias("node"))
+        sets = restricted(sets.select("node", "shingles"), involved.distinct(), 2 * count)
         both = pairs.join(sets, "node").join(sets.toDF("partner", "others"), "partner")
         common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
         sizes = F.size("shingles").cast("bigint") + F.size("others")
@@ -243,15 +242,21 @@ def _within_reach(other: str) -> Column:
     return (F.col("size") <= F.col(f"{other}.reach")) & (F.col(f"{other}.size") <= F.col("reach"))
 
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """The members that could be similar to any other, with their bucket's farthest-reaching one."""
+    summary = members.groupBy("bucket").agg(
+        F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best"),
+        F.max(F.struct("reach", "node", "size")).alias("lead"),
+        F.count("*").alias("count"),
+    )
+    joined = join_groups(members, summary.where("count > 1"), "bucket")
+    return joined.where(_within_reach("best")).drop("best", "count")
+
+
 def _likeliest_pairs(members: DataFrame) -> DataFrame:
     """One partner per text, the bucket leader with the longest reach. That settles most groups."""
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "size")).alias("lead"))
-    return (
-        join_groups(members, leaders, "bucket")
-        .where(_within_reach("lead") & (F.col("node") != F.col("lead.node")))
-        .groupBy("node")
-        .agg(F.max("lead")["node"].alias("partner"))
-    )
+    followers = members.where(_within_reach("lead") & (F.col("node") != F.col("lead.node")))
+    return followers.groupBy("node").agg(F.max("lead")["node"].alias("partner"))
 
 
 def _unsettled(members: DataFrame, parents: DataFrame, pivots: int) -> DataFrame:
@@ -260,15 +265,9 @@ def _unsettled(members: DataFrame, parents: DataFrame, pivots: int) -> DataFrame
     Every missing link has an *outsider*, an end outside its bucket's largest component. About
     ``pivots`` outsiders per bucket are drawn, by one lottery so that buckets tend to agree.
     """
-    labelled = _with_components(members, parents)
-    bounds = labelled.groupBy("bucket").agg(
-        F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best"),
-        (F.min("component") < F.max("component")).alias("mixed"),
-    )
-    mixed = join_groups(labelled, bounds.where("mixed"), "bucket")
-    hopeful = checkpointed(mixed.where(_within_reach("best")).select(labelled.columns))
+    labelled = _with_components(members.select("bucket", "node", "size", "reach"), parents)
     largest = (
-        hopeful.groupBy("bucket", "component")
+        labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(
@@ -279,7 +278,7 @@ def _unsettled(members: DataFrame, parents: DataFrame, pivots: int) -> DataFrame
     )
     outsider = F.col("component") != F.col("largest")
     ticket = F.pmod(F.xxhash64("node", F.lit(pivots)), F.lit(LOTTERY_TICKETS)) / LOTTERY_TICKETS
-    return join_groups(hopeful, largest, "bucket").select(
+    return join_groups(labelled, largest, "bucket").select(
         *labelled.columns,
         outsider.alias("outsider"),
         (outsider & (ticket * F.col("outsiders") < pivots)).alias("pivot"),
