@@ -104,13 +104,15 @@ def encode(
     *,
     offsets: bool = False,
     packed: bool = False,
+    round_trip: bool = False,
     text_column: str = "text",
 ) -> DataFrame:
     """Replace each text by its token ``ids`` and their number ``n_tokens``.
 
     ``packed`` gives the ids as little-endian unsigned 32-bit integers in one binary value instead
     of an array. ``offsets`` adds ``starts`` and ``stops``, each token's half-open range of code
-    points; a token that holds part of a character spans all of it.
+    points; a token that holds part of a character spans all of it. ``round_trip`` adds the bytes
+    ``decoded`` from the ids, as :func:`decode` would but without a second Python worker per task.
 
     Null and empty texts have no tokens, long ones are encoded whole, and the spelling of a special
     token is ordinary text. Rows are independent, so repeated rows and null ids simply stay.
@@ -118,15 +120,17 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def convert(texts: pa.Array) -> list[pa.Array]:
-        codec = _codec(shared.value)
+        codec = codec_of(shared.value)
         data, text_offsets = flat_bytes(texts)
         ids, first = codec.encode(data, text_offsets)
         listed = cut_bytes(ids.view(np.uint8), first * ID_BYTES) if packed else cut_lists(ids, first)
         spans = codec.character_spans(data, text_offsets, ids, first) if offsets else ()
-        return [listed, pa.array(np.diff(first)), *(cut_lists(side, first) for side in spans)]
+        columns = [listed, pa.array(np.diff(first)), *(cut_lists(side, first) for side in spans)]
+        return [*columns, codec.decode(ids, first)] if round_trip else columns
 
     added = f"ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
     added += ", starts array<int>, stops array<int>" if offsets else ""
+    added += ", decoded binary" if round_trip else ""
     return convert_column(docs, text_column, convert, added, ENCODING_SLICE_BYTES)
 
 
@@ -145,7 +149,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, *, ids_column: str = "ids"
         else:
             data, byte_offsets = flat_bytes(lists)
             ids, first = data.view("<i4"), byte_offsets // ID_BYTES
-        return [_codec(shared.value).decode(ids, first)]
+        return [codec_of(shared.value).decode(ids, first)]
 
     decoded = convert_column(tokens, ids_column, convert, "decoded binary").drop("text")
     return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
@@ -168,7 +172,7 @@ def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-class _Codec:
+class Codec:
     """A vocabulary loaded in one Python worker."""
 
     def __init__(self, vocabulary: Vocabulary):
@@ -224,6 +228,6 @@ class _Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(vocabulary: Vocabulary) -> _Codec:
+def codec_of(vocabulary: Vocabulary) -> Codec:
     """The worker's codec, which keeps its segment cache from task to task."""
-    return _Codec(vocabulary)
+    return Codec(vocabulary)

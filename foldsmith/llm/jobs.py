@@ -58,16 +58,14 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, with digests of both and the characters covered."""
     vocabulary = bpe.Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir))
-    tokens = bpe.encode(_texts(spark, data_dir), vocabulary, offsets=True, packed=True).select(
+    texts = _texts(spark, data_dir)
+    return bpe.encode(texts, vocabulary, offsets=True, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
-        "ids",
         F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("stops", F.lit(-1)), F.lit(0)).cast("bigint").alias("n_chars"),
     )
-    return bpe.decode(tokens, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "n_chars"
-    )
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
