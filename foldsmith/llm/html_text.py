@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -58,7 +59,7 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 REGION_SHARE = 0.7
-ARTICLE_WEIGHT = 4
+ARTICLE_WEIGHT = 6
 MENU_LINK_SHARE = 0.7
 
 
@@ -96,7 +97,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     dense = [page.lines[at] for at in np.flatnonzero(smooth > density_threshold(smooth))]
     if not dense:
         return ""
-    region = _content_region(page.elements, dense)
+    region = _content_region(page.elements, page.lines, dense)
     return "\n".join(line.text for line in _region_lines(page.lines, region))
 
 
@@ -111,7 +112,7 @@ def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
 def density_threshold(values: np.ndarray) -> float:
     """The boundary that two-means finds when the sparse cluster's centre is held at zero."""
     threshold = 0.0
-    while (values > threshold).any() and (raised := values[values > threshold].mean() / 2) > threshold:
+    while len(dense := values[values > threshold]) and (raised := dense.mean() / 2) > threshold:
         threshold = raised
     return threshold
 
@@ -253,15 +254,38 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     return False
 
 
-def _content_region(elements: list[_Element], dense: list[_Line]) -> _Element:
-    """The innermost container with most of the dense text, widened to the article around it."""
-    for line in dense:
-        weight = ARTICLE_WEIGHT if line.block.in_article else 1
+def _weigh(elements: list[_Element], weighted: Iterable[tuple[_Line, int]]) -> None:
+    """Set each element's ``dense_characters`` to the weighted plain text of these lines in it."""
+    for element in elements:
+        element.dense_characters = 0
+    for line, weight in weighted:
         line.block.dense_characters += weight * line.plain_characters
-    alike = Counter()
     for element in reversed(elements[1:]):
         element.parent.dense_characters += element.dense_characters
-        alike[id(element.parent), element.tag, element.classes] += element.dense_characters > 0
+
+
+def _headed_lines(elements: list[_Element]) -> slice:
+    """The lines of the nearest element with dense text around a headline, the fullest such one."""
+    stories = []
+    for element in elements:
+        if element.tag == "h1" and not element.furniture:
+            while element.parent and not element.dense_characters:
+                element = element.parent
+            stories.append(element)
+    story = max(stories, key=lambda element: element.dense_characters, default=elements[0])
+    return slice(0) if story.tag in ("html", "body") else slice(story.first_line, story.end_line)
+
+
+def _content_region(elements: list[_Element], lines: list[_Line], dense: list[_Line]) -> _Element:
+    """The innermost container with most of the dense text, widened to the article around it.
+
+    Text counts for more in an article or beside the headline, which outvotes unmarked comments.
+    """
+    _weigh(elements, ((line, 1) for line in dense if line.block.tag not in HEADING_TAGS))
+    favoured = {id(line) for line in lines[_headed_lines(elements)]}
+    weights = (ARTICLE_WEIGHT if n.block.in_article or id(n) in favoured else 1 for n in dense)
+    _weigh(elements, zip(dense, weights, strict=True))
+    alike = Counter((id(e.parent), e.tag, e.classes) for e in elements if e.dense_characters)
 
     enough = REGION_SHARE * elements[0].dense_characters
     holders = [e for e in elements if e.dense_characters >= enough and e.tag in CONTAINER_TAGS]

@@ -18,21 +18,24 @@ PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 STORY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(8)) + "</ul>"
 CHATTER = "".join(f"<article><p>{' '.join(prose(n, 200))}</p></article>" for n in range(10, 14))
+REPLIES = "".join(f"<div><p>{' '.join(prose(n, 60))}</p></div>" for n in range(20, 24))
+SOUP = "<p> </p> <div> </div> <li> <td> <a> </a> <main> <h1> </html> <nav> <br/> <![ < &# <!-- x"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header>
         <h1>{BLOCKS[0]}</h1></header>{PARAGRAPHS}<footer>Filed under news</footer></article>
         <section id="comments">{CHATTER}</section></main><aside>More</aside><footer>Imprint""",
     "unnamed divisions": f"""<div><div>{MENU}</div><div>We use biscuits.</div></div>
-        <div class=a>{STORY}</div><div class=b><h3>Elsewhere</h3>{MENU}</div><div>(c) Nobody</div>""",
+        <div class=a>{STORY}</div><div class=b><h3>Elsewhere</h3>{MENU}</div><div>(c) Nobody""",
+    "unnamed chatter": f"<div class=a>{STORY}</div><div class=b>{REPLIES}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>(c) <a href=/>Nobody</a></table>",
     "division per paragraph": f"<div>{MENU}</div><div id=x><h1>{BLOCKS[0]}</h1>"
     + PARAGRAPHS.replace("p>", "div>")
     + "</div><div class=z>(c) Nobody</div>",
     "headline outside": f"<div>{MENU}</div><h1>{BLOCKS[0]}</h1><div class=k>{PARAGRAPHS}</div>Bye",
-    "misleading wrappers": f"<form><div class=sidebar-layout><article>{STORY}</article></div></form>",
+    "misleading wrappers": f"<form><div class=sidebar-layout><article>{STORY}</article></form>",
     "furniture inside": f"""<article class="tag-social">{STORY}<div class="adSlot">Buy now</div>
-        <span hidden>Secret</span><form><p>Sign up</form>{MENU}<script>x="</p>"</script></article>""",
+        <span hidden>Secret</span><form><p>Sign up</form>{MENU}<script>x="</p>"</script>""",
 }
 
 
@@ -57,7 +60,7 @@ def test_smoothing_keeps_levels_and_the_threshold_parts_them():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <main> <h1> </html> <nav> <br/> <![ < &# <!-- text".split())))
+@given(st.lists(st.sampled_from(SOUP.split())))
 def test_tag_soup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
