@@ -31,7 +31,8 @@ def chunks_of(lines: Column, window: int = 2, radius: int = 1) -> Column:
         def at_line(own: Column, line: Column) -> Column:
             for age in range(1, window):
                 earlier = F.coalesce(F.get(hashes, line - age), F.lit(0))
-                rotated = F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age))
+                wrapped = F.shiftrightunsigned(earlier, 64 - age)
+                rotated = F.shiftleft(earlier, age).bitwiseOR(wrapped)
                 own = own.bitwiseXOR(rotated)
             return own
 
@@ -104,7 +105,7 @@ def remove_repeated_chunks(
         )
 
     def remaining(lines: Column) -> Column:
-        gaps = _between(F.col("removed.start"), F.col("removed.stop"), F.size(lines))
+        gaps = _between(F.col("starts"), F.col("stops"), F.size(lines))
         return F.array_join(F.flatten(F.transform(gaps, lambda gap: _lines_in(lines, gap))), "\n")
 
     chunks = corpus.rows.select("doc", F.inline(let(split, fingerprinted)))
@@ -124,16 +125,22 @@ def remove_repeated_chunks(
         .groupBy(F.col("first.doc").alias("doc"))
         .agg(F.collect_list("first.chunk").alias("firsts"))
     )
-    removed = F.sort_array(F.array_except("suspects", F.coalesce("firsts", F.array())))
-    judged = marked.join(firsts, "doc", "left").withColumn("removed", F.coalesce(removed, F.array()))
-    removed_lines = F.aggregate("removed", F.lit(0), lambda n, c: n + c["stop"] - c["start"])
+    removed = {
+        f"{side}s": F.array_except(f"suspects.{side}", F.coalesce(f"firsts.{side}", F.array()))
+        for side in ("start", "stop")
+    }
+    judged = marked.join(firsts, "doc", "left").withColumns(
+        {name: F.sort_array(F.coalesce(bounds, F.array())) for name, bounds in removed.items()}
+    )
+    lengths = F.zip_with("starts", "stops", lambda start, stop: stop - start)
+    removed_lines = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
     counts = {
         "n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)),
         "n_removed_lines": removed_lines,
-        "n_removed_chunks": F.size("removed"),
+        "n_removed_chunks": F.size("starts"),
     }
     cleaned = judged.withColumns(
         {name: count.cast("bigint") for name, count in counts.items()}
-        | {"text": F.when(F.size("removed") > 0, let(split, remaining)).otherwise(F.col("text"))}
+        | {"text": F.when(F.size("starts") > 0, let(split, remaining)).otherwise(F.col("text"))}
     )
     return corpus.restore(cleaned, *counts)

@@ -43,7 +43,10 @@ def test_results_equal_a_sequential_pass(spark):
 
 
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "stored", lambda chunks, _: chunks.withColumn("fingerprint", F.lit(0)))
+    def colliding(chunks, purpose):
+        return chunks.withColumn("fingerprint", F.lit(0))
+
+    monkeypatch.setattr(line_dedup, "stored", colliding)
     texts = sample_texts()
     rows = by_id(remove_repeated_chunks(documents(spark, texts.items())))
     assert {number: row.text for number, row in rows.items()} == plain_dedup(texts)
@@ -54,16 +57,18 @@ def test_a_shifted_block_goes_but_single_lines_stay(spark):
     texts = ["\n".join([f"own {n} {m}" for m in range(n + 1)] + block) for n in range(6)]
     texts += [f"first {n}\nshared line\nlast {n}" for n in range(6)]
     rows = by_id(remove_repeated_chunks(documents(spark, enumerate(texts))))
-    assert all(rows[n].n_removed_lines >= 52 and f"own {n} {n}" in rows[n].text for n in range(1, 6))
+    for n in range(1, 6):
+        assert rows[n].n_removed_lines >= 52 and f"own {n} {n}" in rows[n].text
     assert all(rows[n].text == texts[n] for n in (0, *range(6, 12)))
 
 
 def test_copies_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
-    rows = [(1, "a\nb"), (1, "a\nb"), *((n, "a\nb") for n in range(5, 900)), (None, "c\nd"), (2, "c\nd")]
+    rows = [*((n, "a\nb") for n in (1, 1, *range(5, 900))), (None, "c\nd"), (2, "c\nd")]
     docs = with_clashes(documents(spark, rows), "doc", "suspects", "removed", "n_lines")
     result = remove_repeated_chunks(docs).collect()
     assert len(result) == len(rows)
-    assert sorted((row.text, row.doc_id) for row in result if row.text) == [("a\nb", 1)] * 2 + [("c\nd", None)]
+    left = sorted((row.text, row.doc_id) for row in result if row.text)
+    assert left == [("a\nb", 1), ("a\nb", 1), ("c\nd", None)]
     assert {(row.doc, row.removed, row.n_lines) for row in result} == {("doc", "removed", 2)}
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
 
