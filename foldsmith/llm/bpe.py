@@ -98,6 +98,11 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
+def packed_ids(ids: np.ndarray, first: np.ndarray) -> pa.BinaryArray:
+    """The ids between each two of the offsets ``first``, as one binary value."""
+    return cut_bytes(ids.view(np.uint8), first * ID_BYTES)
+
+
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -123,7 +128,7 @@ def encode(
         codec = codec_of(shared.value)
         data, text_offsets = flat_bytes(texts)
         ids, first = codec.encode(data, text_offsets)
-        listed = cut_bytes(ids.view(np.uint8), first * ID_BYTES) if packed else cut_lists(ids, first)
+        listed = packed_ids(ids, first) if packed else cut_lists(ids, first)
         spans = codec.character_spans(data, text_offsets, ids, first) if offsets else ()
         columns = [listed, pa.array(np.diff(first)), *(cut_lists(side, first) for side in spans)]
         return [*columns, codec.decode(ids, first)] if round_trip else columns

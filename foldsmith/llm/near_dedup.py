@@ -222,14 +222,16 @@ class NearDuplicates:
         sizes = np.diff(offsets)
         starts, short = offsets[:-1][sizes > 0], shingles.astype(np.uint32) | 1
         shape = (2 * self.half_keys, self.minhashes_per_half)
-        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=shape, dtype=np.uint32)
+        random = np.random.default_rng(self.seed)
+        multipliers = random.integers(1 << 32, size=shape, dtype=np.uint32)
         halves = np.empty((len(starts), len(multipliers)), np.uint64)
         for position, own in enumerate(multipliers | 1):
             key = mix(np.full(len(starts), position + 1, np.uint64))
             for multiplier in own:
                 key = mix(key + np.minimum.reduceat(short * multiplier, starts))
             halves[:, position] = key << 1 | position % 2
-        listed = cut_lists(halves.ravel().view(np.int64), offsets_of((sizes > 0) * len(multipliers)))
+        lengths = (sizes > 0) * len(multipliers)
+        listed = cut_lists(halves.ravel().view(np.int64), offsets_of(lengths))
         return [pa.array(sizes), listed]
 
 

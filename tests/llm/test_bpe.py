@@ -55,8 +55,10 @@ def test_ids_and_offsets_equal_those_of_the_whole_tokenizer(spark, vocabulary):
 def test_split_characters_and_unknown_ids_decode_to_replacements(spark, vocabulary):
     ids = Tokenizer.from_str(vocabulary.definition).encode("a😀").ids
     lists = [ids, ids[:-1], [ids[0], 10**6, -5, None], [], None, [50256]]
-    rows = by_id(bpe.decode(local_frame(spark, enumerate(lists), "doc_id int, ids array<int>"), vocabulary))
-    assert [rows[n].text for n in range(6)] == ["a😀", "a\ufffd", "a" + "\ufffd" * 3, "", "", "<|endoftext|>"]
+    tokens = local_frame(spark, enumerate(lists), "doc_id int, ids array<int>")
+    rows = by_id(bpe.decode(tokens, vocabulary))
+    expected = ["a😀", "a�", "a" + "�" * 3, "", "", "<|endoftext|>"]
+    assert [rows[n].text for n in range(6)] == expected
     assert "a😀".encode().startswith(rows[1].decoded) and len(rows[1].decoded) > 1
 
 

@@ -17,7 +17,8 @@ SCHEMA = pa.schema(
 
 
 def sentence(seed, count):
-    return " ".join(f"the {word}" if n % 4 == 1 else word for n, word in enumerate(prose(seed, count)))
+    drawn = enumerate(prose(seed, count))
+    return " ".join(f"the {word}" if n % 4 == 1 else word for n, word in drawn)
 
 
 def workspace(folder, rows):
@@ -41,10 +42,12 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
         15: f"{passage} {sentence(15, 60)}",
         16: sentence(16, 50_000),
     }
-    rows = [*texts.items(), (2, texts[2]), (None, sentence("nameless", 80)), *enumerate(ODD_TEXTS, 100)]
+    odd = [(2, texts[2]), (None, sentence("nameless", 80)), *enumerate(ODD_TEXTS, 100)]
+    rows = [*texts.items(), *odd]
     pieces = corpus_pipeline.run(spark, workspace(tmp_path, rows), f"{tmp_path}/out").collect()
 
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:4]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:4]]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names]
     assert all(stage.columns == SCHEMA.names for stage in stages)
     assert {row.doc_id for row in stages[0].collect()} == {*texts, None}
     lined = {row.doc_id: row.text for row in stages[1].collect()}

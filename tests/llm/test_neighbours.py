@@ -60,12 +60,13 @@ def test_calibration_on_some_queries_holds_for_the_others(spark, monkeypatch):
     assert index.leaf_rows.sum() == len(vectors)
     calibration = index.calibrate(table.where("vec_id % 50 = 1"), 5, sample_size=200)
     assert calibration.recall >= 0.95 and 1 < calibration.visits < index.tree.leaves / 5
-    found = ranked(index.search(table.where("vec_id % 50 = 0"), 5, calibration.visits, cell_rows=500))
+    queries = table.where("vec_id % 50 = 0")
+    found = ranked(index.search(queries, 5, calibration.visits, cell_rows=500))
     assert 0.9 <= recall(found, vectors) < 1
 
 
 def test_unusable_vectors_ties_a_hot_vector_and_clashing_columns(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(unusable), (None, [1.0, 2.0]), (10, [-1e300, 0.0]), (11, [-1e-300, 0.0])]
     rows += [(n, [1.0, 2.0]) for n in (100, *range(100, 700))]
     table = with_clashes(embeddings(spark, rows), "id", "vector", "leaf", "rank")
@@ -90,5 +91,5 @@ def test_small_tables_give_all_other_rows(spark, count):
 def test_the_job_reaches_its_recall(spark, data_dir):
     rows = pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: np.array(row["embedding"] or [], float) for row in rows}
-    vectors = {n: vector for n, vector in vectors.items() if vector.any() and np.isfinite(vector).all()}
+    vectors = {n: own for n, own in vectors.items() if own.any() and np.isfinite(own).all()}
     assert recall(ranked(jobs.nearest_neighbours(spark, data_dir)), vectors) >= 0.9

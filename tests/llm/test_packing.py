@@ -31,7 +31,10 @@ def test_cuts_keep_every_token_and_fill_their_slots(length, capacity, classes, s
 
 def test_the_job_packs_every_token_once_with_little_padding(spark, data_dir, texts, vocabulary):
     tokenizer = Tokenizer.from_str(vocabulary.definition)
-    ids = {n: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for n, t in texts.items()}
+    ids = {
+        number: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for number, text in texts.items()
+    }
     pieces = jobs.packed_pieces(spark, data_dir).collect()
     assert gapless(pieces, "doc_id", "start") == {n: len(own) for n, own in ids.items()}
     for piece in pieces:
@@ -54,7 +57,8 @@ def test_class_bins_hold_a_fixed_count_whatever_the_partitioning(spark, vocabula
 
 
 def test_odd_rows_come_back_whole_from_the_sequences(spark, vocabulary):
-    rows = [*enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "anonymous"), (60, "z " * 50_000)]
+    rows = [*enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "nameless")]
+    rows.append((60, "z " * 50_000))
     docs = with_clashes(documents(spark, rows), "ids", "shard", "length", "start")
     packer = HarmonicPacker(capacity=128)
     placed = packer.pack(docs, vocabulary)

@@ -26,7 +26,8 @@ def base_counts(text):
 
 
 def test_counts_equal_plain_counting(spark):
-    texts = [*ODD_TEXTS, "a\n\na\n \n \na \na", "a a a a", "<#> a|b", " ".join(prose(0, 100_000, 60))]
+    texts = [*ODD_TEXTS, "a\n\na\n \n \na \na", "a a a a", "<#> a|b"]
+    texts.append(" ".join(prose(0, 100_000, 60)))
     texts += [" ".join(prose(seed, seed, 3)) for seed in range(40)]
     rows = by_id(quality.assess(documents(spark, enumerate(texts))))
     for number, text in enumerate(texts):
@@ -54,7 +55,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 
 def test_bounds_are_inclusive_and_unlisted_languages_need_no_stop_words(spark):
-    rows = [(1, "x q", "fi"), (2, "x q", "en"), (3, "x q", None), (4, "x", "fi"), (5, "x q z", "fi")]
+    rows = [(1, "x q", "fi"), (2, "x q", "en"), (3, "x q", None)]
+    rows += [(4, "x", "fi"), (5, "x q z", "fi")]
     docs = local_frame(spark, rows, "doc_id int, text string, lang string")
     rules = [quality.Rule("n_words", 2, 2), quality.Rule("stop_word_share", at_least=0.1)]
     assert list(by_id(quality.keep_good(docs, rules, language_column="lang"))) == [1]
@@ -67,7 +69,8 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     rows = [(1, CLEAN), (1, CLEAN), (None, CLEAN), (2, None)]
     docs = with_clashes(documents(spark, rows), "kept", "n_words", "column_0")
     kept = quality.keep_good(docs)
-    assert [tuple(row)[1:] for row in kept.collect()] == [(CLEAN, "kept", "n_words", "column_0")] * 3
+    unchanged = (CLEAN, "kept", "n_words", "column_0")
+    assert [tuple(row)[1:] for row in kept.collect()] == [unchanged] * 3
     assert sorted(row.kept for row in quality.assess(docs).collect()) == [False, True, True, True]
     assert quality.assess(documents(spark, [])).collect() == []
 
