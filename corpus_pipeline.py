@@ -84,5 +84,6 @@ def _shortened(
     left = left.where((F.col(removed) == 0) | F.col("text").rlike(WORD_PATTERN))
     if "n_chars" in names:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        left = left.withColumn("n_chars", F.when(F.col(removed) > 0, length).otherwise(left.n_chars))
+        current = F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars"))
+        left = left.withColumn("n_chars", current)
     return left.select(*names).toDF(*docs.columns)
