@@ -34,11 +34,14 @@ _WITH_SCALE = r"""transform(nvl(axes, array()), a -> named_struct(
         WHEN size(a.choices) IN (2, 3)
             AND forall(a.choices, c -> c RLIKE r'\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z') THEN a.kind
     END,
-    'scale', array_max(transform(a.choices, c -> length(split_part(c, '.', 2))))))"""
+    'scale', array_max(transform(a.choices, c -> length(rtrim('0', split_part(c, '.', 2)))))))"""
 _WITH_UNITS = """transform(axes, a -> named_struct(
     'flag', a.flag, 'choices', a.choices, 'kind', a.kind, 'scale', a.scale,
-    'units', if(a.kind = 'range', transform(array_append(a.choices, '1'), c -> try_cast(
-        split_part(c, '.', 1) || rpad(split_part(c, '.', 2), a.scale, '0') AS decimal(37, 0)
+    'units', if(a.kind = 'range', transform(slice(array_append(a.choices, '1'), 1, 3), c -> nvl(
+        try_cast(
+            if(startswith(c, '-'), '-0', '0') || ltrim('+-', split_part(c, '.', 1))
+            || rpad(split_part(c, '.', 2), a.scale, '0') AS decimal(37, 0)),
+        raise_error('a range needs more than 37 significant digits: ' || string(a.choices))
     )), NULL)))"""
 _WITH_LENGTH = """transform(axes, a -> named_struct(
     'flag', a.flag, 'choices', a.choices, 'scale', a.scale, 'units', a.units,
@@ -72,7 +75,8 @@ def _item(axis: Column, digit: Column) -> Column:
 def with_grid_size(entries: DataFrame) -> DataFrame:
     """Add ``candidates``, the size of each entry's grid, without expanding it.
 
-    An axis that is malformed or empty makes the size 0; no axes at all make it 1.
+    An axis that is malformed or empty makes the size 0; no axes at all make it 1. A range too
+    long to be counted exactly is an error, never an empty grid.
     """
     for step in (_WITH_SCALE, _WITH_UNITS, _WITH_LENGTH):
         entries = entries.withColumn("axes", F.expr(step))
