@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from foldsmith.functions.names import quoted
-from foldsmith.session import shuffle_partitions
+from foldsmith.session import checkpointed, shuffle_partitions
 from foldsmith.sources.tables import local_frame
 
 BROADCAST_SETTING = "spark.foldsmith.broadcastBytes"
@@ -54,8 +54,10 @@ def lookup(
     the rows of hot keys are salted over many tasks. ``how`` is ``inner``, ``left``, ``left_semi``
     or ``left_anti``; pass ``table_bytes`` if the size is already known.
     """
-    size = measured_bytes(table) if table_bytes is None else table_bytes
-    if size <= broadcast_limit(rows.sparkSession):
+    if table_bytes is None:
+        table = checkpointed(table)
+        table_bytes = measured_bytes(table)
+    if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
@@ -84,6 +86,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     salts = F.coalesce("_salts", F.lit(1))
     hashable = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]
-    scattered = salted(rows, F.pmod(F.xxhash64(*map(quoted, hashable)), salts))
+    # Rows are dealt in turn, so equal ones spread too. Sorting makes a retried task deal alike.
+    ordered = rows.sortWithinPartitions(F.xxhash64(*map(quoted, hashable)))
+    numbered = ordered.withColumn("_turn", F.monotonically_increasing_id())
+    scattered = salted(numbered, F.pmod("_turn", salts)).drop("_turn")
     copies = salted(table, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
     return scattered.join(copies, [*keys, "_salt"], how).drop("_salt")

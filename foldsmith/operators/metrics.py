@@ -1,15 +1,16 @@
 """Quality metrics of hard predictions, for any number of folds at once.
 
 The functions take rows with ``label`` and ``prediction`` and the ``keys`` that name a fold, and
-return one row per fold. ``among`` optionally holds the key values to keep. It is applied after the
-rows have been aggregated, so a huge fold is never shuffled row by row just to be filtered.
+return one row per fold. ``among`` optionally holds the key values to keep. Where a fold adds up to
+a few counts it is applied to those, so that a huge fold is never shuffled just to be filtered.
+Medians don't shrink that way, so their rows are filtered first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -83,11 +84,10 @@ def binary_metrics(
     return _restrict(counts, among).withColumns(scores).select(*keys, "n_rows", *METRICS[BINARY])
 
 
-def _class_entries(rows: DataFrame, keys: Sequence[str], among: DataFrame | None) -> DataFrame:
+def _class_entries(cells: DataFrame) -> DataFrame:
     """Each confusion cell twice: once for its true class and once for its predicted class."""
-    cells = _restrict(usable(rows).groupBy(*keys, "label", "prediction").count(), among)
     return cells.selectExpr(
-        *keys,
+        "*",
         """stack(2,
             label, count, 0L, if(label = prediction, count, 0L), prediction,
             prediction, 0L, count, 0L, prediction
@@ -112,9 +112,8 @@ def class_breakdown(
     commonest_mistake = F.expr(
         "min(if(true_rows > hits, struct(-true_rows AS rarity, taken_for), NULL)).taken_for"
     )
-    scores = _class_scores(
-        _class_entries(rows, keys, among), keys, commonest_mistake.alias("mistaken_for")
-    )
+    cells = _restrict(usable(rows).groupBy(*keys, "label", "prediction").count(), among)
+    scores = _class_scores(_class_entries(cells), keys, commonest_mistake.alias("mistaken_for"))
     counts = ("true_rows", "predicted_rows", "hits")
     return scores.select(*keys, "class", *counts, "precision", "recall", "f1_score", "mistaken_for")
 
@@ -122,28 +121,34 @@ def class_breakdown(
 def multiclass_metrics(
     rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
 ) -> DataFrame:
-    """Macro-averaged metrics and Cohen's kappa per fold.
+    """Macro-averaged metrics and Cohen's kappa per fold, from one scan.
 
     Rates average over the classes seen as a label or a prediction; the AUC averages over the
     labels alone.
     """
+    # The fold's own figures travel with its confusion cells, as a cell without a class.
+    cell, own = [*keys, "label", "prediction"], ("n_rows", "accuracy", "standard_deviation")
+    cells = usable(rows).groupingSets([cell, list(keys)], *cell).agg(*_agreement())
+    cells = _restrict(cells, among).select(
+        *cell, F.expr("n_rows AS count"), F.when(F.isnull("label"), F.struct(*own)).alias("_fold")
+    )
+    figures = [F.max(f"_fold.{name}").alias(name) for name in own]
+    summed = ("predicted_rows", "hits", "precision", "recall", "f1_score")
     # Classes with equally many true rows are summed first. A fold of n rows has at most √(2n) + 1
     # such sums, even if each of its predictions is a class of its own.
     by_support = (
-        _class_scores(_class_entries(rows, keys, among), keys)
-        .groupBy(*keys, "true_rows")
+        _class_scores(_class_entries(cells), keys, *figures)
+        .groupBy(*keys, F.when(F.isnotnull("class"), F.col("true_rows")).alias("true_rows"))
         .agg(
             F.count("*").alias("classes"),
-            *(
-                F.sum(name).alias(name)
-                for name in ("predicted_rows", "hits", "precision", "recall", "f1_score")
-            ),
+            *(F.sum(name).alias(name) for name in summed),
+            *(F.max(name).alias(name) for name in own),
         )
+        .withColumns({name: F.max(name).over(Window.partitionBy(*keys)) for name in own})
     )
-    folds = usable(rows).groupBy(*keys).agg(*_agreement())
     specificities = "classes - try_divide(predicted_rows - hits, n_rows - true_rows)"
     macro = (
-        by_support.join(folds, list(keys))
+        by_support.where("true_rows IS NOT NULL")
         .groupBy(*keys)
         .agg(
             *(F.max(name).alias(name) for name in ("n_rows", "accuracy", "standard_deviation")),
@@ -187,13 +192,22 @@ def mean_errors(rows: DataFrame, keys: Sequence[str], among: DataFrame | None =
     return _restrict(folds, among)
 
 
+def _wanted_rows(rows: DataFrame, keys: Sequence[str], among: DataFrame | None) -> DataFrame:
+    return _restrict(usable(rows).select(*keys, "label", "prediction"), among)
+
+
+def error_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How often each absolute ``error`` occurs in each fold."""
+    return rows.groupBy(*keys, F.abs(_error()).alias("error")).count()
+
+
 def regression_metrics(
     rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None
 ) -> DataFrame:
     """:func:`mean_errors` plus the exact median absolute error, at any fold size."""
-    errors = usable(rows).groupBy(*keys, F.abs(_error()).alias("error")).count()
-    medians = exact_median(_restrict(errors, among), keys, "error", "medae")
-    return mean_errors(rows, keys).join(medians, list(keys))
+    wanted = _wanted_rows(rows, keys, among)
+    medians = exact_median(error_counts(wanted, keys), keys, "error", "medae")
+    return mean_errors(wanted, keys).join(medians, list(keys))
 
 
 def approximate_median_error(
@@ -201,8 +215,8 @@ def approximate_median_error(
 ) -> DataFrame:
     """The median absolute error per fold from mergeable sketches, in a single pass."""
     median = F.percentile_approx(F.abs(_error()), 0.5, round(1 / rank_error))
-    folds = usable(rows).groupBy(*keys).agg(F.count("*").alias("n_rows"), median.alias("medae"))
-    return _restrict(folds, among)
+    folds = _wanted_rows(rows, keys, among).groupBy(*keys)
+    return folds.agg(F.count("*").alias("n_rows"), median.alias("medae"))
 
 
 def task_metrics(

@@ -60,6 +60,11 @@ class TestWithoutBroadcasts:
         assert_same_rows(joined, rows.join(table, "key", how))
         assert largest_partition(joined) < joined.count() / 3
 
+    def test_equal_rows_of_a_hot_key_spread_over_the_tasks(self, spark):
+        rows = spark.range(8000, numPartitions=2).selectExpr("greatest(id, 3999) AS key")
+        joined = lookup(rows, spark.range(8000).selectExpr("id AS key", "-id AS detail"), ["key"])
+        assert joined.count() == 8000 and largest_partition(joined) < 2000
+
     def test_a_large_class_is_dealt_by_many_tasks(self, skewed):
         dealt = stratified_folds(skewed, ["key"], 4, key="id")
         order = Window.partitionBy("key").orderBy(F.expr("md5('42:1:' || id)"))
