@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 
@@ -49,22 +47,3 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.asfortranarray(scores)
     shares = np.exp(scores - scores.max(axis=1, keepdims=True))
     return shares / shares.sum(axis=1, keepdims=True)
-
-
-def relu(x: np.ndarray) -> np.ndarray:
-    """The rectifier."""
-    return np.maximum(x, 0)
-
-
-ACTIVATIONS = {"relu": relu, "tanh": np.tanh, "sigmoid": sigmoid}
-
-
-def dense_scores(
-    x: np.ndarray, layers: Sequence[tuple[np.ndarray, np.ndarray]], activation: str | None
-) -> np.ndarray:
-    """Pass rows through (weights, bias) layers, with ``activation`` after all but the last."""
-    for weights, bias in layers[:-1]:
-        x = x @ weights
-        x = ACTIVATIONS[activation](np.add(x, bias, out=x))
-    weights, bias = layers[-1]
-    return x @ weights + bias

@@ -10,7 +10,7 @@ from foldsmith.jobs.trials import trial
 from foldsmith.learning.bayes import BernoulliNaiveBayes, GaussianNaiveBayes
 from foldsmith.learning.boosting import AdaBoost
 from foldsmith.learning.discriminant import LinearDiscriminantAnalysis
-from foldsmith.learning.evaluation import permutation_importances
+from foldsmith.learning.permutation import permutation_importances
 from foldsmith.learning.stage import Learner
 from foldsmith.learning.trees import DecisionTree, RandomForest
 from foldsmith.operators import importances

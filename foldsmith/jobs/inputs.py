@@ -15,7 +15,7 @@ from foldsmith.learning.table import TrainingTable
 from foldsmith.operators.metrics import BINARY, MULTICLASS
 from foldsmith.operators.selection import run_results
 from foldsmith.plans.search import Search
-from foldsmith.session import new_folder
+from foldsmith.session import default_output
 from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCREENING_FEATURES, SCREENING_TEXTS, SPECIMEN_FEATURES, load
 
@@ -28,7 +28,7 @@ class Destination:
 
     def __init__(self, spark: SparkSession, output: str | None, job: str):
         self.spark = spark
-        self.path = output or new_folder(spark, job)
+        self.path = output or default_output(spark, job)
 
     def __call__(self, name: str) -> Output:
         return Output(self.spark, f"{self.path}/{name}")

@@ -228,7 +228,8 @@ def decision_tree_limits(
     learner = DecisionTree(criterion="entropy", max_features=None, **limits)
     with numeric_screenings(spark, data_dir).table(splits=()) as table:
         (fold,) = fit_learners(table, [Fold(Chain(learner, split=None), 0, table.whole())])
-        TrainedFolds.write(table, [fold], Destination(spark, output, learner.name)("tree"))
+        folder = Destination(spark, output, learner.name)("tree").vacated()
+        TrainedFolds.write(table, [fold], folder)
     nodes = []
     for tree in fold.model.trees if fold.is_fitted else ():
         labels = most_probable(class_shares(tree.sums, fold.model.class_weights))

@@ -82,7 +82,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
     with two_class_specimens(spark, data_dir).table() as table:
         first = [fold for fold in fit_feature_stages(table, list(algorithms)) if fold.file_id == 1]
         folds = [fold for fold in fit_learners(table, first) if fold.is_fitted]
-        trained = TrainedFolds.write(table, folds, Destination(spark, output, "models")("trained"))
+        folder = Destination(spark, output, "models")("trained").vacated()
+        trained = TrainedFolds.write(table, folds, folder)
         columns = ["row_id", *(f"features[{i}] AS {name}" for i, name in enumerate(table.features))]
         held_out = checkpointed(side_rows(table, first[:1], "test").selectExpr(*columns[::-1]))
 

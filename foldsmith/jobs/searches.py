@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import MinMaxScaler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldsmith.functions.activations import ACTIVATIONS
+from foldsmith.functions.names import quoted
 from foldsmith.functions.numbers import finite_mean
 from foldsmith.jobs import user_stages
 from foldsmith.jobs.inputs import (
@@ -33,17 +38,20 @@ from foldsmith.learning.networks import AdamNetwork, SgdNetwork
 from foldsmith.learning.options import as_text
 from foldsmith.learning.pca import PCA
 from foldsmith.learning.predictor import Predictor
-from foldsmith.learning.stage import SplitData
+from foldsmith.learning.stage import Classifier, SplitData
 from foldsmith.learning.trees import DecisionTree, RandomForest
 from foldsmith.operators.folds import DEFAULT_SEED
 from foldsmith.operators.metrics import REGRESSION
 from foldsmith.operators.preparation import fill_missing
 from foldsmith.operators.selection import merit
+from foldsmith.plans.collection_benchmark import benchmark_collection, classification_datasets
 from foldsmith.plans.file_benchmark import benchmark, two_class_datasets
-from foldsmith.plans.file_preparation import arff_files, prepare
+from foldsmith.plans.file_preparation import all_files, arff_files, clustered_by_file, prepare
 from foldsmith.plans.search import Search
+from foldsmith.plans.submitted import run_submitted
 from foldsmith.session import checkpointed, in_parallel
 from foldsmith.sources.arff import is_arff
+from foldsmith.sources.datasets import file_dataset
 from foldsmith.sources.tables import SCREENING_FEATURES, load, local_frame
 
 _RATES = ("folds", "accuracy", "precision", "recall", "f1_score")
@@ -59,6 +67,18 @@ _GAUSSIAN_LEARNERS = (
     LinearDiscriminantAnalysis(),
     QuadraticDiscriminantAnalysis(regularisation=0.1),
 )
+_BENCHMARK_LEARNERS = (
+    BernoulliNaiveBayes(smoothing=1),
+    LinearDiscriminantAnalysis(),
+    LogisticRegression(),
+    LinearSVC(),
+    AdamNetwork(),
+    SgdNetwork(learning_rate=0.001),
+    DecisionTree(),
+    RandomForest(),
+    AdaBoost(),
+)
+_DATASET_TABLES = ("screenings", "specimens")
 
 
 def search_binary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,6 +159,90 @@ def search_multiclass_network(
     )
 
 
+def search_network_activations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Compare all activations of a network with one hidden layer, listing each fold's weights.
+
+    Weights are given unit by unit, hidden units first. They are null if a fold has no model.
+    """
+    networks = AdamNetwork.grid(activation=list(ACTIVATIONS), layers=[[100]])
+    search = specimen_classes(spark, data_dir).search(networks, output)
+    scores = search.run().fold_results.selectExpr("chain_id", "file_id AS fold", "accuracy")
+
+    def described(fold: dict) -> tuple:
+        parameters = (None, None)
+        if fold["model_path"]:
+            weights, biases = zip(*Predictor.load(spark, fold["model_path"]).model.layers)
+            parameters = (np.concatenate([w.T.ravel() for w in weights]), np.concatenate(biases))
+        return fold["chain_id"], fold["file_id"], fold["test_rows"], *parameters
+
+    rows = (described(fold) for batch in search.trained() for fold in batch.folds)
+    schema = """chain_id string, fold int, test_rows bigint, weights array<double>,
+        biases array<double>"""
+    models = local_frame(spark, rows, schema).join(scores, ["chain_id", "fold"], "left")
+    activation = per_chain(search.chains, "activation", lambda chain: chain.learner.activation)
+    return models.select(activation, "*").drop("chain_id")
+
+
+def search_repeated_splits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Repeat three- and five-fold splits up to twenty times, to see how much scores move.
+
+    Split settings that share a repetition share its fitted models.
+    """
+    search = two_class_specimens(spark, data_dir).search(
+        [*_GAUSSIAN_LEARNERS[1:], RandomForest(max_depth=5)],
+        output,
+        splits=SplitData.grid(folds=[3, 5], repetitions=[10, 15, 20]),
+        extractions=[PCA(components=8)],
+    )
+    result = search.run()
+    k = per_chain(search.chains, "k", lambda chain: chain.split.folds)
+    r = per_chain(search.chains, "r", lambda chain: chain.split.repetitions)
+    spreads = (
+        result.fold_results.select("chain_id", "file_id", "roc_auc", k)
+        .groupBy("chain_id", F.expr("(file_id - 1) div k"))
+        .agg(finite_mean("roc_auc"))
+        .groupBy("chain_id")
+        .agg(F.stddev_pop("roc_auc").alias("roc_auc_spread"))
+    )
+    best_first = Window.partitionBy("k", "r").orderBy(merit("roc_auc").desc_nulls_last())
+    return (
+        result.leaderboard.join(spreads, "chain_id", "left")
+        .select(k, r, "algorithm", *_BINARY_RANKING[:-1], "roc_auc_spread")
+        .withColumn("rank", F.rank().over(best_first))
+    )
+
+
+def search_from_settings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Check and run every submitted search from its settings alone, and rank each run's chains.
+
+    A run's key names its dataset, a workspace table or a raw file. Rejected runs and the malformed
+    lines of the files that were read are written too.
+    """
+    to = Destination(spark, output, "submitted")
+    lines, files_read = load(spark, data_dir, "file_lines"), set()
+
+    def open_dataset(name: str) -> DataFrame:
+        if name in _DATASET_TABLES:
+            return load(spark, data_dir, name)
+        files_read.add(name)
+        table = file_dataset(lines, name)
+        if len({column.lower() for column in table.columns}) < len(table.columns):
+            raise ValueError(f"{name} repeats a column name or uses that of the row key")
+        kinds = {c: kind.replace("boolean", "int") for c, kind in table.dtypes if kind != "date"}
+        return table.select(*(F.col(quoted(c)).cast(kind).alias(c) for c, kind in kinds.items()))
+
+    settings = (load(spark, data_dir, name) for name in ("search_settings", "stage_configs"))
+    rankings = run_submitted(*settings, open_dataset, to.path)
+    to("quarantine").replace(all_files(lines.where(lines.file_name.isin(files_read))).malformed())
+    return rankings
+
+
 def search_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry one search through three attempts that share nothing but its folder.
 
@@ -192,12 +296,50 @@ def search_file_collection(
         lambda: to("quarantine").replace(files.malformed()),
         lambda: to("skipped_files").replace(skipped),
     )
+    return _score_table(results, accepted, "n_rows", "n_features").drop("params")
+
+
+def benchmark_all_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folds: int = 5,
+    learners: Sequence[Classifier] = _BENCHMARK_LEARNERS,
+) -> DataFrame:
+    """Compare nine learner families on every ARFF and CSV dataset with a class label.
+
+    Malformed lines, skipped files, the prepared rows, all fold results and the scores are written.
+    The written scores also have the ``params`` that tell the members of a grid apart.
+    """
+    to = Destination(spark, output, "collection_benchmark")
+    lines = load(spark, data_dir, "file_lines")
+    files = all_files(lines)
+    prepared = to("prepared").replace(clustered_by_file(prepare(files)))
+    layouts = files.prepared_layouts()
+    datasets = checkpointed(classification_datasets(prepared, layouts, LABEL, folds))
+    accepted = datasets.where("reason IS NULL")
+    unread = lines.select("file_name").distinct().join(datasets, "file_name", "left_anti")
+    skipped = datasets.where("reason IS NOT NULL").select("file_name", "reason")
+    results, _, _ = in_parallel(
+        spark,
+        lambda: to("fold_results").replace(
+            benchmark_collection(prepared, accepted, learners, folds)
+        ),
+        lambda: to("quarantine").replace(files.malformed()),
+        lambda: to("skipped_files").replace(skipped.union(unread.selectExpr("*", "'unreadable'"))),
+    )
+    scores = _score_table(results, accepted, "n_rows", "n_features", "n_classes")
+    return to("scores").replace(scores).drop("params")
+
+
+def _score_table(results: DataFrame, accepted: DataFrame, *sizes: str) -> DataFrame:
+    """Mean scores per file and learner, with each file's best marked."""
     top = F.max(merit("roc_auc")).over(Window.partitionBy("file_name"))
     return (
-        results.groupBy("file_name", "algorithm")
+        results.groupBy("file_name", "algorithm", "params")
         .agg(finite_mean("accuracy"), finite_mean("roc_auc"))
         .join(accepted, "file_name")
-        .select("file_name", "algorithm", "n_rows", "n_features", "accuracy", "roc_auc")
+        .select("file_name", "algorithm", "params", *sizes, "accuracy", "roc_auc")
         .withColumn("is_best", merit("roc_auc") == top)
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.jobs.inputs import LABEL, Destination, with_binary_label
 from foldsmith.plans.batch_scoring import fitting_models
+from foldsmith.sources.progress import Progress
 from foldsmith.sources.tables import SCREENING_FEATURES, load, local_frame
 from foldsmith.streaming import bayes, monitoring, scoring
 from foldsmith.streaming.replay import replay
@@ -22,11 +23,12 @@ def stream_predict(spark: SparkSession, data_dir: str, output: str | None = None
     to = Destination(spark, output, "stream_predict")
     models = fitting_models(load(spark, data_dir, "saved_models"), SCREENING_FEATURES, to.path)
     path = f"{to.path}/predictions"
-    replay(
-        load(spark, data_dir, "arrivals").select("row_id", "taken_at", *SCREENING_FEATURES),
-        lambda rows: scoring.append_predictions(rows, models, SCREENING_FEATURES, path),
-        to.path,
-    )
+    with scoring.state_on_disk(spark):
+        replay(
+            load(spark, data_dir, "arrivals").select("row_id", "taken_at", *SCREENING_FEATURES),
+            lambda rows: scoring.append_predictions(rows, models, SCREENING_FEATURES, path),
+            to.path,
+        )
     return spark.read.schema(scoring.PREDICTION_SCHEMA).parquet(path)
 
 
@@ -36,12 +38,13 @@ def stream_daily_accuracy(
     """Track each stored model's accuracy per day, through late and repeated deliveries."""
     to = Destination(spark, output, "stream_accuracy")
     models = fitting_models(load(spark, data_dir, "saved_models"), SCREENING_FEATURES, to.path)
-    daily = to("daily_accuracy")
-    replay(
-        load(spark, data_dir, "arrivals").select("row_id", "taken_at", LABEL, *SCREENING_FEATURES),
-        lambda rows: scoring.track_daily_accuracy(rows, models, SCREENING_FEATURES, LABEL, daily),
-        to.path,
-    )
+    daily, features = to("daily_accuracy"), SCREENING_FEATURES
+    with scoring.state_on_disk(spark):
+        replay(
+            load(spark, data_dir, "arrivals").select("row_id", "taken_at", LABEL, *features),
+            lambda rows: scoring.track_daily_accuracy(rows, models, features, LABEL, daily),
+            to.path,
+        )
     return daily.read(default=local_frame(spark, [], scoring.DAILY_SCHEMA))
 
 
@@ -74,15 +77,16 @@ def stream_best_configuration(
 def stream_gaussian_nb(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a Gaussian naive Bayes model current as screenings arrive, and list the final model."""
     to = Destination(spark, output, "stream_bayes")
+    models = Progress(spark, f"{to.path}/models")
     replay(
         load(spark, data_dir, "screenings").select(LABEL, *SCREENING_FEATURES),
         lambda rows: bayes.maintain_gaussian_nb(
-            with_binary_label(rows), LABEL, SCREENING_FEATURES, to("models")
+            with_binary_label(rows), LABEL, SCREENING_FEATURES, models
         ),
         to.path,
     )
     listed = []
-    if latest := bayes.latest_model(to("models")):
+    if latest := bayes.latest_model(models):
         predictor, class_rows = latest
         model = predictor.model
         for i, label in enumerate(predictor.classes):

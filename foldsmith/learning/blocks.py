@@ -1,12 +1,14 @@
 """Dealing a labelled table to folds and packing it into blocks, ready for many passes.
 
 A block is one DataFrame row that holds a few thousand examples as binary matrices, which tasks read
-without any conversion. Partitions and blocks are both random subsets of the examples.
+without any conversion. A seeded hash of its key decides a row's block and its place there, so
+blocks are random subsets that are the same on any cluster and under any Spark settings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,24 +18,55 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.matrices import to_matrix
-from foldsmith.operators.folds import Shuffle
+from foldsmith.functions.matrices import scramble, to_matrix
+from foldsmith.operators.folds import Shuffle, digest_bits
 from foldsmith.operators.preparation import class_counts
-from foldsmith.operators.ranking import SIZE, slice_offsets
+from foldsmith.operators.ranking import SIZE, SLICE, slice_offsets, slice_sizes
 from foldsmith.session import checkpointed
 
+# Blocks hold between half of this many rows and all of it, on average.
+BLOCK_ROWS = 8192
 PARTITION_BYTES = 64 << 20
-MIN_PARTITION_ROWS = 2_000
 BROADCAST_OFFSETS = 1 << 20
 
 
 class Block(NamedTuple):
-    """A batch of examples, with their shuffled position in each repetition."""
+    """A batch of examples, with their shuffled position in each repetition.
+
+    ``carried`` has one column for each set of row weights that is kept with the table.
+    """
 
     ids: np.ndarray
     x: np.ndarray
     y: np.ndarray
     positions: np.ndarray
+    carried: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, x: np.ndarray, y: np.ndarray, positions: np.ndarray) -> Block:
+        """These examples, in an order that follows from their ids."""
+        order = np.argsort(scramble(ids, 0))
+        return cls(ids[order], x[order], y[order], positions[order], np.empty((len(ids), 0)))
+
+    @classmethod
+    def unpacked(cls, fields: Iterable[bytes | pa.Buffer], regression: bool) -> Block:
+        """The block as views of one row of the table."""
+        ids, x, y, positions, carried = fields
+        ids = np.frombuffer(ids, np.int64)
+        return cls(
+            ids,
+            np.frombuffer(x).reshape(len(ids), -1),
+            np.frombuffer(y, float if regression else np.int64),
+            np.frombuffer(positions, np.int64).reshape(len(ids), -1),
+            np.frombuffer(carried).reshape(len(ids), -1),
+        )
+
+    def packed(self) -> pa.RecordBatch:
+        """The block as one row of the table."""
+        return pa.RecordBatch.from_pydict({n: [a.tobytes()] for n, a in self._asdict().items()})
+
+
+BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in Block._fields)
 
 
 class Blocks(NamedTuple):
@@ -60,11 +93,12 @@ def build_blocks(
     """Pack ``rows`` of ``row_id``, ``label`` and ``features``, in two scans and one wide shuffle.
 
     ``keys`` is the same rows without features, which may be cheaper to read. ``classes`` declares
-    labels in addition to those found; ``None`` means that the label is a regression target.
+    labels in addition to those found; ``None`` means that the label is a regression target. Without
+    ``repetitions`` the rows aren't dealt to folds.
     """
     strata = [] if classes is None else ["label"]
-    shuffle = Shuffle(rows, strata, repetitions=repetitions, seed=seed)
-    sizes = checkpointed(Shuffle(keys, strata, repetitions=repetitions, seed=seed).sizes())
+    counting = Shuffle(keys, strata, repetitions=max(repetitions, 1), seed=seed)
+    sizes = checkpointed(counting.sizes())
     once = sizes.where("rep = 1")
     if classes is None:
         totals = [once.agg(F.sum(SIZE)).first()[0] or 0]
@@ -73,40 +107,60 @@ def build_blocks(
         classes = tuple(sorted(counts))
         totals = [counts[value] for value in classes]
 
+    block_bits = (max(sum(totals) - 1, 0) // BLOCK_ROWS).bit_length()
+    block = F.expr(digest_bits(seed, "1", "row_id", block_bits))
     table_bytes = 8 * sum(totals) * (width + repetitions + 2)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, sum(totals) // MIN_PARTITION_ROWS)
-    partitions = max(table_bytes // PARTITION_BYTES + 1, busy_cores)
+    partitions = min(max(table_bytes // PARTITION_BYTES + 1, cores), 2**block_bits)
 
-    offsets = slice_offsets(sizes, shuffle.groups)
-    few_offsets = shuffle.slices * len(totals) * repetitions <= BROADCAST_OFFSETS
+    # Slices no finer than blocks let the shuffle that numbers the rows also gather the blocks.
+    slice_bits = min(counting.slice_bits, block_bits)
+    coarse = sizes.withColumn(SLICE, F.shiftright(SLICE, counting.slice_bits - slice_bits))
+    offsets = slice_offsets(slice_sizes(coarse, counting.groups, F.col(SIZE)), counting.groups)
+    few_offsets = 2**slice_bits * len(totals) * repetitions <= BROADCAST_OFFSETS
     if few_offsets:
         offsets = F.broadcast(offsets)
-    if few_offsets and repetitions == 1 and partitions <= shuffle.slices:
+    rows = rows.withColumn("block", block)
+    shuffle = Shuffle(rows, strata, repetitions=repetitions, seed=seed, slice_bits=slice_bits)
+    if repetitions == 0:
+        dealt = rows.repartitionById(partitions, "block").selectExpr("*", "array(0L) AS positions")
+    elif few_offsets and repetitions == 1 and partitions <= 2**slice_bits:
         dealt = shuffle.positions(offsets, partitions).withColumn("positions", F.array("position"))
     else:
         dealt = _joined_back(rows, shuffle.positions(offsets), repetitions, partitions)
     packed = (
-        dealt.select("row_id", "label", "features", "positions")
-        .sortWithinPartitions(F.xxhash64("row_id"))
-        .mapInArrow(partial(_pack, classes), "ids binary, x binary, y binary, positions binary")
+        dealt.select("block", "row_id", "label", "features", "positions")
+        .sortWithinPartitions("block")
+        .mapInArrow(partial(_pack, classes), BLOCK_SCHEMA)
     )
     return Blocks(checkpointed(packed), partitions, classes, np.array(totals, np.int64))
 
 
 def _joined_back(rows: DataFrame, dealt: DataFrame, repetitions: int, partitions: int) -> DataFrame:
-    """Deal only the keys and join their positions back, so that features aren't repeated."""
+    """Deal only the keys and bring their positions back, so that features aren't repeated."""
     per_rep = [f"max(if(rep = {rep + 1}, position, NULL))" for rep in range(repetitions)]
-    positions = (
-        dealt.repartition(partitions, "row_id")
-        .groupBy("row_id")
-        .agg(F.expr(f"array({', '.join(per_rep)}) AS positions"))
+    positions = dealt.select("block", "row_id", "rep", "position")
+    return (
+        rows.unionByName(positions, allowMissingColumns=True)
+        .repartitionById(partitions, "block")
+        .groupBy("block", "row_id")
+        .agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in ("label", "features")),
+            F.expr(f"array({', '.join(per_rep)}) AS positions"),
+        )
     )
-    return rows.repartition(partitions, "row_id").join(positions.hint("shuffle_hash"), "row_id")
 
 
 def _pack(classes: tuple | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in itertools.pairwise(
+            [0, *pc.run_end_encode(batch["block"]).run_ends.to_pylist()]
+        )
+    )
+    for _, parts in itertools.groupby(runs, lambda run: run["block"][0].as_py()):
+        batch = pa.concat_batches(list(parts))
         label = batch["label"]
         if classes is None:
             y = label.cast(pa.float64(), safe=False)
@@ -114,24 +168,6 @@ def _pack(classes: tuple | None, batches: Iterator[pa.RecordBatch]) -> Iterator[
             # Spark counts a negative zero as zero, and adding 0 makes Arrow agree.
             label = pc.add(label, 0) if pa.types.is_floating(label.type) else label
             y = pc.index_in(label, pa.array(classes, label.type)).cast(pa.int64())
-        block = Block(
-            batch["row_id"].cast(pa.int64()).to_numpy(),
-            to_matrix(batch["features"]),
-            y.to_numpy(),
-            to_matrix(batch["positions"]),
-        )
-        yield pa.RecordBatch.from_pydict({n: [a.tobytes()] for n, a in block._asdict().items()})
-
-
-def unpack(batches: Iterator[pa.RecordBatch], regression: bool) -> Iterator[Block]:
-    """Inside a task, its blocks as views of the Arrow buffers."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            ids, x, y, positions = (value.as_buffer() for value in row)
-            ids = np.frombuffer(ids, np.int64)
-            yield Block(
-                ids,
-                np.frombuffer(x).reshape(len(ids), -1),
-                np.frombuffer(y, float if regression else np.int64),
-                np.frombuffer(positions, np.int64).reshape(len(ids), -1),
-            )
+        ids = batch["row_id"].cast(pa.int64()).to_numpy()
+        x, positions = to_matrix(batch["features"]), to_matrix(batch["positions"])
+        yield Block.of(ids, x, y.to_numpy(), positions).packed()

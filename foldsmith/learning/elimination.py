@@ -12,8 +12,9 @@ from foldsmith.learning.fitted import FeatureMap, Fitted
 from foldsmith.learning.losses import FIRST_SMOOTHING, TubeLoss
 from foldsmith.learning.newton import Problem, Solution, minimise
 from foldsmith.learning.options import Option
+from foldsmith.learning.sides import Side
 from foldsmith.learning.stage import Transform
-from foldsmith.learning.table import Side, TrainingTable
+from foldsmith.learning.table import FoldedTable
 
 TUBE_HALF_WIDTH = 0.1
 TOLERANCE = 5e-4
@@ -70,7 +71,7 @@ class RecursiveElimination(Transform):
 
     @staticmethod
     def fit_all(
-        table: TrainingTable, jobs: Sequence[tuple[RecursiveElimination, Side]]
+        table: FoldedTable, jobs: Sequence[tuple[RecursiveElimination, Side]]
     ) -> list[Selection]:
         found = {(stage, side): Selection(np.arange(side.width)) for stage, side in jobs}
         while running := [job for job in found if job[0]._surplus(job[1], found[job]) > 0]:

@@ -1,8 +1,8 @@
-"""Applying fold models to their held-out rows: predictions and permutation importances."""
+"""Applying fold models to their held-out rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.matrices import to_lists
 from foldsmith.learning.fitted import Model, TableModel
-from foldsmith.learning.table import Request, Rows, Side, TrainingTable, derived_seed
+from foldsmith.learning.sides import Request, Rows, Side
+from foldsmith.learning.table import TrainingTable
 
 # What a model may tell about a prediction, with the Spark and Arrow types of each.
 DETAILS = {
@@ -23,7 +23,6 @@ DETAILS = {
     "leaf": ("bigint", pa.int64()),
     "votes": ("int", pa.int32()),
 }
-DEFAULT_SHUFFLES = 5
 
 
 def _predict(rows: Rows, argument: tuple[int, Model, Sequence[str]]) -> dict[str, Any]:
@@ -63,62 +62,3 @@ def held_out_predictions(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).select(
         "job", "row_id", table.decoded("label"), table.decoded("prediction"), *details
     )
-
-
-def _variants(rows: Rows, shuffles: int, seed: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The block with each feature shuffled ``shuffles`` times, and last with none shuffled."""
-    random = np.random.default_rng(derived_seed(seed, int(rows.ids[0])))
-    for feature in range(rows.x.shape[1]):
-        for _ in range(shuffles):
-            x = rows.x.copy()
-            x[:, feature] = random.permutation(x[:, feature])
-            yield feature, x
-    yield rows.x.shape[1], rows.x
-
-
-def _count_hits(rows: Rows, argument: tuple[Model, int, int]) -> np.ndarray:
-    model, *shuffling = argument
-    hits = np.zeros(rows.x.shape[1] + 1, np.int64)
-    for feature, x in _variants(rows, *shuffling):
-        hits[feature] += np.sum(model.predict(x) == rows.y)
-    return hits
-
-
-def _variant_rows(rows: Rows, shuffling: tuple[int, int]) -> dict[str, Any]:
-    features, matrices = zip(*_variants(rows, *shuffling))
-    return {
-        "shuffled": np.repeat(features, len(rows.y)),
-        "label": np.tile(rows.y.astype(float), len(features)),
-        "features": to_lists(np.vstack(matrices)),
-    }
-
-
-def _count_hits_by_job(
-    table: TrainingTable, model: TableModel, side: Side, shuffles: int
-) -> np.ndarray:
-    schema = "shuffled bigint, label double, features array<double>"
-    variants = table.map_rows(_variant_rows, [Request(side, (shuffles, side.seed))], schema, True)
-    hits = model.score(variants).groupBy("shuffled").agg(F.expr("count_if(prediction = label)"))
-    return np.array([count for _, count in sorted(hits.collect())])
-
-
-def permutation_importances(
-    table: TrainingTable, jobs: Sequence[tuple[Model, Side]], shuffles: int = DEFAULT_SHUFFLES
-) -> list[tuple[float, np.ndarray]]:
-    """Each classifier's held-out accuracy, and how much of it is lost by shuffling each feature.
-
-    Rows were hashed to blocks at random, so permuting within blocks makes any row of the fold
-    equally likely to donate its value. That permutes the whole fold without another shuffle.
-    """
-    requests = {
-        job: Request(side, (model, shuffles, side.seed))
-        for job, (model, side) in enumerate(jobs)
-        if not isinstance(model, TableModel)
-    }
-    counted = dict(zip(requests, table.totals(_count_hits, [*requests.values()], held_out=True)))
-    results = []
-    for job, (model, side) in enumerate(jobs):
-        hits = counted[job] if job in counted else _count_hits_by_job(table, model, side, shuffles)
-        lost = shuffles * hits[-1] - hits[:-1]
-        results.append((hits[-1] / side.test_rows, lost / (shuffles * side.test_rows)))
-    return results

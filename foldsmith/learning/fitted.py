@@ -56,7 +56,9 @@ def apply_maps(maps: Iterable[FeatureMap], x: np.ndarray) -> np.ndarray:
 
 
 class Model(Fitted):
-    """A fitted classifier or regressor."""
+    """A fitted classifier or regressor. It hasn't ``converged`` if a pass limit ended its fit."""
+
+    converged = True
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Each row's position among the table's ascending classes, or a regressor's value."""

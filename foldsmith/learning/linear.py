@@ -25,8 +25,9 @@ from foldsmith.learning.losses import (
 )
 from foldsmith.learning.newton import MAX_PASSES, Problem, Solution, minimise
 from foldsmith.learning.options import Option
+from foldsmith.learning.sides import Side
 from foldsmith.learning.stage import Classifier
-from foldsmith.learning.table import Side, TrainingTable
+from foldsmith.learning.table import FoldedTable
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class LinearModel(Model):
     objectives: np.ndarray
     two_class: bool
     logistic: bool
+    converged: bool = True
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.outputs(x)["prediction"]
@@ -110,13 +112,14 @@ class LinearLearner(Classifier):
             objectives=np.resize([s.objective for s in solutions], len(labels)),
             two_class=self._is_two_class(side),
             logistic=self.loss == LOGISTIC,
+            converged=all(solution.converged for solution in solutions),
         )
 
     def _is_two_class(self, side: Side) -> bool:
         return len(side.classes) == 2
 
     @staticmethod
-    def fit_all(table: TrainingTable, jobs: Sequence[tuple[LinearLearner, Side]]) -> list[Model]:
+    def fit_all(table: FoldedTable, jobs: Sequence[tuple[LinearLearner, Side]]) -> list[Model]:
         solved = minimise(table, [learner.problems(side) for learner, side in jobs])
         return [learner._model(side, found) for (learner, side), found in zip(jobs, solved)]
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from foldsmith.functions.matrices import divide, sigmoid, softmax
-from foldsmith.learning.table import Rows, Side
+from foldsmith.learning.sides import Rows, Side
 
 LOGISTIC, HINGE, SQUARED_HINGE = "logistic", "hinge", "squared_hinge"
 STEP_SIZES = np.array([0, 1 / 64, 1 / 8, 1 / 2, 1])

@@ -11,8 +11,9 @@ import numpy as np
 
 from foldsmith.functions.matrices import divide
 from foldsmith.learning.fitted import Model
+from foldsmith.learning.sides import Request, Rows, Side
 from foldsmith.learning.stage import Classifier
-from foldsmith.learning.table import Request, Rows, Side, TrainingTable
+from foldsmith.learning.table import FoldedTable
 
 
 @dataclass(frozen=True)
@@ -108,15 +109,29 @@ def _moments(rows: Rows, layout: tuple[int, bool]) -> Moments:
 
 
 def class_moments(
-    table: TrainingTable, sides: Iterable[Side], with_scatter: bool, by_class: bool = True
+    table: FoldedTable, sides: Iterable[Side], with_scatter: bool, by_class: bool = True
 ) -> dict[Side, Moments]:
-    """The training moments of every side, from one pass; without ``by_class``, of all its rows."""
-    requests = []
-    for side in dict.fromkeys(sides):
-        classes = len(side.class_rows) if by_class else 1
-        size = 8 * classes * side.width * (3 + with_scatter * side.width)
-        requests.append(Request(side, (classes, with_scatter), size))
-    return {r.side: total for r, total in zip(requests, table.totals(_moments, requests))}
+    """The training moments of every side; without ``by_class``, of all its rows together.
+
+    Sides without feature stages or weights see the same values, so each fold is summed once and
+    they merge the folds that they train on.
+    """
+
+    def summed(wanted: Iterable[Side], held_out: bool) -> dict[Side, Moments]:
+        requests = []
+        for side in dict.fromkeys(wanted):
+            classes = len(side.class_rows) if by_class else 1
+            size = 8 * classes * side.width * (3 + with_scatter * side.width)
+            requests.append(Request(side, (classes, with_scatter), size))
+        totals = table.totals(_moments, requests, held_out)
+        return {request.side: total for request, total in zip(requests, totals)}
+
+    sides = list(dict.fromkeys(sides))
+    plain = [side for side in sides if not (side.maps or side.weighting)]
+    parts = {side: table.training_folds(side) for side in plain}
+    folds = summed((fold for own in parts.values() for fold in own), held_out=True)
+    merged = {side: reduce(Moments.__add__, map(folds.get, own)) for side, own in parts.items()}
+    return merged | summed((side for side in sides if side not in parts), held_out=False)
 
 
 def _fourth_powers(rows: Rows, standard: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -152,7 +167,7 @@ class MomentLearner(Classifier):
         raise NotImplementedError
 
     @staticmethod
-    def fit_all(table: TrainingTable, jobs: Sequence[tuple[MomentLearner, Side]]) -> list[Model]:
+    def fit_all(table: FoldedTable, jobs: Sequence[tuple[MomentLearner, Side]]) -> list[Model]:
         with_scatter = any(learner.needs_scatter for learner, _ in jobs)
         moments = class_moments(table, (side for _, side in jobs), with_scatter)
         again = list(dict.fromkeys(side for learner, side in jobs if learner.needs_fourth_powers))

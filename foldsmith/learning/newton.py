@@ -24,7 +24,8 @@ from foldsmith.learning.losses import (
     Probe,
     upper_triangle,
 )
-from foldsmith.learning.table import Request, Rows, Side, TrainingTable
+from foldsmith.learning.sides import Request, Rows, Side
+from foldsmith.learning.table import FoldedTable
 
 SMOOTH_TOLERANCE = 1e-10
 SMOOTHING_DECAY = 1 / 3
@@ -61,10 +62,11 @@ class Problem:
 
 
 class Solution(NamedTuple):
-    """The best parameters found, and the exact objective at them."""
+    """The best parameters found, the exact objective there, and whether it is the minimum."""
 
     parameters: np.ndarray
     objective: float
+    converged: bool = False
 
 
 def _solve(hessian: np.ndarray, right_side: np.ndarray) -> np.ndarray:
@@ -175,7 +177,7 @@ def _measure(rows: Rows, argument: tuple[Loss, Probe]) -> Measurement:
     return loss.measure(rows, probe)
 
 
-def minimise(table: TrainingTable, groups: Sequence[Sequence[Problem]]) -> list[list[Solution]]:
+def minimise(table: FoldedTable, groups: Sequence[Sequence[Problem]]) -> list[list[Solution]]:
     """Solve all problems in shared passes. The solutions are grouped as the problems were."""
     descents = [[_Descent(problem) for problem in group] for group in groups]
     while running := [descent for group in descents for descent in group if descent.running]:
@@ -184,4 +186,4 @@ def minimise(table: TrainingTable, groups: Sequence[Sequence[Problem]]) -> list[
             descent.advance(measured)
     if unfinished := sum(not descent.converged for group in descents for descent in group):
         warnings.warn(f"{unfinished} fits reached their pass limit before converging", stacklevel=2)
-    return [[descent.best for descent in group] for group in descents]
+    return [[d.best._replace(converged=bool(d.converged)) for d in group] for group in descents]

@@ -17,7 +17,8 @@ from foldsmith.learning.options import Option
 from foldsmith.session import in_parallel
 
 if TYPE_CHECKING:
-    from foldsmith.learning.table import Side, TrainingTable
+    from foldsmith.learning.sides import Side
+    from foldsmith.learning.table import TrainingTable
 
 MAX_FOLDS = 999_999
 

@@ -2,20 +2,22 @@
 
 Rows are dealt to folds once, shuffled once and cached as blocks of a few thousand rows. A training
 set is then only a description (a :class:`Side`), so one scan of the blocks serves every fold of
-every configuration. Tasks reduce their blocks to model-sized partial results, and Spark merges
-those in a tree of shuffles. Passes keep no state on the executors and the blocks are checkpointed,
-so a lost executor costs no more than reading its blocks again.
+every configuration. Tasks reduce their blocks to model-sized objects, which Spark adds up with
+``treeReduce`` or ``reduceByKey``, as MLlib does. Passes keep no state on the executors and the
+blocks are checkpointed, so a lost executor costs no more than reading its blocks again.
 """
 
 from __future__ import annotations
 
+import copy
 import functools
 import itertools
+import math
+import operator
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
-from typing import Any, NamedTuple, Self
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,111 +26,114 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import class_at
-from foldsmith.functions.matrices import divide, to_lists
+from foldsmith.functions.matrices import to_lists
 from foldsmith.functions.names import quoted
-from foldsmith.learning.blocks import Block, build_blocks, unpack
-from foldsmith.learning.fitted import FeatureMap, apply_maps
+from foldsmith.learning.blocks import BLOCK_SCHEMA, Block, build_blocks
 from foldsmith.learning.preparation import Preparation
+from foldsmith.learning.sides import Request, Rows, Side, derived_seed
 from foldsmith.learning.stage import SplitData
-from foldsmith.operators import partials
 from foldsmith.operators.folds import DEFAULT_SEED
 from foldsmith.operators.preparation import assemble, drop_incomplete, fill_missing
-from foldsmith.session import ship_package, shuffle_partitions
+from foldsmith.session import checkpointed, ship_package, shuffle_partitions
 
-PASS_BYTES = 256 << 20
-COLLECT_BYTES = 16 << 20
+PASS_BYTES = 128 << 20
+LARGEST_FAN_IN = 32
 TASKS_PER_SLOT = 4
+CARRIES_PER_CHECKPOINT = 8
 
-_PARTIAL_SCHEMA = "slot bigint, part bigint, value binary"
 _ROW_SCHEMA = "side int, row_id bigint, label double, features array<double>, weight double"
 
-Weigher = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Statistic = Callable[[Rows, Any], Any]
 
 
-class Rows(NamedTuple):
-    """The part of a block that one model sees. ``y`` holds class positions or target values."""
+class FoldedTable:
+    """Labelled rows that are dealt to folds, and over which learners can add up statistics."""
 
-    ids: np.ndarray
-    x: np.ndarray
-    y: np.ndarray
-    weight: np.ndarray
+    spark: SparkSession | None = None
+
+    def __init__(
+        self,
+        features: Sequence[str],
+        classes: tuple | None,
+        class_totals: np.ndarray,
+        repetitions: int,
+        seed: int,
+    ):
+        self.features, self.classes, self.seed = tuple(features), classes, seed
+        self._totals, self._repetitions = class_totals, repetitions
+        self._sides: dict[tuple[int, int, int], Side] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Free the table's cache, if it has one."""
+
+    def sides(self, split: SplitData) -> dict[int, Side]:
+        """The pairs of ``split`` that have test rows, by ``file_id``."""
+        if split.repetitions > self._repetitions:
+            raise ValueError(f"the table was not dealt for {split}")
+        pairs = itertools.product(range(1, split.repetitions + 1), range(1, split.folds + 1))
+        sides = (self._side(split.folds, rep, fold) for rep, fold in pairs)
+        return {file_id: side for file_id, side in enumerate(sides, 1) if side.test_rows}
+
+    def whole(self) -> Side:
+        """The side that trains on every row and holds none out."""
+        return self._side(1, 1, 0)
+
+    def training_folds(self, side: Side) -> list[Side]:
+        """The sides whose held-out rows together are the training rows of ``side``."""
+        others = (self._side(side.folds, side.rep, fold + 1) for fold in range(side.folds))
+        return [other for other in others if other.fold != side.fold and other.test_rows]
+
+    def _side(self, folds: int, rep: int, fold: int) -> Side:
+        key = (folds, rep, fold)
+        if key in self._sides:
+            return self._sides[key]
+        held = (self._totals + folds - fold) // folds if fold else 0 * self._totals
+        seed = derived_seed(self.seed, *key)
+        side = Side(*key, self.classes, self._totals - held, held, self.features, seed)
+        return self._sides.setdefault(key, side)
+
+    def totals(
+        self, statistic: Statistic, requests: Sequence[Request], held_out: bool = False
+    ) -> list[Any]:
+        """For each request, the sum of ``statistic(rows, argument)`` over all blocks."""
+        raise NotImplementedError
+
+    def carrying(self, sides: Sequence[Side]) -> Self:
+        """A second table, whose blocks keep the row weights of ``sides`` in that order."""
+        raise NotImplementedError
 
 
-@dataclass(frozen=True, eq=False)
-class Side:
-    """One train/test pair: which rows are held out, and how the others are mapped and weighted.
+class BlockTable(FoldedTable):
+    """A dataset that fills at most one block, inside the task that holds it.
 
-    ``class_rows`` counts the training rows per class of the table. ``memo`` keeps summaries of the
-    features, such as bin edges, which stay valid when only the weights change.
+    Learners fit the same models on it as on a :class:`TrainingTable` of the same rows.
     """
 
-    folds: int
-    rep: int
-    fold: int
-    classes: tuple | None
-    class_rows: np.ndarray
-    test_rows: int
-    names: tuple[str, ...]
-    seed: int
-    maps: tuple[FeatureMap, ...] = ()
-    weigher: Weigher | None = None
-    maps_before_weigher: int = 0
-    memo: dict = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        """Leave the memo behind: tasks don't need it, and other fits may be adding to it."""
-        return {**vars(self), "memo": {}}
-
-    @property
-    def train_rows(self) -> int:
-        """How many rows a model on this side learns from."""
-        return int(self.class_rows.sum())
-
-    @property
-    def width(self) -> int:
-        """How many features a model on this side sees."""
-        return len(self.names)
-
-    @property
-    def labels(self) -> np.ndarray:
-        """The positions of the classes that have training rows."""
-        return np.flatnonzero(self.class_rows)
-
-    def class_weights(self, weighting: str | dict | None) -> np.ndarray:
-        """One weight per class: all 1, ``balanced`` to equal totals, or as given by label."""
-        if weighting == "balanced":
-            return divide(self.train_rows, len(self.labels) * self.class_rows)
-        return np.array([(weighting or {}).get(label, 1.0) for label in self.classes])
-
-    def then(self, feature_map: FeatureMap) -> Side:
-        """This side as seen through one more feature stage."""
-        names = feature_map.names(self.names)
-        return replace(self, maps=(*self.maps, feature_map), names=names, memo={})
-
-    def weighted(self, weigher: Weigher, seed: int) -> Side:
-        """This side with row weights that are a function of its present features and the label."""
-        return replace(self, weigher=weigher, maps_before_weigher=len(self.maps), seed=seed)
-
-    def rows(self, block: Block, held_out: bool = False) -> Rows:
-        """The training rows of a block, or its test rows if ``held_out``."""
-        in_fold = block.positions[:, self.rep - 1] % self.folds + 1 == self.fold
-        chosen = np.flatnonzero(in_fold == held_out)
-        x, y = block.x.take(chosen, axis=0), block.y[chosen]
-        x = apply_maps(self.maps[: self.maps_before_weigher], x)
-        weight = np.ones(len(y)) if held_out or not self.weigher else self.weigher(x, y)
-        x = apply_maps(self.maps[self.maps_before_weigher :], x)
-        return Rows(block.ids[chosen], x, y, weight)
-
-
-class Request(NamedTuple):
-    """One aggregate of a pass: its side, its argument and roughly how many bytes it comes to."""
-
-    side: Side
-    argument: Any = None
-    size: int = 0
-
-
-class TrainingTable:
+    def __init__(self, block: Block, classes: tuple, seed: int = DEFAULT_SEED):
+        names = map(str, range(block.x.shape[1]))
+        totals = np.bincount(block.y, minlength=len(classes))
+        super().__init__(list(names), classes, totals, block.positions.shape[1], seed)
+        self.block = block
+
+    def totals(
+        self, statistic: Statistic, requests: Sequence[Request], held_out: bool = False
+    ) -> list[Any]:
+        sums = _summed(statistic, _visits([self.block], requests, held_out))
+        return [sums.get(slot) for slot in range(len(requests))]
+
+    def carrying(self, sides: Sequence[Side]) -> Self:
+        table = copy.copy(self)
+        table.block = _with_weights(self.block, sides)
+        return table
+
+
+class TrainingTable(FoldedTable):
     """A labelled table, dealt to folds and cached for many passes.
 
     ``key`` must name a unique integer column. ``classes`` declares labels in addition to those
@@ -152,13 +157,10 @@ class TrainingTable:
     ):
         if label is None:
             frame, label, regression = frame.withColumn("_no_label", F.lit(0.0)), "_no_label", True
-        self.spark: SparkSession = frame.sparkSession
-        self.features = tuple(features)
+        self.spark = frame.sparkSession
         self.label_type = "double" if regression else frame.schema[label].dataType.simpleString()
         self.preparation = preparation
-        self.seed = seed
-        self._repetitions = max((split.repetitions for split in splits), default=1)
-        self._sides: dict[tuple[int, int, int], Side] = {}
+        repetitions = max((split.repetitions for split in splits), default=0)
         ship_package(self.spark)
 
         if preparation:
@@ -171,67 +173,51 @@ class TrainingTable:
             assemble(frame, label, features, key).toDF("row_id", "label", "features"),
             counted.select(quoted(key), quoted(label)).toDF("row_id", "label"),
             width=len(features),
-            repetitions=self._repetitions,
+            repetitions=repetitions,
             seed=seed,
             classes=None if regression else classes,
         )
-        self.classes, self._totals = blocks.classes, blocks.totals
-        self._cached = blocks.frame.persist()
+        super().__init__(features, blocks.classes, blocks.totals, repetitions, seed)
         # On a large table each task reads several partitions, so that the number of partial
         # results follows the size of the cluster rather than that of the data.
         slots = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
         self.tasks = min(blocks.partitions, TASKS_PER_SLOT * slots)
-        self._blocks = self._cached.coalesce(self.tasks)
+        self._carries = 0
+        self._cache(blocks.frame)
 
-    def __enter__(self) -> Self:
-        return self
+    def _cache(self, blocks: DataFrame) -> None:
+        self._cached = blocks.persist()
+        self._blocks = self._cached.coalesce(self.tasks)
 
-    def __exit__(self, *failure: object) -> None:
+    def release(self) -> None:
         self._cached.unpersist()
 
-    def sides(self, split: SplitData) -> dict[int, Side]:
-        """The pairs of ``split`` that have test rows, by ``file_id``."""
-        if split.repetitions > self._repetitions:
-            raise ValueError(f"the table was not dealt for {split}")
-        pairs = itertools.product(range(1, split.repetitions + 1), range(1, split.folds + 1))
-        sides = (self._side(split.folds, rep, fold) for rep, fold in pairs)
-        return {file_id: side for file_id, side in enumerate(sides, 1) if side.test_rows}
+    def carrying(self, sides: Sequence[Side]) -> Self:
+        shared = self.spark.sparkContext.broadcast(cloudpickle.dumps(list(map(Request, sides))))
 
-    def whole(self) -> Side:
-        """The side that trains on every row and holds none out."""
-        return self._side(1, 1, 0)
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks, requests = _opened(_arrow_rows(batches), shared)
+            weighted = [request.side for request in requests]
+            return (_with_weights(block, weighted).packed() for block in blocks)
 
-    def _side(self, folds: int, rep: int, fold: int) -> Side:
-        if (folds, rep, fold) not in self._sides:
-            held = (self._totals + folds - fold) // folds if fold else 0 * self._totals
-            self._sides[folds, rep, fold] = Side(
-                folds,
-                rep,
-                fold,
-                self.classes,
-                class_rows=self._totals - held,
-                test_rows=int(held.sum()),
-                names=self.features,
-                seed=derived_seed(self.seed, folds, rep, fold),
-            )
-        return self._sides[folds, rep, fold]
+        table = copy.copy(self)
+        table._carries += 1
+        weighed = self._cached.mapInArrow(weigh, BLOCK_SCHEMA)
+        table._cache(weighed if table._carries % CARRIES_PER_CHECKPOINT else checkpointed(weighed))
+        return table
 
     def decoded(self, column: str) -> Column:
         """A column of class positions, or of regression values, as labels of the original type."""
         return class_at(F.col(column), self.classes, self.label_type).alias(column)
 
     def map_rows(
-        self,
-        function: Callable[[Rows, Any], Any],
-        requests: Sequence[Request],
-        schema: str,
-        held_out: bool = False,
+        self, function: Statistic, requests: Sequence[Request], schema: str, held_out: bool = False
     ) -> DataFrame:
         """A lazy DataFrame of ``function(rows, argument)``, a dict of columns, per request."""
 
         def scan(shared: Broadcast) -> DataFrame:
             def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for _, rows, argument in _visits(batches, shared, held_out):
+                for _, rows, argument in _visits(*_opened(_arrow_rows(batches), shared), held_out):
                     yield pa.RecordBatch.from_pydict(function(rows, argument))
 
             return self._blocks.mapInArrow(task, schema)
@@ -248,84 +234,116 @@ class TrainingTable:
         return self.rows_frame([side]).drop("side").withMetadata("features", {"names": side.names})
 
     def totals(
-        self,
-        statistic: Callable[[Rows, Any], Any],
-        requests: Sequence[Request],
-        held_out: bool = False,
+        self, statistic: Statistic, requests: Sequence[Request], held_out: bool = False
     ) -> list[Any]:
-        """For each request, the sum of ``statistic(rows, argument)`` over all blocks."""
-
-        def step(total: Any, rows: Rows, argument: Any) -> Any:
-            value = statistic(rows, argument)
-            return value if total is None else total + value
-
-        return self.aggregate(step, requests, held_out)
+        """All requests share one scan, unless together they exceed ``PASS_BYTES``."""
+        results = []
+        for wave, shared in self._broadcasts(requests) if requests else ():
+            size = max(sum(request.size for request in wave), 1)
+            fan_in = min(max(PASS_BYTES // size, 2), LARGEST_FAN_IN)
+            depth = max(math.ceil(math.log(self.tasks, fan_in)), 1)
+            task = functools.partial(_task_totals, statistic, shared, held_out)
+            sums = self._blocks.rdd.mapPartitions(task).treeReduce(_merged, depth)
+            shared.destroy()
+            results += [sums.get(slot) for slot in range(len(wave))]
+        return results
 
-    def aggregate(
+    def conclusions(
         self,
-        step: Callable[[Any, Rows, Any], Any],
+        pieces: Callable[[Rows, Any], Iterable[tuple[int, Any]]],
+        conclude: Callable[[Any, int, Any], Any],
         requests: Sequence[Request],
-        held_out: bool = False,
-    ) -> list[Any]:
-        """For each request, run ``step(state, rows, argument)`` in each task and add up the states.
+    ) -> list[dict[int, Any]]:
+        """Add up sums that are too large to collect, and fetch only what follows from them.
 
-        The first state is ``None``. All requests share one scan, unless they exceed ``PASS_BYTES``.
+        ``pieces(rows, argument)`` gives numbered parts of a sum. Each part is totalled on some
+        executor and reduced there by ``conclude(total, number, argument)``. Spark spills parts that
+        don't fit, so their size never calls for another scan.
         """
         results = []
         for wave, shared in self._broadcasts(requests) if requests else ():
-            task = functools.partial(_partial_results, step, shared, held_out)
-            size = max(sum(request.size for request in wave), 1)
-            collectable = min(max(COLLECT_BYTES // size, 1), partials.FAN_IN)
-            per_task = self._blocks.mapInArrow(task, _PARTIAL_SCHEMA)
-            by_slot = defaultdict(list)
-            for slot, _, value in partials.merge(per_task, self.tasks, collectable).collect():
-                by_slot[slot].append(value)
+            concluded = (
+                self._blocks.rdd.mapPartitions(functools.partial(_task_pieces, pieces, shared))
+                .reduceByKey(operator.add, self.tasks)
+                .mapPartitions(functools.partial(_task_conclusions, conclude, shared))
+            )
+            found = [{} for _ in wave]
+            for slot, number, conclusion in concluded.collect():
+                found[slot][number] = conclusion
             shared.destroy()
-            results += [partials.total(by_slot[slot]) for slot in range(len(wave))]
+            results += found
         return results
 
     def _broadcasts(self, requests: Sequence[Request]) -> Iterator[tuple[Sequence, Broadcast]]:
-        """Broadcast the requests, halving them until arguments and results fit ``PASS_BYTES``."""
+        """Broadcast the requests, halving them until they fit ``PASS_BYTES`` or stand alone."""
         payload = cloudpickle.dumps(list(requests))
         size = max(len(payload), sum(request.size for request in requests))
-        if size <= PASS_BYTES:
+        if size <= PASS_BYTES or len(requests) <= 1:
             yield requests, self.spark.sparkContext.broadcast(payload)
-        elif len(requests) == 1:
-            raise ValueError(
-                f"one model needs {size >> 20} MiB in every task, over the limit of "
-                f"{PASS_BYTES >> 20} MiB; reduce the features first or choose a smaller model"
-            )
         else:
             yield from self._broadcasts(requests[: len(requests) // 2])
             yield from self._broadcasts(requests[len(requests) // 2 :])
 
 
-def derived_seed(*parts: int) -> int:
-    """A seed that differs for any two lists of integers."""
-    return int(np.random.SeedSequence([part % 2**64 for part in parts]).generate_state(1)[0])
+def _arrow_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Buffer]]:
+    return ([value.as_buffer() for value in row] for b in batches for row in zip(*b.columns))
+
+
+def _opened(packed: Iterable[Sequence], shared: Broadcast) -> tuple[Iterator[Block], list[Request]]:
+    """Inside a task, its blocks and the requests of the pass."""
+    requests = pickle.loads(shared.value)
+    regression = any(request.side.classes is None for request in requests)
+    return (Block.unpacked(fields, regression) for fields in packed), requests
 
 
 def _visits(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, held_out: bool
+    blocks: Iterable[Block], requests: Sequence[Request], held_out: bool
 ) -> Iterator[tuple[int, Rows, Any]]:
     """Each request with its rows of each block; requests on one side share the row selection."""
     by_side = defaultdict(list)
-    for slot, request in enumerate(pickle.loads(shared.value)):
+    for slot, request in enumerate(requests):
         by_side[request.side].append((slot, request.argument))
-    for block in unpack(batches, regression=any(side.classes is None for side in by_side)):
+    for block in blocks:
         for side, wanted in by_side.items():
             rows = side.rows(block, held_out)
             if len(rows.ids):
                 yield from ((slot, rows, argument) for slot, argument in wanted)
 
 
-def _partial_results(
-    step: Callable, shared: Broadcast, held_out: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    states = {}
-    for slot, rows, argument in _visits(batches, shared, held_out):
-        states[slot] = step(states.get(slot), rows, argument)
-    yield from partials.as_batches("slot", states)
+def _merged(sums: dict[int, Any], more: dict[int, Any]) -> dict[int, Any]:
+    for slot, value in more.items():
+        sums[slot] = sums[slot] + value if slot in sums else value
+    return sums
+
+
+def _summed(statistic: Statistic, visits: Iterable[tuple[int, Rows, Any]]) -> dict[int, Any]:
+    values = ({slot: statistic(rows, argument)} for slot, rows, argument in visits)
+    return functools.reduce(_merged, values, {})
+
+
+def _task_totals(
+    statistic: Statistic, shared: Broadcast, held_out: bool, packed: Iterable[Sequence]
+) -> list[dict[int, Any]]:
+    return [_summed(statistic, _visits(*_opened(packed, shared), held_out))]
+
+
+def _task_pieces(pieces: Callable, shared: Broadcast, packed: Iterable[Sequence]) -> Iterator:
+    for slot, rows, argument in _visits(*_opened(packed, shared), held_out=False):
+        yield from (((slot, number), value) for number, value in pieces(rows, argument))
+
+
+def _task_conclusions(conclude: Callable, shared: Broadcast, totals: Iterable) -> Iterator:
+    requests = pickle.loads(shared.value)
+    for (slot, number), total in totals:
+        yield slot, number, conclude(total, number, requests[slot].argument)
+
+
+def _with_weights(block: Block, sides: Sequence[Side]) -> Block:
+    carried = np.zeros((len(block.ids), len(sides)))
+    for column, side in enumerate(sides):
+        chosen = side.chosen(block)
+        carried[chosen, column] = side.log_weights(block, chosen)
+    return block._replace(carried=carried)
 
 
 def _as_columns(rows: Rows, side: int) -> dict[str, Any]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,11 +39,20 @@ def with_row_ids(frame: DataFrame, name: str = "row_id") -> DataFrame:
     )
 
 
+def _digest(seed: int, rep: str, key: str) -> str:
+    return f"md5(concat_ws(':', {seed:d}, {rep}, {quoted(key)}))"
+
+
+def digest_bits(seed: int, rep: str, key: str, bits: int) -> str:
+    """SQL for the leading ``bits``, at most 31, of the digest by which :class:`Shuffle` orders."""
+    return f"int(shiftright(bigint(conv(left({_digest(seed, rep, key)}, 8), 16, 10)), {32 - bits}))"
+
+
 class Shuffle:
     """A reproducible random order of each stratum's rows, drawn anew for each repetition ``rep``.
 
     The order is that of the MD5 digest of ``<seed>:<rep>:<key>``, so it doesn't depend on
-    partitioning or retries. Digests are uniform, which lets their leading digits cut even the
+    partitioning or retries. Digests are uniform, which lets their leading bits cut even the
     largest class into equal slices without sampling.
     """
 
@@ -56,15 +64,16 @@ class Shuffle:
         key: str = "row_id",
         repetitions: int = 1,
         seed: int = DEFAULT_SEED,
+        slice_bits: int | None = None,
     ):
         wanted = SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        digits = math.ceil(math.log(wanted, 16))
-        digest = f"md5(concat_ws(':', {seed:d}, rep, {quoted(key)}))"
-        self.slices = 16**digits
+        self.slice_bits = wanted.bit_length() if slice_bits is None else slice_bits
         self.groups = ["rep", *strata]
         self.order = ["_digest", quoted(key)]
         self.sliced = frame.withColumn("rep", one_to(repetitions)).selectExpr(
-            "*", f"{digest} AS _digest", f"int(conv(left({digest}, {digits}), 16, 10)) AS {SLICE}"
+            "*",
+            f"{_digest(seed, 'rep', key)} AS _digest",
+            f"{digest_bits(seed, 'rep', key, self.slice_bits)} AS {SLICE}",
         )
 
     def sizes(self) -> DataFrame:

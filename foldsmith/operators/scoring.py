@@ -12,18 +12,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldsmith.functions.activations import dense_scores
 from foldsmith.functions.labels import top_class
-from foldsmith.functions.matrices import ACTIVATIONS, dense_scores, to_lists, to_matrix
+from foldsmith.functions.matrices import to_lists, to_matrix
 from foldsmith.functions.names import quoted
 from foldsmith.functions.numbers import finite_or
 from foldsmith.operators.joins import DEFAULT_BROADCAST_BYTES, measured_bytes
-from foldsmith.session import ship_package
+from foldsmith.session import checkpointed, ship_package
 from foldsmith.sources.tables import local_frame
 
+STORED_ACTIVATIONS = ("relu", "tanh", "sigmoid")
+
 _INPUTS = "if(i = 0, size(features), size(get(layers, i - 1).bias))"
 _OUTPUTS = "size(get(layers, size(layers) - 1).bias)"
 _REQUIREMENTS = {
@@ -36,7 +40,7 @@ _REQUIREMENTS = {
         forall(concat(flatten(layer.weights), layer.bias), w -> abs(w) < double('inf')))""",
     "scores_do_not_match_classes": f"""{_OUTPUTS} = size(classes)
         OR (_margins AND {_OUTPUTS} = 1 AND size(classes) = 2)""",
-    "unknown_activation": f"size(layers) = 1 OR activation IN {tuple(ACTIVATIONS)}",
+    "unknown_activation": f"size(layers) = 1 OR activation IN {STORED_ACTIVATIONS}",
 }
 
 
@@ -64,23 +68,36 @@ def score(
 
     The models must have passed :func:`check_models`. The result has ``model_path``, the ``carry``
     columns, ``prediction`` and ``top_score``. Models reach the executors in groups of about
-    ``group_bytes``, with one scan of the rows for each group.
+    ``group_bytes``, with one scan of the rows for each group. A table is scored one group at a
+    time, each released before the next is fetched; a stream needs all groups for every batch.
     """
     ship_package(rows.sparkSession)
     vector = F.array(*(finite_or(name, 0) for name in columns)).cast("array<double>")
     inputs = rows.select(*carry, vector.alias("_features"))
     groups = max(1, math.ceil(measured_bytes(models) / group_bytes))
     group = F.pmod(F.xxhash64("model_path"), F.lit(groups))
-    parts = [_score_group(inputs, models.where(group == g), columns) for g in range(groups)]
-    return reduce(DataFrame.unionByName, parts).select(
-        "model_path",
-        *carry,
-        top_class(F.col("_scores"), F.col("classes")).alias("prediction"),
-        F.array_max("_scores").alias("top_score"),
-    )
-
-
-def _score_group(inputs: DataFrame, models: DataFrame, columns: Sequence[str]) -> DataFrame:
+    in_turn = groups > 1 and not rows.isStreaming
+    if in_turn:
+        inputs = checkpointed(inputs)
+    parts = []
+    for number in range(groups):
+        scores, weights = _score_group(inputs, models.where(group == number), columns)
+        part = scores.select(
+            "model_path",
+            *carry,
+            top_class(F.col("_scores"), F.col("classes")).alias("prediction"),
+            F.array_max("_scores").alias("top_score"),
+        )
+        if in_turn:
+            part = checkpointed(part)
+            weights.destroy()
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _score_group(
+    inputs: DataFrame, models: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, Broadcast]:
     """Score with one group of models, whose size :func:`score` has measured and bounded."""
     spark = inputs.sparkSession
     group = models.collect()
@@ -107,7 +124,7 @@ def _score_group(inputs: DataFrame, models: DataFrame, columns: Sequence[str]) -
     described = models.selectExpr("0 AS _model", "model_path", "classes").schema
     names = [(number, m.model_path, m.classes) for number, m in enumerate(group)]
     scored = inputs.mapInArrow(forward, StructType(inputs.schema.fields[:-1] + added.fields))
-    return scored.join(F.broadcast(local_frame(spark, names, described)), "_model")
+    return scored.join(F.broadcast(local_frame(spark, names, described)), "_model"), networks
 
 
 def accuracy_counts(label: str | None) -> list[Column]:

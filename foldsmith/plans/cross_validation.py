@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.numbers import COMPARED_DECIMALS
-from foldsmith.learning.evaluation import held_out_predictions, permutation_importances
+from foldsmith.learning.evaluation import held_out_predictions
 from foldsmith.learning.fitted import Model, Unfit
+from foldsmith.learning.permutation import permutation_importances
 from foldsmith.learning.predictor import Predictor
+from foldsmith.learning.sides import Side
 from foldsmith.learning.stage import Learner, PreProcessing, SplitData, Transform, fit_stages
-from foldsmith.learning.table import Side, TrainingTable
+from foldsmith.learning.table import FoldedTable, TrainingTable
 from foldsmith.session import in_parallel
 from foldsmith.sources.outputs import Output
+from foldsmith.sources.progress import mark_finished
 from foldsmith.sources.tables import local_frame
 
 IMPORTANCE_SCHEMA = "chain_id string, file_id int, name string, importance double, rank int"
@@ -64,7 +67,7 @@ class Fold:
         return Predictor(*described, table.preparation, self.side.maps, self.model)
 
 
-def fit_feature_stages(table: TrainingTable, chains: Sequence[Chain]) -> list[Fold]:
+def fit_feature_stages(table: FoldedTable, chains: Sequence[Chain]) -> list[Fold]:
     """The non-empty folds of ``chains``, with extraction and selection fitted on the training rows.
 
     Chains that agree up to a stage share its fit.
@@ -78,7 +81,7 @@ def fit_feature_stages(table: TrainingTable, chains: Sequence[Chain]) -> list[Fo
     return folds
 
 
-def fit_learners(table: TrainingTable, folds: Sequence[Fold]) -> list[Fold]:
+def fit_learners(table: FoldedTable, folds: Sequence[Fold]) -> list[Fold]:
     """The same folds with their learners fitted."""
     jobs = [(fold.chain.learner, fold.side) for fold in folds if fold.side.train_rows]
     models = dict(zip(jobs, fit_stages(table, jobs)))
@@ -129,7 +132,8 @@ def fold_predictions(
 class TrainedFolds:
     """A folder with the models, held-out predictions and importances of some fitted folds.
 
-    ``folds`` lists each one's chain, ``file_id``, and either its ``model_path`` or its ``problem``.
+    ``folds`` lists each one's chain, ``file_id`` and ``test_rows``, either its ``model_path`` or
+    its ``problem``, and whether its fit ``converged``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, folds: Sequence[dict] = ()):
@@ -143,15 +147,10 @@ class TrainedFolds:
 
     @classmethod
     def write(
-        cls,
-        table: TrainingTable,
-        folds: Sequence[Fold],
-        output: Output,
-        details: Sequence[str] = (),
-        replaces: bool = True,
+        cls, table: TrainingTable, folds: Sequence[Fold], folder: str, details: Sequence[str] = ()
     ) -> TrainedFolds:
-        """Store ``folds`` as one version of ``output``, which counts only once all parts exist."""
-        trained = cls(table.spark, output.begin())
+        """Store ``folds`` in a new ``folder``, and mark it as finished once all parts exist."""
+        trained = cls(table.spark, folder)
         paths = [trained.model_path(f.chain.id, f.file_id) if f.is_fitted else None for f in folds]
         in_parallel(
             table.spark,
@@ -168,12 +167,14 @@ class TrainedFolds:
                 "chain_id": fold.chain.id,
                 "chain": str(fold.chain),
                 "file_id": fold.file_id,
+                "test_rows": fold.side.test_rows,
+                "converged": fold.model.converged,
                 "model_path": path,
                 "problem": None if path else fold.model.reason,
             }
             for fold, path in zip(folds, paths)
         ]
-        output.commit(trained.folder, {"folds": trained.folds}, replaces=replaces)
+        mark_finished(table.spark, folder, {"folds": trained.folds})
         return trained
 
 
@@ -182,7 +183,8 @@ def cross_validate(
 ) -> tuple[list[Fold], TrainedFolds]:
     """Fit every chain on every fold, and store the models, predictions and importances."""
     folds = fit_learners(table, fit_feature_stages(table, chains))
-    return folds, TrainedFolds.write(table, folds, Output(table.spark, output), details)
+    folder = Output(table.spark, f"{output}/trained").vacated()
+    return folds, TrainedFolds.write(table, folds, folder, details)
 
 
 def side_rows(table: TrainingTable, folds: Sequence[Fold], role: str) -> DataFrame:
@@ -196,7 +198,7 @@ def side_rows(table: TrainingTable, folds: Sequence[Fold], role: str) -> DataFra
 def export_sides(table: TrainingTable, folds: Sequence[Fold], output: Output) -> DataFrame:
     """Write :func:`side_rows` for other tools, in one folder per ``file_id`` and ``role``.
 
-    The manifest names each fold's stages and features. Returns the rows as read back.
+    The notes name each fold's stages and features. Returns the rows as read back.
     """
     described = [
         {

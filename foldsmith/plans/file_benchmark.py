@@ -1,4 +1,4 @@
-"""Benchmarking learners on every two-class dataset of a prepared folder, in one job.
+"""Benchmarking closed-form learners on every two-class dataset of a prepared folder, in one job.
 
 The number of datasets grows with the folder, so their moments and even their fitted models are
 tables keyed by ``file_name``, and never leave the executors.
@@ -21,26 +21,19 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.matrices import to_matrix
 from foldsmith.learning.moments import MomentLearner, Moments
-from foldsmith.learning.table import Rows
-from foldsmith.operators import partials
+from foldsmith.learning.sides import Rows
 from foldsmith.operators.folds import DEFAULT_SEED, stratified_folds
 from foldsmith.operators.joins import lookup
 from foldsmith.operators.metrics import binary_metrics
-from foldsmith.plans.file_preparation import LINE, clustered_by_file
-from foldsmith.session import checkpointed, ship_package, shuffle_partitions
+from foldsmith.plans.file_preparation import LINE, clustered_by_file, label_places
+from foldsmith.session import checkpointed, ship_package
 
 
 def two_class_datasets(
     prepared: DataFrame, layouts: DataFrame, label: str, min_class_rows: int
 ) -> DataFrame:
     """Per file: its size, where its label is, and the ``reason`` if it isn't a 0/1 dataset."""
-    is_label = F.transform("columns", lambda c: (c["name"] == label) & (c["kind"] == "numeric"))
-    located = layouts.withColumn("is_label", is_label).selectExpr(
-        "file_name",
-        "size(columns) - 1 AS n_features",
-        """if(size(filter(is_label, b -> b)) = 1, int(array_position(is_label, true)) - 1, NULL)
-            AS label_at""",
-    )
+    located = label_places(layouts, lambda c: (c["name"] == label) & (c["kind"] == "numeric"))
     counts = (
         lookup(prepared, located, ["file_name"])
         .selectExpr("file_name", "get(cells, label_at) AS label")
@@ -97,19 +90,15 @@ def _sum_parcels(with_scatter: bool, batches: Iterator[pa.RecordBatch]) -> Itera
     rows = (row for batch in batches for row in batch.to_pylist())
     for file_name, of_file in itertools.groupby(rows, lambda row: row["file_name"]):
         moments = (_FoldMoments.of(row["parcel"], with_scatter) for row in of_file)
-        yield from partials.as_batches("file_name", {file_name: reduce(operator.add, moments)})
-
+        total = pickle.dumps(reduce(operator.add, moments))
+        yield pa.RecordBatch.from_pydict({"file_name": [file_name], "moments": [total]})
 
-def _fit_files(
-    learners: Sequence[MomentLearner], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def fit(moments: bytes) -> bytes:
-        sides = pickle.loads(moments).training_sides()
-        return pickle.dumps([[stage.from_moments(side) for stage in learners] for side in sides])
 
-    for batch in batches:
-        models = [fit(moments) for moments in batch["value"].to_pylist()]
-        yield pa.RecordBatch.from_pydict({"file_name": batch["file_name"], "models": models})
+def _fit_file(learners: Sequence[MomentLearner], sums: pa.Table) -> pa.Table:
+    """A file's fold models, from the moments that each task holding rows of it has summed."""
+    moments = reduce(operator.add, map(pickle.loads, sorted(sums["moments"].to_pylist())))
+    models = [[stage.from_moments(side) for stage in learners] for side in moments.training_sides()]
+    return pa.table({"file_name": sums["file_name"][:1], "models": [pickle.dumps(models)]})
 
 
 def _predict_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +129,6 @@ def benchmark(
     if any(learner.needs_fourth_powers for learner in learners):
         raise ValueError("a file benchmark takes learners that need only means and covariances")
     ship_package(prepared.sparkSession)
-    tasks = shuffle_partitions(prepared.sparkSession)
     located = lookup(prepared, datasets.select("file_name", "label_at"), ["file_name"])
     examples = located.selectExpr(
         *LINE,
@@ -155,10 +143,10 @@ def benchmark(
     )
     moments = parcels.mapInArrow(
         partial(_sum_parcels, any(learner.needs_scatter for learner in learners)),
-        "file_name string, part bigint, value binary",
+        "file_name string, moments binary",
     )
-    models = partials.merge(moments, tasks).mapInArrow(
-        partial(_fit_files, learners), "file_name string, models binary"
+    models = moments.groupBy("file_name").applyInArrow(
+        lambda sums: _fit_file(learners, sums), "file_name string, models binary"
     )
     predictions = lookup(parcels, checkpointed(models), ["file_name"]).mapInArrow(
         _predict_parcels,

@@ -79,18 +79,18 @@ def collect_metrics(
     of_task = _outputs(manifests, F.col("task") == task)
     store = Output(spark, f"{output}/{task}_results")
 
-    def store_results() -> None:
+    def store_results() -> DataFrame:
         scores = metrics.task_metrics(task, predictions, FOLD, of_task)
-        store.upsert(_with_lineage(scores, lineage), FOLD)
+        return store.upsert(_with_lineage(scores, lineage), FOLD)
 
     quarantine = Output(spark, f"{output}/quarantine")
-    in_parallel(
+    stored, _, _ = in_parallel(
         spark,
         store_results,
         lambda: quarantine.replace(unscorable_rows(predictions, manifests)),
         lambda: Output(spark, f"{output}/uneven_manifests").replace(uneven_manifests(manifests)),
     )
-    return store.read()
+    return stored
 
 
 def fresh_results(predictions: DataFrame, manifests: DataFrame, lineage: DataFrame) -> DataFrame:

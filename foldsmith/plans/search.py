@@ -13,9 +13,10 @@ three shared tables have the layout that the reports in ``operators.selection``
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -46,7 +47,13 @@ from foldsmith.operators.metrics import (
     task_metrics,
     usable,
 )
-from foldsmith.operators.registry import SPLIT_REGISTRY, STAGE_IDS, STAGE_REGISTRY, UNRESOLVED
+from foldsmith.operators.registry import (
+    SPLIT_REGISTRY,
+    STAGE_IDS,
+    STAGE_REGISTRY,
+    UNRESOLVED,
+    next_free_id,
+)
 from foldsmith.operators.selection import merit
 from foldsmith.plans.cross_validation import (
     IMPORTANCE_SCHEMA,
@@ -58,6 +65,7 @@ from foldsmith.plans.cross_validation import (
 )
 from foldsmith.session import in_parallel
 from foldsmith.sources.outputs import Output
+from foldsmith.sources.progress import Progress, mark_finished
 from foldsmith.sources.tables import SCHEMAS, local_frame
 
 MODELS_PER_BATCH = 512
@@ -65,11 +73,14 @@ MODELS_PER_BATCH = 512
 _CHAIN_SCHEMA = """
     run_file string, listed int, chain_id string, preparation string, split string,
     extraction string, selection string, algorithm string, params string"""
+_FOLD_KEY = ["chain_id", "file_id"]
 _FOLD_SCHEMA = f"""
-    result_id bigint, chain_id string, file_id int, attempt int,
+    result_id bigint, chain_id string, file_id int, attempt int, converged boolean,
     {", ".join(f"{name} bigint" for name in STAGE_IDS)},
     model_path string, feature_importance_path string"""
 _LABEL_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "string")
+# Searches that run side by side in one application take turns at the tables that they share.
+_shared_tables = threading.Lock()
 
 
 class SearchResult(NamedTuple):
@@ -96,7 +107,8 @@ class Search:
     for skipping an optional stage. ``features`` defaults to all columns but ``key`` and ``label``.
     ``metrics`` adds aggregates of your own over ``label`` and ``prediction``. Chains are ranked by
     the mean of ``rank_by``, by default the task's deciding metric; one of your own ranks the
-    highest value first.
+    highest value first. A binary task refuses a third class, unless ``one_against_rest`` says to
+    count every class but ``positive`` as negative.
     """
 
     frame: DataFrame
@@ -110,6 +122,7 @@ class Search:
     selections: Sequence[Transform | None] = (None,)
     task: str = BINARY
     positive: Any = 1
+    one_against_rest: bool = False
     classes: Sequence = ()
     metrics: Mapping[str, Column] = field(default_factory=dict)
     rank_by: str | None = None
@@ -180,6 +193,9 @@ class Search:
     def _own(self, name: str) -> Output:
         return self._shared(f"runs/{quote(self.run_file, safe='').replace('%', '~')}/{name}")
 
+    def _progress(self, name: str) -> Progress:
+        return Progress(self.spark, self._own(name).path)
+
     def run(self) -> SearchResult:
         """Do whatever is left to do, and report."""
         self.train()
@@ -190,9 +206,11 @@ class Search:
     def attempt(self) -> int:
         """This attempt's number. Refuses to continue a run that was started on something else.
 
-        Rows are recognised by their keys and labels, which spares a scan of the features.
+        Rows are recognised by a digest of their keys, labels and features.
         """
-        digest = F.bit_xor(F.xxhash64(quoted(self.key), quoted(self.label)))
+        names = [quoted(name) for name in (self.key, self.label, *self.features)]
+        # A hash skips nulls, so a value that moves to an empty neighbour would go unnoticed.
+        digest = F.expr(f"bit_xor(xxhash64({', '.join(f'{n}, isnull({n})' for n in names)}))")
         identity = {
             "rows": list(self.frame.agg(F.count("*"), digest).first()),
             "label": self.label,
@@ -202,11 +220,11 @@ class Search:
             "metrics": sorted(self.metrics),
             "seed": self.seed,
         }
-        log = self._own("attempts")
-        earlier = log.versions()
-        if earlier and earlier[0].manifest["identity"] != identity:
-            raise ValueError(f"{log.path} belongs to the search {earlier[0].manifest['identity']}")
-        log.commit(log.begin(), {"identity": identity}, replaces=False)
+        log = self._progress("attempts")
+        earlier = [notes for _, notes in log.finished()]
+        if earlier and earlier[0] != identity:
+            raise ValueError(f"{log.path} belongs to the search {earlier[0]}")
+        mark_finished(self.spark, log.next_folder(), identity)
         return len(earlier) + 1
 
     @cached_property
@@ -219,11 +237,12 @@ class Search:
 
         splits = [(self.run_file, split.params) for split in self.splits]
         used = list({entry for chain in self.chains for entry in entries(chain) if entry})
-        sd_ids, config_ids = in_parallel(
-            self.spark,
-            lambda: SPLIT_REGISTRY.ids_for(self._shared("split_configs"), splits),
-            lambda: STAGE_REGISTRY.ids_for(self._shared("stage_configs"), used),
-        )
+        with _shared_tables:
+            sd_ids, config_ids = in_parallel(
+                self.spark,
+                lambda: SPLIT_REGISTRY.ids_for(self._shared("split_configs"), splits),
+                lambda: STAGE_REGISTRY.ids_for(self._shared("stage_configs"), used),
+            )
         return {
             chain.id: (
                 sd_ids[self.run_file, chain.split.params],
@@ -234,8 +253,8 @@ class Search:
 
     def trained(self) -> list[TrainedFolds]:
         """The batches of folds whose models, predictions and importances are complete."""
-        finished = self._own("trained").versions()
-        return [TrainedFolds(self.spark, v.path, v.manifest["folds"]) for v in finished]
+        finished = self._progress("trained").finished()
+        return [TrainedFolds(self.spark, folder, notes["folds"]) for folder, notes in finished]
 
     def train(self, learners: Sequence[Learner] | None = None) -> None:
         """Fit the chains that aren't trained yet, or only those among them with these learners."""
@@ -266,7 +285,8 @@ class Search:
             classes=self.classes,
             preparation=preparation,
         ) as table:
-            if self.task == BINARY and len({self.positive, *table.classes}) > 2:
+            two_classes = len({self.positive, *(table.classes or ())}) <= 2
+            if self.task == BINARY and not (two_classes or self.one_against_rest):
                 raise ValueError(
                     f"a binary task needs the class {self.positive!r} and one other, "
                     f"but the labels are {table.classes[:10]}"
@@ -274,51 +294,59 @@ class Search:
 
             def train_batch(folds: list[Fold]) -> None:
                 fitted = fit_learners(table, folds)
-                TrainedFolds.write(table, fitted, self._own("trained"), replaces=False)
+                TrainedFolds.write(table, fitted, self._progress("trained").next_folder())
 
             batches = _batches(fit_feature_stages(table, chains))
             in_parallel(self.spark, *(partial(train_batch, folds) for folds in batches))
 
     def score(self) -> None:
-        """Store one result per fold for the chains that are trained but not yet scored."""
+        """Store one result for each fold that is trained but not yet scored."""
+        wanted = self.stage_ids.keys()
         store = self._shared("fold_results")
-        notes = [version.manifest for version in store.versions()]
-        of_run = (note["chains"] for note in notes if note["run_file"] == self.run_file)
-        waiting = {chain.id for chain in self.chains}.difference(*of_run)
-        folds = [(b, f) for b in self.trained() for f in b.folds if f["chain_id"] in waiting]
-        if not folds:
-            return
-        first_id = max((note["last_result_id"] for note in notes), default=0) + 1
+        with _shared_tables:
+            scored, first_id = set(), 1
+            if store.exists():
+                scored = set(map(tuple, self.fold_results().select(*_FOLD_KEY).collect()))
+                first_id = next_free_id(self._all_results(), "result_id")
+            waiting = [
+                (batch, fold)
+                for batch in self.trained()
+                for fold in batch.folds
+                if fold["chain_id"] in wanted and (fold["chain_id"], fold["file_id"]) not in scored
+            ]
+            if waiting:
+                store.append(self._results_of(waiting, first_id))
+
+    def _results_of(self, folds: Sequence[tuple[TrainedFolds, dict]], first_id: int) -> DataFrame:
         described = [
             (
-                *(result_id, fold["chain_id"], fold["file_id"], self.attempt),
+                *(result_id, fold["chain_id"], fold["file_id"], self.attempt, fold["converged"]),
                 *self.stage_ids[fold["chain_id"]],
                 *(fold["model_path"], batch.importances.path),
             )
             for result_id, (batch, fold) in enumerate(folds, first_id)
         ]
         batches = dict.fromkeys(batch for batch, _ in folds)
-        predictions = reduce(DataFrame.union, (batch.predictions.read() for batch in batches))
-        keys = ["chain_id", "file_id"]
-        scores = task_metrics(self.task, predictions, keys, positive=self.positive)
+        predictions = self.spark.read.parquet(*(batch.predictions.path for batch in batches))
+        scores = task_metrics(self.task, predictions, _FOLD_KEY, positive=self.positive)
         if self.metrics:
-            own = [column.alias(name) for name, column in self.metrics.items()]
-            scores = scores.join(usable(predictions).groupBy(*keys).agg(*own), keys)
-        results = scores.join(local_frame(self.spark, described, _FOLD_SCHEMA), keys)
+            own = [column.cast("double").alias(name) for name, column in self.metrics.items()]
+            scores = scores.join(usable(predictions).groupBy(*_FOLD_KEY).agg(*own), _FOLD_KEY)
+        results = scores.join(local_frame(self.spark, described, _FOLD_SCHEMA), _FOLD_KEY)
         results = results.withColumn("computed_at", F.current_timestamp())
-        store.append(
-            self._no_results().unionByName(results, allowMissingColumns=True),
-            {
-                "run_file": self.run_file,
-                "chains": sorted({fold["chain_id"] for _, fold in folds}),
-                "last_result_id": first_id + len(folds) - 1,
-            },
-        )
+        layout = local_frame(self.spark, [], self._result_schema())
+        return layout.unionByName(results, allowMissingColumns=True)
 
-    def _no_results(self) -> DataFrame:
+    def _result_schema(self) -> str:
         own = "".join(f", {quoted(name)} double" for name in self.metrics)
-        schema = f"{SCHEMAS['fold_results']}, chain_id string, attempt int, n_rows bigint{own}"
-        return local_frame(self.spark, [], schema)
+        added = "chain_id string, attempt int, converged boolean, n_rows bigint"
+        return f"{SCHEMAS['fold_results']}, {added}{own}"
+
+    def _all_results(self) -> DataFrame:
+        store = self._shared("fold_results")
+        if not store.exists():
+            return local_frame(self.spark, [], self._result_schema())
+        return self.spark.read.schema(self._result_schema()).parquet(store.path)
 
     def _chain_frame(self) -> DataFrame:
         def described(chain: Chain) -> tuple:
@@ -331,9 +359,8 @@ class Search:
 
     def fold_results(self) -> DataFrame:
         """The stored results of this search's chains, with the chains spelled out."""
-        stored = self._shared("fold_results").read(default=self._no_results())
         of_run = F.col("sd_id").isin({ids[0] for ids in self.stage_ids.values()})
-        return stored.where(of_run).join(self._chain_frame(), "chain_id")
+        return self._all_results().where(of_run).join(self._chain_frame(), "chain_id")
 
     def report(self) -> SearchResult:
         """Write the leaderboard, the best fold model of the best chain, and its importances.

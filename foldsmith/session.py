@@ -71,6 +71,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/foldsmith/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def default_output(spark: SparkSession, job: str) -> str:
+    """A new folder for the results of a job that was given none.
+
+    On a cluster it lies in the SQL warehouse, since checkpoint storage is expired early.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        return new_folder(spark, job)
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/foldsmith/{job}-{uuid.uuid4().hex[:12]}"
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of executors."""
     shared_folder(frame.sparkSession)
@@ -83,9 +93,9 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    if len(actions) <= 1:
+def in_parallel(spark: SparkSession | None, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions side by side, or in turn without a session; results keep order."""
+    if spark is None or len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -110,7 +110,7 @@ def read_side(spark: SparkSession, output: str, file_id: int, role: str) -> Data
     """The ``train`` or ``test`` rows of one exported pair; only their own folders are scanned."""
     export = Output(spark, f"{output}/folds")
     rows = export.read()
-    manifest = export.versions()[-1].manifest
+    manifest = export.notes()
     if role not in ("train", "test") or not 1 <= file_id <= len(manifest["pairs"]):
         raise ValueError(f"{output} has no {role!r} side for pair {file_id}")
     rep, fold = (part + 1 for part in divmod(file_id - 1, manifest["split"]["folds"]))

@@ -16,6 +16,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that stays valid from any working directory, as stored paths must."""
+    return (path if path.startswith("/") or ":/" in path else qualified(spark, path)).rstrip("/")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file or a folder."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names an existing file."""
     system, location = _resolve(spark, path)

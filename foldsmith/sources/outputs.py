@@ -1,77 +1,51 @@
-"""Output folders that are safe to write again and never show a half-written result.
+"""Result tables at fixed paths, which any Spark reader or outside tool can open.
 
-Every write is an ordinary Spark write into a new numbered subfolder, followed by a small
-``_manifest.json``. Readers skip subfolders without a manifest, so a failed write leaves the earlier
-content in place, and a job can read a table while it writes the table's next version. Nothing is
-ever deleted here: superseded versions stay until the owner of the folder expires them.
+A rerun replaces a table as Spark's overwrite mode would, with two differences. The new table is
+written beside the old one and renamed into place, so a failed job leaves the old content and a job
+may read the table that it replaces. And the old table is moved to ``_superseded`` next to it
+instead of being deleted, since this library never deletes what an earlier run or anyone else wrote.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldsmith.functions.names import quoted
 from foldsmith.sources import files
 
-MANIFEST = "_manifest.json"
-VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]+")
-UPSERTS_BEFORE_COMPACTION = 16
-
-
-@dataclass(frozen=True)
-class Version:
-    """One finished write: its folder and what its manifest says."""
-
-    path: str
-    manifest: Mapping[str, Any]
+NOTES = "_notes.json"
+SUPERSEDED = "_superseded"
 
 
 class Output:
-    """A named result at ``path``, which can be replaced, extended or updated by key."""
+    """The table at ``path``, which can be replaced, extended or updated by key."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        # Paths end up in stored results, which must stay valid from any working directory.
-        absolute = path.startswith("/") or ":/" in path
-        self.path = (path if absolute else files.qualified(spark, path)).rstrip("/")
-
-    def begin(self) -> str:
-        """A fresh folder for the next version. It counts only after :meth:`commit`."""
-        names = self._version_names()
-        number = int(VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        return f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-
-    def commit(self, folder: str, manifest: Mapping[str, Any], *, replaces: bool) -> Version:
-        """Mark ``folder`` as finished, either replacing or adding to the earlier versions."""
-        manifest = {**manifest, "replaces": replaces}
-        files.write_bytes(self.spark, f"{folder}/{MANIFEST}", json.dumps(manifest).encode())
-        return Version(folder, manifest)
-
-    def versions(self) -> list[Version]:
-        """The finished versions that make up the current content, oldest first."""
-        found = []
-        for name in reversed(self._version_names()):
-            folder = f"{self.path}/{name}"
-            if files.is_file(self.spark, f"{folder}/{MANIFEST}"):
-                manifest = json.loads(files.read_bytes(self.spark, f"{folder}/{MANIFEST}"))
-                found.append(Version(folder, manifest))
-                if manifest["replaces"]:
-                    break
-        return found[::-1]
+        self.path = files.absolute(spark, path)
+        self._parent, self._name = self.path.rsplit("/", 1)
+        self._ready = f"{self._parent}/_{self._name}.ready"
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.versions())
+        """Whether a write has finished. One that stopped between its renames is completed first."""
+        if files.exists(self.spark, self._ready):
+            files.move(self.spark, self._ready, self.vacated())
+        return files.exists(self.spark, self.path)
+
+    def vacated(self) -> str:
+        """The path, after setting aside whatever was there."""
+        if files.exists(self.spark, self.path):
+            stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+            files.move(self.spark, self.path, f"{self._parent}/{SUPERSEDED}/{self._name}-{stamp}")
+        return self.path
 
     def replace(
         self,
@@ -84,62 +58,50 @@ class Output:
     ) -> DataFrame:
         """Make ``frame`` the whole content and return it as read back.
 
-        ``notes`` go into the manifest beside the data, and ``options`` to Spark's writer.
+        ``notes`` are written as JSON beside the data, and ``options`` go to Spark's writer.
         """
-        return self._load(self._write(frame, True, notes, file_format, partition_by, options))
-
-    def append(self, frame: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Add the rows of ``frame`` to the content."""
-        self._write(frame, False, notes)
+        draft = f"{self._parent}/_{self._name}.{uuid.uuid4().hex[:12]}"
+        frame.write.save(draft, file_format, partitionBy=list(partition_by) or None, **options)
+        if notes:
+            files.write_bytes(self.spark, f"{draft}/{NOTES}", json.dumps(notes).encode())
+        if self.exists():
+            files.move(self.spark, draft, self._ready)
+            files.move(self.spark, self._ready, self.vacated())
+        else:
+            files.move(self.spark, draft, self.path)
+        self._schema = frame.schema
+        rows = self.spark.read.load(self.path, file_format, frame.schema, **options)
+        return rows.selectExpr(*map(quoted, frame.columns))
+
+    def append(self, frame: DataFrame) -> None:
+        """Add the rows of ``frame`` to a Parquet table."""
+        if self.exists():
+            frame.write.parquet(self.path, mode="append")
+        else:
+            self.replace(frame)
 
     def upsert(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Let the rows of ``frame`` supersede all stored rows that share their ``keys``.
 
-        Only the changed rows are written, and they are returned as read back. Repeating an upsert
-        changes nothing. Now and then the changes are folded into one version to keep reads cheap.
+        Repeating an upsert changes nothing. Returns the whole table, which is written anew.
         """
-        notes = {"keys": list(keys)}
-        changes = self._write(frame, False, notes)
-        if len(self.versions()) > UPSERTS_BEFORE_COMPACTION:
-            self._write(self.read(), True, notes)
-        return self._load(changes)
+        if not self.exists():
+            return self.replace(frame)
+        changes = frame.persist()
+        try:
+            unchanged = self.read().join(changes, list(keys), "left_anti")
+            return self.replace(changes.unionByName(unchanged, allowMissingColumns=True))
+        finally:
+            changes.unpersist()
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
-        """The current content, or ``default`` if nothing was written yet."""
-        versions = self.versions()
-        if not versions:
-            if default is None:
-                raise FileNotFoundError(f"no finished output in {self.path}")
-            return default
-        if len(versions) == 1:
-            return self._load(versions[0])
-        parts = [self._load(v).withColumn("_age", F.lit(-i)) for i, v in enumerate(versions)]
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        if keys := versions[-1].manifest.get("keys"):
-            newest_first = Window.partitionBy(*keys).orderBy("_age")
-            rows = rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1")
-        return rows.drop("_age", "_rank")
-
-    def _version_names(self) -> list[str]:
-        return [n for n in files.children(self.spark, self.path) if VERSION_NAME.fullmatch(n)]
-
-    def _write(
-        self,
-        frame: DataFrame,
-        replaces: bool,
-        notes: Mapping[str, Any] | None,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-        options: Mapping[str, Any] | None = None,
-    ) -> Version:
-        folder = self.begin()
-        options = dict(options or {})
-        frame.write.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
-        layout = {"format": file_format, "options": options, "schema": frame.schema.jsonValue()}
-        return self.commit(folder, {**(notes or {}), **layout}, replaces=replaces)
-
-    def _load(self, version: Version) -> DataFrame:
-        manifest = version.manifest
-        schema = StructType.fromJson(manifest["schema"])
-        rows = self.spark.read.load(version.path, manifest["format"], schema, **manifest["options"])
-        return rows.selectExpr(*map(quoted, schema.names))
+        """The content of a Parquet table, or ``default`` if nothing was written yet."""
+        if self.exists():
+            return self.spark.read.load(self.path, "parquet", self._schema)
+        if default is None:
+            raise FileNotFoundError(f"no finished output in {self.path}")
+        return default
+
+    def notes(self) -> dict[str, Any]:
+        """The notes that were written with the content."""
+        return json.loads(files.read_bytes(self.spark, f"{self.path}/{NOTES}"))

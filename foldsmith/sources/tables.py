@@ -63,6 +63,7 @@ SCHEMAS = {
         model_path string, feature_importance_path string, computed_at timestamp""",
     "importance_rows": "feature_importance_path string, name string, importance string",
 }
+SCHEMAS["search_settings"] = SCHEMAS["run_settings"]
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

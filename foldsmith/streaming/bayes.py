@@ -15,15 +15,15 @@ from foldsmith.learning.moments import Moments
 from foldsmith.learning.predictor import Predictor
 from foldsmith.learning.preparation import Preparation
 from foldsmith.operators.preparation import MAX_CLASSES
-from foldsmith.sources.outputs import Output
+from foldsmith.sources.progress import Progress, mark_finished
 
 MODEL_FILE = "model.npz"
 
 
 def maintain_gaussian_nb(
-    stream: DataFrame, label: str, features: Sequence[str], models: Output, fill: int = 0
+    stream: DataFrame, label: str, features: Sequence[str], models: Progress, fill: int = 0
 ) -> DataStreamWriter:
-    """Save a new version of ``models`` after each batch, equal to a fit on all rows so far.
+    """Add a model to ``models`` after each batch, equal to a fit on all rows so far.
 
     The state is a count, means and variances per class, so earlier rows are never read again.
     """
@@ -50,17 +50,15 @@ def maintain_gaussian_nb(
         moments = Moments(rows, rows.astype(float), means, variances * rows[:, None], 0 * means)
         model = learner.from_moments(moments)
         predictor = Predictor(str(learner), names, classes, label_type, preparation, (), model)
-        folder = models.begin()
+        folder = models.next_folder()
         predictor.save(models.spark, f"{folder}/{MODEL_FILE}")
-        models.commit(folder, {"batch": batch, "class_rows": rows.tolist()}, replaces=True)
+        mark_finished(models.spark, folder, {"batch": batch, "class_rows": rows.tolist()})
 
     return per_class.writeStream.outputMode("complete").foreachBatch(save)
 
 
-def latest_model(models: Output) -> tuple[Predictor, list[int]] | None:
+def latest_model(models: Progress) -> tuple[Predictor, list[int]] | None:
     """The newest saved model and the rows per class behind it, or ``None`` before the first."""
-    versions = models.versions()
-    if not versions:
-        return None
-    predictor = Predictor.load(models.spark, f"{versions[-1].path}/{MODEL_FILE}")
-    return predictor, versions[-1].manifest["class_rows"]
+    for folder, notes in models.finished(newest_first=True):
+        return Predictor.load(models.spark, f"{folder}/{MODEL_FILE}"), notes["class_rows"]
+    return None

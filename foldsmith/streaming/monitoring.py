@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from foldsmith.functions.numbers import is_finite
 from foldsmith.operators.metrics import BINARY, binary_auc, confusion_counts, usable
 from foldsmith.operators.selection import leaders, merit
+from foldsmith.session import checkpointed
 from foldsmith.sources.outputs import Output
 
 FOLD_METRIC_SCHEMA = """
@@ -61,9 +62,10 @@ def track_leaders(
     )
 
     def update(changed: DataFrame, _: int) -> None:
-        touched = runs.join(totals.upsert(changed, keys), "sd_id", "left_semi").select("run_file")
+        changed = checkpointed(changed)
+        touched = runs.join(changed, "sd_id", "left_semi").select("run_file")
         means = (
-            totals.read()
+            totals.upsert(changed, keys)
             .join(runs.join(touched, "run_file", "left_semi"), "sd_id")
             .groupBy("run_file", "algo_id")
             .agg(

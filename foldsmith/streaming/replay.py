@@ -36,7 +36,7 @@ def replay(
     if not staging.exists():
         dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         staging.replace(dealt, partition_by=["delivery"])
-    staged = staging.versions()[-1].path
+    staged = staging.path
     writer = build(spark.readStream.schema(table.schema).parquet(f"{folder}/inbox/*"))
     waiting = [name for name in files.children(spark, staged) if name.startswith("delivery=")]
     for name in waiting:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,15 +17,32 @@ DAILY_SCHEMA = """
     model_path string, day date, scored_rows bigint, labelled_rows bigint, correct_rows bigint,
     accuracy double"""
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Counted from the epoch, so that it doesn't depend on the session's time zone.
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(taken_at) / 86400)))"
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the queries that start inside keep their state in RocksDB rather than on the heap.
+
+    A query's checkpoint remembers the choice for its restarts.
+    """
+    before = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, before)
+
+
 def first_deliveries(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop repeated deliveries of a ``row_id``.
 
     By default every id is remembered, so a repeat is caught and a late row is kept however late it
-    comes; on a large stream use Spark's RocksDB state store for that. A ``horizon`` such as
+    comes; start such a query under :func:`state_on_disk`. A ``horizon`` such as
     ``"30 days"`` bounds the state instead, at the price of rows whose ``taken_at`` is older.
     """
     if horizon is None:

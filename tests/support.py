@@ -1,14 +1,18 @@
 """Helpers for building small workspaces and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldsmith.learning.blocks import Block
+from foldsmith.learning.table import BlockTable
 from foldsmith.sources.tables import SCHEMAS
 
 
@@ -21,6 +25,22 @@ def write_workspace(folder, **tables):
     return str(folder)
 
 
+def block_table(x, y):
+    """A training table that needs no session, for rows with the classes 0, 1 and so on."""
+    ids = np.arange(len(y))
+    return BlockTable(Block.of(ids, x, y, ids[:, None]), tuple(range(y.max() + 1)))
+
+
+@contextmanager
+def configured(spark, name, value):
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from foldsmith.jobs import importances, learners
 from foldsmith.sources.tables import SCREENING_FEATURES
 from tests import brute_force as brute
+from tests.support import configured
 
 SHRUNK = {f"v={v}": partial(brute.lda, shrinkage=v) for v in (0.1, 0.5)}
 CASES = {
@@ -51,8 +52,10 @@ def test_coefficient_importances(spark, data_dir):
             assert_array_equal(ordered["rank"], range(1, 11))
 
 
-def test_permutation_importance_is_near_its_expectation(spark, data_dir):
-    result = importances.importance_permutation(spark, data_dir).toPandas()
+@pytest.mark.parametrize("batch_rows", [10, 10_000])
+def test_permutation_importance_is_near_its_expectation(spark, data_dir, batch_rows):
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        result = importances.importance_permutation(spark, data_dir).toPandas()
     result = result.set_index(["fold", "name"])
     random = np.random.default_rng(0)
     for fold, train, test in brute.screenings(data_dir).pairs():

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from foldsmith.functions.matrices import dense_scores, softmax
+from foldsmith.functions.activations import ACTIVATIONS, dense_scores
+from foldsmith.functions.matrices import softmax
 from foldsmith.jobs import learners
 from foldsmith.learning.kernel import Kernel, LandmarkFeatures
 from foldsmith.learning.networks import AdamNetwork, SgdNetwork
@@ -71,7 +72,7 @@ def test_momentum_network_learns_at_both_rates(spark, data_dir):
         assert accuracy(result[result.params == params]) >= 0.88
 
 
-@pytest.mark.parametrize("activation", ["relu", "tanh", "sigmoid"])
+@pytest.mark.parametrize("activation", ACTIVATIONS)
 @pytest.mark.parametrize("network", [AdamNetwork, SgdNetwork])
 def test_backpropagation_matches_finite_differences(network, activation):
     random = np.random.default_rng(1)

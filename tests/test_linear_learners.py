@@ -6,7 +6,6 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from foldsmith.jobs import features, learners
 from foldsmith.learning.newton import lasso_target
-from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCREENING_FEATURES
 from tests import brute_force as brute
 
@@ -158,7 +157,7 @@ def test_joint_multiclass_hinge_cannot_be_improved(spark, data_dir):
 
 def test_elimination_drops_the_smallest_weight_of_each_refit(spark, data_dir, tmp_path):
     result = features.svm_rfe(spark, data_dir, str(tmp_path)).toPandas().sort_values("round")
-    written = Output(spark, f"{tmp_path}/sides").read().toPandas().sort_values("row_id")
+    written = spark.read.parquet(f"{tmp_path}/sides").toPandas().sort_values("row_id")
     for fold, train, test in brute.screenings(data_dir).pairs():
         remaining = list(SCREENING_FEATURES)
         for row in result[result.fold == fold].itertuples():

@@ -1,9 +1,9 @@
 import csv
+import json
 
 import pytest
 
 from foldsmith.jobs import preparation, results, settings
-from foldsmith.sources import outputs
 from foldsmith.sources.exports import export_prediction_column, read_side
 from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCREENING_TEXTS, load, local_frame
@@ -15,17 +15,25 @@ def pairs(spark, *rows):
 
 
 def stored(spark, folder, name):
-    return Output(spark, f"{folder}/{name}").read()
+    return spark.read.parquet(f"{folder}/{name}")
 
 
-def test_a_failed_or_unfinished_write_leaves_the_old_content(spark, tmp_path):
-    output = Output(spark, str(tmp_path))
+def test_a_failed_write_leaves_the_old_content_and_a_rerun_deletes_nothing(spark, tmp_path):
+    output = Output(spark, f"{tmp_path}/table")
     with pytest.raises(FileNotFoundError):
         output.read()
     output.replace(pairs(spark, (1, "first")))
     output.replace(output.read().union(pairs(spark, (2, "second"))))
-    pairs(spark, (3, "never committed")).write.parquet(output.begin())
-    assert rows_of(output.read()) == [(1, "first"), (2, "second")]
+    with pytest.raises(Exception, match="made up"):
+        output.replace(spark.range(1).selectExpr("int(raise_error('a failure made up here'))"))
+    assert rows_of(stored(spark, tmp_path, "table")) == [(1, "first"), (2, "second")]
+    assert rows_of(stored(spark, tmp_path, "_superseded/table-*")) == [(1, "first")]
+
+
+def test_a_replacement_that_stopped_between_its_renames_is_completed(spark, tmp_path):
+    Output(spark, f"{tmp_path}/table").replace(pairs(spark, (1, "new")))
+    (tmp_path / "table").rename(tmp_path / "_table.ready")
+    assert rows_of(Output(spark, f"{tmp_path}/table").read()) == [(1, "new")]
 
 
 def test_a_relative_output_path_is_made_absolute(spark):
@@ -33,18 +41,16 @@ def test_a_relative_output_path_is_made_absolute(spark):
     assert path.startswith("file:/") and path.endswith("/some/folder")
 
 
-def test_upserts_replace_whole_keys_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "UPSERTS_BEFORE_COMPACTION", 2)
-    output = Output(spark, str(tmp_path))
+def test_upserts_replace_whole_keys(spark, tmp_path):
+    output = Output(spark, f"{tmp_path}/table")
     for rows in ([(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [(3, "e")], [(2, "f"), (2, "g")]):
         output.upsert(pairs(spark, *rows), ["key"])
-    assert rows_of(output.read()) == [(1, "d"), (2, "f"), (2, "g"), (3, "e")]
-    assert len(output.versions()) == 2
+    assert rows_of(stored(spark, tmp_path, "table")) == [(1, "d"), (2, "f"), (2, "g"), (3, "e")]
 
 
 def test_a_missing_prediction_still_takes_a_line(spark, tmp_path):
     scored = local_frame(spark, [(3, 7), (2, None), (1, 5)], "row_id int, prediction int")
-    export_prediction_column(scored, str(tmp_path))
+    export_prediction_column(scored, f"{tmp_path}/column")
     assert "".join(part.read_text() for part in sorted(tmp_path.rglob("*.csv"))) == '5\n""\n7\n'
 
 
@@ -54,8 +60,10 @@ def test_unencoded_texts_survive_the_prepared_csv(spark, odd_dir, tmp_path):
     columns = ["row_id", "class", *SCREENING_TEXTS]
     expected = load(spark, odd_dir, "screenings").select(*columns).fillna("-1").fillna(-1)
     assert_same_rows(again.select(*columns), expected)
-    (version,) = Output(spark, f"{tmp_path}/prepared").versions()
-    assert (version.manifest["fill"], version.manifest["encode"]) == (-1, False)
+    notes = json.loads((tmp_path / "prepared/_notes.json").read_text())
+    assert (notes["fill"], notes["encode"]) == (-1, False)
+    plain = spark.read.csv(f"{tmp_path}/prepared", header=True, multiLine=True, escape='"')
+    assert_same_rows(plain.selectExpr("bigint(row_id)"), expected.select("row_id"))
 
 
 def test_each_side_of_an_exported_pair_reads_alone(spark, odd_dir, tmp_path):
@@ -73,9 +81,12 @@ def test_splitting_needs_a_label(spark, odd_dir, label):
         preparation.split_dataset(spark, odd_dir, label=label)
 
 
-def test_exported_folds_stay_in_line_order(spark, odd_dir, tmp_path, no_broadcasts):
+def test_exported_folds_appear_once_and_in_line_order(spark, odd_dir, tmp_path, no_broadcasts):
+    results.write_predictions(spark, odd_dir, str(tmp_path))
     exported = results.write_predictions(spark, odd_dir, str(tmp_path))
-    parts = list(tmp_path.glob("predictions/*/task=*/*.csv"))
+    plain = spark.read.csv(f"{tmp_path}/predictions", header=True)
+    assert plain.count() == load(spark, odd_dir, "fold_predictions").count()
+    parts = list(tmp_path.glob("predictions/task=*/*.csv"))
     assert len(parts) > 4
     for part in parts:
         rows = csv.DictReader(part.read_text().splitlines())
@@ -85,8 +96,9 @@ def test_exported_folds_stay_in_line_order(spark, odd_dir, tmp_path, no_broadcas
 
 
 def test_collecting_again_stores_no_fold_twice(spark, odd_dir, tmp_path):
-    first, second = (results.collect_binary_metrics(spark, odd_dir, str(tmp_path)) for _ in "12")
-    assert_same_rows(first, second)
+    first = results.collect_binary_metrics(spark, odd_dir, str(tmp_path)).toArrow()
+    results.collect_binary_metrics(spark, odd_dir, str(tmp_path))
+    assert_same_rows(stored(spark, tmp_path, "binary_results").select(first.column_names), first)
     reasons = {row.reason for row in stored(spark, tmp_path, "quarantine").collect()}
     assert reasons == {"no_manifest", "no_label_or_prediction"}
     assert stored(spark, tmp_path, "uneven_manifests").count() > 0
@@ -94,20 +106,20 @@ def test_collecting_again_stores_no_fold_twice(spark, odd_dir, tmp_path):
 
 def test_merging_again_leaves_the_same_store(spark, odd_dir, tmp_path):
     results.merge_results(spark, odd_dir, str(tmp_path))
-    first = stored(spark, tmp_path, "fold_results")
+    first = stored(spark, tmp_path, "fold_results").toArrow()
     results.merge_results(spark, odd_dir, str(tmp_path))
     assert_same_rows(stored(spark, tmp_path, "fold_results"), first)
     old_ids = {row.result_id for row in load(spark, odd_dir, "fold_results").collect()}
-    new_ids = [row.result_id for row in first.where("origin != 'kept'").collect()]
+    new_ids = [row["result_id"] for row in first.to_pylist() if row["origin"] != "kept"]
     assert new_ids and len(set(new_ids) - old_ids) == len(new_ids)
 
 
 def test_registering_again_adds_nothing(spark, odd_dir, tmp_path):
     settings.register_configs(spark, odd_dir, str(tmp_path))
-    registry = stored(spark, tmp_path, "stage_configs")
+    registry = stored(spark, tmp_path, "stage_configs").toArrow()
     again = settings.register_configs(spark, odd_dir, str(tmp_path))
     assert again.where("known_id IS NULL").isEmpty()
-    assert load(spark, odd_dir, "stage_configs").exceptAll(registry).isEmpty()
+    assert set(rows_of(load(spark, odd_dir, "stage_configs"))) <= set(rows_of(registry))
     assert_same_rows(stored(spark, tmp_path, "stage_configs"), registry)
 
 

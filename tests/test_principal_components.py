@@ -2,16 +2,19 @@ import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
 
 from foldsmith.jobs import features
+from foldsmith.learning.pca import RandomizedPCA
+from foldsmith.learning.stage import fit_stages
 from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCREENING_FEATURES
 from tests import brute_force as brute
+from tests.support import block_table
 
 
 def test_both_sides_are_projected_on_the_training_components(spark, data_dir, tmp_path):
     result = features.pca(spark, data_dir, str(tmp_path)).toPandas().sort_values("row_id")
     export = Output(spark, f"{tmp_path}/sides")
     written = export.read().where("role = 'train'").toPandas().sort_values("row_id")
-    assert "pca n=8" in export.versions()[-1].manifest["folds"][0]["chain"]
+    assert "pca n=8" in export.notes()["folds"][0]["chain"]
     for fold, *sides in brute.specimens(data_dir).pairs():
         train, test = brute.projected(*sides, 8)
         rows = result[result.fold == fold]
@@ -50,3 +53,13 @@ def test_approximate_components_capture_nearly_all_the_leading_variance(spark, d
     assert_allclose(result.variance, (x @ loadings.T).var(axis=0))
     best = np.cumsum(brute.principal_components(x)[0][:8])
     assert np.all(np.cumsum(result.variance) >= 0.98 * best)
+
+
+def test_a_small_basis_approximates_the_components_of_very_wide_rows():
+    x = np.random.default_rng(0).normal(size=(1500, 600)) / np.arange(1, 601) ** 0.5
+    table = block_table(x, np.zeros(len(x), int))
+    stages = [RandomizedPCA(components=4, passes=passes) for passes in (1, 6)]
+    rough, fine = fit_stages(table, [(stage, table.whole()) for stage in stages])
+    best = brute.principal_components(x)[0][:4]
+    assert_allclose(fine.variances, best, rtol=0.01)
+    assert rough.variances.sum() < best.sum() / 2

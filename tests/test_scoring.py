@@ -5,7 +5,6 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from foldsmith.jobs import scoring as jobs
 from foldsmith.operators.scoring import check_models, score
-from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCHEMAS, local_frame
 from tests import brute_force as brute
 from tests.support import rows_of
@@ -18,9 +17,9 @@ def test_predictions_are_written_per_model_in_row_order(spark, data_dir, tmp_pat
     expected = brute.stored_model_predictions(data_dir, "arrivals")
     assert_array_equal(result, expected[[*KEY, "prediction"]])
     for path, rows in expected.groupby("model_path"):
-        parts = sorted(tmp_path.glob(f"predictions/*/model={path.replace('/', '_')}-*/*.csv"))
+        parts = sorted(tmp_path.glob(f"predictions/model={path.replace('/', '_')}-*/*.csv"))
         assert [int(line) for part in parts for line in part.open()] == list(rows.prediction)
-    unfit = Output(spark, f"{tmp_path}/unfit_models").read().toPandas()
+    unfit = spark.read.parquet(f"{tmp_path}/unfit_models").toPandas()
     stored = brute.table(data_dir, "saved_models")
     assert set(unfit.model_path) == set(stored.model_path) - set(expected.model_path)
 

@@ -70,7 +70,7 @@ def test_the_saved_winner_carries_all_its_stages(spark, pets, tmp_path):
     with pytest.raises(ValueError, match="sound"):
         predictor.transform(new.drop("sound"))
 
-    tables = (fs.Output(spark, f"{tmp_path}/{n}").read() for n in ("fold_results", "split_configs"))
+    tables = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("fold_results", "split_configs"))
     reported = selection.best_models(selection.run_results(*tables, "roc_auc"))
     assert reported.first().model_path == result.best_model.first().model_path
 
@@ -102,11 +102,20 @@ def test_a_restart_keeps_finished_work_and_redoes_half_written_work(spark, pets,
     assert len({(row.chain_id, row.file_id) for row in results}) == len(results) == 10
     assert sum(row.model_path.startswith(kept.folder) for row in results) == 5
     assert not any(row.model_path.startswith(cut_short.folder) for row in results)
-    assert fs.Output(spark, f"{tmp_path}/stage_configs").read().count() == 4
+    assert spark.read.parquet(f"{tmp_path}/stage_configs").count() == 4
     with pytest.raises(ValueError, match="belongs to"):
         pet_search(pets, good, tmp_path, seed=1).run()
     with pytest.raises(ValueError, match="belongs to"):
         pet_search(pets.where("id > 0"), good, tmp_path).run()
+    with pytest.raises(ValueError, match="belongs to"):
+        pet_search(pets.withColumn("tag", pets.tag | (pets.id == 1)), good, tmp_path).run()
+
+
+def test_a_fit_that_hits_its_pass_limit_is_marked(pets, tmp_path):
+    learners = fs.LogisticRegression.grid(max_passes=[2, 300])
+    with pytest.warns(UserWarning, match="pass limit"):
+        results = pet_search(pets, learners, tmp_path).run().fold_results
+    assert set(rows_of(results.select("params", "converged"))) == {("x=2", False), ("x=300", True)}
 
 
 def test_an_mllib_regressor_is_searched_saved_and_loaded(spark, tmp_path):
@@ -125,12 +134,12 @@ def test_search_and_predict_from_the_command_line(spark, tmp_path, capsys):
     settings = str(EXAMPLES / "two_class_search.json")
     main(["search", str(data), "--settings", settings, "--output", f"{tmp_path}/search"])
     run = f"{tmp_path}/search/runs/small.csv"
-    assert fs.Output(spark, f"{run}/leaderboard").read().count() == 15
-    model = fs.Output(spark, f"{run}/best_model").read().first().model_path
+    assert spark.read.parquet(f"{run}/leaderboard").count() == 15
+    model = spark.read.parquet(f"{run}/best_model").first().model_path
     assert model in capsys.readouterr().out
 
     main(["predict", str(data), "--model", model, "--label", "class", "--output", str(tmp_path)])
-    written = "".join(p.read_text() for p in sorted(tmp_path.glob("predictions/*/*.csv")))
+    written = "".join(p.read_text() for p in sorted(tmp_path.glob("predictions/*.csv")))
     assert written.split() == [line[-1] for line in lines]
     assert "1.0|" in capsys.readouterr().out
 

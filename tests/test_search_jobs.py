@@ -7,7 +7,6 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from foldsmith.jobs import searches
 from foldsmith.jobs.sql import statements
-from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCREENING_FEATURES
 from tests import brute_force as brute
 from tests.support import run_sql
@@ -43,7 +42,7 @@ def test_binary_search_equals_brute_force_and_stores_its_work(spark, data_dir, t
 
     sizes = {"stage_configs": 7, "split_configs": 1, "fold_results": 60}
     sizes |= {"runs/screenings/best_model": 1, "runs/screenings/best_importances": 14}
-    assert {name: Output(spark, f"{tmp_path}/{name}").read().count() for name in sizes} == sizes
+    assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
     assert len(list(tmp_path.rglob("*.npz"))) == 60
 
 
@@ -96,7 +95,7 @@ def test_resumed_search_equals_an_uninterrupted_one(spark, data_dir, tmp_path):
         assert_allclose(rows[columns], brute.fold_metrics(scorer, pairs)[columns])
         assert set(rows.attempt) == {1 if name == "gaussian_nb" else 2}
     assert len(list(tmp_path.rglob("*.npz"))) == 15
-    registered = Output(spark, f"{tmp_path}/stage_configs").read().toPandas()
+    registered = spark.read.parquet(f"{tmp_path}/stage_configs").toPandas()
     assert sorted(registered.executable) == sorted([*QUICK, "pre_processing"])
 
 
@@ -133,7 +132,7 @@ def test_every_two_class_file_is_benchmarked_on_its_own(spark, data_dir, tmp_pat
             assert (row.n_rows, row.n_features) == examples.x.shape
             assert_allclose([row.accuracy, row.roc_auc], [means.accuracy, means.roc_auc])
             assert row.is_best == (row.roc_auc > result.loc[name].roc_auc.max() - 1e-9)
-    skipped = Output(spark, f"{tmp_path}/skipped_files").read().toPandas()
+    skipped = spark.read.parquet(f"{tmp_path}/skipped_files").toPandas()
     assert accepted and len(result) == 3 * len(accepted)
     assert set(skipped.file_name) == set(brute.table(data_dir, "file_lines").file_name) - accepted
 

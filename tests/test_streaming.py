@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from foldsmith.jobs import streams
 from foldsmith.sources.outputs import Output
+from foldsmith.sources.progress import Progress
 from foldsmith.sources.tables import local_frame
 from foldsmith.streaming.bayes import latest_model, maintain_gaussian_nb
 from foldsmith.streaming.monitoring import track_leaders
@@ -25,6 +26,7 @@ def test_streamed_predictions_equal_batch_ones_even_after_a_rerun(spark, data_di
     assert_array_equal(result[[*KEY, "prediction"]], expected[[*KEY, "prediction"]])
     assert_array_equal(result.taken_at, expected.taken_at.dt.tz_localize(None))
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/2").read_text()
 
 
 def test_daily_accuracy_uses_utc_days_in_any_time_zone(spark, data_dir):
@@ -85,7 +87,7 @@ def test_only_a_horizon_drops_late_rows(spark, tmp_path, horizon, kept):
 
 def test_the_maintained_model_scores_new_rows(spark, tmp_path):
     rows = spark.range(60).selectExpr("if(id < 30, 'low', 'high') AS side", "double(id) AS x")
-    models = Output(spark, f"{tmp_path}/models")
+    models = Progress(spark, f"{tmp_path}/models")
     replay(rows, lambda stream: maintain_gaussian_nb(stream, "side", ["x"], models), str(tmp_path))
     predictor, class_rows = latest_model(models)
     assert class_rows == [30, 30] and len(list(tmp_path.rglob("*.npz"))) == 3

@@ -7,7 +7,6 @@ from foldsmith.plans.file_preparation import read_prepared
 from foldsmith.sources import arff
 from foldsmith.sources.datasets import read_dataset
 from foldsmith.sources.lines import read_lines
-from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCHEMAS, load, local_frame
 from tests.odd_rows import FILES
 from tests.support import assert_same_rows, rows_of
@@ -26,7 +25,7 @@ def folder(tmp_path):
 def test_a_folder_reads_like_the_table_of_its_lines(spark, odd_dir, folder, tmp_path):
     from_files = raw_files.read_arff(spark, odd_dir, str(tmp_path), folder=folder)
     assert_same_rows(from_files, raw_files.read_arff(spark, odd_dir))
-    quarantine = Output(spark, f"{tmp_path}/quarantine").read()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     problems = dict(quarantine.select("line", "problem").collect())
     assert problems["1,2"] == "field_count"
     assert set(problems.values()) == {"field_count", "bad_number", "undeclared_value", "bad_date"}
@@ -83,13 +82,25 @@ def test_declared_date_formats(spark):
         ("yyyyMMdd", "20210304"): day,
         ("'dd.MM.yyyy'", "4.3.2021"): day,
         ('"d MMM yyyy"', "4 Mar 2021"): day,
+        ("\"yyyy-MM-dd'T'HH:mm:ssZ\"", "2021-03-04T23:30:00-0500"): day,
+        ("yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "2021-03-04T00:30:00.250+09:00"): day,
+        ("\"yyyy-MM-dd'T'HH:mm:ss'Z'\"", "2021-03-04T05:06:07Z"): day,
+        ("'yyyy-MM-dd'T'HH:mm z'", "2021-03-04T05:06 CET"): day,
+        ("\"yyyy 'and' DDD 'days added'\"", "2021 and 63 days added"): day,
+        ("yyyyMMddTHHmm", "20210304T0506"): day,
+        ("yyyy-DDD", "2021-063"): day,
+        ("yyyy-DDD", "2021-366"): None,
+        ("yyyy-MM-ddZ", "2021-03-04 no zone"): None,
         ("dd.MM.yyyy", "4.3.2021 late"): None,
         ("EEEEE-ww[", "anything"): None,
     }
     lines = [
-        (f"{number}.arff", line_no, line)
+        (f"{number:02}.arff", line_no, line)
         for number, (pattern, text) in enumerate(cases)
         for line_no, line in enumerate([f"@attribute a date {pattern}", "@data", text])
     ]
-    parsed = arff.parse(local_frame(spark, lines, SCHEMAS["file_lines"]))
+    files = local_frame(spark, lines, SCHEMAS["file_lines"])
+    unreadable = (f"{len(cases) - 1}.arff", "unreadable_date_format")
+    assert rows_of(arff.header_problems(files)) == [unreadable]
+    parsed = arff.parse(files)
     assert [dates for _, dates in rows_of(parsed.select("file_name", "dates"))] == [*cases.values()]

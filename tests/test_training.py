@@ -5,17 +5,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 import foldsmith as fs
-from foldsmith.learning import blocks
+from foldsmith.learning import blocks, boosting, growth, permutation
 from foldsmith.learning import table as table_module
 from foldsmith.learning.binning import count_edges_below
-from foldsmith.learning.evaluation import DETAILS, permutation_importances
+from foldsmith.learning.evaluation import DETAILS
 from foldsmith.learning.forests import Forest, StoredForest
+from foldsmith.learning.moments import class_moments
+from foldsmith.learning.permutation import permutation_importances, permuted
 from foldsmith.learning.stage import fit_stages
 from foldsmith.learning.table import TrainingTable
-from foldsmith.operators import partials
 from foldsmith.operators.joins import BROADCAST_SETTING
 from foldsmith.plans.cross_validation import (
     Chain,
@@ -24,7 +26,8 @@ from foldsmith.plans.cross_validation import (
     fold_predictions,
 )
 from foldsmith.sources.tables import local_frame
-from tests.support import assert_same_rows
+from foldsmith.streaming.replay import replay
+from tests.support import assert_same_rows, block_table, configured
 
 FEATURES = ["a", "b", "noise"]
 LEARNERS = [
@@ -58,7 +61,7 @@ def first_fold(table, learners):
     return fit_learners(table, [fold for fold in folds if fold.file_id == 1])
 
 
-def test_held_out_rows_and_partitioning_never_affect_a_model(xor):
+def test_held_out_rows_and_input_order_never_affect_a_model(xor):
     probe = np.random.default_rng(1).normal(size=(500, 3))
     with TrainingTable(xor, "y", FEATURES) as table:
         before = first_fold(table, LEARNERS)
@@ -135,14 +138,137 @@ def test_many_partitions_and_small_passes_give_the_same_models(xor, monkeypatch)
             return fold_predictions(table, folds, DETAILS).toArrow()
 
     plain = predictions()
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
     monkeypatch.setattr(blocks, "PARTITION_BYTES", 2500)
     monkeypatch.setattr(table_module, "TASKS_PER_SLOT", 1)
     monkeypatch.setattr(blocks, "BROADCAST_OFFSETS", 0)
     monkeypatch.setattr(table_module, "PASS_BYTES", 2000)
-    monkeypatch.setattr(partials, "FAN_IN", 2)
     assert_same_rows(predictions(), plain)
 
 
+@pytest.fixture(scope="module")
+def large(spark):
+    random = np.random.default_rng(4)
+    x = random.normal(size=(20_000, 3)).round(2)
+    y = (x[:, 0] * x[:, 1] + x[:, 0] + random.normal(size=len(x)) > 0).astype(int)
+    rows = zip(range(len(x)), y.tolist(), *x.T.tolist())
+    return local_frame(spark, rows, "row_id bigint, y int, a double, b double, noise double")
+
+
+def test_cores_partitions_and_arrow_batches_never_affect_a_model(spark, large, monkeypatch):
+    learners = [
+        fs.DecisionTree(),
+        fs.RandomForest(trees=3, max_depth=10),
+        fs.AdaBoost(rounds=6),
+        fs.AdaBoost(base="tree", rounds=2),
+        fs.AdamNetwork(layers=[16], epochs=3, hidden_dropout=0.2),
+        fs.SgdNetwork(layers=[16], learning_rate=0.05),
+    ]
+    results, tasks = [], []
+    for cores, batch_rows in ((1, 10_000), (4, 100), (16, 10_000), (3, 100)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with (
+            configured(spark, "spark.sql.shuffle.partitions", cores),
+            configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows),
+            TrainingTable(large.repartition(cores), "y", FEATURES) as table,
+        ):
+            predictions = fold_predictions(table, first_fold(table, learners), DETAILS).toArrow()
+        results.append(predictions.sort_by([("chain_id", "ascending"), ("row_id", "ascending")]))
+        tasks.append(table.tasks)
+    assert tasks == [1, 4, 4, 3]
+    assert all(result.equals(results[0]) for result in results)
+
+
+def test_splits_chosen_on_the_executors_take_one_scan_per_level(large, monkeypatch):
+    learners = [fs.RandomForest(trees=3, max_depth=6), fs.DecisionTree(max_depth=6, max_leaves=20)]
+    with TrainingTable(large, "y", FEATURES) as table:
+        plain = first_fold(table, learners)
+        monkeypatch.setattr(growth, "SMALL_LEVEL_BYTES", 0)
+        monkeypatch.setattr(growth, "PIECE_BYTES", 10_000)
+        monkeypatch.setattr(growth, "BRANCH_CELLS", 0)
+        monkeypatch.setattr(table_module, "PASS_BYTES", 50_000)
+        scans, conclusions = [], table.conclusions
+        table.conclusions = lambda *given: scans.append(1) or conclusions(*given)
+        table.totals = lambda statistic, requests: [pytest.fail("collected") for _ in requests]
+        distributed = first_fold(table, learners)
+    assert 6 <= len(scans) <= 8
+    for one, other in zip(plain, distributed, strict=True):
+        for mine, theirs in zip(one.model.trees, other.model.trees, strict=True):
+            assert_array_equal(mine.threshold, theirs.threshold)
+            assert_array_equal(mine.sums, theirs.sums)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
+def test_keyed_permutations_reach_every_place_once(size):
+    assert_array_equal(np.sort(permuted(np.arange(size), size, seed=3)), range(size))
+
+
+def test_donors_come_from_all_over_the_fold(large, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 1000)
+    with TrainingTable(large.withColumn("id", F.col("row_id")), "y", ["id"]) as table:
+        side = table.sides(fs.SplitData())[2]
+        placed = table.rows_frame([side], held_out=True).select("row_id", F.spark_partition_id())
+        partition = dict(placed.collect())
+        schema = "shuffled bigint, label double, features array<double>"
+        parcels = permutation._gathered(table, [side], shuffles=1)
+        variants = parcels.applyInArrow(permutation._variant_rows, schema).collect()
+    donors, owners = ([r.features[0] for r in variants if r.shuffled == n] for n in (0, 1))
+    assert sorted(donors) == sorted(owners) == sorted(partition)
+    crossing = np.mean([partition[donor] != partition[own] for donor, own in zip(donors, owners)])
+    assert crossing == pytest.approx(1 - 1 / table.tasks, abs=0.03)
+
+
+def test_each_row_is_summed_once_per_repetition_for_all_folds():
+    x = np.random.default_rng(0).normal(size=(100, 2))
+    table, summed = block_table(x, np.zeros(100, int)), []
+    totals = table.totals
+    table.totals = lambda statistic, *rest: totals(
+        lambda rows, argument: summed.extend(rows.ids) or statistic(rows, argument), *rest
+    )
+    moments = class_moments(table, table.sides(fs.SplitData()).values(), with_scatter=True)
+    assert sorted(summed) == list(range(100))
+    for side, found in moments.items():
+        assert_allclose(found.covariances[0], np.cov(side.rows(table.block).x.T, bias=True))
+
+
+@pytest.mark.parametrize("base", boosting.BASES)
+def test_every_boosting_base_follows_the_row_weights(base):
+    random = np.random.default_rng(0)
+    table = block_table(random.normal(size=(4000, 1)), random.integers(2, size=4000))
+    probe = np.array([[-1.0], [1.0]])
+    for rising in (True, False):
+
+        def favour(x, y, rising=rising):
+            return np.log(np.where(((x[:, 0] > 0) == y) == rising, 1.9, 0.1))
+
+        side = table.whole().weighted(1, change=favour)
+        (model,) = fit_stages(table, [(boosting.BASES[base], side)])
+        assert list(model.predict(probe)) == [not rising, rising]
+
+
+def test_carried_weights_equal_those_of_the_whole_ensemble(xor, monkeypatch):
+    monkeypatch.setattr(boosting, "STUMPS_PER_CARRY", 2)
+    monkeypatch.setattr(table_module, "CARRIES_PER_CHECKPOINT", 2)
+    values = np.array(xor.collect())
+    x, y = values[:, 2:], values[:, 1].astype(int)
+    learners = fs.AdaBoost.grid(base=["stump", "qda"], rounds=[6])
+    with TrainingTable(xor, "y", FEATURES) as table:
+        ensembles = fit_stages(table, [(learner, table.whole()) for learner in learners])
+    for ensemble in ensembles:
+        weight = np.ones(len(y))
+        assert len(ensemble.errors) == 6
+        for votes, error, alpha in zip(ensemble.round_votes(x), ensemble.errors, ensemble.alphas):
+            missed = votes.argmax(axis=1) != y
+            assert error == pytest.approx(weight @ missed / weight.sum())
+            weight[missed] *= np.exp(alpha)
+
+
+def test_trees_are_boosted_when_nothing_may_be_broadcast(spark, xor):
+    learners = fs.AdaBoost.grid(base=["tree", "forest"], rounds=[2])
+    with configured(spark, BROADCAST_SETTING, "0"), TrainingTable(xor, "y", FEATURES) as table:
+        assert [len(fold.model.members) for fold in first_fold(table, learners)] == [2, 2]
+
+
 def test_a_forest_too_large_to_broadcast_predicts_the_same(spark, xor, tmp_path):
     learners = [fs.RandomForest(trees=3), fs.DecisionTree(max_depth=7)]
     with TrainingTable(xor, "y", FEATURES) as table:
@@ -162,6 +288,13 @@ def test_a_forest_too_large_to_broadcast_predicts_the_same(spark, xor, tmp_path)
     large[0].predictor(table).save(spark, f"{tmp_path}/model")
     loaded = fs.Predictor.load(spark, f"{tmp_path}/model")
     assert_same_rows(loaded.transform(xor), small[0].predictor(table).transform(xor))
+    sink = f"{tmp_path}/streamed"
+
+    def scoring(rows):
+        return loaded.transform(rows).writeStream.option("path", sink)
+
+    replay(xor, scoring, str(tmp_path), deliveries=2)
+    assert_same_rows(spark.read.parquet(sink), small[0].predictor(table).transform(xor))
 
 
 def best_gini_gain(x, y):
