@@ -78,6 +78,9 @@ def test_backpropagation_matches_finite_differences(network, activation):
     random = np.random.default_rng(1)
     x, truth = random.normal(size=(7, 4)), np.eye(3, dtype=bool)[random.integers(0, 3, 7)]
     layers = [(random.normal(size=(a, b)), random.normal(size=b)) for a, b in ((4, 5), (5, 3))]
+    if activation == "exponential":
+        # Full-sized weights would saturate the outputs beyond what a finite difference resolves.
+        layers = [(weights / 3, bias / 3) for weights, bias in layers]
     gradients = [(np.empty_like(weights), np.empty_like(bias)) for weights, bias in layers]
     network(activation=activation).backpropagate(layers, gradients, x, truth, 1 / 7, random)
 

@@ -265,7 +265,8 @@ def test_carried_weights_equal_those_of_the_whole_ensemble(xor, monkeypatch):
 
 def test_trees_are_boosted_when_nothing_may_be_broadcast(spark, xor):
     learners = fs.AdaBoost.grid(base=["tree", "forest"], rounds=[2])
-    with configured(spark, BROADCAST_SETTING, "0"), TrainingTable(xor, "y", FEATURES) as table:
+    noisy = xor.withColumn("y", F.expr("if(row_id % 9 = 0, 1 - y, y)"))
+    with configured(spark, BROADCAST_SETTING, "0"), TrainingTable(noisy, "y", FEATURES) as table:
         assert [len(fold.model.members) for fold in first_fold(table, learners)] == [2, 2]
 
 
