@@ -23,7 +23,7 @@ from foldsmith.learning.table import TrainingTable
 from foldsmith.session import shuffle_partitions
 
 DEFAULT_SHUFFLES = 5
-PARCEL_ROWS = 1024
+PARCEL_ROWS = 2048
 FEISTEL_ROUNDS = 8
 
 
@@ -56,7 +56,7 @@ def _parcels(rows: Rows, argument: tuple[int, int, Sequence[int]]) -> dict[str,
     records["shuffle"] = np.arange(len(records))[:, None]
     records["place"] = [rows.ids, *(permuted(rows.ids, size, seed) for seed in seeds)]
     records["x"], records["y"] = rows.x, rows.y
-    records = records.ravel()[np.argsort(records["place"], axis=None)]
+    records = records.ravel().take(np.argsort(records["place"], axis=None))
     parcels, starts = np.unique(records["place"] // PARCEL_ROWS, return_index=True)
     return {
         "side": pa.array(np.full(len(parcels), side)),
@@ -78,17 +78,20 @@ def _gathered(table: TrainingTable, sides: Sequence[Side], shuffles: int) -> Gro
 
 
 def _variants(parcel: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A parcel's features and labels with each feature from each donor, and last unchanged."""
+    """A parcel's features and labels with each feature from each donor, and last unchanged.
+
+    The matrix is changed in place from one variant to the next.
+    """
     width = parcel["width"][0].as_py()
     records = np.frombuffer(b"".join(parcel["records"].to_pylist()), _record(width))
-    records = records[np.lexsort((records["place"], records["shuffle"]))]
+    records = records.take(np.lexsort((records["place"], records["shuffle"])))
     own, *donors = records.reshape(records["shuffle"][-1] + 1, -1)
     x, y = own["x"].copy(), own["y"]
     for feature in range(width):
         for donor in donors:
-            changed = x.copy()
-            changed[:, feature] = donor["x"][:, feature]
-            yield feature, changed, y
+            x[:, feature] = donor["x"][:, feature]
+            yield feature, x, y
+        x[:, feature] = own["x"][:, feature]
     yield width, x, y
 
 
@@ -103,7 +106,7 @@ def _count_hits(models: Broadcast, parcel: pa.Table) -> pa.Table:
 
 def _variant_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for feature, x, y in _variants(pa.Table.from_batches(list(parts))):
-        columns = [np.full(len(y), feature), y.astype(float), to_lists(x)]
+        columns = [np.full(len(y), feature), y.astype(float), to_lists(x.copy())]
         yield pa.record_batch(columns, ["shuffled", "label", "features"])
 
 
