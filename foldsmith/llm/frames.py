@@ -16,6 +16,7 @@ from foldsmith.session import new_folder, ship_package
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 KEY_ROW_BYTES = 64
+DOC_KEY = "struct<id: bigint, text_hash: bigint>"
 
 
 def words_of(text: Column) -> Column:
@@ -114,7 +115,8 @@ class Corpus:
         self._private[lowered.index(text_column.lower())] = "text"
         self.extras = [name for name in self._private if name.startswith("extra_")]
         text = F.col("text").cast("string")
-        key = F.struct(F.col("id").cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash"))
+        # Nullable like a key read back from a file, or else a join would cast and shuffle again.
+        key = F.struct("id", F.xxhash64(text)).cast(DOC_KEY)
         renamed = docs.toDF(*self._private)
         self.rows = renamed.select(key.alias("doc"), text.alias("text"), *self.extras)
 

@@ -14,6 +14,7 @@ and every document is greedily factored against every block that could give it a
    boundary, so that overlapping repeats from different places are all found.
 
 Only the literals are reported back, which gives a passage with a billion copies nothing to join.
+Likewise a text that has exact copies is one whole factor, and only its first copy is indexed.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ from foldsmith.llm.batches import (
     slices,
     window_hashes,
 )
-from foldsmith.llm.frames import Corpus, map_batches
+from foldsmith.llm.frames import DOC_KEY, Corpus, join_groups, map_batches, text_digest
 
-DOC = "doc struct<id: bigint, text_hash: bigint>"
+DOC = f"doc {DOC_KEY}"
 RESULTS = "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -70,20 +71,21 @@ def remove_repeated_passages(
     corpus = Corpus(docs, id_column, text_column)
     parser = _Parser(window)
 
-    places = map_batches(
-        corpus.rows.select("doc", "text"),
-        parser.anchor,
-        f"{DOC}, start int, stop int, anchor bigint",
+    firsts = corpus.rows.groupBy(text_digest("text")).agg(
+        F.min("doc").alias("doc"), F.count("*").alias("copies")
     )
+    # Every use of these rows reads all their columns, so the texts are shuffled only once.
+    counted = corpus.rows.join(firsts.select("doc", "copies"), "doc", "left")
+
+    places = map_batches(counted, parser.anchor, f"{DOC}, start int, stop int, anchor bigint")
     shared = places.groupBy("anchor").count().where("count > 1")
     block = F.when(F.col("count") <= passages_per_anchor, F.col("anchor")).alias("block")
     candidates = (
-        places.join(shared, "anchor")
+        join_groups(places, shared, "anchor")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "stop", block)).alias("candidates"))
     )
-    # Both uses of these rows read all their columns, so the texts are shuffled only once.
-    marked = corpus.rows.join(candidates, "doc", "left")
+    marked = counted.join(candidates, "doc", "left")
 
     passages = map_batches(marked, parser.quote, f"{DOC}, start int, block bigint, passage binary")
     owner = F.struct(F.min("doc.id").alias("id"), F.min("doc.text_hash").alias("text_hash"))
@@ -101,7 +103,8 @@ def remove_repeated_passages(
 
     added = StructType.fromDDL(RESULTS)
     parsed = marked.join(literals, "doc", "left")
-    cleaned = map_batches(parsed, parser.excise, StructType(parsed.schema.fields[:-2] + added.fields))
+    schema = StructType(counted.schema.fields + added.fields)
+    cleaned = map_batches(parsed, parser.excise, schema)
     return corpus.restore(cleaned, *added.names)
 
 
@@ -144,10 +147,11 @@ class _Parser:
     window: int
 
     def anchor(self, batches: Batches) -> Batches:
-        """Cut each document's windows into passages with one anchor each."""
+        """Cut each distinct text's windows into passages with one anchor each."""
         run = (self.window + 1) // 2
         choices = self.window - run + 1
         for batch in slices(batches, "text"):
+            batch = batch.filter(batch["copies"].is_valid())
             words = Words(batch["text"])
             windows, counts = words.windows(self.window)
             if not len(windows):
@@ -251,7 +255,9 @@ class _Parser:
                 covered(words.first[row] + starts, words.first[row] + stops, total)
                 for row, starts, stops in map(_listed_ranges, batch.columns[-2:])
             )
-            repeated = np.flatnonzero(candidate & ~literal)
+            windows, counts = words.windows(self.window)
+            copied = np.repeat(batch["copies"].fill_null(0).to_numpy() != 1, counts)
+            repeated = windows[copied | (candidate & ~literal)[windows]]
             removed = covered(repeated, repeated + self.window, total)
             row, starts, stops = _runs(removed, words.first)
             span_offsets = np.searchsorted(row, np.arange(len(batch) + 1))

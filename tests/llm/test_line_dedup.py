@@ -75,5 +75,6 @@ def test_copies_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
 
 def test_the_job_cleans_every_document_without_python(spark, data_dir, texts):
     result = jobs.repeated_line_chunks(spark, data_dir)
-    assert not any(node in plan_of(result) for node in ("Python", "Arrow"))
+    plan = plan_of(result)
+    assert "Python" not in plan and "Arrow" not in plan and "cast(doc#" not in plan
     assert {number: row.text for number, row in by_id(result).items()} == plain_dedup(texts)
