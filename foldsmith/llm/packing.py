@@ -16,14 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldsmith.functions.names import quoted
 from foldsmith.llm import bpe
-from foldsmith.llm.batches import as_binary, cut_bytes, flat_bytes, offsets_of, ranges, slices
+from foldsmith.llm.batches import flat_bytes, offsets_of, ranges, slices
 from foldsmith.llm.frames import map_batches
 from foldsmith.session import ship_package
 
@@ -74,7 +73,7 @@ class HarmonicPacker:
         """
         ids = F.col(quoted(id_column)).cast("bigint").alias("doc_id")
         texts = docs.select(ids, F.col(quoted(text_column)).alias("text"))
-        pieces = self.cut(bpe.encode(texts, vocabulary, packed=True))
+        pieces = self.cut(texts, vocabulary)
         return self.place(per_piece(pieces), math.ceil(docs.count() / self.shard_documents))
 
     def piece_lengths(self, length: int) -> list[int]:
@@ -88,15 +87,14 @@ class HarmonicPacker:
             rest -= lengths[-1]
         return lengths
 
-    def cut(self, tokens: DataFrame) -> DataFrame:
-        """Close the packed ``ids`` of each ``doc_id`` with the end token and cut them up."""
-        end = self.end_id.to_bytes(bpe.ID_BYTES, "little")
+    def cut(self, docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
+        """Tokenize the ``text`` of each ``doc_id``, close it with the end token and cut it up."""
+        shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "ids"):
-                closed = pc.binary_join_element_wise(as_binary(batch["ids"]), end, b"")
-                data, byte_offsets = flat_bytes(closed)
-                first = byte_offsets // bpe.ID_BYTES
+            for batch in slices(batches, "text", bpe.ENCODING_SLICE_BYTES):
+                ids, first = bpe.codec_of(shared.value).encode(*flat_bytes(batch["text"]))
+                ids, first = np.insert(ids, first[1:], self.end_id), first + np.arange(len(first))
                 totals = np.diff(first)
                 cuts = [self.piece_lengths(total) for total in totals.tolist()]
                 row = np.repeat(np.arange(len(cuts)), list(map(len, cuts)))
@@ -108,11 +106,11 @@ class HarmonicPacker:
                         "start": offsets[:-1] - first[row],
                         "length": lengths,
                         "doc_tokens": totals[row],
-                        "ids": cut_bytes(data, offsets * bpe.ID_BYTES),
+                        "ids": bpe.packed_ids(ids, offsets),
                     }
                 )
 
-        return map_batches(tokens.select("doc_id", "ids"), pieces, PIECES)
+        return map_batches(docs.select("doc_id", "text"), pieces, PIECES)
 
     def place(self, pieces: DataFrame, shards: int) -> DataFrame:
         """Deal pieces to ``shards`` by a hash and give each a sequence and an offset there."""
