@@ -33,7 +33,7 @@ from foldsmith.llm.frames import (
 )
 from foldsmith.session import checkpointed
 
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 16
 LOTTERY_TICKETS = 1 << 40
 
 
@@ -44,14 +44,15 @@ class NearDuplicates:
     A set holds the distinct runs of ``shingle_words`` words, with A to Z lower-cased; a shorter
     text is one shingle. Each collection has ``half_keys`` keys of ``minhashes_per_half`` minhashes.
     The defaults give 256 tables from 96 minhashes and overlook a pair at exactly 80 percent once in
-    50,000 times (see :meth:`recall`). ``bucket_size`` says when a bucket counts as crowded.
+    50,000 times (see :meth:`recall`). ``bucket_size`` says when a bucket counts as crowded, which
+    affects the work done but loses no link.
     """
 
     shingle_words: int = 5
     percent: int = 80
     half_keys: int = 16
     minhashes_per_half: int = 3
-    bucket_size: int = 32
+    bucket_size: int = 4
     seed: int = 42
 
     def __post_init__(self):
@@ -123,16 +124,19 @@ class NearDuplicates:
 
         largest_partner = F.expr(f"size * 100 DIV {self.percent}").alias("reach")
         roomy = buckets.where("NOT crowded").select("bucket", "node", "size", largest_partner)
+        roomy = roomy.join(candidates.selectExpr("node", "crowded AS moved"), "node")
         refined = self._rare_shingle_buckets(sets.where("crowded"))
+        refined = refined.withColumn("moved", F.lit(False))
         members = stored(_with_leaders(roomy.unionByName(refined)), "members")
 
         # Texts with the same confirmed partner are connected, which is all that a round needs.
         parents = self._confirmed(_likeliest_pairs(members), sets).toDF("node", "component")
-        pivots = self.bucket_size
+        pivots = PIVOT_GROWTH
         while True:
             members = checkpointed(_unsettled(members, parents, pivots))
             links = self._confirmed(_pivot_pairs(members), sets)
-            parents = connected_components(parents.union(links))
+            if pivots == PIVOT_GROWTH or links.count():
+                parents = connected_components(parents.union(links))
             if not members.where("outsider AND NOT pivot").count():
                 return parents
             members, pivots = members.where("NOT pivot"), pivots * PIVOT_GROWTH
@@ -245,14 +249,17 @@ def _within_reach(other: str) -> Column:
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """The members that could be similar to any other, with their bucket's farthest-reaching one."""
+    """The members that could be similar to any other, with their bucket's farthest-reaching one.
+
+    A bucket is dropped if all its members were ``moved`` to rare shingles, since they meet there.
+    """
     summary = members.groupBy("bucket").agg(
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best"),
         F.max(F.struct("reach", "node", "size")).alias("lead"),
-        F.count("*").alias("count"),
+        F.expr("count(*) > 1 AND NOT every(moved) AS needed"),
     )
-    joined = join_groups(members, summary.where("count > 1"), "bucket")
-    return joined.where(_within_reach("best")).drop("best", "count")
+    joined = join_groups(members, summary.where("needed"), "bucket")
+    return joined.where(_within_reach("best")).drop("best", "needed", "moved")
 
 
 def _likeliest_pairs(members: DataFrame) -> DataFrame:
