@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldsmith.functions.names import quoted
-from foldsmith.llm.batches import Words, as_binary, eight_bytes, flat_bytes, ranges, slices
+from foldsmith.llm.batches import GOLDEN, Words, as_binary, eight_bytes, flat_bytes, ranges, slices
 from foldsmith.llm.frames import Corpus, map_batches, stored
 from foldsmith.sources.tables import local_frame
 
@@ -43,6 +42,7 @@ GRAM, WORD = 0, 1
 BLOCK_BYTES = 32 << 20
 KEYS_PER_TALLY = 1 << 20
 SCORES = "n_bytes bigint, score double, n_tokens bigint, n_known bigint, base_score double"
+TABLES = ("symbols", "escapes", "words")
 SUMMARY = "order int, n_tokens bigint, n_distinct bigint"
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -94,14 +94,14 @@ class LanguageModel:
     def save(self, folder: str) -> None:
         """Write the model's tables below ``folder``, which must not hold a model yet."""
         sizes = [(self.order, self.n_tokens, self.n_distinct)]
-        for name in ("symbols", "escapes", "words"):
+        for name in TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
         local_frame(self.words.sparkSession, sizes, SUMMARY).write.parquet(f"{folder}/summary")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
         """The model that :meth:`save` wrote."""
-        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("symbols", "escapes", "words"))
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in TABLES)
         return cls(*spark.read.parquet(f"{folder}/summary").first(), *tables)
 
     def score(
@@ -133,13 +133,13 @@ class LanguageModel:
         total_bytes = grams.agg(F.sum("count")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(total_bytes / block_bytes), cores)
-        dealt = corpus.rows.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(count)))
-        # Questions and sums read this one shuffle of the texts.
-        blocks = dealt.repartition("block")
+        dealt = corpus.rows.withColumn("block", F.pmod(F.hash("doc"), F.lit(count)))
+        # Questions and sums read this one shuffle of the texts, one block to a task.
+        blocks = dealt.repartitionById(count, "block")
         questions = blocks.groupBy("block").applyInArrow(
-            lambda block: _questions(extractors, block), "block bigint, kind int, key bigint"
+            lambda block: _questions(extractors, block), "block int, kind int, key bigint"
         )
-        replies = questions.join(answers, ["kind", "key"])
+        replies = questions.join(answers, ["kind", "key"]).repartitionById(count, "block")
 
         added = StructType.fromDDL(SCORES)
         schema = StructType(corpus.rows.drop("text").schema.fields + added.fields)
@@ -147,24 +147,31 @@ class LanguageModel:
         grouped = blocks.groupBy("block").cogroup(replies.groupBy("block"))
         scores = grouped.applyInArrow(partial(_sum_replies, self.order, word_mass), schema)
         bits = -F.col("score") * math.log2(10) / (F.col("n_bytes") + 1)
-        return corpus.restore(scores.withColumn("bits_per_byte", bits), *added.names, "bits_per_byte")
+        scores = scores.withColumn("bits_per_byte", bits)
+        return corpus.restore(scores, *added.names, "bits_per_byte")
 
     def _code_lengths(self, grams: DataFrame) -> DataFrame:
         """For each ``key``, the log probability ``value`` of its last byte after the others."""
         longest = self.symbols.where(F.col("depth") == self.order)
-        direct = grams.join(longest.selectExpr("gram AS key", "log_probability AS value"), "key", "left")
-        steps = (
-            _suffixes(direct.where("value IS NULL").select("key"), self.order)
+        longest = longest.selectExpr("gram AS key", "log_probability AS value")
+        direct = grams.join(longest, "key", "left")
+        suffixes = _suffixes(direct.where("value IS NULL").select("key"), self.order)
+        # Among distinct suffixes no context has more rows than there are bytes.
+        described = (
+            suffixes.select("depth", "context", "gram")
+            .distinct()
             .join(self.symbols, ["depth", "gram"], "left")
             .join(self.escapes, ["depth", "context"], "left")
         )
+        steps = suffixes.drop("context").join(described, ["depth", "gram"])
         unseen = F.col("log_probability").isNull()
         found = F.max_by("log_probability", F.when(~unseen, F.col("depth")))
         # Escapes are added in a fixed order, so that rounding doesn't follow the partitioning.
         escapes = F.sort_array(F.collect_list(F.when(unseen, F.col("log_escape"))))
         start = F.coalesce(found, F.lit(-math.log10(ALPHABET)))
         value = F.aggregate(escapes, start, lambda total, escape: total + escape)
-        return direct.where("value IS NOT NULL").union(steps.groupBy("key").agg(value.alias("value")))
+        escaped = steps.groupBy("key").agg(value.alias("value"))
+        return direct.where("value IS NOT NULL").union(escaped)
 
 
 def _last_bytes(number: str, count: str) -> Column:
@@ -212,54 +219,78 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, words.first[:-1] + np.arange(len(texts))
 
 
-def _tally(batches: Iterable[pa.RecordBatch], extractors: Mapping[int, KeysOf]) -> Iterator[pa.Table]:
+def _tally(
+    batches: Iterable[pa.RecordBatch], extractors: Mapping[int, KeysOf]
+) -> Iterator[pa.RecordBatch]:
     """Count the keys of each kind, handing the counts on whenever they grow too many."""
-    pending: dict[int, list[pa.Table]] = {kind: [] for kind in extractors}
+    pending: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {kind: [] for kind in extractors}
 
-    def merged(kind: int) -> pa.Table:
-        groups = pa.concat_tables(pending[kind]).group_by("key", use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*pending[kind], strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        return keys[starts], np.add.reduceat(counts[order], starts)
 
-    def labelled(kind: int, counts: pa.Table) -> pa.Table:
-        return counts.add_column(0, "kind", pa.array(np.full(len(counts), kind, np.int32)))
+    def labelled(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        kinds = np.full(len(keys), kind, np.int32)
+        return pa.record_batch({"kind": kinds, "key": keys, "count": counts})
 
     for batch in slices(batches, "text"):
         texts = pc.ascii_lower(batch["text"])
         for kind, keys_of in extractors.items():
-            counts = pc.value_counts(keys_of(texts)[0]).flatten()
-            pending[kind].append(pa.table(counts, ["key", "count"]))
-            if sum(map(len, pending[kind][1:])) > KEYS_PER_TALLY:
+            pending[kind].append(np.unique(keys_of(texts)[0], return_counts=True))
+            if sum(len(keys) for keys, _ in pending[kind][1:]) > KEYS_PER_TALLY:
                 pending[kind] = [merged(kind)]
-                if len(pending[kind][0]) > KEYS_PER_TALLY:
-                    yield labelled(kind, pending[kind].pop())
-    yield from (labelled(kind, merged(kind)) for kind in extractors if pending[kind])
+                if len(pending[kind][0][0]) > KEYS_PER_TALLY:
+                    yield labelled(kind, *pending[kind].pop())
+    yield from (labelled(kind, *merged(kind)) for kind in extractors if pending[kind])
 
 
 def _count(texts: DataFrame, extractors: Mapping[int, KeysOf]) -> DataFrame:
     """The ``count`` of every ``kind`` and ``key`` over all texts."""
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counts in _tally(batches, extractors):
-            yield from counts.to_batches()
-
-    counts = map_batches(texts, partial_counts, "kind int, key bigint, count bigint")
+    tally = partial(_tally, extractors=extractors)
+    counts = map_batches(texts, tally, "kind int, key bigint, count bigint")
     return stored(counts.groupBy("kind", "key").agg(F.sum("count").alias("count")), "counts")
 
 
 def _questions(extractors: Mapping[int, KeysOf], block: pa.Table) -> pa.Table:
     """The keys that a block of documents holds."""
-    keys = pa.concat_tables(_tally(block.to_batches(), extractors)).drop_columns("count")
+    keys = pa.Table.from_batches(_tally(block.to_batches(), extractors)).drop_columns("count")
     return keys.add_column(0, "block", pa.repeat(block["block"][0], len(keys)))
 
 
+class _KeyIndex:
+    """Finds keys among ascending ones: by one probe of a sparse table, else by binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = keys
+        self._bits = (8 * len(keys) + 1).bit_length()
+        self._table = np.zeros(1 << self._bits, np.int32)
+        self._table[self._slots(keys)] = np.arange(len(keys))
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
+
+    def positions(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each of ``wanted`` is, or -1."""
+        if not len(self._keys):
+            return np.full(len(wanted), -1)
+        found = self._table.take(self._slots(wanted)).astype(np.int64)
+        missed = np.flatnonzero(self._keys.take(found) != wanted)
+        searched = np.searchsorted(self._keys[:-1], wanted[missed])
+        found[missed] = np.where(self._keys[searched] == wanted[missed], searched, -1)
+        return found
+
+
 def _sum_replies(order: int, word_mass: float, block: pa.Table, replies: pa.Table) -> pa.Table:
     """Add up, per document of a block, what the model says about its keys."""
 
-    def answers(kind: int) -> tuple[pd.Index, np.ndarray]:
+    def answers(kind: int) -> tuple[_KeyIndex, np.ndarray]:
         own = replies.filter(pc.equal(replies["kind"], kind))
         keys, first = np.unique(own["key"].to_numpy(), return_index=True)
         # An unknown word is looked up at position -1, where its count is 0.
-        return pd.Index(keys), np.append(own["value"].to_numpy()[first], 0)
+        return _KeyIndex(keys), np.append(own["value"].to_numpy()[first], 0)
 
     (grams, code_lengths), (words, counts) = answers(GRAM), answers(WORD)
     word_scores = np.log10((counts + WORD_SMOOTHING) / word_mass)
@@ -268,14 +299,15 @@ def _sum_replies(order: int, word_mass: float, block: pa.Table, replies: pa.Tabl
         texts = pc.ascii_lower(batch["text"])
         gram_keys, gram_starts = _gram_keys(texts, order)
         word_keys, word_starts = _word_keys(texts)
-        word = words.get_indexer(word_keys)
+        word = words.positions(word_keys)
         scores = {
             "n_bytes": np.diff(gram_starts, append=len(gram_keys)) - 1,
-            "score": np.add.reduceat(code_lengths[grams.get_indexer(gram_keys)], gram_starts),
+            "score": np.add.reduceat(code_lengths[grams.positions(gram_keys)], gram_starts),
             "n_tokens": np.diff(word_starts, append=len(word_keys)),
             "n_known": np.add.reduceat(word >= 0, word_starts, dtype=np.int64),
             "base_score": np.add.reduceat(word_scores[word], word_starts),
         }
         others = batch.drop_columns(["text", "block"])
-        scored.append(pa.table(dict(zip(others.schema.names, others.columns, strict=True)) | scores))
+        columns = dict(zip(others.schema.names, others.columns, strict=True))
+        scored.append(pa.table(columns | scores))
     return pa.concat_tables(scored)
