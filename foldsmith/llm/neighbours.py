@@ -123,9 +123,10 @@ class TreeIndex:
         """The ``k`` nearest rows that each query finds in its first ``visits`` leaves.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
-        A query never finds its own id, gets fewer rows if there are no more, and prefers the lower
-        id on a tie. An empty index or no queries give no rows. ``cell_rows`` bounds the rows that a
-        task holds and doesn't affect the result.
+        A query goes on to further leaves while it has seen too few rows, so it gets fewer than
+        ``k`` only if the index has no more. It never finds its own id and prefers the lower id on a
+        tie. An empty index or no queries give no rows. ``cell_rows`` bounds the rows that a task
+        holds and doesn't affect the result.
         """
         queries, dimensions = self._queries(queries), self.dimensions
         shared = queries.sparkSession.sparkContext.broadcast((self.tree, self.leaf_rows))
@@ -146,9 +147,9 @@ class TreeIndex:
             spanned = np.where(sizes > 0, (before[1:] - 1) // cell_rows - first_cell + 1, 0)
             for batch in slices(batches, "vector", QUERIES_PER_PRODUCT * dimensions):
                 points = _directions(batch["vector"], dimensions)
-                chosen = np.sort([list(islice(tree.visit(point), visits)) for point in points])
-                query = np.repeat(np.arange(len(batch)), spanned[chosen].sum(axis=1))
-                leaf = chosen.ravel().astype(np.int32)
+                chosen = [_enough_leaves(tree.visit(point), sizes, visits, k) for point in points]
+                leaf = np.concatenate(chosen).astype(np.int32)
+                query = np.arange(len(batch)).repeat(list(map(len, chosen))).repeat(spanned[leaf])
                 cell = ranges(first_cell[leaf], spanned[leaf])
                 opens = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(cell, prepend=-1))
                 listed = cut_lists(np.repeat(leaf, spanned[leaf]), np.append(opens, len(cell)))
@@ -178,6 +179,16 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(sound).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _enough_leaves(order: Iterator[int], sizes: np.ndarray, visits: int, k: int) -> list[int]:
+    """The first ``visits`` leaves, and more until ``k`` rows remain without the query's own."""
+    leaves = list(islice(order, visits))
+    rows = sizes[leaves].sum()
+    while rows <= k and (leaf := next(order, None)) is not None:
+        leaves.append(leaf)
+        rows += sizes[leaf]
+    return sorted(leaves)
+
+
 def _sample(rows: DataFrame, total: int, size: int, seed: int) -> pa.Table:
     """The at most ``size`` of ``total`` rows whose ids have the lowest hashes."""
     ticket = F.xxhash64("id", F.lit(seed))

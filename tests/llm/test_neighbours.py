@@ -88,6 +88,14 @@ def test_small_tables_give_all_other_rows(spark, count):
     assert index.search(table, 5, index.calibrate(table, 5).visits).count() == count * (count - 1)
 
 
+def test_queries_in_sparse_leaves_go_on_until_they_have_enough_rows(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(5).normal(size=(60, 4)).tolist()))
+    index = TreeIndex.build(table, branching=4, leaf_size=2)
+    assert index.leaf_rows.max() <= 2
+    found = ranked(index.search(table, 5, visits=1, cell_rows=16))
+    assert {query: len(own) for query, own in found.items()} == dict.fromkeys(range(60), 5)
+
+
 def test_the_job_reaches_its_recall(spark, data_dir):
     rows = pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()
     vectors = {row["vec_id"]: np.array(row["embedding"] or [], float) for row in rows}
