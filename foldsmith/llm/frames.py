@@ -61,6 +61,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     return rows.join(reshuffled, complement == F.col("_complement"), how).drop("_complement")
 
 
+def id_counts(rows: DataFrame, ids: Column | str) -> tuple[int, int]:
+    """How many ``rows`` there are, and the most that share one id. Only the ids are read."""
+    counts = rows.groupBy(ids).agg(F.count("*").alias("rows"))
+    total, most = counts.agg(F.sum("rows"), F.max("rows")).first()
+    return total or 0, most or 0
+
+
 def text_digest(text: Column | str) -> Column:
     """Sixteen bytes that stand for a whole text."""
     return F.unhex(F.sha2(text, 256)).substr(1, 16)

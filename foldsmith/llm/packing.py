@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 from foldsmith.functions.names import quoted
 from foldsmith.llm import bpe
 from foldsmith.llm.batches import flat_bytes, offsets_of, ranges, slices
-from foldsmith.llm.frames import map_batches
+from foldsmith.llm.frames import id_counts, map_batches
 from foldsmith.session import ship_package
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 PLACES = "size_class int, sequence_id bigint, offset bigint"
 SEQUENCE_BITS = 24
+PARCELS_PER_SHARD = 16
 
 
 @dataclass(frozen=True)
@@ -67,14 +68,18 @@ class HarmonicPacker:
         there. ``per_piece`` may replace the ids by something smaller before pieces are shuffled.
 
         A null or empty text is the end token alone, and a long one fills whole sequences. Repeated
-        rows are all packed and a null id is carried along. Equal lengths are placed in the order
-        of id and start, so the result doesn't depend on partitioning. Other columns are ignored,
-        and no documents give no pieces.
+        rows are all packed, over many shards if there are many, and a null id is carried along.
+        Equal lengths are placed in the order of id and start, so the result doesn't depend on
+        partitioning. Other columns are ignored, and no documents give no pieces.
         """
         ids = F.col(quoted(id_column)).cast("bigint").alias("doc_id")
         texts = docs.select(ids, F.col(quoted(text_column)).alias("text"))
-        pieces = self.cut(texts, vocabulary)
-        return self.place(per_piece(pieces), math.ceil(docs.count() / self.shard_documents))
+        rows, most_per_id = id_counts(texts, "doc_id")
+        return self.place(
+            per_piece(self.cut(texts, vocabulary)),
+            shards=math.ceil(rows / self.shard_documents),
+            many_equal=most_per_id > self.shard_documents,
+        )
 
     def piece_lengths(self, length: int) -> list[int]:
         """The lengths into which a document of ``length`` tokens is cut."""
@@ -112,13 +117,20 @@ class HarmonicPacker:
 
         return map_batches(docs.select("doc_id", "text"), pieces, PIECES)
 
-    def place(self, pieces: DataFrame, shards: int) -> DataFrame:
-        """Deal pieces to ``shards`` by a hash and give each a sequence and an offset there."""
+    def place(self, pieces: DataFrame, shards: int, many_equal: bool = False) -> DataFrame:
+        """Deal pieces to ``shards`` by a hash and give each a sequence and an offset there.
+
+        Equal pieces have equal hashes. If there may be ``many_equal``, they are counted first and
+        dealt in numbered parcels, which the shards unpack.
+        """
         schema = StructType([*pieces.schema.fields, *StructType.fromDDL(PLACES).fields])
         ties = [(name, "ascending") for name in pieces.columns if name != "length"]
 
         def placed(table: pa.Table) -> pa.Table:
             table = table.sort_by([("length", "descending"), *ties])
+            if many_equal:
+                unpacked = np.arange(len(table)).repeat(table["copies"].to_numpy())
+                table = table.drop_columns(["copies", "parcel"]).take(unpacked)
             lengths = table["length"].to_numpy()
             size_class = np.minimum(self.capacity // lengths, self.classes)
             bins, offsets = self._fill_bins(lengths, size_class)
@@ -127,6 +139,8 @@ class HarmonicPacker:
             return pa.table([*table.drop_columns("shard").columns, *places], schema.names)
 
         ship_package(pieces.sparkSession)
+        if many_equal:
+            pieces = _parcels(pieces, math.ceil(self.shard_documents / PARCELS_PER_SHARD))
         shard = F.pmod(F.xxhash64(*map(quoted, pieces.columns)), F.lit(max(shards, 1)))
         return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(placed, schema)
 
@@ -169,3 +183,11 @@ class HarmonicPacker:
             "n_tokens",
             F.col("parts.offset").alias("boundaries"),
         )
+
+
+def _parcels(pieces: DataFrame, size: int) -> DataFrame:
+    """Equal pieces as rows of up to ``size`` ``copies``, told apart by their ``parcel``."""
+    counted = pieces.groupBy(*map(quoted, pieces.columns)).agg(F.count("*").alias("copies"))
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(size))
+    parcels = counted.withColumn("parcel", F.explode(firsts))
+    return parcels.withColumn("copies", F.least(F.col("copies") - F.col("parcel"), F.lit(size)))

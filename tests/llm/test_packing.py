@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from foldsmith.llm import jobs
-from foldsmith.llm.packing import HarmonicPacker
+from foldsmith.llm.packing import SEQUENCE_BITS, HarmonicPacker
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -56,6 +56,15 @@ def test_class_bins_hold_a_fixed_count_whatever_the_partitioning(spark, vocabula
     assert max(unfilled.values()) <= 4 and len(counts) > 200
 
 
+def test_one_row_repeated_through_half_the_table_is_spread_over_the_shards(spark, vocabulary):
+    rows = [(7, "the same row")] * 1001 + [(n, f"row {n}") for n in range(10, 1010)]
+    packer = HarmonicPacker(capacity=64, shard_documents=100)
+    pieces = packer.pack(documents(spark, rows), vocabulary).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(n for n, _ in rows)
+    assert max(gapless(pieces, "sequence_id", "offset").values()) <= 64
+    assert max(Counter(piece.sequence_id >> SEQUENCE_BITS for piece in pieces).values()) <= 200
+
+
 def test_odd_rows_come_back_whole_from_the_sequences(spark, vocabulary):
     rows = [*enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "nameless")]
     rows.append((60, "z " * 50_000))
