@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from foldsmith.functions.names import quoted
 from foldsmith.llm.batches import GOLDEN, Words, as_binary, eight_bytes, flat_bytes, ranges, slices
-from foldsmith.llm.frames import Corpus, map_batches, stored
+from foldsmith.llm.frames import Corpus, id_counts, map_batches, stored
 from foldsmith.sources.tables import local_frame
 
 # Two bytes that UTF-8 never uses: the context before a text, and the symbol that ends it.
@@ -41,6 +41,7 @@ WORD_SMOOTHING = 0.5
 GRAM, WORD = 0, 1
 BLOCK_BYTES = 32 << 20
 KEYS_PER_TALLY = 1 << 20
+EQUAL_ROWS_PER_BLOCK = 64
 SCORES = "n_bytes bigint, score double, n_tokens bigint, n_known bigint, base_score double"
 TABLES = ("symbols", "escapes", "words")
 SUMMARY = "order int, n_tokens bigint, n_distinct bigint"
@@ -123,17 +124,30 @@ class LanguageModel:
         bounds the text that a task holds and doesn't affect the result. No rows give no rows.
         """
         corpus = Corpus(docs, id_column, text_column)
+        _, most_per_id = id_counts(corpus.rows, "doc.id")
+        if most_per_id <= EQUAL_ROWS_PER_BLOCK:
+            scores = self._scores(corpus.rows, block_bytes)
+        else:
+            # Rows equal in id and text would all fall into one block, so one is scored for all.
+            distinct = corpus.rows.select("doc", "text").dropDuplicates(["doc"])
+            scores = corpus.rows.drop("text").join(self._scores(distinct, block_bytes), "doc")
+        bits = -F.col("score") * math.log2(10) / (F.col("n_bytes") + 1)
+        scores = scores.withColumn("bits_per_byte", bits)
+        return corpus.restore(scores, *StructType.fromDDL(SCORES).names, "bits_per_byte")
+
+    def _scores(self, rows: DataFrame, block_bytes: int) -> DataFrame:
+        """``rows`` with the ``SCORES`` in place of their texts."""
         extractors = {GRAM: partial(_gram_keys, order=self.order), WORD: _word_keys}
-        grams = _count(corpus.rows.select("text"), {GRAM: extractors[GRAM]})
+        grams = _count(rows.select("text"), {GRAM: extractors[GRAM]})
         answers = self._code_lengths(grams.select("key")).withColumn("kind", F.lit(GRAM))
         answers = answers.unionByName(
             self.words.select("key", F.col("count").alias("value"), F.lit(WORD).alias("kind"))
         )
 
         total_bytes = grams.agg(F.sum("count")).first()[0] or 0
-        cores = docs.sparkSession.sparkContext.defaultParallelism
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(total_bytes / block_bytes), cores)
-        dealt = corpus.rows.withColumn("block", F.pmod(F.hash("doc"), F.lit(count)))
+        dealt = rows.withColumn("block", F.pmod(F.hash("doc"), F.lit(count)))
         # Questions and sums read this one shuffle of the texts, one block to a task.
         blocks = dealt.repartitionById(count, "block")
         questions = blocks.groupBy("block").applyInArrow(
@@ -141,14 +155,10 @@ class LanguageModel:
         )
         replies = questions.join(answers, ["kind", "key"]).repartitionById(count, "block")
 
-        added = StructType.fromDDL(SCORES)
-        schema = StructType(corpus.rows.drop("text").schema.fields + added.fields)
+        schema = StructType(rows.drop("text").schema.fields + StructType.fromDDL(SCORES).fields)
         word_mass = self.n_tokens + WORD_SMOOTHING * (self.n_distinct + 1)
         grouped = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        scores = grouped.applyInArrow(partial(_sum_replies, self.order, word_mass), schema)
-        bits = -F.col("score") * math.log2(10) / (F.col("n_bytes") + 1)
-        scores = scores.withColumn("bits_per_byte", bits)
-        return corpus.restore(scores, *added.names, "bits_per_byte")
+        return grouped.applyInArrow(partial(_sum_replies, self.order, word_mass), schema)
 
     def _code_lengths(self, grams: DataFrame) -> DataFrame:
         """For each ``key``, the log probability ``value`` of its last byte after the others."""
