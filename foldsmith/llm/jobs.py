@@ -36,8 +36,8 @@ HOST_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """These columns, or all, of ``<data_dir>/<name>.parquet``, with work for every core."""
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns or "*"))
+    """These columns, or all, of ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns or "*")
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -46,7 +46,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents", "doc_id", "text")
+    return spread(read_table(spark, data_dir, "documents", "doc_id", "text"))
 
 
 def _words_digest(text: str) -> Column:
@@ -70,7 +70,7 @@ def token_round_trip(
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, with the calibration behind them."""
-    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % 50 == 0)
     index = TreeIndex.build(embeddings)
     calibration = index.calibrate(queries, k=5)
@@ -110,7 +110,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that an earlier place in the corpus already has."""
-    return remove_repeated_chunks(_texts(spark, data_dir))
+    return remove_repeated_chunks(read_table(spark, data_dir, "documents", "doc_id", "text"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +144,8 @@ def packed_pieces(
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    pages = spread(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def labelled_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def labelled_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages and documents have unrelated ids, so they are matched by their words, with or without the
     page's headline.
     """
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality", "toxic")
+    labels = read_table(spark, data_dir, "labels", "doc_id", "quality", "toxic")
     digests = _texts(spark, data_dir).select("doc_id", _words_digest("text").alias("digest"))
     unwanted = F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked")
     verdicts = digests.join(labels, "doc_id").groupBy("digest").agg(unwanted)
@@ -167,6 +167,6 @@ def labelled_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's URL, by the listed rules or else by rules mined from labels."""
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    pages = read_table(spark, data_dir, "pages", "page_id", "url")
     judged = judge_urls(pages, HOST_RULES, mine_rules(labelled_urls(spark, data_dir)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
