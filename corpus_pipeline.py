@@ -25,12 +25,12 @@ from foldsmith.session import new_folder, spread
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule."""
     language = "lang" if "lang" in docs.columns else None
-    return quality.keep_good(spread(docs), language_column=language)
+    return quality.keep_good(docs, language_column=language)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first of each repeated run of lines."""
-    return _shortened(spread(docs), remove_repeated_chunks, "n_removed_lines")
+    return _shortened(docs, remove_repeated_chunks, "n_removed_lines")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
