@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 from foldsmith.functions.numbers import all_finite, ratio
 from foldsmith.operators.joins import lookup
 from foldsmith.operators.ranking import exact_median
+from foldsmith.session import checkpointed
 
 BINARY, MULTICLASS, REGRESSION = "binary", "multiclass", "regression"
 _RATES = ("accuracy", "precision", "recall", "f1_score")
@@ -71,6 +72,10 @@ def binary_metrics(
 ) -> DataFrame:
     """Two-class metrics per fold, from a single aggregation. An undefined ratio is 0."""
     counts = usable(rows).groupBy(*keys).agg(*_agreement(), *confusion_counts(positive))
+    return _binary_scores(_restrict(counts, among), keys)
+
+
+def _binary_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     # The product under the root outgrows 64-bit integers at about 100,000 rows.
     tp, fp, fn, tn = (F.col(name).cast("double") for name in ("tp", "fp", "fn", "tn"))
     mcc = ratio(tp * tn - fp * fn, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)))
@@ -81,7 +86,7 @@ def binary_metrics(
         "mcc": F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mcc)),
         "roc_auc": binary_auc(),
     }
-    return _restrict(counts, among).withColumns(scores).select(*keys, "n_rows", *METRICS[BINARY])
+    return counts.withColumns(scores).select(*keys, "n_rows", *METRICS[BINARY])
 
 
 def _class_entries(cells: DataFrame) -> DataFrame:
@@ -126,10 +131,36 @@ def multiclass_metrics(
     Rates average over the classes seen as a label or a prediction; the AUC averages over the
     labels alone.
     """
-    # The fold's own figures travel with its confusion cells, as a cell without a class.
+    return _multiclass_scores(_restrict(_confusion_cells(rows, keys), among), keys)
+
+
+def classification_metrics(
+    rows: DataFrame, keys: Sequence[str], binary: DataFrame, multiclass: DataFrame
+) -> DataFrame:
+    """The metrics of both kinds of folds from one scan; a metric that a kind lacks is null.
+
+    ``binary`` and ``multiclass`` hold the key values of each kind.
+    """
+    kinds = binary.withColumn("_binary", F.lit(True)).unionByName(
+        multiclass.withColumn("_binary", F.lit(False))
+    )
+    cells = _confusion_cells(rows, keys, *confusion_counts())
+    cells = lookup(cells, kinds.distinct(), binary.columns)
+    cells = checkpointed(cells.where("label IS NULL OR NOT _binary"))
+    return _binary_scores(cells.where("_binary"), keys).unionByName(
+        _multiclass_scores(cells.where("NOT _binary"), keys), allowMissingColumns=True
+    )
+
+
+def _confusion_cells(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Each fold's confusion cells, and its own figures as a further cell without a class."""
+    cell = [*keys, "label", "prediction"]
+    return usable(rows).groupingSets([cell, list(keys)], *cell).agg(*_agreement(), *more)
+
+
+def _multiclass_scores(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     cell, own = [*keys, "label", "prediction"], ("n_rows", "accuracy", "standard_deviation")
-    cells = usable(rows).groupingSets([cell, list(keys)], *cell).agg(*_agreement())
-    cells = _restrict(cells, among).select(
+    cells = cells.select(
         *cell, F.expr("n_rows AS count"), F.when(F.isnull("label"), F.struct(*own)).alias("_fold")
     )
     figures = [F.max(f"_fold.{name}").alias(name) for name in own]

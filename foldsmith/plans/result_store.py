@@ -6,7 +6,6 @@ result store has one row per scored fold, keyed by the five stage ids and the fo
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,17 +98,13 @@ def fresh_results(predictions: DataFrame, manifests: DataFrame, lineage: DataFra
     An output of an unknown task is scored as multiclass, which assumes the least about its labels.
     """
     task = F.col("task")
-    wanted: Mapping[str, Column] = {
-        BINARY: task == BINARY,
-        REGRESSION: task == REGRESSION,
-        MULTICLASS: ~task.isin(BINARY, REGRESSION),
-    }
-
-    def scored(name: str) -> DataFrame:
-        among = _outputs(manifests, wanted[name])
-        return checkpointed(metrics.task_metrics(name, predictions, FOLD, among))
-
-    scores = in_parallel(predictions.sparkSession, *(partial(scored, name) for name in wanted))
+    binary, regression = (_outputs(manifests, task == name) for name in (BINARY, REGRESSION))
+    multiclass = _outputs(manifests, ~task.isin(BINARY, REGRESSION))
+    scores = in_parallel(
+        predictions.sparkSession,
+        lambda: checkpointed(metrics.classification_metrics(predictions, FOLD, binary, multiclass)),
+        lambda: checkpointed(metrics.regression_metrics(predictions, FOLD, regression)),
+    )
     return _with_lineage(_stack(scores).drop("n_rows"), lineage)
 
 
