@@ -1,8 +1,8 @@
 """Removal of repeated runs of lines, by content-defined chunking with built-in functions only.
 
-A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it has a local
-minimum. Boundaries thus depend on a few nearby lines alone: a block that is pasted at another place
-or into another document is cut the same way, apart from its edges. Chunks with a repeated
+A rolling hash runs over the hashes of a document's worded lines, and a chunk ends wherever it has a
+local minimum. Boundaries thus depend on a few nearby lines alone: a block that is pasted at another
+place or into another document is cut the same way, apart from its edges. Chunks with a repeated
 fingerprint are then compared byte for byte, and all but the first of equal ones are removed.
 """
 
@@ -24,7 +24,7 @@ def chunks_of(lines: Column, window: int = 2, radius: int = 1) -> Column:
 
     The rolling hash is a cyclic polynomial over ``window`` lines. A chunk ends at a line whose hash
     is lower than those up to ``radius`` lines away, so chunks average ``2 * radius + 1`` lines and
-    have more than ``radius``, unless the whole document is shorter.
+    have at least two, unless the whole document is shorter: a last line joins the chunk before it.
     """
 
     def rolling(hashes: Column) -> Column:
@@ -43,7 +43,8 @@ def chunks_of(lines: Column, window: int = 2, radius: int = 1) -> Column:
             steps = [step for step in range(-radius, radius + 1) if step]
             return F.when(reduce(and_, (own < F.get(rolled, line + s) for s in steps)), line + 1)
 
-        return F.array_compact(F.transform(rolled, after_line))
+        minima = F.array_compact(F.transform(rolled, after_line))
+        return F.filter(minima, lambda cut: cut <= F.size(rolled) - LEAST_LINES)
 
     rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
     return let(let(rolled, cuts), lambda inner: _between(inner, inner, F.size(lines)))
@@ -62,6 +63,18 @@ def _lines_in(lines: Column, chunk: Column) -> Column:
     return F.slice(lines, chunk["start"] + 1, chunk["stop"] - chunk["start"])
 
 
+def _lines_around(lines: Column, gaps: Column) -> Column:
+    """The lines of ``gaps``, which are ranges of worded lines, with the blank lines beside them."""
+    places = F.transform(lines, lambda line, place: F.when(line.rlike(WORD_PATTERN), place))
+    fenced = F.concat(F.array(F.lit(-1)), F.array_compact(places), F.array(F.size(lines)))
+
+    def widened(places: Column, gap: Column) -> Column:
+        start, stop = places[gap["start"]] + 1, places[gap["stop"] + 1]
+        return F.slice(lines, start + 1, stop - start)
+
+    return let(fenced, lambda places: F.flatten(F.transform(gaps, lambda g: widened(places, g))))
+
+
 def remove_repeated_chunks(
     docs: DataFrame,
     *,
@@ -74,7 +87,8 @@ def remove_repeated_chunks(
 
     Each row stays, with its remaining lines as its text and with ``n_lines`` (before),
     ``n_removed_lines`` and ``n_removed_chunks``. ``window`` and ``radius`` are those of
-    :func:`chunks_of`. A chunk counts only if two of its lines hold a word.
+    :func:`chunks_of`. Only lines with a word are chunked and compared. A blank line goes if the
+    worded lines next to it go, so a copy of a text with two or more worded lines comes out empty.
 
     Among equal chunks the one with the lowest id, null first, and then the lowest position stays.
     Rows equal in id and text are one document and get one result. A null text stays null with no
@@ -84,11 +98,11 @@ def remove_repeated_chunks(
         raise ValueError("window must be from 1 to 64 and radius at least 1")
     corpus = Corpus(docs, id_column, text_column)
     split = F.split("text", "\n")
+    worded = F.filter(split, lambda line: line.rlike(WORD_PATTERN))
 
     def fingerprinted(lines: Column) -> Column:
         def fingerprint(own: Column) -> Column:
-            worded = F.size(F.filter(own, lambda line: line.rlike(WORD_PATTERN)))
-            return F.when(worded >= LEAST_LINES, F.xxhash64(own))
+            return F.when(F.size(own) >= LEAST_LINES, F.xxhash64(own))
 
         return F.transform(
             chunks_of(lines, window, radius),
@@ -105,10 +119,11 @@ def remove_repeated_chunks(
         )
 
     def remaining(lines: Column) -> Column:
-        gaps = _between(F.col("starts"), F.col("stops"), F.size(lines))
-        return F.array_join(F.flatten(F.transform(gaps, lambda gap: _lines_in(lines, gap))), "\n")
+        size = F.size(F.filter(lines, lambda line: line.rlike(WORD_PATTERN)))
+        gaps = _between(F.col("starts"), F.col("stops"), size)
+        return _lines_around(lines, F.filter(gaps, lambda gap: gap["start"] < gap["stop"]))
 
-    chunks = corpus.rows.select("doc", F.inline(let(split, fingerprinted)))
+    chunks = corpus.rows.select("doc", F.inline(let(worded, fingerprinted)))
     chunks = stored(chunks.where("fingerprint IS NOT NULL"), "line-chunks")
     repeated = chunks.groupBy("fingerprint").count().where("count > 1")
     suspects = (
@@ -117,9 +132,10 @@ def remove_repeated_chunks(
         .agg(F.collect_set(F.struct("start", "stop")).alias("suspects"))
     )
     marked = corpus.rows.join(suspects, "doc", "left")
+    contents = F.when(F.size("suspects") > 0, let(worded, suspect_contents))
     # Only the first of each group of equal chunks is reported back, so no join has a hot key.
     firsts = (
-        marked.select("doc", F.inline(F.when(F.size("suspects") > 0, let(split, suspect_contents))))
+        marked.select("doc", F.inline(contents))
         .groupBy("content")
         .agg(F.min(F.struct("doc", "chunk")).alias("first"))
         .groupBy(F.col("first.doc").alias("doc"))
@@ -132,15 +148,15 @@ def remove_repeated_chunks(
     judged = marked.join(firsts, "doc", "left").withColumns(
         {name: F.sort_array(F.coalesce(bounds, F.array())) for name, bounds in removed.items()}
     )
-    lengths = F.zip_with("starts", "stops", lambda start, stop: stop - start)
-    removed_lines = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+    judged = judged.withColumn("kept", F.when(F.size("starts") > 0, let(split, remaining)))
+    n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0))
     counts = {
-        "n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)),
-        "n_removed_lines": removed_lines,
+        "n_lines": n_lines,
+        "n_removed_lines": F.coalesce(n_lines - F.array_size("kept"), F.lit(0)),
         "n_removed_chunks": F.size("starts"),
     }
     cleaned = judged.withColumns(
         {name: count.cast("bigint") for name, count in counts.items()}
-        | {"text": F.when(F.size("starts") > 0, let(split, remaining)).otherwise(F.col("text"))}
+        | {"text": F.coalesce(F.array_join("kept", "\n"), "text")}
     )
     return corpus.restore(cleaned, *counts)

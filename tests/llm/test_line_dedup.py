@@ -11,19 +11,32 @@ def plain_chunks(lines):
     hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
     rotated = [0, *((value << 1 | value >> 63) % 2**64 for value in hashes)]
     rolled = [(own ^ earlier ^ 2**63) for own, earlier in zip(hashes, rotated)]
-    cuts = [n + 1 for n in range(1, len(lines) - 1) if rolled[n - 1] > rolled[n] < rolled[n + 1]]
+    cuts = [n + 1 for n in range(1, len(lines) - 2) if rolled[n - 1] > rolled[n] < rolled[n + 1]]
     return [tuple(lines[start:stop]) for start, stop in zip([0, *cuts], [*cuts, len(lines)])]
 
 
+def without(text, gone):
+    """``text`` without the worded lines numbered in ``gone`` and the blank lines among them."""
+    lines = text.split("\n")
+    gone = gone and {-1, *gone, sum(bool(words(line)) for line in lines)}
+    kept, at = [], 0
+    for line in lines:
+        if not ({at} if words(line) else {at - 1, at}) <= gone:
+            kept.append(line)
+        at += bool(words(line))
+    return "\n".join(kept)
+
+
 def plain_dedup(texts):
     seen, left = set(), {}
     for number, text in sorted(texts.items()):
-        kept = []
-        for chunk in plain_chunks((text or "").split("\n")):
-            if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
-                kept += chunk
+        gone, at = set(), 0
+        for chunk in plain_chunks(list(filter(words, (text or "").split("\n")))):
+            if chunk in seen and len(chunk) >= 2:
+                gone.update(range(at, at + len(chunk)))
             seen.add(chunk)
-        left[number] = text and "\n".join(kept)
+            at += len(chunk)
+        left[number] = text and without(text, gone)
     return left
 
 
@@ -62,6 +75,17 @@ def test_a_shifted_block_goes_but_single_lines_stay(spark):
     assert all(rows[n].text == texts[n] for n in (0, *range(6, 12)))
 
 
+def test_exact_copies_come_out_empty_with_or_without_blank_lines(spark):
+    texts = [
+        edge + gap.join(f"line {n} of {size} in layout {layout}" for n in range(size)) + edge
+        for layout, (gap, edge) in enumerate([("\n", ""), ("\n\n", ""), ("\n \n\r\n", "\n\n")])
+        for size in range(2, 30)
+    ]
+    rows = by_id(remove_repeated_chunks(documents(spark, enumerate(texts * 2))))
+    assert [rows[n].text for n in sorted(rows)] == texts + [""] * len(texts)
+    assert all(row.n_removed_lines == (0 if row.text else row.n_lines) for row in rows.values())
+
+
 def test_copies_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     rows = [*((n, "a\nb") for n in (1, 1, *range(5, 900))), (None, "c\nd"), (2, "c\nd")]
     docs = with_clashes(documents(spark, rows), "doc", "suspects", "removed", "n_lines")
