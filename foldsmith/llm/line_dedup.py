@@ -25,6 +25,7 @@ def chunks_of(lines: Column, window: int = 2, radius: int = 1) -> Column:
     The rolling hash is a cyclic polynomial over ``window`` lines. A chunk ends at a line whose hash
     is lower than those up to ``radius`` lines away, so chunks average ``2 * radius + 1`` lines and
     have at least two, unless the whole document is shorter: a last line joins the chunk before it.
+    A stretch of equal hashes has no such line, and is cut at that average length from its start.
     """
 
     def rolling(hashes: Column) -> Column:
@@ -44,12 +45,23 @@ def chunks_of(lines: Column, window: int = 2, radius: int = 1) -> Column:
             return F.when(reduce(and_, (own < F.get(rolled, line + s) for s in steps)), line + 1)
 
         minima = F.array_compact(F.transform(rolled, after_line))
-        return F.filter(minima, lambda cut: cut <= F.size(rolled) - LEAST_LINES)
+        both = F.sort_array(F.concat(minima, _cuts_in_stretches(rolled, 2 * radius + 1)))
+        return F.filter(both, lambda cut: cut <= F.size(rolled) - LEAST_LINES)
 
     rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
     return let(let(rolled, cuts), lambda inner: _between(inner, inner, F.size(lines)))
 
 
+def _cuts_in_stretches(values: Column, step: int) -> Column:
+    """Every ``step``-th position inside each stretch of equal ``values``."""
+    changes = F.transform(values, lambda own, at: F.when(own != F.get(values, at - 1), at))
+    stretches = let(F.array_compact(changes), lambda inner: _between(inner, inner, F.size(values)))
+    long = F.filter(stretches, lambda own: own["stop"] - own["start"] > step)
+    return F.flatten(
+        F.transform(long, lambda own: F.sequence(own["start"] + step, own["stop"] - 1, F.lit(step)))
+    )
+
+
 def _between(stops: Column, starts: Column, size: Column) -> Column:
     """The ranges from 0 to ``size`` that pause at each of ``stops`` and resume at ``starts``."""
     return F.zip_with(

@@ -12,6 +12,13 @@ def plain_chunks(lines):
     rotated = [0, *((value << 1 | value >> 63) % 2**64 for value in hashes)]
     rolled = [(own ^ earlier ^ 2**63) for own, earlier in zip(hashes, rotated)]
     cuts = [n + 1 for n in range(1, len(lines) - 2) if rolled[n - 1] > rolled[n] < rolled[n + 1]]
+    start = 0
+    for n in range(1, len(lines) - 1):
+        if rolled[n] != rolled[n - 1]:
+            start = n
+        elif (n - start) % 3 == 0:
+            cuts.append(n)
+    cuts.sort()
     return [tuple(lines[start:stop]) for start, stop in zip([0, *cuts], [*cuts, len(lines)])]
 
 
@@ -86,6 +93,13 @@ def test_exact_copies_come_out_empty_with_or_without_blank_lines(spark):
     assert all(row.n_removed_lines == (0 if row.text else row.n_lines) for row in rows.values())
 
 
+def test_a_run_of_equal_lines_shrinks_however_long_it_is(spark):
+    texts = {size: "\n".join([f"one of {size}"] * size) for size in (10, 181, 30_001)}
+    rows = by_id(remove_repeated_chunks(documents(spark, texts.items())))
+    # The chunk that leads into the run stays, and so does the first one inside it.
+    assert all(rows[size].text.split("\n") == [f"one of {size}"] * 7 for size in texts)
+
+
 def test_copies_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     rows = [*((n, "a\nb") for n in (1, 1, *range(5, 900))), (None, "c\nd"), (2, "c\nd")]
     docs = with_clashes(documents(spark, rows), "doc", "suspects", "removed", "n_lines")
