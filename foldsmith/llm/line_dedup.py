@@ -4,6 +4,10 @@ A rolling hash runs over the hashes of a document's worded lines, and a chunk en
 local minimum. Boundaries thus depend on a few nearby lines alone: a block that is pasted at another
 place or into another document is cut the same way, apart from its edges. Chunks with a repeated
 fingerprint are then compared byte for byte, and all but the first of equal ones are removed.
+
+Short blocks and the edges of long ones are cut differently from place to place. So a pair of
+neighbouring lines that occurs in unequal chunks is compared as a chunk of its own. No repeated
+block is missed that way, and the bulk of a long one is still compared only once, chunk by chunk.
 """
 
 from __future__ import annotations
@@ -75,6 +79,45 @@ def _lines_in(lines: Column, chunk: Column) -> Column:
     return F.slice(lines, chunk["start"] + 1, chunk["stop"] - chunk["start"])
 
 
+def _packed(start: Column, stop: Column) -> Column:
+    """A range as one number that sorts by its start. Sets of structs take quadratic time."""
+    return F.shiftleft(start.cast("bigint"), 32) + stop
+
+
+def _unpacked(span: Column) -> Column:
+    start, stop = F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF)
+    return F.struct(start.cast("int").alias("start"), stop.cast("int").alias("stop"))
+
+
+def _candidates(hashes: Column, chunks: Column, doc: Column) -> Column:
+    """The ``span``, ``fingerprint`` and ``setting`` of each chunk and each pair of lines.
+
+    Only a fingerprint with several settings needs comparing. A chunk's setting is its place in the
+    corpus. A pair's is its place in the one or two chunks that hold it: where these are equal
+    throughout, the later pairs go with their chunks.
+    """
+
+    def candidate(start: Column, stop: Column, fingerprint: Column, *setting: Column) -> Column:
+        return F.struct(
+            _packed(start, stop).alias("span"),
+            fingerprint.alias("fingerprint"),
+            F.xxhash64(*setting).alias("setting"),
+        )
+
+    def starting_in(chunk: Column, number: Column) -> Column:
+        start, stop, own = chunk["start"], chunk["stop"], chunk["fingerprint"]
+
+        def pair(line: Column) -> Column:
+            following = F.when(line == stop - 1, F.get(chunks, number + 1)["fingerprint"])
+            fingerprint = F.xxhash64(F.lit("pair"), hashes[line], hashes[line + 1])
+            return candidate(line, line + 2, fingerprint, own, line - start, following)
+
+        pairs = F.transform(F.sequence(start, F.least(stop - 1, F.size(hashes) - 2)), pair)
+        return F.concat(F.array(candidate(start, stop, own, doc, start)), pairs)
+
+    return F.flatten(F.transform(chunks, starting_in))
+
+
 def _lines_around(lines: Column, gaps: Column) -> Column:
     """The lines of ``gaps``, which are ranges of worded lines, with the blank lines beside them."""
     places = F.transform(lines, lambda line, place: F.when(line.rlike(WORD_PATTERN), place))
@@ -95,14 +138,16 @@ def remove_repeated_chunks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Remove every multi-line chunk that equals an earlier one anywhere in the corpus.
+    """Remove every run of two or more lines that equals an earlier one anywhere in the corpus.
 
     Each row stays, with its remaining lines as its text and with ``n_lines`` (before),
-    ``n_removed_lines`` and ``n_removed_chunks``. ``window`` and ``radius`` are those of
-    :func:`chunks_of`. Only lines with a word are chunked and compared. A blank line goes if the
-    worded lines next to it go, so a copy of a text with two or more worded lines comes out empty.
+    ``n_removed_lines`` and ``n_removed_chunks``, which includes pairs compared on their own.
+    ``window`` and ``radius`` are those of :func:`chunks_of`; they change the work, not the texts.
+    Only lines with a word are chunked and compared. A blank line goes if the worded lines next to
+    it go, so a copy of a text with two or more worded lines comes out empty.
 
-    Among equal chunks the one with the lowest id, null first, and then the lowest position stays.
+    Earlier means a lower id, null first, and then a lower position. The first of equal worded lines
+    always stays. Runs may overlap, so three or more equal lines in a row shrink to one.
     Rows equal in id and text are one document and get one result. A null text stays null with no
     lines, an empty text is one line, and long texts are chunked whole. No rows give no rows.
     """
@@ -113,35 +158,37 @@ def remove_repeated_chunks(
     worded = F.filter(split, lambda line: line.rlike(WORD_PATTERN))
 
     def fingerprinted(lines: Column) -> Column:
-        def fingerprint(own: Column) -> Column:
-            return F.when(F.size(own) >= LEAST_LINES, F.xxhash64(own))
+        def candidates(hashes: Column) -> Column:
+            chunks = F.transform(
+                chunks_of(lines, window, radius),
+                lambda chunk: chunk.withField("fingerprint", F.xxhash64(_lines_in(hashes, chunk))),
+            )
+            return let(chunks, lambda own: _candidates(hashes, own, F.col("doc")))
 
-        return F.transform(
-            chunks_of(lines, window, radius),
-            lambda chunk: chunk.withField("fingerprint", let(_lines_in(lines, chunk), fingerprint)),
-        )
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        return F.when(F.size(lines) >= LEAST_LINES, let(hashes, candidates))
 
     def suspect_contents(lines: Column) -> Column:
-        return F.transform(
-            "suspects",
-            lambda chunk: F.struct(
-                chunk.alias("chunk"),
-                F.array_join(_lines_in(lines, chunk), "\n").cast("binary").alias("content"),
-            ),
-        )
+        def with_content(span: Column) -> Column:
+            content = F.array_join(_lines_in(lines, _unpacked(span)), "\n").cast("binary")
+            return F.struct(span.alias("chunk"), content.alias("content"))
+
+        return F.transform("suspects", with_content)
 
     def remaining(lines: Column) -> Column:
         size = F.size(F.filter(lines, lambda line: line.rlike(WORD_PATTERN)))
-        gaps = _between(F.col("starts"), F.col("stops"), size)
+        # With both ends sorted on their own, overlapping ranges leave gaps of no or negative size.
+        gaps = _between(F.sort_array("removed.start"), F.sort_array("removed.stop"), size)
         return _lines_around(lines, F.filter(gaps, lambda gap: gap["start"] < gap["stop"]))
 
     chunks = corpus.rows.select("doc", F.inline(let(worded, fingerprinted)))
-    chunks = stored(chunks.where("fingerprint IS NOT NULL"), "line-chunks")
-    repeated = chunks.groupBy("fingerprint").count().where("count > 1")
+    chunks = stored(chunks, "line-chunks")
+    several = (F.min("setting") < F.max("setting")).alias("several")
+    repeated = chunks.groupBy("fingerprint").agg(several).where("several")
     suspects = (
         join_groups(chunks, repeated, "fingerprint", "left_semi")
         .groupBy("doc")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("suspects"))
+        .agg(F.collect_set("span").alias("suspects"))
     )
     marked = corpus.rows.join(suspects, "doc", "left")
     contents = F.when(F.size("suspects") > 0, let(worded, suspect_contents))
@@ -153,19 +200,14 @@ def remove_repeated_chunks(
         .groupBy(F.col("first.doc").alias("doc"))
         .agg(F.collect_list("first.chunk").alias("firsts"))
     )
-    removed = {
-        f"{side}s": F.array_except(f"suspects.{side}", F.coalesce(f"firsts.{side}", F.array()))
-        for side in ("start", "stop")
-    }
-    judged = marked.join(firsts, "doc", "left").withColumns(
-        {name: F.sort_array(F.coalesce(bounds, F.array())) for name, bounds in removed.items()}
-    )
-    judged = judged.withColumn("kept", F.when(F.size("starts") > 0, let(split, remaining)))
+    later = F.array_except(*(F.coalesce(spans, F.array()) for spans in ("suspects", "firsts")))
+    judged = marked.join(firsts, "doc", "left").withColumn("removed", F.transform(later, _unpacked))
+    judged = judged.withColumn("kept", F.when(F.size("removed") > 0, let(split, remaining)))
     n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0))
     counts = {
         "n_lines": n_lines,
         "n_removed_lines": F.coalesce(n_lines - F.array_size("kept"), F.lit(0)),
-        "n_removed_chunks": F.size("starts"),
+        "n_removed_chunks": F.size("removed"),
     }
     cleaned = judged.withColumns(
         {name: count.cast("bigint") for name, count in counts.items()}

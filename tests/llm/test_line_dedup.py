@@ -1,5 +1,6 @@
+from itertools import pairwise
+
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from foldsmith.llm import jobs, line_dedup
 from foldsmith.llm.line_dedup import remove_repeated_chunks
@@ -7,21 +8,6 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes,
 from tests.support import plan_of
 
 
-def plain_chunks(lines):
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-    rotated = [0, *((value << 1 | value >> 63) % 2**64 for value in hashes)]
-    rolled = [(own ^ earlier ^ 2**63) for own, earlier in zip(hashes, rotated)]
-    cuts = [n + 1 for n in range(1, len(lines) - 2) if rolled[n - 1] > rolled[n] < rolled[n + 1]]
-    start = 0
-    for n in range(1, len(lines) - 1):
-        if rolled[n] != rolled[n - 1]:
-            start = n
-        elif (n - start) % 3 == 0:
-            cuts.append(n)
-    cuts.sort()
-    return [tuple(lines[start:stop]) for start, stop in zip([0, *cuts], [*cuts, len(lines)])]
-
-
 def without(text, gone):
     """``text`` without the worded lines numbered in ``gone`` and the blank lines among them."""
     lines = text.split("\n")
@@ -37,12 +23,11 @@ def without(text, gone):
 def plain_dedup(texts):
     seen, left = set(), {}
     for number, text in sorted(texts.items()):
-        gone, at = set(), 0
-        for chunk in plain_chunks(list(filter(words, (text or "").split("\n")))):
-            if chunk in seen and len(chunk) >= 2:
-                gone.update(range(at, at + len(chunk)))
-            seen.add(chunk)
-            at += len(chunk)
+        gone = set()
+        for at, pair in enumerate(pairwise(filter(words, (text or "").split("\n")))):
+            if pair in seen:
+                gone |= {at, at + 1}
+            seen.add(pair)
         left[number] = text and without(text, gone)
     return left
 
@@ -96,8 +81,23 @@ def test_exact_copies_come_out_empty_with_or_without_blank_lines(spark):
 def test_a_run_of_equal_lines_shrinks_however_long_it_is(spark):
     texts = {size: "\n".join([f"one of {size}"] * size) for size in (10, 181, 30_001)}
     rows = by_id(remove_repeated_chunks(documents(spark, texts.items())))
-    # The chunk that leads into the run stays, and so does the first one inside it.
-    assert all(rows[size].text.split("\n") == [f"one of {size}"] * 7 for size in texts)
+    assert all(rows[size].text == f"one of {size}" for size in texts)
+    cut = documents(spark, texts.items()).select(line_dedup.chunks_of(F.split("text", "\n")))
+    assert {stop - start for (chunks,) in cut.collect() for start, stop in chunks} == {3, 4}
+
+
+def test_short_blocks_go_from_every_later_place_whatever_surrounds_them(spark):
+    texts, expected = [], []
+    for size in range(2, 9):
+        block = [f"line {n} of block {size}" for n in range(size)]
+        for copy in range(100):
+            own = [f"own {size} {copy} {n}" for n in range(8)]
+            texts.append("\n".join(own[: copy % 9] + block + own[copy % 9 :]))
+            expected.append("\n".join(own) if copy else texts[-1])
+    # These copies make the surroundings of some blocks repeated lines too.
+    copies = texts[::3]
+    rows = by_id(remove_repeated_chunks(documents(spark, enumerate(texts + copies))))
+    assert [rows[n].text for n in sorted(rows)] == expected + [""] * len(copies)
 
 
 def test_copies_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
