@@ -5,8 +5,10 @@ from numpy.testing import assert_allclose, assert_array_equal
 from foldsmith.functions.activations import ACTIVATIONS, dense_scores
 from foldsmith.functions.matrices import softmax
 from foldsmith.jobs import learners
-from foldsmith.learning.kernel import Kernel, LandmarkFeatures
+from foldsmith.learning.blocks import Block
+from foldsmith.learning.kernel import Kernel, KernelSVC, LandmarkFeatures
 from foldsmith.learning.networks import AdamNetwork, SgdNetwork
+from foldsmith.learning.table import BlockTable
 from tests import brute_force as brute
 
 
@@ -38,6 +40,21 @@ def test_pairwise_votes_under_every_kernel(spark, data_dir):
         assert accuracy(result[result.kernel == kernel]) >= least
 
 
+def test_nearly_separable_classes_are_fitted_within_the_tolerance():
+    ids = np.arange(4000)
+    signs = 2 * (ids % 2) - 1
+    x = np.random.default_rng(0).normal(size=(len(ids), 4)) + 1.5 * signs[:, None]
+    table = BlockTable(Block.of(ids, x, ids % 2, ids[:, None]), (0, 1))
+
+    def objective(learner):
+        (model,) = learner.fit_all(table, [(learner, table.whole())])
+        assert model.converged
+        hinge = np.maximum(1 - signs * model.margins(x)[:, 0], 0)
+        return np.sum(model.weights**2) / 2 + hinge.sum()
+
+    assert objective(KernelSVC()) <= 1.001 * objective(KernelSVC(tolerance=1e-7, loss_floor=0))
+
+
 def test_nu_sets_the_share_inside_the_margin_unless_it_is_infeasible(spark, data_dir):
     result = learners.nu_svc(spark, data_dir).toPandas().set_index("params")
     fitted, refused = result.loc["n=0.5"], result.loc["n=0.9"]
