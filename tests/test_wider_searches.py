@@ -179,3 +179,21 @@ def test_a_dataset_scores_alike_inside_one_task_and_as_a_table(spark, monkeypatc
     as_table = collection_benchmark.benchmark_collection(prepared, datasets, learners, folds=3)
     assert in_task.count() == 15
     assert_same_rows(as_table, in_task)
+
+
+def test_each_learner_and_fold_of_a_small_dataset_is_fitted_on_its_own(spark, monkeypatch):
+    groups, validate = spark.sparkContext.accumulator(0), collection_benchmark._validate_in_task
+
+    def counted(*arguments):
+        groups.add(1)
+        return validate(*arguments)
+
+    monkeypatch.setattr(collection_benchmark, "_validate_in_task", counted)
+    rows = [("a.csv", number, [float(number), number % 2.0]) for number in range(6)]
+    prepared = local_frame(spark, rows, "file_name string, line_no bigint, cells array<double>")
+    schema = "file_name string, n_rows bigint, n_features int, label_at int"
+    datasets = local_frame(spark, [("a.csv", 6, 1, 1)], schema)
+    learners = [fs.LogisticRegression(), fs.GaussianNaiveBayes()]
+    scores = collection_benchmark.benchmark_collection(prepared, datasets, learners, folds=4)
+    # With three rows per class the fourth fold is empty and gets no score.
+    assert (groups.value, scores.count()) == (8, 6)
