@@ -12,19 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.llm import bpe, quality
+from foldsmith.llm.best_fit import BestFitPacker
 from foldsmith.llm.frames import stored, words_of
 from foldsmith.llm.html_text import extract_main_text
+from foldsmith.llm.infilling import FillInMiddle
 from foldsmith.llm.language_model import LanguageModel
 from foldsmith.llm.line_dedup import remove_repeated_chunks
 from foldsmith.llm.near_dedup import NearDuplicates
 from foldsmith.llm.neighbours import TreeIndex
 from foldsmith.llm.packing import HarmonicPacker
 from foldsmith.llm.substring_dedup import remove_repeated_passages
+from foldsmith.llm.tokenizing import TokenizerFile
 from foldsmith.llm.url_filter import ALLOW, BLOCK, HostRule, judge_urls, mine_rules
 from foldsmith.session import spread
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 BASE_RULES = ("n_words", "repeated_word_share")
 HOST_RULES = (
@@ -33,6 +37,27 @@ HOST_RULES = (
     HostRule(BLOCK, "example.com", "/de/"),
     HostRule(ALLOW, "org", "/fr/"),
 )
+# What :func:`infilling_examples` returns, as SQL for DuckDB.
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS t, length(t) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN n = 0 OR regexp_matches(t, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || t[:a] AS p, '<M>' || t[a + 1:b] AS m, '<S>' || t[b + 1:] AS s
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars,
+    if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN t WHEN 'psm' THEN p || s || m ELSE s || p || m END)
+        AS output_sha256,
+    sha256(t) AS restored_sha256
+FROM cut
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -134,14 +159,32 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     vocabulary = bpe.Vocabulary.from_tokenizer_file(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
-    placed = HarmonicPacker().pack(
-        _texts(spark, data_dir),
-        vocabulary,
-        per_piece=lambda pieces: pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"),
-    )
+    placed = HarmonicPacker().pack(_texts(spark, data_dir), vocabulary, per_piece=_with_checksums)
     return placed.select(*PIECE_COLUMNS, "size_class")
 
 
+def best_fit_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each document lies in as few sequences as best fit finds, cut only if it is too long."""
+    tokenizer = TokenizerFile.read(tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir))
+    packing = BestFitPacker().pack(_texts(spark, data_dir), tokenizer, per_piece=_with_checksums)
+    return packing.pieces
+
+
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of its output and way back."""
+    infilling = FillInMiddle()
+    examples = infilling.transform(_texts(spark, data_dir)).drop("text", "pieces")
+    return infilling.restore(examples).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = spread(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
