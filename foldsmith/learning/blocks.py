@@ -1,13 +1,16 @@
 """Dealing a labelled table to folds and packing it into blocks, ready for many passes.
 
 A block is one DataFrame row that holds a few thousand examples as binary matrices, which tasks read
-without any conversion. A seeded hash of its key decides a row's block and its place there, so
-blocks are random subsets that are the same on any cluster and under any Spark settings.
+without any conversion. The rows' shuffled order is cut into stretches of ``BLOCK_ROWS`` and a
+remainder, so blocks have one size for tables of all sizes. A seeded hash of its key decides a row's
+place, so they are random subsets that are the same on any cluster and under any Spark settings.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -15,17 +18,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.matrices import scramble, to_matrix
-from foldsmith.operators.folds import Shuffle, digest_bits
+from foldsmith.operators.folds import SLICES_PER_PARTITION, Shuffle, digest_slice
 from foldsmith.operators.preparation import class_counts
-from foldsmith.operators.ranking import SIZE, SLICE, slice_offsets, slice_sizes
-from foldsmith.session import checkpointed
+from foldsmith.operators.ranking import slice_offsets
+from foldsmith.session import checkpointed, shuffle_partitions
 
-# Blocks hold between half of this many rows and all of it, on average.
-BLOCK_ROWS = 8192
+# All blocks but the last hold this many rows, give or take the chance of a hash.
+BLOCK_ROWS = 6144
 PARTITION_BYTES = 64 << 20
 BROADCAST_OFFSETS = 1 << 20
 
@@ -33,7 +36,8 @@ BROADCAST_OFFSETS = 1 << 20
 class Block(NamedTuple):
     """A batch of examples, with their shuffled position in each repetition.
 
-    ``carried`` has one column for each set of row weights that is kept with the table.
+    ``carried`` has one column for each set of row weights that is kept with the table, and ``kept``
+    has the training features of some sides, by the name that they are ``kept_as``.
     """
 
     ids: np.ndarray
@@ -41,17 +45,18 @@ class Block(NamedTuple):
     y: np.ndarray
     positions: np.ndarray
     carried: np.ndarray
+    kept: dict[str, np.ndarray]
 
     @classmethod
     def of(cls, ids: np.ndarray, x: np.ndarray, y: np.ndarray, positions: np.ndarray) -> Block:
         """These examples, in an order that follows from their ids."""
         order = np.argsort(scramble(ids, 0))
-        return cls(ids[order], x[order], y[order], positions[order], np.empty((len(ids), 0)))
+        return cls(ids[order], x[order], y[order], positions[order], np.empty((len(ids), 0)), {})
 
     @classmethod
     def unpacked(cls, fields: Iterable[bytes | pa.Buffer], regression: bool) -> Block:
         """The block as views of one row of the table."""
-        ids, x, y, positions, carried = fields
+        ids, x, y, positions, carried, kept = fields
         ids = np.frombuffer(ids, np.int64)
         return cls(
             ids,
@@ -59,11 +64,13 @@ class Block(NamedTuple):
             np.frombuffer(y, float if regression else np.int64),
             np.frombuffer(positions, np.int64).reshape(len(ids), -1),
             np.frombuffer(carried).reshape(len(ids), -1),
+            pickle.loads(kept),
         )
 
     def packed(self) -> pa.RecordBatch:
         """The block as one row of the table."""
-        return pa.RecordBatch.from_pydict({n: [a.tobytes()] for n, a in self._asdict().items()})
+        fields = [*(array.tobytes() for array in self[:-1]), pickle.dumps(self.kept)]
+        return pa.record_batch([[field] for field in fields], list(self._fields))
 
 
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in Block._fields)
@@ -81,6 +88,11 @@ class Blocks(NamedTuple):
     totals: np.ndarray
 
 
+def blocks_filled_by(rows: int | Column) -> float | Column:
+    """How many blocks this many rows fill, the remainder included as a fraction."""
+    return rows / BLOCK_ROWS
+
+
 def build_blocks(
     rows: DataFrame,
     keys: DataFrame,
@@ -90,41 +102,40 @@ def build_blocks(
     seed: int,
     classes: Sequence | None,
 ) -> Blocks:
-    """Pack ``rows`` of ``row_id``, ``label`` and ``features``, in two scans and one wide shuffle.
+    """Pack ``rows`` of ``row_id``, ``label`` and ``features``, in one wide scan and shuffle.
 
-    ``keys`` is the same rows without features, which may be cheaper to read. ``classes`` declares
-    labels in addition to those found; ``None`` means that the label is a regression target. Without
-    ``repetitions`` the rows aren't dealt to folds.
+    ``keys`` is the same rows without features, which are read twice to count them. ``classes``
+    declares labels in addition to those found; ``None`` means that the label is a regression
+    target. Without ``repetitions`` the rows aren't dealt to folds.
     """
     strata = [] if classes is None else ["label"]
-    counting = Shuffle(keys, strata, repetitions=max(repetitions, 1), seed=seed)
-    sizes = checkpointed(counting.sizes())
-    once = sizes.where("rep = 1")
     if classes is None:
-        totals = [once.agg(F.sum(SIZE)).first()[0] or 0]
+        totals = [keys.count()]
     else:
-        counts = dict.fromkeys(classes, 0) | class_counts(once, "label", F.col(SIZE))
+        counts = dict.fromkeys(classes, 0) | class_counts(keys, "label")
         classes = tuple(sorted(counts))
         totals = [counts[value] for value in classes]
 
-    block_bits = (max(sum(totals) - 1, 0) // BLOCK_ROWS).bit_length()
-    block = F.expr(digest_bits(seed, "1", "row_id", block_bits))
+    spark, filled = rows.sparkSession, blocks_filled_by(max(sum(totals), 1))
+    block = digest_slice(seed, "1", "row_id", filled)
     table_bytes = 8 * sum(totals) * (width + repetitions + 2)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = min(max(table_bytes // PARTITION_BYTES + 1, cores), 2**block_bits)
-
-    # Slices no finer than blocks let the shuffle that numbers the rows also gather the blocks.
-    slice_bits = min(counting.slice_bits, block_bits)
-    coarse = sizes.withColumn(SLICE, F.shiftright(SLICE, counting.slice_bits - slice_bits))
-    offsets = slice_offsets(slice_sizes(coarse, counting.groups, F.col(SIZE)), counting.groups)
-    few_offsets = 2**slice_bits * len(totals) * repetitions <= BROADCAST_OFFSETS
+    cores = spark.sparkContext.defaultParallelism
+    partitions = min(max(table_bytes // PARTITION_BYTES + 1, cores), math.ceil(filled))
+
+    # Slices of whole blocks let the shuffle that numbers the rows also gather the blocks. Their
+    # number of blocks is a power of two, by which a division is exact.
+    wanted_slices = SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slices = filled / 2 ** int(filled / wanted_slices / 2).bit_length()
+    counting = Shuffle(keys, strata, repetitions=max(repetitions, 1), seed=seed, slices=slices)
+    offsets = slice_offsets(counting.sizes(), counting.groups)
+    few_offsets = slices * len(totals) * repetitions <= BROADCAST_OFFSETS
     if few_offsets:
         offsets = F.broadcast(offsets)
     rows = rows.withColumn("block", block)
-    shuffle = Shuffle(rows, strata, repetitions=repetitions, seed=seed, slice_bits=slice_bits)
+    shuffle = Shuffle(rows, strata, repetitions=repetitions, seed=seed, slices=slices)
     if repetitions == 0:
         dealt = rows.repartitionById(partitions, "block").selectExpr("*", "array(0L) AS positions")
-    elif few_offsets and repetitions == 1 and partitions <= 2**slice_bits:
+    elif few_offsets and repetitions == 1 and partitions <= math.ceil(slices):
         dealt = shuffle.positions(offsets, partitions).withColumn("positions", F.array("position"))
     else:
         dealt = _joined_back(rows, shuffle.positions(offsets), repetitions, partitions)

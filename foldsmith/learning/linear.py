@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -23,11 +24,12 @@ from foldsmith.learning.losses import (
     Loss,
     MarginLoss,
 )
-from foldsmith.learning.newton import MAX_PASSES, Problem, Solution, minimise
+from foldsmith.learning.newton import MAX_PASSES, Problem, Solution, solutions
 from foldsmith.learning.options import Option
+from foldsmith.learning.passes import Work, complete, then
 from foldsmith.learning.sides import Side
 from foldsmith.learning.stage import Classifier
-from foldsmith.learning.table import FoldedTable
+from foldsmith.learning.table import TrainingTable
 
 
 @dataclass(frozen=True)
@@ -102,26 +104,28 @@ class LinearLearner(Classifier):
             max_passes=self.max_passes,
         )
 
-    def _model(self, side: Side, solutions: Sequence[Solution]) -> LinearModel:
+    def _model(self, side: Side, solved: Sequence[Solution]) -> LinearModel:
         labels = self._labels(side)
-        parameters = np.concatenate([s.parameters for s in solutions]).reshape(len(labels), -1)
+        parameters = np.concatenate([s.parameters for s in solved]).reshape(len(labels), -1)
         return LinearModel(
             labels,
             weights=parameters[:, :-1],
             intercepts=parameters[:, -1] * self.intercept_scale,
-            objectives=np.resize([s.objective for s in solutions], len(labels)),
+            objectives=np.resize([s.objective for s in solved], len(labels)),
             two_class=self._is_two_class(side),
             logistic=self.loss == LOGISTIC,
-            converged=all(solution.converged for solution in solutions),
+            converged=all(solution.converged for solution in solved),
         )
 
     def _is_two_class(self, side: Side) -> bool:
         return len(side.classes) == 2
 
+    def training(self, side: Side) -> Work[LinearModel]:
+        return then(solutions(self.problems(side)), partial(self._model, side))
+
     @staticmethod
-    def fit_all(table: FoldedTable, jobs: Sequence[tuple[LinearLearner, Side]]) -> list[Model]:
-        solved = minimise(table, [learner.problems(side) for learner, side in jobs])
-        return [learner._model(side, found) for (learner, side), found in zip(jobs, solved)]
+    def fit_all(table: TrainingTable, jobs: Sequence[tuple[LinearLearner, Side]]) -> list[Model]:
+        return complete(table, (learner.training(side) for learner, side in jobs))
 
 
 class LogisticRegression(LinearLearner):

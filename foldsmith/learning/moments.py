@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import ClassVar
 
 import numpy as np
 
 from foldsmith.functions.matrices import divide
 from foldsmith.learning.fitted import Model
+from foldsmith.learning.passes import Work, complete, summed, then
 from foldsmith.learning.sides import Request, Rows, Side
 from foldsmith.learning.stage import Classifier
-from foldsmith.learning.table import FoldedTable
+from foldsmith.learning.table import TrainingTable
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ def _moments(rows: Rows, layout: tuple[int, bool]) -> Moments:
 
 
 def class_moments(
-    table: FoldedTable, sides: Iterable[Side], with_scatter: bool, by_class: bool = True
+    table: TrainingTable, sides: Iterable[Side], with_scatter: bool, by_class: bool = True
 ) -> dict[Side, Moments]:
     """The training moments of every side; without ``by_class``, of all its rows together.
 
@@ -117,7 +118,7 @@ def class_moments(
     they merge the folds that they train on.
     """
 
-    def summed(wanted: Iterable[Side], held_out: bool) -> dict[Side, Moments]:
+    def totals(wanted: Iterable[Side], held_out: bool) -> dict[Side, Moments]:
         requests = []
         for side in dict.fromkeys(wanted):
             classes = len(side.class_rows) if by_class else 1
@@ -129,9 +130,9 @@ def class_moments(
     sides = list(dict.fromkeys(sides))
     plain = [side for side in sides if not (side.maps or side.weighting)]
     parts = {side: table.training_folds(side) for side in plain}
-    folds = summed((fold for own in parts.values() for fold in own), held_out=True)
+    folds = totals((fold for own in parts.values() for fold in own), held_out=True)
     merged = {side: reduce(Moments.__add__, map(folds.get, own)) for side, own in parts.items()}
-    return merged | summed((side for side in sides if side not in parts), held_out=False)
+    return merged | totals((side for side in sides if side not in parts), held_out=False)
 
 
 def _fourth_powers(rows: Rows, standard: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -149,6 +150,15 @@ def _standardisation(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     return np.vstack([moments.mean, pooled.mean]), divide(1, variances)
 
 
+def _with_fourth_powers(side: Side, moments: Moments) -> Work[Moments]:
+    fourth = summed(_fourth_powers, side, _standardisation(moments))
+    return then(fourth, partial(_completed, moments))
+
+
+def _completed(moments: Moments, fourth: np.ndarray) -> Moments:
+    return replace(moments, fourth=fourth)
+
+
 class MomentLearner(Classifier):
     """A learner whose model is a formula of the class moments.
 
@@ -166,12 +176,17 @@ class MomentLearner(Classifier):
         """The model for a training set with these moments."""
         raise NotImplementedError
 
+    def training(self, side: Side) -> Work[Model]:
+        moments = summed(_moments, side, (len(side.class_rows), self.needs_scatter))
+        if self.needs_fourth_powers:
+            moments = then(moments, partial(_with_fourth_powers, side))
+        return then(moments, self.from_moments)
+
     @staticmethod
-    def fit_all(table: FoldedTable, jobs: Sequence[tuple[MomentLearner, Side]]) -> list[Model]:
+    def fit_all(table: TrainingTable, jobs: Sequence[tuple[MomentLearner, Side]]) -> list[Model]:
         with_scatter = any(learner.needs_scatter for learner, _ in jobs)
         moments = class_moments(table, (side for _, side in jobs), with_scatter)
         again = list(dict.fromkeys(side for learner, side in jobs if learner.needs_fourth_powers))
-        requests = [Request(side, _standardisation(moments[side])) for side in again]
-        for side, fourth in zip(again, table.totals(_fourth_powers, requests)):
-            moments[side] = replace(moments[side], fourth=fourth)
+        completed = complete(table, (_with_fourth_powers(side, moments[side]) for side in again))
+        moments.update(zip(again, completed))
         return [learner.from_moments(moments[side]) for learner, side in jobs]

@@ -9,7 +9,7 @@ which lets the penalties apply to unscaled weights.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,8 +24,9 @@ from foldsmith.learning.losses import (
     Probe,
     upper_triangle,
 )
-from foldsmith.learning.sides import Request, Rows, Side
-from foldsmith.learning.table import FoldedTable
+from foldsmith.learning.passes import Work, complete, summed, then, together
+from foldsmith.learning.sides import Rows, Side
+from foldsmith.learning.table import TrainingTable
 
 SMOOTH_TOLERANCE = 1e-10
 SMOOTHING_DECAY = 1 / 3
@@ -110,15 +111,17 @@ class _Descent:
         self.passes = 0
         self.converged = self.narrowing = False
 
-    @property
-    def running(self) -> bool:
-        return not self.converged and self.passes < self.problem.max_passes
-
-    def request(self) -> Request:
-        size = 4 * (len(self.problem.ridge) + 2) ** 2
-        return Request(self.problem.side, (self.problem.loss, self.probe), size)
-
-    def advance(self, measured: Measurement) -> None:
+    def work(self) -> Work[Solution]:
+        """The passes that are left."""
+        problem = self.problem
+        if self.converged or self.passes >= problem.max_passes:
+            if not self.converged:
+                warnings.warn("a fit reached its pass limit before converging", stacklevel=2)
+            return self.best._replace(converged=bool(self.converged))
+        size = 4 * (len(problem.ridge) + 2) ** 2
+        return then(summed(_measure, problem.side, (problem.loss, self.probe), size), self.advance)
+
+    def advance(self, measured: Measurement) -> Work[Solution]:
         """Take the probed step if it gains enough; otherwise probe the best shorter one."""
         self.passes += 1
         origin, step = self.probe.origin, self.probe.step
@@ -132,6 +135,7 @@ class _Descent:
             self.probe = self.probe._replace(step=size * step)
         else:
             self.converged = True
+        return self.work()
 
     def _move_to(self, point: np.ndarray, measured: Measurement) -> None:
         problem = self.problem
@@ -177,13 +181,11 @@ def _measure(rows: Rows, argument: tuple[Loss, Probe]) -> Measurement:
     return loss.measure(rows, probe)
 
 
-def minimise(table: FoldedTable, groups: Sequence[Sequence[Problem]]) -> list[list[Solution]]:
+def solutions(problems: Iterable[Problem]) -> Work[list[Solution]]:
+    """The solution of each problem."""
+    return together(_Descent(problem).work() for problem in problems)
+
+
+def minimise(table: TrainingTable, groups: Sequence[Sequence[Problem]]) -> list[list[Solution]]:
     """Solve all problems in shared passes. The solutions are grouped as the problems were."""
-    descents = [[_Descent(problem) for problem in group] for group in groups]
-    while running := [descent for group in descents for descent in group if descent.running]:
-        measurements = table.totals(_measure, [descent.request() for descent in running])
-        for descent, measured in zip(running, measurements):
-            descent.advance(measured)
-    if unfinished := sum(not descent.converged for group in descents for descent in group):
-        warnings.warn(f"{unfinished} fits reached their pass limit before converging", stacklevel=2)
-    return [[d.best._replace(converged=bool(d.converged)) for d in group] for group in descents]
+    return complete(table, map(solutions, groups))

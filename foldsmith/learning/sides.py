@@ -44,7 +44,8 @@ class Side:
     """One train/test pair: which rows are held out, and how the others are mapped and weighted.
 
     ``class_rows`` counts the training rows per class of the table. ``memo`` keeps summaries of the
-    features, such as bin edges, which stay valid when only the weights change.
+    features, such as bin edges, which stay valid when only the weights change. A table may keep the
+    mapped training features in its blocks, under the name ``kept_as``.
     """
 
     folds: int
@@ -58,6 +59,7 @@ class Side:
     maps: tuple[FeatureMap, ...] = ()
     weighting: Weighting | None = None
     memo: dict = field(default_factory=dict)
+    kept_as: str | None = None
 
     def __getstate__(self) -> dict:
         """Leave the memo behind: tasks don't need it, and other fits may be adding to it."""
@@ -89,10 +91,10 @@ class Side:
             return divide(self.train_rows, len(self.labels) * self.class_rows)
         return np.array([(weighting or {}).get(label, 1.0) for label in self.classes])
 
-    def then(self, feature_map: FeatureMap) -> Side:
+    def then(self, feature_map: FeatureMap, kept_as: str | None = None) -> Side:
         """This side as seen through one more feature stage."""
         names = feature_map.names(self.names)
-        return replace(self, maps=(*self.maps, feature_map), names=names, memo={})
+        return replace(self, maps=(*self.maps, feature_map), names=names, memo={}, kept_as=kept_as)
 
     def weighted(
         self, seed: int, carried: int | None = None, change: Callable | None = None
@@ -122,7 +124,9 @@ class Side:
         if self.weighting and not held_out:
             grid = 2.0 ** max(WEIGHT_SUM_BITS - self.train_rows.bit_length(), LEAST_WEIGHT_BITS)
             weight = np.rint(np.exp(self.log_weights(block, chosen)) * grid) / grid
-        x = apply_maps(self.maps, block.x.take(chosen, axis=0))
+        x = None if held_out else block.kept.get(self.kept_as)
+        if x is None:
+            x = apply_maps(self.maps, block.x.take(chosen, axis=0))
         return Rows(self.ids(block, chosen), x, block.y[chosen], weight)
 
     def ids(self, block: Block, chosen: np.ndarray) -> np.ndarray:

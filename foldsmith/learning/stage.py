@@ -17,6 +17,7 @@ from foldsmith.learning.options import Option
 from foldsmith.session import in_parallel
 
 if TYPE_CHECKING:
+    from foldsmith.learning.passes import Work
     from foldsmith.learning.sides import Side
     from foldsmith.learning.table import TrainingTable
 
@@ -138,6 +139,15 @@ class Learner(Trainable):
 
     importance_by_permutation: ClassVar[bool] = False
 
+    def training(self, side: Side) -> Work:
+        """The fit on one side as a series of sums, by which it can also run as a row of a table."""
+        raise NotImplementedError
+
+    @property
+    def fits_by_sums(self) -> bool:
+        """Whether the learner has a :meth:`training`, as all the built-in ones do."""
+        return type(self).training is not Learner.training
+
 
 class Classifier(Learner):
     """A learner that needs class labels, and so can't take part in a regression search."""

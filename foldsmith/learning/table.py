@@ -15,20 +15,20 @@ import itertools
 import math
 import operator
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.labels import class_at
 from foldsmith.functions.matrices import to_lists
 from foldsmith.functions.names import quoted
 from foldsmith.learning.blocks import BLOCK_SCHEMA, Block, build_blocks
+from foldsmith.learning.passes import Statistic, merged, partial_sums, visits
 from foldsmith.learning.preparation import Preparation
 from foldsmith.learning.sides import Request, Rows, Side, derived_seed
 from foldsmith.learning.stage import SplitData
@@ -43,17 +43,13 @@ CARRIES_PER_CHECKPOINT = 8
 
 _ROW_SCHEMA = "side int, row_id bigint, label double, features array<double>, weight double"
 
-Statistic = Callable[[Rows, Any], Any]
 
-
-class FoldedTable:
-    """Labelled rows that are dealt to folds, and over which learners can add up statistics."""
-
-    spark: SparkSession | None = None
+class FoldPlan:
+    """The train/test pairs of a dataset, which follow from its class totals alone."""
 
     def __init__(
         self,
-        features: Sequence[str],
+        features: Iterable[str],
         classes: tuple | None,
         class_totals: np.ndarray,
         repetitions: int,
@@ -63,15 +59,6 @@ class FoldedTable:
         self._totals, self._repetitions = class_totals, repetitions
         self._sides: dict[tuple[int, int, int], Side] = {}
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self.release()
-
-    def release(self) -> None:
-        """Free the table's cache, if it has one."""
-
     def sides(self, split: SplitData) -> dict[int, Side]:
         """The pairs of ``split`` that have test rows, by ``file_id``."""
         if split.repetitions > self._repetitions:
@@ -98,42 +85,8 @@ class FoldedTable:
         side = Side(*key, self.classes, self._totals - held, held, self.features, seed)
         return self._sides.setdefault(key, side)
 
-    def totals(
-        self, statistic: Statistic, requests: Sequence[Request], held_out: bool = False
-    ) -> list[Any]:
-        """For each request, the sum of ``statistic(rows, argument)`` over all blocks."""
-        raise NotImplementedError
-
-    def carrying(self, sides: Sequence[Side]) -> Self:
-        """A second table, whose blocks keep the row weights of ``sides`` in that order."""
-        raise NotImplementedError
-
-
-class BlockTable(FoldedTable):
-    """A dataset that fills at most one block, inside the task that holds it.
-
-    Learners fit the same models on it as on a :class:`TrainingTable` of the same rows.
-    """
-
-    def __init__(self, block: Block, classes: tuple, seed: int = DEFAULT_SEED):
-        names = map(str, range(block.x.shape[1]))
-        totals = np.bincount(block.y, minlength=len(classes))
-        super().__init__(list(names), classes, totals, block.positions.shape[1], seed)
-        self.block = block
-
-    def totals(
-        self, statistic: Statistic, requests: Sequence[Request], held_out: bool = False
-    ) -> list[Any]:
-        sums = _summed(statistic, _visits([self.block], requests, held_out))
-        return [sums.get(slot) for slot in range(len(requests))]
-
-    def carrying(self, sides: Sequence[Side]) -> Self:
-        table = copy.copy(self)
-        table.block = _with_weights(self.block, sides)
-        return table
-
 
-class TrainingTable(FoldedTable):
+class TrainingTable(FoldPlan):
     """A labelled table, dealt to folds and cached for many passes.
 
     ``key`` must name a unique integer column. ``classes`` declares labels in addition to those
@@ -182,28 +135,43 @@ class TrainingTable(FoldedTable):
         # results follows the size of the cluster rather than that of the data.
         slots = max(self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
         self.tasks = min(blocks.partitions, TASKS_PER_SLOT * slots)
-        self._carries = 0
+        self._rewrites = 0
         self._cache(blocks.frame)
 
     def _cache(self, blocks: DataFrame) -> None:
         self._cached = blocks.persist()
         self._blocks = self._cached.coalesce(self.tasks)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
+
     def release(self) -> None:
+        """Free the table's cache."""
         self._cached.unpersist()
 
     def carrying(self, sides: Sequence[Side]) -> Self:
+        """A second table, whose blocks keep the row weights of ``sides`` in that order."""
+        return self._rewritten(_with_weights, sides)
+
+    def keeping(self, sides: Sequence[Side]) -> Self:
+        """A second table, whose blocks keep the mapped training features of ``sides``."""
+        return self._rewritten(_with_features, sides)
+
+    def _rewritten(self, change: Callable[..., Block], sides: Sequence[Side]) -> Self:
         shared = self.spark.sparkContext.broadcast(cloudpickle.dumps(list(map(Request, sides))))
 
-        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks, requests = _opened(_arrow_rows(batches), shared)
-            weighted = [request.side for request in requests]
-            return (_with_weights(block, weighted).packed() for block in blocks)
+            own = [request.side for request in requests]
+            return (change(block, own).packed() for block in blocks)
 
         table = copy.copy(self)
-        table._carries += 1
-        weighed = self._cached.mapInArrow(weigh, BLOCK_SCHEMA)
-        table._cache(weighed if table._carries % CARRIES_PER_CHECKPOINT else checkpointed(weighed))
+        table._rewrites += 1
+        changed = self._cached.mapInArrow(rewrite, BLOCK_SCHEMA)
+        table._cache(changed if table._rewrites % CARRIES_PER_CHECKPOINT else checkpointed(changed))
         return table
 
     def decoded(self, column: str) -> Column:
@@ -213,12 +181,12 @@ class TrainingTable(FoldedTable):
     def map_rows(
         self, function: Statistic, requests: Sequence[Request], schema: str, held_out: bool = False
     ) -> DataFrame:
-        """A lazy DataFrame of ``function(rows, argument)``, a dict of columns, per request."""
+        """A lazy DataFrame of ``function(rows, argument)``, columns by name, per request."""
 
         def scan(shared: Broadcast) -> DataFrame:
             def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for _, rows, argument in _visits(*_opened(_arrow_rows(batches), shared), held_out):
-                    yield pa.RecordBatch.from_pydict(function(rows, argument))
+                for _, rows, argument in visits(*_opened(_arrow_rows(batches), shared), held_out):
+                    yield pa.record_batch(function(rows, argument))
 
             return self._blocks.mapInArrow(task, schema)
 
@@ -236,14 +204,17 @@ class TrainingTable(FoldedTable):
     def totals(
         self, statistic: Statistic, requests: Sequence[Request], held_out: bool = False
     ) -> list[Any]:
-        """All requests share one scan, unless together they exceed ``PASS_BYTES``."""
+        """For each request, the sum of ``statistic(rows, argument)`` over all blocks.
+
+        All requests share one scan, unless together they exceed ``PASS_BYTES``.
+        """
         results = []
         for wave, shared in self._broadcasts(requests) if requests else ():
             size = max(sum(request.size for request in wave), 1)
             fan_in = min(max(PASS_BYTES // size, 2), LARGEST_FAN_IN)
             depth = max(math.ceil(math.log(self.tasks, fan_in)), 1)
             task = functools.partial(_task_totals, statistic, shared, held_out)
-            sums = self._blocks.rdd.mapPartitions(task).treeReduce(_merged, depth)
+            sums = self._blocks.rdd.mapPartitions(task).treeReduce(merged, depth)
             shared.destroy()
             results += [sums.get(slot) for slot in range(len(wave))]
         return results
@@ -296,39 +267,14 @@ def _opened(packed: Iterable[Sequence], shared: Broadcast) -> tuple[Iterator[Blo
     return (Block.unpacked(fields, regression) for fields in packed), requests
 
 
-def _visits(
-    blocks: Iterable[Block], requests: Sequence[Request], held_out: bool
-) -> Iterator[tuple[int, Rows, Any]]:
-    """Each request with its rows of each block; requests on one side share the row selection."""
-    by_side = defaultdict(list)
-    for slot, request in enumerate(requests):
-        by_side[request.side].append((slot, request.argument))
-    for block in blocks:
-        for side, wanted in by_side.items():
-            rows = side.rows(block, held_out)
-            if len(rows.ids):
-                yield from ((slot, rows, argument) for slot, argument in wanted)
-
-
-def _merged(sums: dict[int, Any], more: dict[int, Any]) -> dict[int, Any]:
-    for slot, value in more.items():
-        sums[slot] = sums[slot] + value if slot in sums else value
-    return sums
-
-
-def _summed(statistic: Statistic, visits: Iterable[tuple[int, Rows, Any]]) -> dict[int, Any]:
-    values = ({slot: statistic(rows, argument)} for slot, rows, argument in visits)
-    return functools.reduce(_merged, values, {})
-
-
 def _task_totals(
     statistic: Statistic, shared: Broadcast, held_out: bool, packed: Iterable[Sequence]
 ) -> list[dict[int, Any]]:
-    return [_summed(statistic, _visits(*_opened(packed, shared), held_out))]
+    return [partial_sums(statistic, visits(*_opened(packed, shared), held_out))]
 
 
 def _task_pieces(pieces: Callable, shared: Broadcast, packed: Iterable[Sequence]) -> Iterator:
-    for slot, rows, argument in _visits(*_opened(packed, shared), held_out=False):
+    for slot, rows, argument in visits(*_opened(packed, shared), held_out=False):
         yield from (((slot, number), value) for number, value in pieces(rows, argument))
 
 
@@ -346,6 +292,10 @@ def _with_weights(block: Block, sides: Sequence[Side]) -> Block:
     return block._replace(carried=carried)
 
 
+def _with_features(block: Block, sides: Sequence[Side]) -> Block:
+    return block._replace(kept=block.kept | {side.kept_as: side.rows(block).x for side in sides})
+
+
 def _as_columns(rows: Rows, side: int) -> dict[str, Any]:
     return {
         "side": np.full(len(rows.ids), side, np.int32),

@@ -43,17 +43,21 @@ def _digest(seed: int, rep: str, key: str) -> str:
     return f"md5(concat_ws(':', {seed:d}, {rep}, {quoted(key)}))"
 
 
-def digest_bits(seed: int, rep: str, key: str, bits: int) -> str:
-    """SQL for the leading ``bits``, at most 31, of the digest by which :class:`Shuffle` orders."""
-    return f"int(shiftright(bigint(conv(left({_digest(seed, rep, key)}, 8), 16, 10)), {32 - bits}))"
+def digest_slice(seed: int, rep: str, key: str, slices: Column | float) -> Column:
+    """In which of ``slices`` equal parts, from 0, a row lies in the order of :class:`Shuffle`.
+
+    If ``slices`` isn't whole, the last part is smaller than the others.
+    """
+    share = F.expr(f"bigint(conv(left({_digest(seed, rep, key)}, 13), 16, 10)) / {16**13}D")
+    return (share * slices).cast("int")
 
 
 class Shuffle:
     """A reproducible random order of each stratum's rows, drawn anew for each repetition ``rep``.
 
     The order is that of the MD5 digest of ``<seed>:<rep>:<key>``, so it doesn't depend on
-    partitioning or retries. Digests are uniform, which lets their leading bits cut even the
-    largest class into equal slices without sampling.
+    partitioning or retries. Digests are uniform, which lets their leading digits cut even the
+    largest class into equal ``slices`` without sampling.
     """
 
     def __init__(
@@ -64,17 +68,15 @@ class Shuffle:
         key: str = "row_id",
         repetitions: int = 1,
         seed: int = DEFAULT_SEED,
-        slice_bits: int | None = None,
+        slices: Column | float | None = None,
     ):
-        wanted = SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-        self.slice_bits = wanted.bit_length() if slice_bits is None else slice_bits
+        if slices is None:
+            slices = SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
         self.groups = ["rep", *strata]
         self.order = ["_digest", quoted(key)]
-        self.sliced = frame.withColumn("rep", one_to(repetitions)).selectExpr(
-            "*",
-            f"{_digest(seed, 'rep', key)} AS _digest",
-            f"{digest_bits(seed, 'rep', key, self.slice_bits)} AS {SLICE}",
-        )
+        digest, part = F.expr(_digest(seed, "rep", key)), digest_slice(seed, "rep", key, slices)
+        repeated = frame.withColumn("rep", one_to(repetitions))
+        self.sliced = repeated.withColumns({"_digest": digest, SLICE: part})
 
     def sizes(self) -> DataFrame:
         """The number of rows in each slice of each stratum and repetition."""

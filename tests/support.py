@@ -1,6 +1,7 @@
 """Helpers for building small workspaces and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,7 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldsmith.learning.blocks import Block
-from foldsmith.learning.table import BlockTable
+from foldsmith.learning.passes import partial_sums, visits
+from foldsmith.learning.table import FoldPlan
+from foldsmith.operators.folds import DEFAULT_SEED
 from foldsmith.sources.tables import SCHEMAS
 
 
@@ -25,10 +28,32 @@ def write_workspace(folder, **tables):
     return str(folder)
 
 
-def block_table(x, y):
-    """A training table that needs no session, for rows with the classes 0, 1 and so on."""
-    ids = np.arange(len(y))
-    return BlockTable(Block.of(ids, x, y, ids[:, None]), tuple(range(y.max() + 1)))
+class ArrayTable(FoldPlan):
+    """Stands in for a training table without a session, for rows of the classes 0, 1 and so on."""
+
+    spark = None
+
+    def __init__(self, x, y, blocks=1):
+        names, totals = map(str, range(x.shape[1])), np.bincount(y)
+        super().__init__(names, tuple(range(len(totals))), totals, 1, DEFAULT_SEED)
+        parts = np.array_split(np.arange(len(y)), blocks)
+        self.blocks = [Block.of(ids, x[ids], y[ids], ids[:, None]) for ids in parts]
+
+    def totals(self, statistic, requests, held_out=False):
+        sums = partial_sums(statistic, visits(self.blocks, requests, held_out))
+        return [sums.get(slot) for slot in range(len(requests))]
+
+
+@contextmanager
+def counted_jobs(spark):
+    """A list that receives the ids of the Spark jobs started inside."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
 @contextmanager

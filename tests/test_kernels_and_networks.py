@@ -5,11 +5,10 @@ from numpy.testing import assert_allclose, assert_array_equal
 from foldsmith.functions.activations import ACTIVATIONS, dense_scores
 from foldsmith.functions.matrices import softmax
 from foldsmith.jobs import learners
-from foldsmith.learning.blocks import Block
 from foldsmith.learning.kernel import Kernel, KernelSVC, LandmarkFeatures
 from foldsmith.learning.networks import AdamNetwork, SgdNetwork
-from foldsmith.learning.table import BlockTable
 from tests import brute_force as brute
+from tests.support import ArrayTable
 
 
 def accuracy(rows):
@@ -44,7 +43,7 @@ def test_nearly_separable_classes_are_fitted_within_the_tolerance():
     ids = np.arange(4000)
     signs = 2 * (ids % 2) - 1
     x = np.random.default_rng(0).normal(size=(len(ids), 4)) + 1.5 * signs[:, None]
-    table = BlockTable(Block.of(ids, x, ids % 2, ids[:, None]), (0, 1))
+    table = ArrayTable(x, ids % 2)
 
     def objective(learner):
         (model,) = learner.fit_all(table, [(learner, table.whole())])

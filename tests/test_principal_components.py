@@ -7,7 +7,7 @@ from foldsmith.learning.stage import fit_stages
 from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import SCREENING_FEATURES
 from tests import brute_force as brute
-from tests.support import block_table
+from tests.support import ArrayTable
 
 
 def test_both_sides_are_projected_on_the_training_components(spark, data_dir, tmp_path):
@@ -57,7 +57,7 @@ def test_approximate_components_capture_nearly_all_the_leading_variance(spark, d
 
 def test_a_small_basis_approximates_the_components_of_very_wide_rows():
     x = np.random.default_rng(0).normal(size=(1500, 600)) / np.arange(1, 601) ** 0.5
-    table = block_table(x, np.zeros(len(x), int))
+    table = ArrayTable(x, np.zeros(len(x), int))
     stages = [RandomizedPCA(components=4, passes=passes) for passes in (1, 6)]
     rough, fine = fit_stages(table, [(stage, table.whole()) for stage in stages])
     best = brute.principal_components(x)[0][:4]

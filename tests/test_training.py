@@ -15,6 +15,7 @@ from foldsmith.learning.binning import count_edges_below
 from foldsmith.learning.evaluation import DETAILS
 from foldsmith.learning.forests import Forest, StoredForest
 from foldsmith.learning.moments import class_moments
+from foldsmith.learning.passes import complete
 from foldsmith.learning.permutation import permutation_importances, permuted
 from foldsmith.learning.stage import fit_stages
 from foldsmith.learning.table import TrainingTable
@@ -27,7 +28,7 @@ from foldsmith.plans.cross_validation import (
 )
 from foldsmith.sources.tables import local_frame
 from foldsmith.streaming.replay import replay
-from tests.support import assert_same_rows, block_table, configured
+from tests.support import ArrayTable, assert_same_rows, configured
 
 FEATURES = ["a", "b", "noise"]
 LEARNERS = [
@@ -220,7 +221,7 @@ def test_donors_come_from_all_over_the_fold(large, monkeypatch):
 
 def test_each_row_is_summed_once_per_repetition_for_all_folds():
     x = np.random.default_rng(0).normal(size=(100, 2))
-    table, summed = block_table(x, np.zeros(100, int)), []
+    table, summed = ArrayTable(x, np.zeros(100, int)), []
     totals = table.totals
     table.totals = lambda statistic, *rest: totals(
         lambda rows, argument: summed.extend(rows.ids) or statistic(rows, argument), *rest
@@ -228,13 +229,13 @@ def test_each_row_is_summed_once_per_repetition_for_all_folds():
     moments = class_moments(table, table.sides(fs.SplitData()).values(), with_scatter=True)
     assert sorted(summed) == list(range(100))
     for side, found in moments.items():
-        assert_allclose(found.covariances[0], np.cov(side.rows(table.block).x.T, bias=True))
+        assert_allclose(found.covariances[0], np.cov(side.rows(table.blocks[0]).x.T, bias=True))
 
 
 @pytest.mark.parametrize("base", boosting.BASES)
 def test_every_boosting_base_follows_the_row_weights(base):
     random = np.random.default_rng(0)
-    table = block_table(random.normal(size=(4000, 1)), random.integers(2, size=4000))
+    table = ArrayTable(random.normal(size=(4000, 1)), random.integers(2, size=4000))
     probe = np.array([[-1.0], [1.0]])
     for rising in (True, False):
 
@@ -242,7 +243,7 @@ def test_every_boosting_base_follows_the_row_weights(base):
             return np.log(np.where(((x[:, 0] > 0) == y) == rising, 1.9, 0.1))
 
         side = table.whole().weighted(1, change=favour)
-        (model,) = fit_stages(table, [(boosting.BASES[base], side)])
+        (model,) = complete(table, [boosting.BASES[base].training(side)])
         assert list(model.predict(probe)) == [not rising, rising]
 
 

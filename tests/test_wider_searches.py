@@ -7,14 +7,11 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-import foldsmith as fs
 from foldsmith.jobs import searches
 from foldsmith.jobs.sql import statements
-from foldsmith.plans import collection_benchmark
 from foldsmith.plans.submitted import dataset_name
-from foldsmith.sources.tables import local_frame
 from tests import brute_force as brute
-from tests.support import assert_same_rows, rows_of, run_sql, write_workspace
+from tests.support import rows_of, run_sql, write_workspace
 
 PLAIN_ACTIVATIONS = {
     "relu": lambda z: np.maximum(z, 0),
@@ -163,37 +160,3 @@ def test_nine_families_are_compared_on_every_labelled_file(spark, data_dir):
     allowed = {"mlp_adam": 0.17, "mlp_sgd": 0.17, "decision_tree": 0.13, "random_forest": 0.07}
     allowed |= {"adaboost": 0.07, "logistic_regression": 0.03, "linear_svc": 0.03}
     assert {name: auc[name] for name, gap in allowed.items() if auc[name] < auc.lda - gap} == {}
-
-
-def test_a_dataset_scores_alike_inside_one_task_and_as_a_table(spark, monkeypatch):
-    x = np.random.default_rng(0).normal(size=(300, 3))
-    cells = np.column_stack([x[:, :2], np.digitize(x.sum(axis=1), [-1, 1])]).tolist()
-    rows = [("a.csv", number, row) for number, row in enumerate(cells)]
-    prepared = local_frame(spark, rows, "file_name string, line_no bigint, cells array<double>")
-    schema = "file_name string, n_rows bigint, n_features int, label_at int"
-    datasets = local_frame(spark, [("a.csv", 300, 2, 2)], schema)
-    learners = [fs.LogisticRegression(), fs.RandomForest(trees=3), fs.AdamNetwork(epochs=2)]
-    learners += fs.AdaBoost.grid(base=["stump", "gaussian_nb"], rounds=[3])
-    in_task = collection_benchmark.benchmark_collection(prepared, datasets, learners, folds=3)
-    monkeypatch.setattr(collection_benchmark, "BLOCK_ROWS", 0)
-    as_table = collection_benchmark.benchmark_collection(prepared, datasets, learners, folds=3)
-    assert in_task.count() == 15
-    assert_same_rows(as_table, in_task)
-
-
-def test_each_learner_and_fold_of_a_small_dataset_is_fitted_on_its_own(spark, monkeypatch):
-    groups, validate = spark.sparkContext.accumulator(0), collection_benchmark._validate_in_task
-
-    def counted(*arguments):
-        groups.add(1)
-        return validate(*arguments)
-
-    monkeypatch.setattr(collection_benchmark, "_validate_in_task", counted)
-    rows = [("a.csv", number, [float(number), number % 2.0]) for number in range(6)]
-    prepared = local_frame(spark, rows, "file_name string, line_no bigint, cells array<double>")
-    schema = "file_name string, n_rows bigint, n_features int, label_at int"
-    datasets = local_frame(spark, [("a.csv", 6, 1, 1)], schema)
-    learners = [fs.LogisticRegression(), fs.GaussianNaiveBayes()]
-    scores = collection_benchmark.benchmark_collection(prepared, datasets, learners, folds=4)
-    # With three rows per class the fourth fold is empty and gets no score.
-    assert (groups.value, scores.count()) == (8, 6)
