@@ -14,10 +14,12 @@ from foldsmith.learning.pca import PCA, RandomizedPCA
 from foldsmith.learning.predictor import Predictor
 from foldsmith.learning.stage import PreProcessing, SplitData
 from foldsmith.learning.trees import DecisionTree, RandomForest
+from foldsmith.plans.deliveries import ResultStore
 from foldsmith.plans.search import Search, SearchResult
 from foldsmith.plans.submitted import search_from_settings
 from foldsmith.session import build_session
 from foldsmith.sources.datasets import read_dataset
+from foldsmith.sources.keyed_table import KeyedTable
 from foldsmith.sources.outputs import Output
 
 __all__ = [
@@ -28,6 +30,7 @@ __all__ = [
     "DecisionTree",
     "GaussianNaiveBayes",
     "KernelSVC",
+    "KeyedTable",
     "LinearDiscriminantAnalysis",
     "LinearSVC",
     "LogisticRegression",
@@ -39,6 +42,7 @@ __all__ = [
     "RandomForest",
     "RandomizedPCA",
     "RecursiveElimination",
+    "ResultStore",
     "Search",
     "SearchResult",
     "SgdNetwork",

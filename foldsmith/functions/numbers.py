@@ -63,3 +63,8 @@ def parse_number(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """The value of an integer that fits 64 bits; null for anything else."""
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint"))
+
+
+def utc_day(timestamp: str) -> Column:
+    """The date of a timestamp column, counted from the epoch so that no time zone affects it."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.functions.numbers import utc_day
 from foldsmith.jobs.inputs import Destination
 from foldsmith.operators import metrics, registry
 from foldsmith.operators.metrics import BINARY, METRICS, MULTICLASS, REGRESSION
 from foldsmith.operators.snapping import snap_to_labels
 from foldsmith.plans import result_store
+from foldsmith.plans.deliveries import ResultStore
 from foldsmith.plans.result_store import FOLD, RESULT_KEY
+from foldsmith.session import new_folder
+from foldsmith.sources import files
 from foldsmith.sources.exports import export_held_out
 from foldsmith.sources.tables import load
 
@@ -79,6 +83,24 @@ def merge_results(spark: SparkSession, data_dir: str, output: str | None = None)
     return merged.select(*RESULT_KEY, "origin", "accuracy", "mse", "model_path")
 
 
+def append_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the fold results to a store one UTC day at a time, and list their receipts.
+
+    The table is sorted into days once, so that each delivery reads only its own rows. Results
+    without a time come last.
+    """
+    store = ResultStore(spark, Destination(spark, output, "result_store").path)
+    results, inbox = load(spark, data_dir, "fold_results"), new_folder(spark, "deliveries")
+    day = F.coalesce(utc_day("computed_at").cast("string"), F.lit("undated"))
+    results.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(inbox)
+    for folder in files.children(spark, inbox):
+        if folder.startswith("day="):
+            rows = spark.read.schema(results.schema).parquet(f"{inbox}/{folder}")
+            store.deliver(rows, folder.removeprefix("day="))
+    receipts = store.receipts().withColumnRenamed("delivery", "day")
+    return receipts.withColumn("day", F.col("day").try_cast("date"))
+
+
 def unfinished_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a stop, list the folds that must be trained again or are still to be scored."""
     return result_store.unfinished_folds(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.jobs.inputs import LABEL, Destination, with_binary_label
 from foldsmith.plans.batch_scoring import fitting_models
+from foldsmith.sources.keyed_table import KeyedTable
 from foldsmith.sources.progress import Progress
 from foldsmith.sources.tables import SCREENING_FEATURES, load, local_frame
 from foldsmith.streaming import bayes, monitoring, scoring
@@ -38,7 +39,8 @@ def stream_daily_accuracy(
     """Track each stored model's accuracy per day, through late and repeated deliveries."""
     to = Destination(spark, output, "stream_accuracy")
     models = fitting_models(load(spark, data_dir, "saved_models"), SCREENING_FEATURES, to.path)
-    daily, features = to("daily_accuracy"), SCREENING_FEATURES
+    daily = KeyedTable(spark, f"{to.path}/daily_accuracy", scoring.DAILY_KEY)
+    features = SCREENING_FEATURES
     with scoring.state_on_disk(spark):
         replay(
             load(spark, data_dir, "arrivals").select("row_id", "taken_at", LABEL, *features),
@@ -51,7 +53,8 @@ def stream_daily_accuracy(
 def stream_fold_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each two-class fold's confusion counts and AUC current while predictions arrive."""
     to = Destination(spark, output, "stream_folds")
-    manifests, metrics = load(spark, data_dir, "manifests"), to("fold_metrics")
+    manifests = load(spark, data_dir, "manifests")
+    metrics = monitoring.fold_metric_table(spark, f"{to.path}/fold_metrics")
     replay(
         load(spark, data_dir, "fold_predictions").drop("line_no"),
         lambda rows: monitoring.track_fold_metrics(rows, manifests, metrics),
@@ -65,10 +68,11 @@ def stream_best_configuration(
 ) -> DataFrame:
     """Keep each run's leading configurations current as fold results reach the store."""
     to = Destination(spark, output, "stream_leaders")
-    splits, leaders = load(spark, data_dir, "split_configs"), to("leaders")
+    splits = load(spark, data_dir, "split_configs")
+    totals, leaders = monitoring.leader_tables(spark, to.path)
     replay(
         load(spark, data_dir, "fold_results").select("sd_id", "algo_id", "roc_auc", "computed_at"),
-        lambda rows: monitoring.track_leaders(rows, splits, to("totals"), leaders),
+        lambda rows: monitoring.track_leaders(rows, splits, totals, leaders),
         to.path,
     )
     return leaders.read(default=local_frame(spark, [], monitoring.LEADER_SCHEMA))

@@ -19,6 +19,7 @@ from foldsmith.operators.ranking import first_by, with_position
 from foldsmith.operators.registry import STAGE_IDS, UNRESOLVED, next_free_id
 from foldsmith.operators.selection import leaders, merit
 from foldsmith.session import checkpointed, in_parallel
+from foldsmith.sources.keyed_table import KeyedTable
 from foldsmith.sources.outputs import Output
 
 FOLD = ("output_id", "file_id")
@@ -76,11 +77,12 @@ def collect_metrics(
     """
     spark = predictions.sparkSession
     of_task = _outputs(manifests, F.col("task") == task)
-    store = Output(spark, f"{output}/{task}_results")
+    store = KeyedTable(spark, f"{output}/{task}_results", FOLD)
 
     def store_results() -> DataFrame:
         scores = metrics.task_metrics(task, predictions, FOLD, of_task)
-        return store.upsert(_with_lineage(scores, lineage), FOLD)
+        store.upsert(_with_lineage(scores, lineage))
+        return store.read()
 
     quarantine = Output(spark, f"{output}/quarantine")
     stored, _, _ = in_parallel(

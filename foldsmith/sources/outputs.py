@@ -25,7 +25,7 @@ SUPERSEDED = "_superseded"
 
 
 class Output:
-    """The table at ``path``, which can be replaced, extended or updated by key."""
+    """The table at ``path``, which can be replaced or extended."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -80,20 +80,6 @@ class Output:
         else:
             self.replace(frame)
 
-    def upsert(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Let the rows of ``frame`` supersede all stored rows that share their ``keys``.
-
-        Repeating an upsert changes nothing. Returns the whole table, which is written anew.
-        """
-        if not self.exists():
-            return self.replace(frame)
-        changes = frame.persist()
-        try:
-            unchanged = self.read().join(changes, list(keys), "left_anti")
-            return self.replace(changes.unionByName(unchanged, allowMissingColumns=True))
-        finally:
-            changes.unpersist()
-
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The content of a Parquet table, or ``default`` if nothing was written yet."""
         if self.exists():

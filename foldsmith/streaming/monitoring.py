@@ -7,7 +7,7 @@ is no watermark, because a result counts however late it comes; state is one sma
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +15,7 @@ from foldsmith.functions.numbers import is_finite
 from foldsmith.operators.metrics import BINARY, binary_auc, confusion_counts, usable
 from foldsmith.operators.selection import leaders, merit
 from foldsmith.session import checkpointed
-from foldsmith.sources.outputs import Output
+from foldsmith.sources.keyed_table import KeyedTable
 
 FOLD_METRIC_SCHEMA = """
     output_id bigint, file_id int, tp bigint, fp bigint, fn bigint, tn bigint, roc_auc double,
@@ -24,8 +24,20 @@ LEADER_SCHEMA = """
     run_file string, algo_id bigint, results bigint, roc_auc double, last_computed_at timestamp"""
 
 
+def fold_metric_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`track_fold_metrics` maintains."""
+    return KeyedTable(spark, path, ["output_id", "file_id"])
+
+
+def leader_tables(spark: SparkSession, folder: str) -> tuple[KeyedTable, KeyedTable]:
+    """The totals and the leaders that :func:`track_leaders` maintains, both bucketed by run."""
+    run = ["run_file"]
+    totals = KeyedTable(spark, f"{folder}/totals", [*run, "sd_id", "algo_id"], bucket_by=run)
+    return totals, KeyedTable(spark, f"{folder}/leaders", run)
+
+
 def track_fold_metrics(
-    predictions: DataFrame, manifests: DataFrame, metrics: Output
+    predictions: DataFrame, manifests: DataFrame, metrics: KeyedTable
 ) -> DataStreamWriter:
     """Keep ``metrics`` current: confusion counts and AUC of every fold of the two-class outputs."""
     keys = ["output_id", "file_id"]
@@ -37,12 +49,12 @@ def track_fold_metrics(
         .select(*keys, "tp", "fp", "fn", "tn", binary_auc().alias("roc_auc"), "last_written_at")
     )
     return counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: metrics.upsert(changed.join(two_class, "output_id", "left_semi"), keys)
+        lambda changed, _: metrics.upsert(changed.join(two_class, "output_id", "left_semi"))
     )
 
 
 def track_leaders(
-    results: DataFrame, split_configs: DataFrame, totals: Output, current: Output
+    results: DataFrame, split_configs: DataFrame, totals: KeyedTable, current: KeyedTable
 ) -> DataStreamWriter:
     """Keep ``current`` equal to each run's learner configurations with the highest mean AUC.
 
@@ -62,11 +74,11 @@ def track_leaders(
     )
 
     def update(changed: DataFrame, _: int) -> None:
-        changed = checkpointed(changed)
-        touched = runs.join(changed, "sd_id", "left_semi").select("run_file")
+        changed = checkpointed(changed.join(runs, "sd_id"))
+        totals.upsert(changed)
         means = (
-            totals.upsert(changed, keys)
-            .join(runs.join(touched, "run_file", "left_semi"), "sd_id")
+            totals.around(changed)
+            .join(changed, "run_file", "left_semi")
             .groupBy("run_file", "algo_id")
             .agg(
                 F.sum("results").alias("results"),
@@ -74,6 +86,6 @@ def track_leaders(
                 F.max("last_computed_at").alias("last_computed_at"),
             )
         )
-        current.upsert(leaders(means, ["run_file"], merit("roc_auc")), ["run_file"])
+        current.upsert(leaders(means, ["run_file"], merit("roc_auc")))
 
     return sums.writeStream.outputMode("update").foreachBatch(update)

@@ -6,13 +6,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldsmith.functions.numbers import utc_day
 from foldsmith.operators.scoring import accuracy_counts, score
-from foldsmith.sources.outputs import Output
+from foldsmith.sources.keyed_table import KeyedTable
 
 PREDICTION_SCHEMA = "model_path string, row_id bigint, taken_at timestamp, prediction int"
+DAILY_KEY = ("model_path", "day")
 DAILY_SCHEMA = """
     model_path string, day date, scored_rows bigint, labelled_rows bigint, correct_rows bigint,
     accuracy double"""
@@ -20,9 +21,6 @@ DAILY_SCHEMA = """
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Counted from the epoch, so that it doesn't depend on the session's time zone.
-_UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(taken_at) / 86400)))"
-
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
@@ -68,14 +66,13 @@ def track_daily_accuracy(
     models: DataFrame,
     columns: Sequence[str],
     label: str,
-    figures: Output,
+    figures: KeyedTable,
     horizon: str | None = None,
 ) -> DataStreamWriter:
     """Keep ``figures`` current: each model's accuracy per UTC day of ``taken_at``."""
     timed = first_deliveries(stream.where("taken_at IS NOT NULL"), horizon)
-    scored = score(timed.withColumn("day", F.expr(_UTC_DAY)), models, columns, ["day", label])
-    keys = ["model_path", "day"]
-    daily = scored.groupBy(*keys).agg(*accuracy_counts(label))
+    scored = score(timed.withColumn("day", utc_day("taken_at")), models, columns, ["day", label])
+    daily = scored.groupBy(*DAILY_KEY).agg(*accuracy_counts(label))
     return daily.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: figures.upsert(changed, keys)
+        lambda changed, _: figures.upsert(changed)
     )

@@ -41,13 +41,6 @@ def test_a_relative_output_path_is_made_absolute(spark):
     assert path.startswith("file:/") and path.endswith("/some/folder")
 
 
-def test_upserts_replace_whole_keys(spark, tmp_path):
-    output = Output(spark, f"{tmp_path}/table")
-    for rows in ([(1, "a"), (1, "b"), (2, "c")], [(1, "d")], [(3, "e")], [(2, "f"), (2, "g")]):
-        output.upsert(pairs(spark, *rows), ["key"])
-    assert rows_of(stored(spark, tmp_path, "table")) == [(1, "d"), (2, "f"), (2, "g"), (3, "e")]
-
-
 def test_a_missing_prediction_still_takes_a_line(spark, tmp_path):
     scored = local_frame(spark, [(3, 7), (2, None), (1, 5)], "row_id int, prediction int")
     export_prediction_column(scored, f"{tmp_path}/column")

@@ -6,11 +6,11 @@ from numpy.testing import assert_array_equal
 from pyspark.errors import StreamingQueryException
 
 from foldsmith.jobs import streams
-from foldsmith.sources.outputs import Output
+from foldsmith.sources.keyed_table import KeyedTable
 from foldsmith.sources.progress import Progress
 from foldsmith.sources.tables import local_frame
 from foldsmith.streaming.bayes import latest_model, maintain_gaussian_nb
-from foldsmith.streaming.monitoring import track_leaders
+from foldsmith.streaming.monitoring import leader_tables, track_leaders
 from foldsmith.streaming.replay import catch_up, replay
 from foldsmith.streaming.scoring import first_deliveries
 from tests import brute_force as brute
@@ -42,23 +42,23 @@ def test_daily_accuracy_uses_utc_days_in_any_time_zone(spark, data_dir):
     ]
 
 
-class FailsOnce(Output):
-    """An output that stops the query once, after its write but before the batch is recorded."""
+class FailsOnce(KeyedTable):
+    """A table that stops the query once, after its write but before the batch is recorded."""
 
     armed = True
 
-    def upsert(self, frame, keys):
-        written = super().upsert(frame, keys)
+    def upsert(self, frame):
+        super().upsert(frame)
         if self.armed:
             self.armed = False
             raise OSError("a failure made up for the test")
-        return written
 
 
 def test_overtaken_leaders_vanish_and_a_replayed_batch_counts_once(spark, tmp_path):
     schema = "sd_id bigint, algo_id bigint, roc_auc double, computed_at timestamp"
     splits = local_frame(spark, [(1, "a"), (2, "a"), (3, "b")], "sd_id bigint, run_file string")
-    totals, leaders = FailsOnce(spark, f"{tmp_path}/totals"), Output(spark, f"{tmp_path}/leaders")
+    totals, leaders = leader_tables(spark, str(tmp_path))
+    totals = FailsOnce(spark, totals.path, totals.keys, bucket_by=totals.bucket_by, bucket_rows=1)
 
     def deliver(*rows):
         results = local_frame(spark, [(*row, None) for row in rows], schema)
