@@ -16,7 +16,7 @@ from foldsmith.sources.tables import load
 def param_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Expand every entry into its candidates, and report the entries that have none."""
     entries = load(spark, data_dir, "run_settings")
-    Destination(spark, output, "grid")("empty_entries").replace(grid.empty_entries(entries))
+    Destination(spark, output, "grid")("empty_entries").replace(grid.unusable_entries(entries))
     return grid.expand(entries)
 
 

@@ -3,16 +3,19 @@
 A setting entry names a stage, an executable and parameter ``axes``. An axis has a ``flag`` and
 ``choices``, and its ``kind`` says how to read them: ``single`` takes the first choice, ``list``
 takes them all, and ``range`` counts from a start up to, but not including, an end.
+
+What is wrong with a grid is a value in its entry's row, never an error, so it affects no other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldsmith.functions.decimal_ranges import range_lengths, range_values
 from foldsmith.functions.params import DEFAULT_PARAMS, canonical, pair_count
 from foldsmith.operators.joins import lookup
-from foldsmith.session import shuffle_partitions
+from foldsmith.session import ship_package, shuffle_partitions
 
 PREPARATION, SPLIT = "pre_processing", "datasplit"
 EXTRACTION, SELECTION = "feature_extraction", "feature_selection"
@@ -21,97 +24,78 @@ STAGES = (PREPARATION, SPLIT, EXTRACTION, SELECTION, LEARNER, SCORING)
 REGISTERED_STAGES = (PREPARATION, EXTRACTION, SELECTION, LEARNER)
 REQUIRED_STAGES = (SPLIT, LEARNER, SCORING)
 
-CANDIDATES_PER_CHUNK = 1024
-
-# Ranges are counted in whole units of their last decimal place, which keeps 0.1 + 0.2 exact.
-# Each step below rewrites the array of axes and adds what the next step needs.
-_WITH_SCALE = r"""transform(nvl(axes, array()), a -> named_struct(
-    'flag', a.flag,
-    'choices', a.choices,
-    'kind', CASE
-        WHEN a.flag IS NULL OR a.choices IS NULL OR exists(a.choices, c -> c IS NULL) THEN NULL
-        WHEN a.kind != 'range' THEN a.kind
-        WHEN size(a.choices) IN (2, 3)
-            AND forall(a.choices, c -> c RLIKE r'\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z') THEN a.kind
-    END,
-    'scale', array_max(transform(a.choices, c -> length(rtrim('0', split_part(c, '.', 2)))))))"""
-_WITH_UNITS = """transform(axes, a -> named_struct(
-    'flag', a.flag, 'choices', a.choices, 'kind', a.kind, 'scale', a.scale,
-    'units', if(a.kind = 'range', transform(slice(array_append(a.choices, '1'), 1, 3), c -> nvl(
-        try_cast(
-            if(startswith(c, '-'), '-0', '0') || ltrim('+-', split_part(c, '.', 1))
-            || rpad(split_part(c, '.', 2), a.scale, '0') AS decimal(37, 0)),
-        raise_error('a range needs more than 37 significant digits: ' || string(a.choices))
-    )), NULL)))"""
-_WITH_LENGTH = """transform(axes, a -> named_struct(
-    'flag', a.flag, 'choices', a.choices, 'scale', a.scale, 'units', a.units,
-    'length', CASE
-        WHEN a.kind = 'single' THEN least(size(a.choices), 1)
-        WHEN a.kind = 'list' THEN size(a.choices)
-        WHEN sign(a.units[1] - a.units[0]) * sign(a.units[2]) > 0
-            THEN (abs(a.units[1] - a.units[0]) - 1) div abs(a.units[2]) + 1
-        ELSE 0
-    END))"""
-_PRODUCT = "aggregate({}, 1L, (product, axis) -> product * axis.length)"
+MAX_GRID_SIZE = 2**40
+CANDIDATES_PER_SPAN, CANDIDATES_PER_CHUNK = 2**25, 2**10
+EMPTY_GRID, OVERSIZED_GRID = "empty_grid", "oversized_grid"
+
+_RANGES = "transform(axes, a -> if(a.kind = 'range', a.choices, NULL))"
+_LENGTHS = """zip_with(axes, _lengths, (a, range_length) -> CASE
+    WHEN a.flag IS NULL OR a.choices IS NULL OR exists(a.choices, c -> c IS NULL) THEN 0
+    WHEN a.kind = 'single' THEN least(size(a.choices), 1)
+    WHEN a.kind = 'list' THEN size(a.choices)
+    ELSE range_length
+END)"""
+_PRODUCT = "aggregate({}, 1L, (product, length) -> try_multiply(product, length))"
 # A candidate's number is read as a mixed-radix numeral with one digit per axis.
-_DIGITS = f"""transform(axes, (a, i) ->
-    (candidate - 1) div {_PRODUCT.format("slice(axes, i + 2, size(axes))")} % a.length)"""
-
-
-def _range_value(axis: Column, digit: Column) -> Column:
-    units = axis["units"][0] + axis["units"][2] * digit
-    scale = axis["scale"]
-    padded = F.concat(F.repeat(F.lit("0"), scale), F.abs(units).cast("string"))
-    plain = F.concat_ws(".", F.left(padded, F.length(padded) - scale), F.right(padded, scale))
-    shortest = F.regexp_replace(plain, r"\A0+(?=[0-9])|\.?0*\z", "")
-    return F.concat(F.when(units < 0, "-").otherwise(""), shortest)
-
+_DIGITS = f"""transform(_lengths, (length, i) ->
+    (candidate - 1) div {_PRODUCT.format("slice(_lengths, i + 2, size(axes))")} % length)"""
+_ITEMS = "transform(axes, (a, i) -> a.flag || '=' || nvl(_values[i], a.choices[int(_digits[i])]))"
 
-def _item(axis: Column, digit: Column) -> Column:
-    value = F.when(axis["units"].isNull(), F.get(axis["choices"], digit.cast("int")))
-    return F.concat(axis["flag"], F.lit("="), value.otherwise(_range_value(axis, digit)))
 
+def with_grid_size(entries: DataFrame, limit: int = MAX_GRID_SIZE) -> DataFrame:
+    """Add ``candidates``, the size of each entry's grid, and its ``fault``, without expanding it.
 
-def with_grid_size(entries: DataFrame) -> DataFrame:
-    """Add ``candidates``, the size of each entry's grid, without expanding it.
-
-    An axis that is malformed or empty makes the size 0; no axes at all make it 1. A range too
-    long to be counted exactly is an error, never an empty grid.
+    No axes at all make the size 1. An axis that is malformed or empty makes it 0, which is the
+    fault ``empty_grid``. More than ``limit`` candidates make it null, which is ``oversized_grid``.
     """
-    for step in (_WITH_SCALE, _WITH_UNITS, _WITH_LENGTH):
-        entries = entries.withColumn("axes", F.expr(step))
-    return entries.withColumn("candidates", F.expr(_PRODUCT.format("axes")))
+    ship_package(entries.sparkSession)
+    size = F.expr(_PRODUCT.format("sort_array(_lengths)"))
+    counted = F.col("candidates")
+    fault = F.when(counted.isNull(), OVERSIZED_GRID).when(counted == 0, EMPTY_GRID)
+    return (
+        entries.withColumn("axes", F.expr("nvl(axes, array())"))
+        .withColumn("_lengths", range_lengths(F.expr(_RANGES)))
+        .withColumn("_lengths", F.expr(_LENGTHS))
+        .withColumn("candidates", F.when(size <= min(limit, MAX_GRID_SIZE), size))
+        .withColumn("fault", fault)
+    )
 
 
 def expand(entries: DataFrame) -> DataFrame:
-    """One row per entry and combination of its axes, with ``candidate`` and ``params``.
+    """One row per sound entry and combination of its axes, with ``candidate`` and ``params``.
 
     Candidates count from 1 and the last axis changes fastest. Grids are cut into chunks before
     they are expanded, so that a huge one is shared among tasks.
     """
-    chunks = (
-        with_grid_size(entries)
-        .withColumn("_first", F.expr(f"explode(sequence(0L, candidates, {CANDIDATES_PER_CHUNK}))"))
-        .where("_first < candidates")
-        .repartition(shuffle_partitions(entries.sparkSession), "entry_id", "_first")
-    )
-    last = f"least(_first + {CANDIDATES_PER_CHUNK}, candidates)"
-    items = F.array_join(F.zip_with("axes", F.expr(_DIGITS), _item), ";")
+
+    def every(step: int, first: str, among: int) -> str:
+        last = f"least({first} + {among - 1}L, candidates)"
+        return f"explode(if(fault IS NULL, sequence({first}, {last}, {step}L), NULL))"
+
+    listed = f"if(size(axes) > 0, array_join({_ITEMS}, ';'), '{DEFAULT_PARAMS}') AS params"
     return (
-        chunks.withColumn("candidate", F.expr(f"explode(sequence(_first + 1, {last}))"))
-        .withColumn("params", F.when(F.size("axes") > 0, items).otherwise(DEFAULT_PARAMS))
-        .select("entry_id", "candidate", "run_file", "stage", "executable", "params")
+        with_grid_size(entries)
+        .withColumn("_span", F.expr(every(CANDIDATES_PER_SPAN, "1L", MAX_GRID_SIZE)))
+        .withColumn("_chunk", F.expr(every(CANDIDATES_PER_CHUNK, "_span", CANDIDATES_PER_SPAN)))
+        .repartition(shuffle_partitions(entries.sparkSession), "entry_id", "_chunk")
+        .withColumn("candidate", F.expr(every(1, "_chunk", CANDIDATES_PER_CHUNK)))
+        .withColumn("_digits", F.expr(_DIGITS))
+        .withColumn("_values", range_values(F.expr(_RANGES), F.col("_digits")))
+        .selectExpr("entry_id", "candidate", "run_file", "stage", "executable", listed)
     )
 
 
-def empty_entries(entries: DataFrame) -> DataFrame:
-    """The entries whose grid has no candidates."""
-    empty = with_grid_size(entries).where("candidates = 0")
-    return empty.select("entry_id", "run_file", "stage", "executable")
+def unusable_entries(entries: DataFrame, limit: int = MAX_GRID_SIZE) -> DataFrame:
+    """The entries that give no candidates, with the ``fault`` of their grid."""
+    faulty = with_grid_size(entries, limit).where("fault IS NOT NULL")
+    return faulty.select("entry_id", "run_file", "stage", "executable", "fault")
 
 
 def search_sizes(entries: DataFrame) -> DataFrame:
-    """Per run: the distinct alternatives of each stage, their ``chains`` and the model ``fits``."""
+    """Per run: the distinct alternatives of each stage, their ``chains`` and the model ``fits``.
+
+    An oversized grid isn't counted, and makes its run's ``chains`` and ``fits`` null.
+    """
     counted = {
         "preparations": PREPARATION,
         "splits": SPLIT,
@@ -120,29 +104,35 @@ def search_sizes(entries: DataFrame) -> DataFrame:
         "learners": LEARNER,
     }
     stage = F.col("stage")
+    counts = F.isnotnull("executable") & stage.isin(*counted.values())
+    oversized = (counts & (F.col("fault") == OVERSIZED_GRID)).alias("oversized")
+    runs = with_grid_size(entries).select("run_file", oversized)
     alternatives = (
-        expand(entries.where(F.isnotnull("executable") & stage.isin(*counted.values())))
+        expand(entries.where(counts))
         .select("run_file", "stage", "executable", canonical("params").alias("params"))
         .distinct()
     )
     per_run = (
-        alternatives.unionByName(entries.select("run_file"), allowMissingColumns=True)
+        alternatives.unionByName(runs, allowMissingColumns=True)
         .groupBy("run_file")
         .agg(
             *(F.count_if(stage == value).alias(name) for name, value in counted.items()),
             F.sum(F.when(stage == SPLIT, pair_count("params"))).alias("pairs"),
+            F.when(F.count_if("oversized") == 0, 1).alias("known"),
         )
     )
     optional = "greatest(preparations, 1) * greatest(extractions, 1) * greatest(selections, 1)"
     return per_run.selectExpr(
         "run_file",
         *counted,
-        f"{optional} * learners * splits AS chains",
-        f"try_multiply({optional} * learners, nvl(pairs, 0)) AS fits",
+        f"{optional} * learners * splits * known AS chains",
+        f"try_multiply({optional} * learners * known, nvl(pairs, 0)) AS fits",
     )
 
 
-def run_problems(entries: DataFrame, stage_configs: DataFrame) -> DataFrame:
+def run_problems(
+    entries: DataFrame, stage_configs: DataFrame, grid_limit: int = MAX_GRID_SIZE
+) -> DataFrame:
     """One row per run and ``problem``, with the count and first id of the entries concerned."""
     known = stage_configs.select("stage", "executable", F.lit(True).alias("known")).distinct()
     stage = F.col("stage")
@@ -151,11 +141,11 @@ def run_problems(entries: DataFrame, stage_configs: DataFrame) -> DataFrame:
         "no_label": (stage == SPLIT) & F.expr("NOT exists(axes, a -> a.flag <=> 'l')"),
         "unknown_executable": F.isnull("executable")
         | (stage.isin(*REGISTERED_STAGES) & F.isnull("known")),
-        "empty_grid": F.col("candidates") == 0,
     }
-    found = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
+    named = (F.when(test, name) for name, test in faults.items())
+    found = F.array_compact(F.array(*named, F.col("fault")))
     faulty_entries = (
-        with_grid_size(lookup(entries, known, ["stage", "executable"], "left"))
+        with_grid_size(lookup(entries, known, ["stage", "executable"], "left"), grid_limit)
         .select("run_file", "entry_id", F.explode(found).alias("problem"))
         .groupBy("run_file", "problem")
         .agg(F.count("*").alias("entries"), F.min("entry_id").alias("first_entry_id"))

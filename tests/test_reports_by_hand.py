@@ -1,7 +1,6 @@
 """Reports, plans and metrics on tables so small that the answers were worked out by hand."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from foldsmith.jobs import reports, results, settings
 from foldsmith.operators import grid, metrics
@@ -155,7 +154,7 @@ def test_each_unfinished_fold_gets_the_first_state_that_holds_it_up(spark, tiny)
     ]
 
 
-def test_long_decimals_expand_exactly_or_are_refused(spark):
+def test_long_decimals_expand_exactly(spark):
     def expanded(*choices):
         entry = (1, "run", "algorithm", "Tree", [axis("range", "x", *choices)], None)
         candidates = grid.expand(local_frame(spark, [entry], SCHEMAS["run_settings"]))
@@ -164,8 +163,7 @@ def test_long_decimals_expand_exactly_or_are_refused(spark):
     tiny_step = "." + "0" * 50
     assert expanded("1." + "0" * 37, "3") == ["x=1", "x=2"]
     assert expanded("-.0", f"{tiny_step}2", f"+{tiny_step}1") == ["x=0", f"x=0{tiny_step}1"]
-    with pytest.raises(PySparkException, match="37 significant digits"):
-        expanded(f"1{tiny_step}1", "3")
+    assert expanded(f"1{tiny_step}1", "3") == [f"x=1{tiny_step}1", f"x=2{tiny_step}1"]
 
 
 @pytest.mark.parametrize("task", [metrics.BINARY, metrics.MULTICLASS])
