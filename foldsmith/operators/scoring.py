@@ -1,18 +1,18 @@
 """Scoring rows with linear and network models that are kept as rows of a table.
 
 A stored model has ``features``, ``classes``, ``activation`` and ``layers`` of weights and biases.
-Scoring neither shuffles nor keeps state, so it takes a stream as well as a table.
+Scoring keeps no state, so it takes a stream as well as a table.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,11 +22,14 @@ from foldsmith.functions.labels import top_class
 from foldsmith.functions.matrices import to_lists, to_matrix
 from foldsmith.functions.names import quoted
 from foldsmith.functions.numbers import finite_or
-from foldsmith.operators.joins import DEFAULT_BROADCAST_BYTES, measured_bytes
-from foldsmith.session import checkpointed, ship_package
-from foldsmith.sources.tables import local_frame
+from foldsmith.functions.records import Record, widened
+from foldsmith.operators.folds import one_to
+from foldsmith.operators.joins import broadcast_limit, measured_bytes
+from foldsmith.session import checkpointed, ship_package, shuffle_partitions
 
 STORED_ACTIVATIONS = ("relu", "tanh", "sigmoid")
+PARCEL_ROWS = 8192
+JOINED_GROUP_BYTES = 4 << 20
 
 _INPUTS = "if(i = 0, size(features), size(get(layers, i - 1).bias))"
 _OUTPUTS = "size(get(layers, size(layers) - 1).bias)"
@@ -62,69 +65,89 @@ def score(
     models: DataFrame,
     columns: Sequence[str],
     carry: Sequence[str],
-    group_bytes: int = DEFAULT_BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Score every row with every model, reading a missing or non-finite feature as 0.
 
     The models must have passed :func:`check_models`. The result has ``model_path``, the ``carry``
-    columns, ``prediction`` and ``top_score``. Models reach the executors in groups of about
-    ``group_bytes``, with one scan of the rows for each group. A table is scored one group at a
-    time, each released before the next is fetched; a stream needs all groups for every batch.
+    columns, ``prediction`` and ``top_score``. Models that measure ``broadcast_bytes`` at most, by
+    default the session's limit, are broadcast, and nothing is shuffled. More stay a table, to which
+    the rows are joined in parcels.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
     vector = F.array(*(finite_or(name, 0) for name in columns)).cast("array<double>")
     inputs = rows.select(*carry, vector.alias("_features"))
-    groups = max(1, math.ceil(measured_bytes(models) / group_bytes))
-    group = F.pmod(F.xxhash64("model_path"), F.lit(groups))
-    in_turn = groups > 1 and not rows.isStreaming
-    if in_turn:
-        inputs = checkpointed(inputs)
-    parts = []
-    for number in range(groups):
-        scores, weights = _score_group(inputs, models.where(group == number), columns)
-        part = scores.select(
-            "model_path",
-            *carry,
-            top_class(F.col("_scores"), F.col("classes")).alias("prediction"),
-            F.array_max("_scores").alias("top_score"),
-        )
-        if in_turn:
-            part = checkpointed(part)
-            weights.destroy()
-        parts.append(part)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _score_group(
-    inputs: DataFrame, models: DataFrame, columns: Sequence[str]
-) -> tuple[DataFrame, Broadcast]:
-    """Score with one group of models, whose size :func:`score` has measured and bounded."""
-    spark = inputs.sparkSession
-    group = models.collect()
-    networks = spark.sparkContext.broadcast(
-        [
-            (
-                [list(columns).index(name) for name in model.features],
-                [(np.array(layer.weights).T, np.array(layer.bias)) for layer in model.layers],
-                model.activation,
-            )
-            for model in group
-        ]
+    models = models.select("model_path", "classes", "features", "activation", "layers")
+    named = models.selectExpr("model_path", "classes AS _classes").schema.fields
+    schema = widened(StructType(inputs.schema.fields[:-1] + named), "_scores array<double>")
+    size = measured_bytes(models)
+    limit = broadcast_limit(spark) if broadcast_bytes is None else broadcast_bytes
+    if size <= limit:
+        shared = spark.sparkContext.broadcast(models.toArrow())
+        scored = inputs.mapInArrow(lambda own: _scores(own, shared.value, columns), schema)
+    else:
+        groups = min(math.ceil(size / max(min(limit, JOINED_GROUP_BYTES), 1)), models.count())
+        met = _parcels_with_models(inputs, models, groups)
+        scored = met.mapInArrow(lambda own: _joined_scores(own, columns), schema)
+    return scored.select(
+        "model_path",
+        *carry,
+        top_class(F.col("_scores"), F.col("_classes")).alias("prediction"),
+        F.array_max("_scores").alias("top_score"),
     )
 
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, carried = to_matrix(batch["_features"]), batch.drop_columns(["_features"])
-            for number, (positions, layers, activation) in enumerate(networks.value):
-                scores = to_lists(dense_scores(x[:, positions], layers, activation))
-                numbers = pa.array(np.full(len(x), number, np.int32))
-                yield carried.append_column("_model", numbers).append_column("_scores", scores)
-
-    added = StructType.fromDDL("_model int, _scores array<double>")
-    described = models.selectExpr("0 AS _model", "model_path", "classes").schema
-    names = [(number, m.model_path, m.classes) for number, m in enumerate(group)]
-    scored = inputs.mapInArrow(forward, StructType(inputs.schema.fields[:-1] + added.fields))
-    return scored.join(F.broadcast(local_frame(spark, names, described)), "_model"), networks
+
+def _parcels_with_models(inputs: DataFrame, models: DataFrame, groups: int) -> DataFrame:
+    """Each ``parcel`` of rows beside each of ``groups`` groups of ``models``.
+
+    A group has enough copies, its lanes, for the parcels to be spread over all tasks.
+    """
+    lanes = math.ceil(4 * shuffle_partitions(inputs.sparkSession) / groups)
+    group = (F.pmod(F.hash("model_path"), F.lit(groups)) + 1).alias("group")
+    grouped = models.groupBy(group).agg(F.collect_list(F.struct(*models.columns)).alias("models"))
+    # The checkpoint makes a retried task cut the same parcels.
+    inputs = inputs if inputs.isStreaming else checkpointed(inputs)
+    parcels = inputs.mapInArrow(_parcels, "place bigint, parcel binary")
+    sent = parcels.select("parcel", F.expr(f"pmod(hash(place), {lanes}) + 1 AS lane"))
+    copies = checkpointed(grouped).withColumn("lane", one_to(lanes)).hint("merge")
+    return sent.withColumn("group", one_to(groups)).join(copies, ["group", "lane"])
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bounded runs of rows, with a ``place`` that tells even equal ones apart."""
+    runs = (own.slice(at, PARCEL_ROWS) for own in batches for at in range(0, len(own), PARCEL_ROWS))
+    for place, run in enumerate(runs, TaskContext.get().partitionId() << 32):
+        parcel = pickle.dumps(run.take(np.arange(len(run))))
+        yield pa.record_batch([[place], [parcel]], ["place", "parcel"])
+
+
+def _joined_scores(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for parcel, models in zip(batch["parcel"], batch["models"]):
+            group = pa.Table.from_struct_array(models.values)
+            yield from _scores([pickle.loads(parcel.as_py())], group, columns)
+
+
+def _scores(
+    batches: Iterable[pa.RecordBatch], models: pa.Table, columns: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    networks = [_network(model, list(columns)) for model in models.to_pylist()]
+    described = models.select(["model_path", "classes"]).rename_columns(["model_path", "_classes"])
+    for batch in batches:
+        x, carried = to_matrix(batch["_features"]), batch.drop_columns(["_features"])
+        for number, (positions, layers, activation) in enumerate(networks):
+            own = described.take(np.full(len(x), number))
+            scores = to_lists(dense_scores(x[:, positions], layers, activation))
+            names = [*carried.column_names, *own.column_names, "_scores"]
+            yield from pa.table([*carried.columns, *own.columns, scores], names).to_batches()
+
+
+def _network(model: Record, columns: list[str]) -> tuple[list[int], list, str | None]:
+    layers = [(np.array(layer["weights"]).T, np.array(layer["bias"])) for layer in model["layers"]]
+    return [columns.index(name) for name in model["features"]], layers, model["activation"]
 
 
 def accuracy_counts(label: str | None) -> list[Column]:

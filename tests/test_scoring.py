@@ -2,12 +2,15 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from foldsmith.jobs import scoring as jobs
 from foldsmith.operators.scoring import check_models, score
 from foldsmith.sources.tables import SCHEMAS, local_frame
+from foldsmith.streaming.replay import replay
 from tests import brute_force as brute
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 KEY = ["model_path", "row_id"]
 
@@ -84,8 +87,8 @@ def test_every_kind_of_broken_model_is_named(spark):
     assert [row.problem for row in checked.collect()] == [row[0] for row in models]
 
 
-@pytest.mark.parametrize("group_bytes", [1 << 20, 200])
-def test_ties_and_gaps_score_alike_however_the_models_are_grouped(spark, group_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 200])
+def test_ties_and_gaps_score_alike_however_the_models_are_grouped(spark, broadcast_bytes):
     models = [model("margin", [MARGIN]), model("scores", [SQUARE])]
     rows = [(1, 1.0, 2.0), (2, 2.0, 2.0), (3, None, float("inf")), (4, 5.0, float("nan"))]
     scored = score(
@@ -93,7 +96,26 @@ def test_ties_and_gaps_score_alike_however_the_models_are_grouped(spark, group_b
         local_frame(spark, models, SCHEMAS["saved_models"]),
         ["a", "b"],
         ["id"],
-        group_bytes,
+        broadcast_bytes,
     )
     predictions = [row[2] for row in rows_of(scored.select("model_path", "id", "prediction"))]
     assert predictions == [7, 3, 3, 3] + [3, 3, 3, 7]
+
+
+def test_a_stream_of_equal_rows_meets_large_models_in_many_tasks_without_a_broadcast(
+    spark, tmp_path, no_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *_: pytest.fail("a broadcast"))
+    models = [model("margin", [MARGIN]), model("scores", [SQUARE])]
+    models, sink = local_frame(spark, models, SCHEMAS["saved_models"]), f"{tmp_path}/scored"
+
+    def scoring(stream):
+        scored = score(stream, models, ["a", "b"], ["a"]).withColumn("task", F.spark_partition_id())
+        return scored.writeStream.option("path", sink)
+
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 100):
+        replay(spark.range(8000).selectExpr("1D AS a", "2D AS b"), scoring, str(tmp_path), 1)
+    scored = spark.read.parquet(sink)
+    counts = rows_of(scored.groupBy("model_path", "prediction").count())
+    assert counts == [("margin", 7, 8000), ("scores", 3, 8000)]
+    assert max(count for _, count in scored.groupBy("task").count().collect()) < 16_000 / 3
