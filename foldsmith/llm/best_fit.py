@@ -95,7 +95,7 @@ class BestFitPacker:
         return self.place(pieces.withColumn("_copy", copy).drop("_rows"))
 
     def cut(self, docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-        """Tokenize the ``text`` of each ``doc_id``, close it and cut it after each full sequence."""
+        """Tokenize the ``text`` of each ``doc_id``, close it and cut off full sequences."""
         shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +120,8 @@ class BestFitPacker:
     def place(self, pieces: DataFrame) -> Packing:
         """Give each piece, whose ``length`` is from 1 to the capacity, a sequence and an offset.
 
-        Pieces are dealt by a hash of their columns; ``_copy``, if there is one, tells equal ones apart.
+        Pieces are dealt by a hash of their columns; ``_copy``, if there is one, tells equal ones
+        apart.
         """
         alone = {"sequence_id": F.xxhash64(*map(quoted, pieces.columns)), "offset": F.lit(0)}
         alone = {name: column.cast("bigint") for name, column in alone.items()}
@@ -144,10 +145,9 @@ class BestFitPacker:
         """Deal whole sequences to ``partitions`` and repack each."""
         schema = StructType([*offered.schema.fields, *StructType.fromDDL(_VERDICT).fields])
         partition = F.pmod(F.xxhash64("sequence_id"), F.lit(partitions)).cast("int")
-        dealt = offered.withColumn("_partition", partition).repartitionById(partitions, "_partition")
-        return dealt.groupBy("_partition").applyInArrow(
-            lambda pieces: self._repacked(pieces, exchange), schema
-        )
+        dealt = offered.withColumn("_partition", partition)
+        groups = dealt.repartitionById(partitions, "_partition").groupBy("_partition")
+        return groups.applyInArrow(lambda pieces: self._repacked(pieces, exchange), schema)
 
     def _repacked(self, pieces: pa.Table, exchange: int) -> pa.Table:
         """One partition's pieces in their sequences, with the certificate on the first of them."""

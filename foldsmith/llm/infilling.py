@@ -32,7 +32,7 @@ HEX_DIGITS_PER_DRAW = 8
 
 @dataclass(frozen=True)
 class FillInMiddle:
-    """Rearranges ``percent`` of the documents, and puts the suffix first in ``spm_percent`` of those.
+    """Rearranges ``percent`` of the documents, with the suffix first in ``spm_percent`` of those.
 
     A document's cuts and form follow from the SHA-256 digest of ``<seed>:<id>``, so they are the
     same on every run. No sentinel may lie within another or begin as another one ends.

@@ -41,7 +41,7 @@ HOST_RULES = (
 INFILLING_EXAMPLES_SQL = """
 WITH drawn AS (
     SELECT doc_id, coalesce(text, '') AS t, length(t) AS n,
-        [('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+        [('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
     FROM documents
 ), cut AS (
     SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
@@ -166,7 +166,7 @@ def packed_pieces(
 def best_fit_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each document lies in as few sequences as best fit finds, cut only if it is too long."""
+    """Where each document lies in as few sequences as best fit finds, cut only if too long."""
     tokenizer = TokenizerFile.read(tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir))
     packing = BestFitPacker().pack(_texts(spark, data_dir), tokenizer, per_piece=_with_checksums)
     return packing.pieces

@@ -1,9 +1,9 @@
 """A geometric near-neighbour access tree (Brin, 1995) over unit vectors, with angles as distances.
 
-A branch has several split points, and a vector belongs to the child of the nearest. Each split point
-stores the range of its distances to the vectors below every child, its own and the siblings'. A
-search asks for the vectors within an *annulus* around a query. Seen from a split point, the annulus
-covers one range of distances, and a child whose stored range misses it holds no answer.
+A branch has several split points, and a vector belongs to the child of the nearest. Each split
+point stores the range of its distances to the vectors below every child, its own and the siblings'.
+A search asks for the vectors within an *annulus* around a query. Seen from a split point, the
+annulus covers one range of distances, and a child whose stored range misses it holds no answer.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def angles(some: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Branch:
-    """Split point ``i`` is ``nearest[i, j]`` to ``farthest[i, j]`` away from all below child ``j``."""
+    """Split point ``i`` is ``nearest[i, j]`` to ``farthest[i, j]`` from all below child ``j``."""
 
     split_points: np.ndarray
     children: np.ndarray
@@ -108,7 +108,7 @@ class RangeTree:
 
 
 def _far_apart(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``count`` distinct points: among a few candidates, always the farthest from the rest."""
+    """Up to ``count`` distinct points: among a few candidates, always the farthest one."""
     candidates = points[random.permutation(len(points))[: CANDIDATES_PER_SPLIT_POINT * count]]
     if angles(candidates, candidates[:1]).max() <= ANGLE_MARGIN:
         candidates = points
@@ -122,7 +122,7 @@ def _far_apart(points: np.ndarray, count: int, random: np.random.Generator) -> n
 def _sorted_out(
     points: np.ndarray, split_points: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's nearest split point, and the ranges; those of a child without points are empty."""
+    """Each point's nearest split point, and the ranges, which are empty for an empty child."""
     distances = angles(points, split_points)
     child = distances.argmin(axis=1)
     nearest = np.full((len(split_points),) * 2, np.inf)

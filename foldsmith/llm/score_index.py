@@ -25,7 +25,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldsmith.functions.matrices import to_lists
 from foldsmith.llm.batches import mix, ranges, slices
 from foldsmith.llm.frames import join_groups, map_batches, stored
 from foldsmith.llm.range_tree import RangeTree
@@ -47,9 +46,9 @@ Batches = Iterator[pa.RecordBatch]
 class TreeShape:
     """How the index is laid out. None of this changes what a search finds.
 
-    A branch has up to ``branching`` split points, those of the top chosen among ``sample_size`` rows
-    at most. A cell has about ``cell_rows`` rows at most and a leaf ``leaf_rows``, unless all its
-    rows are equal. A task meets a cell with about ``block_queries`` queries at most.
+    A branch has up to ``branching`` split points, those of the top chosen among ``sample_size``
+    rows at most. A cell has about ``cell_rows`` rows at most and a leaf ``leaf_rows``, unless all
+    its rows are equal. A task meets a cell with about ``block_queries`` queries at most.
     """
 
     branching: int = 8
@@ -261,7 +260,8 @@ class _Cell:
         """The cell of these rows, as one row of a table."""
         rows = rows.sort_by("id")
         vectors, labels = _matrix(rows["vector"]), rows["label"].combine_chunks()
-        fitted = RangeTree.fit(_lifted(vectors, radius), shape.branching, shape.leaf_rows, shape.seed)
+        points = _lifted(vectors, radius)
+        fitted = RangeTree.fit(points, shape.branching, shape.leaf_rows, shape.seed)
         narrow = vectors.astype(np.min_scalar_type(-1 - np.abs(vectors).max(initial=0)))
         cell = cls(rows["id"].to_numpy(), labels.dictionary_encode(), narrow, *fitted)
         return pa.table({"cell": rows["cell"][:1], "content": [pickle.dumps(cell)]})
@@ -271,10 +271,10 @@ class _Cell:
         queries, labels = _Queries(batch, radius), self.labels.indices.to_numpy()
         wanted = pc.index_in(batch["label"], self.labels.dictionary).fill_null(-1).to_numpy()
         exact = float if queries.top_scores.max() < EXACT_IN_DOUBLES else np.int64
-        best = _Leaders(queries.lows, count)
+        best, vectors = _Leaders(queries.lows, count), queries.vectors.astype(exact)
         for leaf, asking in self.tree.search(queries.directions, queries.annuli):
             for rows in _in_runs(self.members[leaf], QUERIES_PER_TRAVERSAL):
-                products = queries.vectors[asking].astype(exact) @ self.vectors[rows].T.astype(exact)
+                products = vectors[asking] @ self.vectors[rows].T.astype(exact)
                 fitting = (wanted[asking, None] == labels[rows]) == same
                 fitting &= queries.ids[asking, None] != self.ids[rows]
                 scores = np.where(fitting, products.astype(np.int64), NOTHING)
