@@ -12,7 +12,7 @@ from foldsmith.learning.linear import LinearSVC, LogisticRegression
 from foldsmith.learning.networks import AdamNetwork, SgdNetwork
 from foldsmith.learning.pca import PCA, RandomizedPCA
 from foldsmith.learning.predictor import Predictor
-from foldsmith.learning.stage import PreProcessing, SplitData
+from foldsmith.learning.stage import Indicators, PreProcessing, SplitData
 from foldsmith.learning.trees import DecisionTree, RandomForest
 from foldsmith.plans.deliveries import ResultStore
 from foldsmith.plans.search import Search, SearchResult
@@ -29,6 +29,7 @@ __all__ = [
     "BernoulliNaiveBayes",
     "DecisionTree",
     "GaussianNaiveBayes",
+    "Indicators",
     "KernelSVC",
     "KeyedTable",
     "LinearDiscriminantAnalysis",

@@ -61,12 +61,13 @@ class Dataset:
 
     def search(self, learners: Sequence[Learner], output: str | None, **settings: Any) -> Search:
         """A search over this dataset; one that fills gaps also encodes any text features."""
+        filling = None if self.fill is None else PreProcessing(fill=self.fill)
+        settings.setdefault("preparations", [filling])
         return Search(
             self.frame,
             LABEL,
             learners,
             Destination(self.frame.sparkSession, output, "search").path,
-            preparations=[None if self.fill is None else PreProcessing(fill=self.fill)],
             task=self.task,
             classes=self.classes,
             features=self.features,

@@ -38,13 +38,14 @@ from foldsmith.learning.networks import AdamNetwork, SgdNetwork
 from foldsmith.learning.options import as_text
 from foldsmith.learning.pca import PCA
 from foldsmith.learning.predictor import Predictor
-from foldsmith.learning.stage import Classifier, SplitData
+from foldsmith.learning.stage import Classifier, Indicators, SplitData
 from foldsmith.learning.trees import DecisionTree, RandomForest
-from foldsmith.operators.folds import DEFAULT_SEED
+from foldsmith.operators.folds import DEFAULT_SEED, nonzero_training_rows, stratified_folds
 from foldsmith.operators.metrics import REGRESSION
 from foldsmith.operators.preparation import fill_missing
 from foldsmith.operators.selection import merit
 from foldsmith.plans.collection_benchmark import benchmark_collection, classification_datasets
+from foldsmith.plans.cross_validation import coefficients
 from foldsmith.plans.file_benchmark import benchmark, two_class_datasets
 from foldsmith.plans.file_preparation import all_files, arff_files, clustered_by_file, prepare
 from foldsmith.plans.search import Search
@@ -52,8 +53,9 @@ from foldsmith.plans.submitted import run_submitted
 from foldsmith.session import checkpointed, in_parallel
 from foldsmith.sources.arff import is_arff
 from foldsmith.sources.datasets import file_dataset
-from foldsmith.sources.tables import SCREENING_FEATURES, load, local_frame
+from foldsmith.sources.tables import SCREENING_FEATURES, SCREENING_TEXTS, load, local_frame
 
+_FOLD = ["chain_id", "file_id"]
 _RATES = ("folds", "accuracy", "precision", "recall", "f1_score")
 _BINARY_RANKING = (*_RATES, "mcc", "roc_auc", "rank")
 _MULTICLASS_RANKING = (*_RATES, "cohen_kappa", "roc_auc", "rank")
@@ -216,6 +218,41 @@ def search_repeated_splits(
     )
 
 
+def search_wide_linear(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Search linear classifiers with one feature per text value, and list every model's weights.
+
+    Each weight comes with the training rows that have its feature, which shows how far to trust it.
+    """
+    dataset, split = raw_screenings(spark, data_dir), SplitData()
+    learners = [*LogisticRegression.grid(penalty=["l2", "l1"]), LinearSVC()]
+    search = dataset.search(learners, output, preparations=[Indicators(fill=0)], splits=[split])
+    scores = search.run().fold_results.select(*_FOLD, "algorithm", "params", "accuracy")
+    saved = (fold for batch in search.trained() for fold in batch.folds if fold["model_path"])
+    paths = {(fold["chain_id"], fold["file_id"]): fold["model_path"] for fold in saved}
+    models = {fold: Predictor.load(spark, path).model for fold, path in paths.items()}
+    dense = {fold: model.dense for fold, model in models.items()}
+    rows = ((*fold, "intercept", *own.intercepts, *own.objectives) for fold, own in dense.items())
+    schema = "chain_id string, file_id int, name string, weight double, objective double"
+    intercepts = local_frame(spark, rows, schema)
+    per_model = F.broadcast(scores.join(intercepts.drop("name", "weight"), _FOLD))
+
+    numbers = (F.when(F.col(name) != 0, name) for name in SCREENING_FEATURES)
+    texts = (F.concat(F.lit(f"{name}="), name) for name in SCREENING_TEXTS)
+    present = F.array_compact(F.array(*numbers, *texts, F.lit("intercept")))
+    dealt = stratified_folds(fill_missing(dataset.frame), [LABEL], split.folds)
+    return (
+        coefficients(spark, models)
+        .union(intercepts.drop("objective"))
+        .join(nonzero_training_rows(dealt, present, split.folds), ["file_id", "name"], "left")
+        .join(per_model, _FOLD)
+        .selectExpr(
+            *("algorithm", "params", "file_id AS fold", "name"),
+            *("nvl(nonzero_rows, 0) AS nonzero_rows", "weight + 0D AS weight"),
+            *("objective", "accuracy"),
+        )
+    )
+
+
 def search_from_settings(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

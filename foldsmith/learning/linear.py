@@ -104,7 +104,8 @@ class LinearLearner(Classifier):
             max_passes=self.max_passes,
         )
 
-    def _model(self, side: Side, solved: Sequence[Solution]) -> LinearModel:
+    def model_from(self, side: Side, solved: Sequence[Solution]) -> LinearModel:
+        """The model that the solutions of :meth:`problems` make up."""
         labels = self._labels(side)
         parameters = np.concatenate([s.parameters for s in solved]).reshape(len(labels), -1)
         return LinearModel(
@@ -121,7 +122,7 @@ class LinearLearner(Classifier):
         return len(side.classes) == 2
 
     def training(self, side: Side) -> Work[LinearModel]:
-        return then(solutions(self.problems(side)), partial(self._model, side))
+        return then(solutions(self.problems(side)), partial(self.model_from, side))
 
     @staticmethod
     def fit_all(table: TrainingTable, jobs: Sequence[tuple[LinearLearner, Side]]) -> list[Model]:
@@ -133,6 +134,7 @@ class LogisticRegression(LinearLearner):
 
     name = "logistic_regression"
     loss = LOGISTIC
+    takes_indicators = True
 
 
 class LinearSVC(LinearLearner):
@@ -146,6 +148,10 @@ class LinearSVC(LinearLearner):
     loss = Option("l", SQUARED_HINGE, options.one_of(SQUARED_HINGE, HINGE))
     multi_class = Option("m", "ovr", options.one_of("ovr", "crammer_singer"))
 
+    @property
+    def takes_indicators(self) -> bool:
+        return self.loss == SQUARED_HINGE and self.multi_class == "ovr"
+
     def problems(self, side: Side) -> list[Problem]:
         if self.multi_class == "ovr":
             return super().problems(side)

@@ -70,7 +70,8 @@ class Solution(NamedTuple):
     converged: bool = False
 
 
-def _solve(hessian: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+def solve_scaled(hessian: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    """Solve a linear system whose unknowns may have very different units."""
     scale = np.sqrt(np.diag(hessian))
     return np.linalg.solve(hessian / np.outer(scale, scale), right_side / scale) / scale
 
@@ -84,7 +85,8 @@ def lasso_target(
         slope = gradient + hessian @ (point - origin)
         active = signs != 0
         move = np.zeros_like(point)
-        move[active] = _solve(hessian[np.ix_(active, active)], -(slope + strength * signs)[active])
+        downhill = -(slope + strength * signs)[active]
+        move[active] = solve_scaled(hessian[np.ix_(active, active)], downhill)
         crossing = np.flatnonzero((point + move) * signs < 0)
         if len(crossing):
             first = crossing[np.argmax(point[crossing] / move[crossing])]
@@ -173,7 +175,7 @@ class _Descent:
     ) -> np.ndarray:
         if self.problem.lasso:
             return lasso_target(hessian, gradient, point, self.problem.lasso) - point
-        return _solve(hessian, -gradient)
+        return solve_scaled(hessian, -gradient)
 
 
 def _measure(rows: Rows, argument: tuple[Loss, Probe]) -> Measurement:

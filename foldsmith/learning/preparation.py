@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from foldsmith.learning.fitted import Fitted
-from foldsmith.learning.stage import PreProcessing
+from foldsmith.learning.stage import Indicators, PreProcessing
 from foldsmith.operators.preparation import (
     encode_texts,
     fill_missing,
@@ -23,12 +23,14 @@ from foldsmith.sources.outputs import Output
 class Preparation(Fitted):
     """The fill value, and the codes of the ``texts`` columns.
 
-    The codes can be as many as the rows, so they stay in the table at ``dictionary_path``.
+    The codes can be as many as the rows, so they stay in the table at ``dictionary_path``. They are
+    numbers to a learner, unless they stand for ``indicators``.
     """
 
     fill: int
     texts: tuple[str, ...] = ()
     dictionary_path: str | None = None
+    indicators: bool = False
 
     @classmethod
     def fit(
@@ -38,14 +40,18 @@ class Preparation(Fitted):
         texts = text_columns(frame, columns) if stage.encode else []
         if not texts:
             return cls(stage.fill)
-        spark = frame.sparkSession
-        Output(spark, dictionary_path).replace(text_dictionary(frame, texts, stage.fill))
-        return cls(stage.fill, tuple(texts), files.qualified(spark, dictionary_path))
+        spark, indicators = frame.sparkSession, isinstance(stage, Indicators)
+        dictionary = text_dictionary(frame, texts, stage.fill, commonest_first=indicators)
+        Output(spark, dictionary_path).replace(dictionary)
+        return cls(stage.fill, tuple(texts), files.qualified(spark, dictionary_path), indicators)
+
+    def dictionary(self, spark: SparkSession) -> DataFrame:
+        """The ``code`` of each ``column_name`` and ``value``."""
+        return Output(spark, self.dictionary_path).read()
 
     def apply(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Fill ``columns`` and encode the texts."""
         filled = fill_missing(frame, self.fill, columns)
         if not self.texts:
             return filled
-        dictionary = Output(frame.sparkSession, self.dictionary_path).read()
-        return encode_texts(filled, dictionary, self.texts)
+        return encode_texts(filled, self.dictionary(frame.sparkSession), self.texts)

@@ -100,6 +100,19 @@ class PreProcessing(Stage):
     encode = Option("l", True, options.boolean)
 
 
+class Indicators(PreProcessing):
+    """Fill every missing cell, and make each distinct text of each column a 0/1 feature of its own.
+
+    Logistic regression and linear classifiers with the squared hinge take any number of those.
+    """
+
+    name = "indicators"
+
+    def validate(self) -> None:
+        if not self.encode:
+            raise ValueError("indicators always encode their texts")
+
+
 class SplitData(Stage):
     """Deal the rows to stratified ``folds``, with a new shuffle for each repetition."""
 
@@ -138,6 +151,7 @@ class Learner(Trainable):
     """A classifier or regressor; fitting gives a ``Model``."""
 
     importance_by_permutation: ClassVar[bool] = False
+    takes_indicators: ClassVar[bool] = False
 
     def training(self, side: Side) -> Work:
         """The fit on one side as a series of sums, by which it can also run as a row of a table."""

@@ -174,6 +174,10 @@ class TrainingTable(FoldPlan):
         table._cache(changed if table._rewrites % CARRIES_PER_CHECKPOINT else checkpointed(changed))
         return table
 
+    def shards(self) -> DataFrame:
+        """The blocks, each with the ``shard`` of bounded size that it belongs to."""
+        return self._cached.withColumn("shard", F.spark_partition_id())
+
     def decoded(self, column: str) -> Column:
         """A column of class positions, or of regression values, as labels of the original type."""
         return class_at(F.col(column), self.classes, self.label_type).alias(column)

@@ -157,6 +157,14 @@ def train_test_views(dealt: DataFrame, folds: int) -> DataFrame:
     )
 
 
+def nonzero_training_rows(dealt: DataFrame, names: Column, folds: int) -> DataFrame:
+    """Per ``file_id`` and ``name``, the training rows that have it among their ``names``."""
+    listed = dealt.select("rep", "fold", F.explode(names).alias("name"))
+    counted = listed.groupBy("rep", "fold", "name").count()
+    training = train_test_views(counted, folds).where("role = 'train'")
+    return training.groupBy("file_id", "name").agg(F.sum("count").alias("nonzero_rows"))
+
+
 def class_sizes(labelled: DataFrame, folds: int) -> DataFrame:
     """``train_rows`` and ``test_rows`` of each ``label`` in each stratified ``fold``.
 

@@ -52,13 +52,16 @@ def lookup(
 
     A table that measures small enough is broadcast. A larger one is joined by a shuffle in which
     the rows of hot keys are salted over many tasks. ``how`` is ``inner``, ``left``, ``left_semi``
-    or ``left_anti``; pass ``table_bytes`` if the size is already known.
+    or ``left_anti``; pass ``table_bytes`` if the size is already known. A stream's keys can't be
+    counted beforehand, so it isn't salted.
     """
     if table_bytes is None:
         table = checkpointed(table)
         table_bytes = measured_bytes(table)
     if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(table, list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
 

@@ -45,16 +45,23 @@ def with_codes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_position(values, keys, [F.col("value")], "code")
 
 
-def text_dictionary(frame: DataFrame, columns: Sequence[str], fill: int = 0) -> DataFrame:
+def text_dictionary(
+    frame: DataFrame, columns: Sequence[str], fill: int = 0, commonest_first: bool = False
+) -> DataFrame:
     """The codes of all distinct texts in ``columns``, a null counting as the text of ``fill``.
 
-    The dictionary stays a distributed table, so a column may have as many values as rows.
+    The dictionary stays a distributed table, so a column may have as many values as rows. With
+    ``commonest_first`` the codes run through all columns, by falling number of rows.
     """
     cells = frame.unpivot([], [quoted(name) for name in columns], "column_name", "cell")
     values = cells.groupBy("column_name", F.coalesce("cell", F.lit(str(fill))).alias("value")).agg(
         F.count("*").alias("n_rows"), F.count_if(F.isnull("cell")).alias("n_filled")
     )
-    coded = with_codes(values, ["column_name"])
+    if commonest_first:
+        order = [F.desc("n_rows"), F.col("column_name"), F.col("value")]
+        coded = with_position(values, [], order, "code")
+    else:
+        coded = with_codes(values, ["column_name"])
     return coded.select("column_name", "value", "code", "n_rows", "n_filled")
 
 

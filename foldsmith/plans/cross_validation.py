@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from foldsmith.learning.predictor import Predictor
 from foldsmith.learning.sides import Side
 from foldsmith.learning.stage import Learner, PreProcessing, SplitData, Transform, fit_stages
 from foldsmith.learning.table import TrainingTable
+from foldsmith.learning.wide import WideLinearModel, fit_wide
+from foldsmith.operators.importances import rank_importances
 from foldsmith.session import in_parallel
 from foldsmith.sources.outputs import Output
 from foldsmith.sources.progress import mark_finished
@@ -84,7 +86,8 @@ def fit_feature_stages(table: TrainingTable, chains: Sequence[Chain]) -> list[Fo
 def fit_learners(table: TrainingTable, folds: Sequence[Fold]) -> list[Fold]:
     """The same folds with their learners fitted."""
     jobs = [(fold.chain.learner, fold.side) for fold in folds if fold.side.train_rows]
-    models = dict(zip(jobs, fit_stages(table, jobs)))
+    fit = fit_wide if table.preparation and table.preparation.indicators else fit_stages
+    models = dict(zip(jobs, fit(table, jobs)))
     return [replace(f, model=models.get((f.chain.learner, f.side), f.model)) for f in folds]
 
 
@@ -113,9 +116,34 @@ def fold_importances(table: TrainingTable, folds: Sequence[Fold]) -> DataFrame:
     rows = (
         (fold.chain.id, fold.file_id, *row)
         for fold, importances in zip(folds, values)
+        if not isinstance(fold.model, WideLinearModel)
         for row in ranked(fold.side.names, importances)
     )
-    return local_frame(table.spark, rows, IMPORTANCE_SCHEMA)
+    listed = local_frame(table.spark, rows, IMPORTANCE_SCHEMA).coalesce(1)
+    wide = {(f.chain.id, f.file_id): f.model for f in folds if isinstance(f.model, WideLinearModel)}
+    return listed.unionByName(_ranked_shares(coefficients(table.spark, wide))) if wide else listed
+
+
+def coefficients(
+    spark: SparkSession, models: Mapping[tuple[str, int], WideLinearModel]
+) -> DataFrame:
+    """Each feature's ``name`` and ``weight`` in wide models, by ``chain_id`` and ``file_id``."""
+    frames = (
+        model.coefficients(spark).select(F.lit(chain_id), F.lit(file_id), "name", "weight")
+        for (chain_id, file_id), model in models.items()
+    )
+    layout = local_frame(spark, [], "chain_id string, file_id int, name string, weight double")
+    return reduce(DataFrame.union, frames, layout)
+
+
+def _ranked_shares(weights: DataFrame) -> DataFrame:
+    """:func:`ranked` for coefficients that are too many for one task."""
+    fold = ["chain_id", "file_id"]
+    totals = weights.groupBy(*fold).agg(F.sum(F.abs("weight")).alias("total"))
+    shares = weights.join(F.broadcast(totals), fold).selectExpr(
+        *fold, "name", "try_divide(abs(weight), total) AS importance"
+    )
+    return rank_importances(shares, fold)
 
 
 def fold_predictions(

@@ -30,6 +30,7 @@ from foldsmith.learning.predictor import Predictor
 from foldsmith.learning.preparation import Preparation
 from foldsmith.learning.stage import (
     Classifier,
+    Indicators,
     Learner,
     PreProcessing,
     SplitData,
@@ -165,6 +166,10 @@ class Search:
         classifiers = [learner for learner in self.learners if isinstance(learner, Classifier)]
         if self.task == REGRESSION and classifiers:
             raise ValueError(f"{classifiers} are classifiers and can't be used for regression")
+        if any(isinstance(stage, Indicators) for stage in self.preparations):
+            narrow = [learner for learner in self.learners if not learner.takes_indicators]
+            if narrow := [*narrow, *filter(None, (*self.extractions, *self.selections))]:
+                raise ValueError(f"{narrow} can't work on indicators")
 
     def _check_columns(self) -> None:
         types = {column.name: column.dataType for column in self.frame.schema}
