@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from foldsmith.functions.names import quoted
 from foldsmith.llm.batches import SLICE_BYTES, slices
-from foldsmith.operators.joins import broadcast_limit
-from foldsmith.session import new_folder, ship_package
+from foldsmith.operators.joins import broadcast_limit, lookup, measured_bytes
+from foldsmith.session import checkpointed, new_folder, ship_package
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 KEY_ROW_BYTES = 64
@@ -61,6 +61,30 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     return rows.join(reshuffled, complement == F.col("_complement"), how).drop("_complement")
 
 
+def beside_documents(rows: DataFrame, per_document: DataFrame) -> DataFrame:
+    """Left-join ``rows`` to aggregates by ``doc``, though one row may be repeated very often.
+
+    A second key does here what the complement does in :func:`join_groups`.
+    """
+    left, right = (side.withColumn("_spread", F.xxhash64("doc")) for side in (rows, per_document))
+    return left.join(right, ["doc", "_spread"], "left").drop("_spread")
+
+
+def in_blocks(cells: DataFrame, visits: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each ``cell``'s ``visits`` by ``id`` to blocks of about ``size``, each with a copy.
+
+    Both results have a ``block``. A cell without visits has no copy.
+    """
+    demand = visits.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("blocks"))
+    demand = checkpointed(demand)
+    measured = measured_bytes(demand)
+    cells, visits = (lookup(side, demand, ["cell"], "inner", measured) for side in (cells, visits))
+    return (
+        cells.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")).drop("blocks"),
+        visits.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks"),
+    )
+
+
 def id_counts(rows: DataFrame, ids: Column | str) -> tuple[int, int]:
     """How many ``rows`` there are, and the most that share one id. Only the ids are read."""
     counts = rows.groupBy(ids).agg(F.count("*").alias("rows"))

@@ -5,9 +5,8 @@ local minimum. Boundaries thus depend on a few nearby lines alone: a block that
 place or into another document is cut the same way, apart from its edges. Chunks with a repeated
 fingerprint are then compared byte for byte, and all but the first of equal ones are removed.
 
-Short blocks and the edges of long ones are cut differently from place to place. So a pair of
-neighbouring lines that occurs in unequal chunks is compared as a chunk of its own. No repeated
-block is missed that way, and the bulk of a long one is still compared only once, chunk by chunk.
+To cut those edges alike as well, the rolling hash starts afresh wherever the number of times that a
+line occurs in the corpus changes, as it does at both ends of a pasted block.
 """
 
 from __future__ import annotations
@@ -18,18 +17,17 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.frames import WORD_PATTERN, Corpus, join_groups, let, stored
+from foldsmith.llm.frames import WORD_PATTERN, Corpus, beside_documents, join_groups, let, stored
 
 LEAST_LINES = 2
 
 
-def chunks_of(lines: Column, window: int = 2, radius: int = 1) -> Column:
-    """Cut an array of lines into chunks, as structs of ``start`` (from 0) and ``stop``.
+def chunks_of(hashes: Column, window: int = 2, radius: int = 1) -> Column:
+    """Cut an array of line hashes into chunks, as structs of ``start`` (from 0) and ``stop``.
 
     The rolling hash is a cyclic polynomial over ``window`` lines. A chunk ends at a line whose hash
-    is lower than those up to ``radius`` lines away, so chunks average ``2 * radius + 1`` lines and
-    have at least two, unless the whole document is shorter: a last line joins the chunk before it.
-    A stretch of equal hashes has no such line, and is cut at that average length from its start.
+    is lower than those up to ``radius`` lines away, so chunks average ``2 * radius + 1`` lines. A
+    run of equal lines has no such line, and is cut after every two from its start.
     """
 
     def rolling(hashes: Column) -> Column:
@@ -48,22 +46,27 @@ def chunks_of(lines: Column, window: int = 2, radius: int = 1) -> Column:
             steps = [step for step in range(-radius, radius + 1) if step]
             return F.when(reduce(and_, (own < F.get(rolled, line + s) for s in steps)), line + 1)
 
-        minima = F.array_compact(F.transform(rolled, after_line))
-        both = F.sort_array(F.concat(minima, _cuts_in_stretches(rolled, 2 * radius + 1)))
-        return F.filter(both, lambda cut: cut <= F.size(rolled) - LEAST_LINES)
+        return F.array_compact(F.transform(rolled, after_line))
 
-    rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
-    return let(let(rolled, cuts), lambda inner: _between(inner, inner, F.size(lines)))
+    def chunks(hashes: Column) -> Column:
+        both = F.sort_array(F.array_union(let(rolling(hashes), cuts), _cuts_in_runs(hashes)))
+        return let(both, lambda inner: _between(inner, inner, F.size(hashes)))
 
+    return let(hashes, chunks)
 
-def _cuts_in_stretches(values: Column, step: int) -> Column:
-    """Every ``step``-th position inside each stretch of equal ``values``."""
+
+def _runs(values: Column) -> Column:
+    """The ranges of equal neighbours among ``values``."""
     changes = F.transform(values, lambda own, at: F.when(own != F.get(values, at - 1), at))
-    stretches = let(F.array_compact(changes), lambda inner: _between(inner, inner, F.size(values)))
-    long = F.filter(stretches, lambda own: own["stop"] - own["start"] > step)
-    return F.flatten(
-        F.transform(long, lambda own: F.sequence(own["start"] + step, own["stop"] - 1, F.lit(step)))
-    )
+    return let(F.array_compact(changes), lambda inner: _between(inner, inner, F.size(values)))
+
+
+def _cuts_in_runs(values: Column) -> Column:
+    def inside(run: Column) -> Column:
+        return F.sequence(run["start"] + LEAST_LINES, run["stop"] - 1, F.lit(LEAST_LINES))
+
+    long = F.filter(_runs(values), lambda run: run["stop"] - run["start"] > LEAST_LINES)
+    return F.flatten(F.transform(long, inside))
 
 
 def _between(stops: Column, starts: Column, size: Column) -> Column:
@@ -89,33 +92,52 @@ def _unpacked(span: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), stop.cast("int").alias("stop"))
 
 
-def _candidates(hashes: Column, chunks: Column, doc: Column) -> Column:
-    """The ``span``, ``fingerprint`` and ``setting`` of each chunk and each pair of lines.
+def _fingerprinted_chunks(lines: Column, window: int, radius: int) -> Column:
+    """The ``span`` and ``fingerprint`` of each chunk of a document's repeated ``lines``.
 
-    Only a fingerprint with several settings needs comparing. A chunk's setting is its place in the
-    corpus. A pair's is its place in the one or two chunks that hold it: where these are equal
-    throughout, the later pairs go with their chunks.
+    Each line has its ``place``, ``hash`` and ``count``. Lines that occur once are left out, since
+    no chunk with one can repeat. A chunk of a single line takes in its more frequent neighbour.
     """
 
-    def candidate(start: Column, stop: Column, fingerprint: Column, *setting: Column) -> Column:
-        return F.struct(
-            _packed(start, stop).alias("span"),
-            fingerprint.alias("fingerprint"),
-            F.xxhash64(*setting).alias("setting"),
+    def chunk(start: Column, stop: Column) -> Column:
+        return F.struct(start.alias("start"), stop.alias("stop"))
+
+    def in_stretch(stretch: Column) -> Column:
+        first, cut = stretch["start"], chunks_of(_lines_in(lines, stretch)["hash"], window, radius)
+        return F.transform(cut, lambda own: chunk(first + own["start"], first + own["stop"]))
+
+    def widened(own: Column) -> Column:
+        start, stop = own["start"], own["stop"]
+
+        def count_beside(step: int) -> Column:
+            other = F.get(lines, start + step)
+            adjacent = other["place"] - lines[start]["place"] == step
+            return F.when(adjacent, other["count"]).otherwise(0)
+
+        return (
+            F.when(stop - start >= LEAST_LINES, own)
+            .when(count_beside(1) > count_beside(-1), chunk(start, stop + 1))
+            .when(count_beside(-1) > 0, chunk(start - 1, stop))
         )
 
-    def starting_in(chunk: Column, number: Column) -> Column:
-        start, stop, own = chunk["start"], chunk["stop"], chunk["fingerprint"]
+    def described(own: Column) -> Column:
+        span = _packed(lines[own["start"]]["place"], lines[own["stop"] - 1]["place"] + 1)
+        fingerprint = F.xxhash64(_lines_in(lines, own)["hash"])
+        return F.struct(span.alias("span"), fingerprint.alias("fingerprint"))
 
-        def pair(line: Column) -> Column:
-            following = F.when(line == stop - 1, F.get(chunks, number + 1)["fingerprint"])
-            fingerprint = F.xxhash64(F.lit("pair"), hashes[line], hashes[line + 1])
-            return candidate(line, line + 2, fingerprint, own, line - start, following)
+    settings = F.transform(lines, lambda line, at: F.array(line["place"] - at, line["count"]))
+    chunks = F.flatten(F.transform(let(settings, _runs), in_stretch))
+    return F.transform(F.array_compact(F.transform(chunks, widened)), described)
 
-        pairs = F.transform(F.sequence(start, F.least(stop - 1, F.size(hashes) - 2)), pair)
-        return F.concat(F.array(candidate(start, stop, own, doc, start)), pairs)
 
-    return F.flatten(F.transform(chunks, starting_in))
+def _chunk_table(hashed: DataFrame, window: int, radius: int) -> DataFrame:
+    """The chunks of every ``doc``, given the ``hashes`` of its worded lines."""
+    distinct = stored(hashed.distinct(), "line-hashes")
+    lines = distinct.select("doc", F.posexplode("hashes").alias("place", "hash"))
+    repeated = join_groups(lines, lines.groupBy("hash").count().where("count > 1"), "hash")
+    listed = F.sort_array(F.collect_list(F.struct("place", "hash", "count"))).alias("lines")
+    chunks = F.inline(_fingerprinted_chunks(F.col("lines"), window, radius))
+    return stored(repeated.groupBy("doc").agg(listed).select("doc", chunks), "line-chunks")
 
 
 def _lines_around(lines: Column, gaps: Column) -> Column:
@@ -138,18 +160,19 @@ def remove_repeated_chunks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Remove every run of two or more lines that equals an earlier one anywhere in the corpus.
+    """Remove every chunk of two or more lines that equals an earlier one anywhere in the corpus.
 
     Each row stays, with its remaining lines as its text and with ``n_lines`` (before),
-    ``n_removed_lines`` and ``n_removed_chunks``, which includes pairs compared on their own.
-    ``window`` and ``radius`` are those of :func:`chunks_of`; they change the work, not the texts.
-    Only lines with a word are chunked and compared. A blank line goes if the worded lines next to
-    it go, so a copy of a text with two or more worded lines comes out empty.
+    ``n_removed_lines`` and ``n_removed_chunks``, which replace input columns of those names.
+    ``window`` and ``radius`` are those of :func:`chunks_of`. Only lines with a word are chunked and
+    compared. A blank line goes if the worded lines next to it go, so a copy of a text with two or
+    more worded lines comes out empty. The edge of a pasted block can stay where the line beside it
+    occurs exactly as often as the block's own.
 
     Earlier means a lower id, null first, and then a lower position. The first of equal worded lines
-    always stays. Runs may overlap, so three or more equal lines in a row shrink to one.
-    Rows equal in id and text are one document and get one result. A null text stays null with no
-    lines, an empty text is one line, and long texts are chunked whole. No rows give no rows.
+    always stays, and a run of equal lines shrinks to its first chunk. Rows equal in id and text are
+    one document and get one result. A null text stays null with no lines, an empty text is one
+    line, and long texts are chunked whole. No rows give no rows.
     """
     if not 1 <= window <= 64 or radius < 1:
         raise ValueError("window must be from 1 to 64 and radius at least 1")
@@ -157,17 +180,6 @@ def remove_repeated_chunks(
     split = F.split("text", "\n")
     worded = F.filter(split, lambda line: line.rlike(WORD_PATTERN))
 
-    def fingerprinted(lines: Column) -> Column:
-        def candidates(hashes: Column) -> Column:
-            chunks = F.transform(
-                chunks_of(lines, window, radius),
-                lambda chunk: chunk.withField("fingerprint", F.xxhash64(_lines_in(hashes, chunk))),
-            )
-            return let(chunks, lambda own: _candidates(hashes, own, F.col("doc")))
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return F.when(F.size(lines) >= LEAST_LINES, let(hashes, candidates))
-
     def suspect_contents(lines: Column) -> Column:
         def with_content(span: Column) -> Column:
             content = F.array_join(_lines_in(lines, _unpacked(span)), "\n").cast("binary")
@@ -181,27 +193,27 @@ def remove_repeated_chunks(
         gaps = _between(F.sort_array("removed.start"), F.sort_array("removed.stop"), size)
         return _lines_around(lines, F.filter(gaps, lambda gap: gap["start"] < gap["stop"]))
 
-    chunks = corpus.rows.select("doc", F.inline(let(worded, fingerprinted)))
-    chunks = stored(chunks, "line-chunks")
-    several = (F.min("setting") < F.max("setting")).alias("several")
-    repeated = chunks.groupBy("fingerprint").agg(several).where("several")
+    hashes = F.transform(worded, lambda line: F.xxhash64(line)).alias("hashes")
+    chunks = _chunk_table(corpus.rows.select("doc", hashes), window, radius)
+    repeated = chunks.groupBy("fingerprint").count().where("count > 1")
     suspects = (
         join_groups(chunks, repeated, "fingerprint", "left_semi")
         .groupBy("doc")
         .agg(F.collect_set("span").alias("suspects"))
     )
-    marked = corpus.rows.join(suspects, "doc", "left")
     contents = F.when(F.size("suspects") > 0, let(worded, suspect_contents))
     # Only the first of each group of equal chunks is reported back, so no join has a hot key.
     firsts = (
-        marked.select("doc", F.inline(contents))
+        beside_documents(corpus.rows, suspects)
+        .select("doc", F.inline(contents))
         .groupBy("content")
         .agg(F.min(F.struct("doc", "chunk")).alias("first"))
         .groupBy(F.col("first.doc").alias("doc"))
         .agg(F.collect_list("first.chunk").alias("firsts"))
     )
     later = F.array_except(*(F.coalesce(spans, F.array()) for spans in ("suspects", "firsts")))
-    judged = marked.join(firsts, "doc", "left").withColumn("removed", F.transform(later, _unpacked))
+    judged = beside_documents(corpus.rows, suspects.join(firsts, "doc", "left"))
+    judged = judged.withColumn("removed", F.transform(later, _unpacked))
     judged = judged.withColumn("kept", F.when(F.size("removed") > 0, let(split, remaining)))
     n_lines = F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0))
     counts = {

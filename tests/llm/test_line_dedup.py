@@ -1,11 +1,14 @@
-from itertools import pairwise
+from collections import Counter
+from itertools import groupby, pairwise
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from foldsmith.llm import jobs, line_dedup
 from foldsmith.llm.line_dedup import remove_repeated_chunks
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes, words
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 
 def without(text, gone):
@@ -20,15 +23,50 @@ def without(text, gone):
     return "\n".join(kept)
 
 
-def plain_dedup(texts):
+def runs(values):
+    for _, own in groupby(range(len(values)), values.__getitem__):
+        places = list(own)
+        yield places[0], places[-1] + 1
+
+
+def plain_cuts(lines, window, radius):
+    hashes, rolled = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], []
+    for at in range(len(lines)):
+        value = 0
+        for age in range(min(window, at + 1)):
+            value ^= (hashes[at - age] << age | hashes[at - age] >> 64 - age) % 2**64
+        rolled.append((value + 2**63) % 2**64)
+    cuts = {cut for start, stop in runs(lines) for cut in range(start + 2, stop, 2)}
+    for at in range(radius, len(lines) - radius):
+        if rolled[at] < min(rolled[at - radius : at] + rolled[at + 1 : at + radius + 1]):
+            cuts.add(at + 1)
+    return sorted({0, *cuts, len(lines)})
+
+
+def plain_chunks(lines, occurrences, window, radius):
+    counts = [occurrences[line] for line in lines] + [0]
+    for first, end in runs(counts[:-1]):
+        cuts = plain_cuts(lines[first:end], window, radius)
+        for start, stop in pairwise(first + cut for cut in cuts):
+            if stop - start > 1:
+                yield start, stop
+            elif counts[stop] > counts[start - 1]:
+                yield start, stop + 1
+            elif start:
+                yield start - 1, stop
+
+
+def plain_dedup(texts, window=2, radius=1):
+    worded = {number: [*filter(words, (text or "").split("\n"))] for number, text in texts.items()}
+    occurrences = Counter(line for lines in worded.values() for line in lines)
     seen, left = set(), {}
-    for number, text in sorted(texts.items()):
+    for number, lines in sorted(worded.items()):
         gone = set()
-        for at, pair in enumerate(pairwise(filter(words, (text or "").split("\n")))):
-            if pair in seen:
-                gone |= {at, at + 1}
-            seen.add(pair)
-        left[number] = text and without(text, gone)
+        for start, stop in sorted(set(plain_chunks(lines, occurrences, window, radius))):
+            if (chunk := tuple(lines[start:stop])) in seen:
+                gone.update(range(start, stop))
+            seen.add(chunk)
+        left[number] = texts[number] and without(texts[number], gone)
     return left
 
 
@@ -39,14 +77,39 @@ def sample_texts():
     return dict(enumerate(texts))
 
 
-def test_results_equal_a_sequential_pass(spark):
+@pytest.mark.parametrize("settings", [{}, {"window": 3, "radius": 4}])
+def test_results_equal_a_plain_chunker(spark, settings):
     texts = sample_texts()
-    rows = by_id(remove_repeated_chunks(documents(spark, texts.items())))
-    assert {number: row.text for number, row in rows.items()} == plain_dedup(texts)
+    rows = by_id(remove_repeated_chunks(documents(spark, texts.items()), **settings))
+    assert {number: row.text for number, row in rows.items()} == plain_dedup(texts, **settings)
     assert [rows[n].n_lines for n in (0, 1, 5)] == [0, 1, 5]
     assert sum(row.n_removed_chunks for row in rows.values()) > 1000
 
 
+def test_the_rolling_hash_finds_a_moved_block_among_equally_frequent_lines(spark):
+    lines = [f"line {n}" for n in range(200)]
+    texts = {1: "\n".join(lines), 2: "\n".join(lines[77:] + lines[:77])}
+    left = []
+    for radius in (1, 8):
+        rows = by_id(remove_repeated_chunks(documents(spark, texts.items()), radius=radius))
+        assert rows[2].text == plain_dedup(texts, radius=radius)[2]
+        left.append(200 - rows[2].n_removed_lines)
+    assert left[0] < 15 and left[0] < left[1] < 100
+
+
+def test_a_row_that_is_half_the_table_is_split_over_tasks(spark, no_broadcasts):
+    rows = [(n, "\n".join(prose(n, 30))) for n in range(2000)]
+    docs, adaptive = documents(spark, rows + rows[:1] * 2000, 8), "spark.sql.adaptive"
+    with (
+        configured(spark, f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes", "1"),
+        configured(spark, f"{adaptive}.skewJoin.skewedPartitionFactor", "1"),
+        configured(spark, f"{adaptive}.advisoryPartitionSizeInBytes", "10000"),
+    ):
+        plan = plan_of(remove_repeated_chunks(docs))
+    with_texts = [line for line in plan.split("\n") if "Join" in line and "_spread" in line]
+    assert len(with_texts) == 2 and all("skew=true" in join for join in with_texts)
+
+
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     def colliding(chunks, purpose):
         return chunks.withColumn("fingerprint", F.lit(0))
@@ -81,9 +144,7 @@ def test_exact_copies_come_out_empty_with_or_without_blank_lines(spark):
 def test_a_run_of_equal_lines_shrinks_however_long_it_is(spark):
     texts = {size: "\n".join([f"one of {size}"] * size) for size in (10, 181, 30_001)}
     rows = by_id(remove_repeated_chunks(documents(spark, texts.items())))
-    assert all(rows[size].text == f"one of {size}" for size in texts)
-    cut = documents(spark, texts.items()).select(line_dedup.chunks_of(F.split("text", "\n")))
-    assert {stop - start for (chunks,) in cut.collect() for start, stop in chunks} == {3, 4}
+    assert all(rows[size].text == f"one of {size}\none of {size}" for size in texts)
 
 
 def test_short_blocks_go_from_every_later_place_whatever_surrounds_them(spark):
