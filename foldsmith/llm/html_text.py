@@ -6,16 +6,18 @@ ratios are smoothed with a Gaussian and clustered into sparse and dense lines by
 content region is the innermost container with most of the dense text. It is taken whole, so short
 paragraphs and headings survive.
 
-Text that the markup itself declares to be page furniture counts as tags, not as text.
+Markup that names itself as page furniture only lowers the weight of its lines. Whether they go is
+still for the clustering to say: a named element stays if it has a dense line.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +34,12 @@ BLOCK_TAGS = HEADING_TAGS | CONTAINER_TAGS | set(
     """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer
     header hgroup hr li menu nav ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
-FURNITURE_TAGS = set(
-    """aside audio button canvas dialog footer form iframe label menu nav noscript object script
-    select style svg template textarea title video""".split()
+TEXTLESS_TAGS = set(
+    """audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
+FURNITURE_TAGS = set("aside dialog footer form label menu nav".split())
+LIST_TAGS = set("dl ol table ul".split())
 # The open elements that a start tag closes without an end tag.
 CLOSED_BY = {
     "li": {"li"},
@@ -52,6 +56,12 @@ FURNITURE_NAMES = set(
     navbar navigation newsletter notice pagination popup promo related replies reply search share
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that say where or what shape an element is, and nothing about its subject.
+SHAPE_NAMES = set(
+    """area article bar block body bottom box button buttons container entry form global inner item
+    items left link links list main outer page panel post posts primary reader right secondary
+    section site slot text thread tools top unit user wrap wrapper""".split()
+)
 # A class that starts with one of these words describes its element rather than naming it.
 DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
@@ -61,6 +71,11 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 REGION_SHARE = 0.7
 ARTICLE_WEIGHT = 6
 MENU_LINK_SHARE = 0.7
+MENU_ITEMS = 3
+# The weights of a line in an element that is wholly named as furniture, and in one that is partly.
+FURNITURE_WEIGHT, DOUBTFUL_WEIGHT = 0.1, 0.9
+# An element with this share of a page's text is its layout, if it has the headline or if none has.
+HEADED_LAYOUT_SHARE, LAYOUT_SHARE = 0.5, 0.8
 
 
 def extract_main_text(
@@ -69,7 +84,8 @@ def extract_main_text(
     """Replace each page's HTML by its main ``text``, as :func:`main_text` gives it.
 
     Null and empty pages, and pages without content, give the empty text. Long and malformed pages
-    are read whole. Rows are independent, so repeated rows and nulls elsewhere simply stay.
+    are read whole. Rows are independent, so repeated rows and nulls elsewhere simply stay. An input
+    column named ``text`` is replaced.
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
@@ -90,15 +106,16 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     page = _Page()
     page.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
-    if not page.lines:
-        return ""
-    ratios = np.log1p([line.plain_characters / max(line.tags, 1) for line in page.lines])
-    smooth = gaussian_smooth(ratios, smoothing) * (ratios > 0)
-    dense = [page.lines[at] for at in np.flatnonzero(smooth > density_threshold(smooth))]
-    if not dense:
+    lines = page.lines
+    weights = np.array([line.weight for line in lines])
+    ratios = weights * np.log1p([line.plain_characters / max(line.tags, 1) for line in lines])
+    if not ratios[weights > FURNITURE_WEIGHT].any():
         return ""
-    region = _content_region(page.elements, page.lines, dense)
-    return "\n".join(line.text for line in _region_lines(page.lines, region))
+    smooth = weights * gaussian_smooth(ratios, smoothing) * (ratios > 0)
+    for at in np.flatnonzero(smooth > density_threshold(smooth)):
+        lines[at].dense = True
+    region = _content_region(page.elements, lines, [line for line in lines if line.dense])
+    return "\n".join(line.text for line in _region_lines(lines, region))
 
 
 def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
@@ -110,43 +127,56 @@ def gaussian_smooth(values: np.ndarray, deviation: float) -> np.ndarray:
 
 
 def density_threshold(values: np.ndarray) -> float:
-    """The boundary that two-means finds when the sparse cluster's centre is held at zero."""
-    threshold = 0.0
-    while len(dense := values[values > threshold]) and (raised := dense.mean() / 2) > threshold:
-        threshold = raised
-    return threshold
+    """The boundary of the best two-means clustering that has the sparse centre at zero."""
+    sizes = np.arange(1, len(values) + 1)
+    centres = np.cumsum(np.sort(values)[::-1]) / sizes
+    return centres[np.argmax(sizes * centres**2)] / 2
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An element and the numbers of its lines, from ``first_line`` up to ``end_line``."""
+    """An element and the numbers of its lines, from ``first_line`` up to ``end_line``.
+
+    ``weight`` is what its own markup says, and ``named`` the lightest element from it outwards.
+    """
 
     tag: str
     classes: str = ""
     parent: _Element | None = None
-    marked: bool = False
+    weight: float = 1.0
     in_article: bool = False
     first_line: int = 0
     end_line: int = 0
-    furniture: bool = False
-    dense_characters: int = 0
+    hidden: bool = False
+    named: _Element | None = None
+    listing: _Element | None = None
+    characters: float = 0
 
 
 @dataclass(slots=True)
 class _Line:
-    """One block of text, with the tags since the block before it."""
+    """One block of text, with the tags since the block before it.
+
+    ``inline_weight`` is lowered only if inline furniture holds all of the text.
+    """
 
     text: str
     tags: int
     link_characters: int
     block: _Element
+    inline_weight: float
+    dense: bool = False
 
     @property
     def plain_characters(self) -> int:
-        return 0 if self.block.furniture else max(len(self.text) - self.link_characters, 0)
+        return max(len(self.text) - self.link_characters, 0)
+
+    @property
+    def weight(self) -> float:
+        return min(self.inline_weight, self.block.named.weight)
 
     @property
-    def is_menu_item(self) -> bool:
+    def is_link(self) -> bool:
         prose = self.block.tag == "p" or self.block.tag in HEADING_TAGS
         return not prose and self.link_characters > MENU_LINK_SHARE * len(self.text)
 
@@ -162,7 +192,7 @@ class _Page(HTMLParser):
         self._blocks = list(self.elements)
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._tags = self._link_characters = self._hiding = 0
+        self._tags = self._link_characters = self._inline_weight = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -177,16 +207,18 @@ class _Page(HTMLParser):
         parent = self._blocks[-1]
         in_article = parent.in_article or tag in ("article", "main")
         attributes = {name: value or "" for name, value in attrs}
-        marked = _is_furniture(tag, attributes, in_article)
-        classes = attributes.get("class", "")
-        element = _Element(tag, classes, parent, marked, in_article, len(self.lines))
+        weight, classes = _weight(tag, attributes, in_article), attributes.get("class", "")
+        element = _Element(tag, classes, parent, weight, in_article, len(self.lines))
+        around = self._open[-1]
+        element.hidden = around.hidden or _is_hidden(tag, attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in BLOCK_TAGS:
+            element.listing = element if tag in LIST_TAGS else parent.listing
             self._blocks.append(element)
             self.elements.append(element)
-        else:
-            self._hiding += marked
+        elif around is not parent:
+            element.weight = min(weight, around.weight)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -195,10 +227,14 @@ class _Page(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._hiding:
-            self._parts.append(data)
-            if self._open_tags["a"]:
-                self._link_characters += len(data.strip())
+        element = self._open[-1]
+        if element.hidden:
+            return
+        self._parts.append(data)
+        if visible := len(data.strip()):
+            self._link_characters += visible if self._open_tags["a"] else 0
+            weight = 1.0 if element is self._blocks[-1] else element.weight
+            self._inline_weight = max(self._inline_weight, weight)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do, where the base class would raise."""
@@ -209,16 +245,30 @@ class _Page(HTMLParser):
         self._end_line()
         for element in self._blocks:
             element.end_line = len(self.lines)
-        # What wraps the page's main element or headed article is layout, whatever it is called.
-        wrapper = next((e for e in self.elements if e.tag == "h1" and e.in_article), None)
-        while wrapper and wrapper.tag not in ("article", "main"):
-            wrapper = wrapper.parent
-        wrapper = wrapper or next((e for e in self.elements if e.tag == "main"), None)
-        while wrapper:
-            wrapper.marked = wrapper.marked and wrapper.tag not in CONTAINER_TAGS
-            wrapper = wrapper.parent
-        for element in self.elements[1:]:
-            element.furniture = element.marked or element.parent.furniture
+        self._spread_weights()
+        for wrapper in self._layout():
+            wrapper.weight = 1.0
+        self._spread_weights()
+
+    def _spread_weights(self) -> None:
+        for element in self.elements:
+            outer = element.parent.named if element.parent else element
+            element.named = element if element.weight < outer.weight else outer
+
+    def _layout(self) -> Iterator[_Element]:
+        """The containers that wrap the story, whatever they are called."""
+        _weigh(self.elements, ((line, 1) for line in self.lines))
+        total = self.elements[0].characters
+        headlines = [element for element in self.elements if element.tag == "h1"]
+        around_story = _ancestors([e for e in headlines if e.in_article][:1])
+        around_story |= _ancestors([e for e in self.elements if e.tag == "main"][:1])
+        headed = _ancestors(headlines)
+        headless = all(element.named.weight < 1 for element in headlines)
+        for element in self.elements:
+            share = HEADED_LAYOUT_SHARE if element in headed else LAYOUT_SHARE
+            large = element.characters >= share * total and (element in headed or headless)
+            if element.tag in CONTAINER_TAGS and (large or element in around_story):
+                yield element
 
     def _close(self, tag: str) -> None:
         still_open = self._open_tags[tag]
@@ -228,51 +278,71 @@ class _Page(HTMLParser):
             if element.tag in BLOCK_TAGS:
                 self._end_line()
                 self._blocks.pop().end_line = len(self.lines)
-            else:
-                self._hiding -= element.marked
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(_Line(text, self._tags, self._link_characters, self._blocks[-1]))
+            place = (self._blocks[-1], self._inline_weight)
+            self.lines.append(_Line(text, self._tags, self._link_characters, *place))
             self._tags = 0
-        self._parts, self._link_characters = [], 0
+        self._parts, self._link_characters, self._inline_weight = [], 0, 0
+
+
+def _ancestors(elements: Iterable[_Element]) -> set[_Element]:
+    """These elements and all around them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element's own markup says that it is hidden or not part of the content."""
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether a reader sees none of an element's text as text."""
+    styled_away = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
+    return tag in TEXTLESS_TAGS or (bool(styled_away) and tag not in ("html", "body"))
+
+
+def _weight(tag: str, attributes: dict[str, str], in_article: bool) -> float:
+    """How much the ratios in an element count, by its tag and its names."""
     if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        words = [word.lower() for word in NAME_WORD.findall(name)]
-        named = not FURNITURE_NAMES.isdisjoint(words) or ("header" in words and not in_article)
-        if named and words[0] not in DESCRIBING_WORDS:
-            return True
-    return False
-
-
-def _weigh(elements: list[_Element], weighted: Iterable[tuple[_Line, int]]) -> None:
-    """Set each element's ``dense_characters`` to the weighted plain text of these lines in it."""
+        return FURNITURE_WEIGHT
+    weight = 1.0
+    for key in attributes.keys() & {"class", "id", "role"} if tag not in ("html", "body") else ():
+        for name in attributes[key].split():
+            words = [word.lower() for word in NAME_WORD.findall(name)]
+            naming = FURNITURE_NAMES.intersection(words)
+            if "header" in words and not in_article:
+                naming.add("header")
+            if not naming or words[0] in DESCRIBING_WORDS:
+                continue
+            if SHAPE_NAMES.issuperset(set(words) - naming):
+                return FURNITURE_WEIGHT
+            # The id of a section or heading is usually made of its title.
+            if key != "id" or not (tag == "section" or tag in HEADING_TAGS):
+                weight = DOUBTFUL_WEIGHT
+    return weight
+
+
+def _weigh(elements: list[_Element], weighted: Iterable[tuple[_Line, float]]) -> None:
+    """Set each element's ``characters`` to the weighted plain text of these lines in it."""
     for element in elements:
-        element.dense_characters = 0
+        element.characters = 0
     for line, weight in weighted:
-        line.block.dense_characters += weight * line.plain_characters
+        line.block.characters += weight * line.plain_characters
     for element in reversed(elements[1:]):
-        element.parent.dense_characters += element.dense_characters
+        element.parent.characters += element.characters
 
 
 def _headed_lines(elements: list[_Element]) -> slice:
     """The lines of the nearest element with dense text around a headline, the fullest such one."""
     stories = []
     for element in elements:
-        if element.tag == "h1" and not element.furniture:
-            while element.parent and not element.dense_characters:
+        if element.tag == "h1" and element.named.weight > FURNITURE_WEIGHT:
+            while element.parent and not element.characters:
                 element = element.parent
             stories.append(element)
-    story = max(stories, key=lambda element: element.dense_characters, default=elements[0])
+    story = max(stories, key=lambda element: element.characters, default=elements[0])
     return slice(0) if story.tag in ("html", "body") else slice(story.first_line, story.end_line)
 
 
@@ -284,11 +354,11 @@ def _content_region(elements: list[_Element], lines: list[_Line], dense: list[_L
     _weigh(elements, ((line, 1) for line in dense if line.block.tag not in HEADING_TAGS))
     favoured = {id(line) for line in lines[_headed_lines(elements)]}
     weights = (ARTICLE_WEIGHT if n.block.in_article or id(n) in favoured else 1 for n in dense)
-    _weigh(elements, zip(dense, weights, strict=True))
-    alike = Counter((id(e.parent), e.tag, e.classes) for e in elements if e.dense_characters)
+    _weigh(elements, ((line, line.weight**2 * weight) for line, weight in zip(dense, weights)))
+    alike = Counter((id(e.parent), e.tag, e.classes) for e in elements if e.characters)
 
-    enough = REGION_SHARE * elements[0].dense_characters
-    holders = [e for e in elements if e.dense_characters >= enough and e.tag in CONTAINER_TAGS]
+    enough = REGION_SHARE * elements[0].characters
+    holders = [e for e in elements if e.characters >= enough and e.tag in CONTAINER_TAGS]
     articles = [element for element in holders if element.tag == "article"]
     # A single line, or one of several dense siblings of a kind, is a part of something larger.
     wholes = [
@@ -301,13 +371,27 @@ def _content_region(elements: list[_Element], lines: list[_Line], dense: list[_L
 
 
 def _region_lines(lines: list[_Line], region: _Element) -> list[_Line]:
-    """The region's lines without furniture, led by a headline that stands just before them."""
+    """The region's lines, from a headline before it unless a menu lies between.
 
-    def content(some: list[_Line]) -> list[_Line]:
-        return [line for line in some if not line.block.furniture and not line.is_menu_item]
-
-    body = content(lines[region.first_line : region.end_line])
-    if any(line.block.tag == "h1" for line in body):
-        return body
-    before = content(lines[: region.first_line])[-1:]
-    return [line for line in before if line.block.tag == "h1"] + body
+    Named elements without a dense line are left out, and so are menus outside the dense lines.
+    """
+    earned = {line.block.named for line in lines if line.dense}
+    groups = [line.block.listing or line.block.parent for line in lines]
+    sizes, links = Counter(groups), Counter(compress(groups, (line.is_link for line in lines)))
+    menus = {own for own, n in links.items() if n >= max(MENU_ITEMS, MENU_LINK_SHARE * sizes[own])}
+
+    def in_menu(at: int) -> bool:
+        return lines[at].is_link and groups[at] in menus
+
+    def is_content(at: int) -> bool:
+        line, named = lines[at], lines[at].block.named
+        return (line.dense or line.inline_weight == 1) and (named.weight == 1 or named in earned)
+
+    body = list(filter(is_content, range(region.first_line, region.end_line)))
+    if not any(lines[at].block.tag == "h1" for at in body):
+        before = filter(is_content, reversed(range(region.first_line)))
+        lead = list(takewhile(lambda at: not in_menu(at), before))
+        headline = next((at for at in lead if lines[at].block.tag == "h1"), region.first_line)
+        body = [at for at in reversed(lead) if at >= headline] + body
+    dense = [at for at in body if lines[at].dense]
+    return [lines[at] for at in body if dense[0] < at < dense[-1] or not in_menu(at)]

@@ -1,4 +1,6 @@
 import html
+import math
+import random
 import re
 
 import numpy as np
@@ -7,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldsmith.llm import jobs
+from foldsmith.llm import html_text, jobs
 from foldsmith.llm.html_text import density_threshold, extract_main_text, gaussian_smooth, main_text
 from foldsmith.sources.tables import local_frame
 from tests.llm.corpora import by_id, prose, with_clashes
@@ -36,7 +38,17 @@ LAYOUTS = {
     "misleading wrappers": f"<form><div class=sidebar-layout><article>{STORY}</article></form>",
     "furniture inside": f"""<article class="tag-social">{STORY}<div class="adSlot">Buy now</div>
         <span hidden>Secret</span><form><p>Sign up</form>{MENU}<script>x="</p>"</script>""",
+    "named wrapper": f"{MENU}<div class=content-sidebar-wrap>{STORY}</div><div>(c) Nobody",
+    "page-wide form": f"<form><div>{MENU}</div><div class=a>{STORY}</div></form><div>(c) Nobody",
+    "named sections": f"""<article><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}<section id=binary-search>
+        <p>{BLOCKS[2]}</section><div class=related-work><p>{BLOCKS[3]}<p>{BLOCKS[4]}</article>""",
+    "lead beside a longer body": f"""{MENU}<div><h1>{BLOCKS[0]}</h1><p>{BLOCKS[1]}</p>
+        <div class=k><p>{BLOCKS[2]}<p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div>{MENU}""",
+    "comments inside": f"<article>{STORY}<div class=user-comments>{REPLIES}</div></article>",
 }
+NOTICE = f"<div class=n><p>{' '.join(prose(3, 200))}</p></div>"
+TEASERS = "".join(f"<p>{'<img>' * 15}Teaser {n}</p>" for n in range(120))
+HEADLESS = f"<div class=a>{PARAGRAPHS}</div>"
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -45,6 +57,77 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def test_named_spans_and_linked_items_inside_the_article_stay():
+    quote = 'The <span class="share-price">42 dollars</span> <i class=ad>rose</i>.'
+    table = "<table><tr><td><a href=/a>Alpha</a><td>1<tr><td><a href=/b>Beta</a><td>2</table>"
+    page = f"""<article><p>{BLOCKS[1]}<p>{quote}</p>{MENU}<p>{BLOCKS[3]}<p>{BLOCKS[1]}</p>
+        <span class=ad>Buy now</span>{table}<ul><li><a href=/>The source</a></ul></article>"""
+    sections = [f"Section {n}" for n in range(8)]
+    assert main_text(page).split("\n") == [
+        *(BLOCKS[1], "The 42 dollars rose.", *sections, BLOCKS[3], BLOCKS[1]),
+        *("Alpha", "1", "Beta", "2", "The source"),
+    ]
+
+
+def test_a_short_lead_beside_a_long_body_stays():
+    page = f"{MENU}<div><h1>Head</h1><p>A lead.<div class=k>{PARAGRAPHS * 5}</div></div>{MENU}"
+    assert main_text(page).split("\n") == ["Head", "A lead.", *BLOCKS[1:] * 5]
+
+
+@pytest.mark.parametrize(
+    "page, step, switched_off",
+    [
+        (MENU + NOTICE + MENU + HEADLESS * 2, "gaussian_smooth", lambda values, _: values),
+        (f"<div class=t>{TEASERS}</div>{MENU}{HEADLESS * 2}", "density_threshold", lambda _: 0),
+    ],
+    ids=["smoothing", "clustering"],
+)
+def test_each_step_of_the_method_decides_some_page(monkeypatch, page, step, switched_off):
+    page = page.replace("</div><div class=a>", "").replace("<p>Short.</p>", "")
+    expected = "\n".join([BLOCKS[1], *BLOCKS[3:]] * 2)
+    assert main_text(page, smoothing=1.5) == expected
+    monkeypatch.setattr(html_text, step, switched_off)
+    assert main_text(page, smoothing=1.5) != expected
+
+
+def plain_region(divisions):
+    """The lines of the division with most dense text, or of all, from (text, tags) pairs."""
+    lines = [(at, *line) for at, own in enumerate(divisions) for line in own]
+    ratios = [math.log1p(len(text) / tags) for _, text, tags in lines]
+    bell = {step: math.exp(-(step**2) / 2) for step in range(-2, 3)}
+    smooth = [
+        sum(w * ratios[min(max(at + step, 0), len(lines) - 1)] for step, w in bell.items())
+        for at in range(len(lines))
+    ]
+
+    def scatter(least):
+        high = [value for value in smooth if value >= least]
+        return len(high) * np.var(high) + sum(value**2 for value in smooth if value < least)
+
+    dense = np.flatnonzero(np.array(smooth) >= min(smooth, key=scatter))
+    held = [sum(len(lines[at][1]) for at in dense if lines[at][0] == n) for n in range(4)]
+    chosen = [held.index(max(held))] if max(held) >= 0.7 * sum(held) else range(4)
+    return [text for at, text, _ in lines if at in chosen]
+
+
+def test_random_pages_equal_a_plain_version_of_the_method():
+    draw, whole = random.Random(0), 0
+    for _ in range(200):
+        page, divisions = "", [[] for _ in range(4)]
+        for at, lines in enumerate(divisions):
+            page, size = f"{page}<div class=d{at}>", draw.choice([1, 3, 60])
+            for _ in range(draw.randint(2, 7)):
+                text = " ".join(prose(draw.random(), draw.randint(1, size)))
+                page += "<p>" + "<img>" * draw.randrange(6)
+                lines.append((text, re.search("(<[^<>]*>)*$", page)[0].count("<")))
+                page += f"{text}</p>"
+            page += "</div>"
+        expected = plain_region(divisions)
+        assert main_text(page).split("\n") == expected
+        whole += len(expected) == sum(map(len, divisions))
+    assert 40 < whole < 160
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<p>Fish &amp;\n\t chi<b>ps</b> &#8364;5 &lt;b&gt;<!-- x --><p><b> two <br><p>three"
     assert main_text(page) == "Fish & chips €5 <b>\ntwo\nthree"
