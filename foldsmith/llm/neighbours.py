@@ -2,8 +2,9 @@
 
 The tree is fitted on a bounded sample and broadcast; every row is then filed under a leaf. Leaves
 are laid end to end and cut into *cells* of similar size, so a leaf that holds a third of the rows
-simply spans many cells. Queries go, in bounded blocks, to the cells of the leaves that they visit.
-How many leaves they visit is calibrated against an exact scan for a sample of the queries.
+simply spans many cells. Queries go, in bounded blocks, to the cells of the leaves that they visit,
+and a cell is copied once per block of its own visitors. How many leaves they visit is calibrated
+against an exact scan for a sample of the queries.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.names import quoted
 from foldsmith.llm.batches import cut_lists, mix, offsets_of, ranges, slices
-from foldsmith.llm.frames import map_batches, stored
+from foldsmith.llm.frames import in_blocks, map_batches, stored
 from foldsmith.llm.kmeans_tree import KMeansTree
+from foldsmith.session import shuffle_partitions
 
 VECTORS = "id bigint, vector array<double>"
 MATCHES = "query_id bigint, vec_id bigint, score double, leaf int"
@@ -130,7 +132,6 @@ class TreeIndex:
         """
         queries, dimensions = self._queries(queries), self.dimensions
         shared = queries.sparkSession.sparkContext.broadcast((self.tree, self.leaf_rows))
-        blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
 
         def housed(batches: Batches) -> Batches:
             sizes = shared.value[1]
@@ -157,10 +158,10 @@ class TreeIndex:
                 yield probes.append_column("cell", pa.array(cell[opens]))
 
         cells = map_batches(self.rows, housed, f"{VECTORS}, leaf int, cell bigint")
-        cells = cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        probes = map_batches(queries, routed, f"{VECTORS}, leaves array<int>, cell bigint")
-        probes = probes.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
-        met = cells.groupBy("cell", "block").cogroup(probes.groupBy("cell", "block"))
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), "id")
+        probes = map_batches(spread, routed, f"{VECTORS}, leaves array<int>, cell bigint")
+        copies, probes = in_blocks(cells, stored(probes, "probes"), QUERIES_PER_BLOCK)
+        met = copies.groupBy("cell", "block").cogroup(probes.groupBy("cell", "block"))
         matches = met.applyInArrow(lambda rows, own: _nearest(rows, own, k, dimensions), MATCHES)
         return _best(matches, k).select("query_id", "rank", "vec_id", "score")
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith.llm.batches import mix, ranges, slices
-from foldsmith.llm.frames import join_groups, map_batches, stored
+from foldsmith.llm.frames import in_blocks, map_batches, stored
 from foldsmith.llm.range_tree import RangeTree
 
 LOWEST, HIGHEST = -(2**63) + 1, 2**63 - 1
@@ -138,13 +138,7 @@ class ScoreIndex:
 
     def _scan(self, visits: DataFrame, count: int, same_label: bool) -> DataFrame:
         visits, radius = stored(visits, "visits"), self._top.value.radius
-        blocks = F.ceil(F.count("*") / self.shape.block_queries).alias("blocks")
-        demand = visits.groupBy("cell").agg(blocks)
-        block = F.pmod(F.xxhash64("id"), "blocks")
-        visitors = join_groups(visits, demand, "cell").withColumn("block", block)
-        copies = self.cells.join(demand.toDF("cell", "copies"), "cell").selectExpr(
-            "cell", "content", "explode(sequence(0L, copies - 1)) AS block"
-        )
+        copies, visitors = in_blocks(self.cells, visits, self.shape.block_queries)
         sides = (side.repartition(self._tasks, "cell", "block") for side in (copies, visitors))
         cells, asking = (side.groupBy("cell", "block") for side in sides)
         answer = partial(_answer, radius, count, same_label)

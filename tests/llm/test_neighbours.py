@@ -65,6 +65,26 @@ def test_calibration_on_some_queries_holds_for_the_others(spark, monkeypatch):
     assert 0.9 <= recall(found, vectors) < 1
 
 
+def test_only_visited_cells_are_copied_and_only_as_often_as_they_are_visited(spark, monkeypatch):
+    random, sizes, in_blocks = np.random.default_rng(3), [], neighbours.in_blocks
+
+    def counted(*arguments):
+        sides = in_blocks(*arguments)
+        sizes.append([side.count() for side in sides])
+        return sides
+
+    monkeypatch.setattr(neighbours, "in_blocks", counted)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 10)
+    points = random.normal(size=(60, 12)).repeat(100, axis=0) + random.normal(0, 0.1, (6000, 12))
+    table = embeddings(spark, enumerate(points.tolist()))
+    index = TreeIndex.build(table, branching=16, leaf_size=16)
+    for queries in (5, 400):
+        found = index.search(table.where(f"vec_id < {queries}"), 5, visits=3, cell_rows=50)
+        assert found.count() == 5 * queries
+    (few, _), (many, probes) = sizes
+    assert few < 6000 / 10 and probes * 50 / 10 * 0.8 < many < probes * 50 / 10 * 1.5
+
+
 def test_unusable_vectors_ties_a_hot_vector_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(unusable), (None, [1.0, 2.0]), (10, [-1e300, 0.0]), (11, [-1e-300, 0.0])]
