@@ -8,11 +8,14 @@ Exact copies are merged first. Documents that share a bucket are only candidates
 always confirmed on the full shingle sets. Buckets are never expanded into all their pairs: members
 are compared with a few pivots at a time, and only while they lie in different components. A crowded
 bucket is replaced by buckets of its members' rarest shingles, which loses no link (Xiao et al.,
-2008) and separates documents that merely share boilerplate.
+2008) and separates documents that merely share boilerplate. Texts made from one template have no
+rare shingles. Their pairs are screened by one bit each of many more minhashes (Li and König, 2010),
+so that only likely ones are shuffled and meet their sets.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldsmith.functions.matrices import to_lists
 from foldsmith.llm.batches import GOLDEN, Words, cut_lists, mix, offsets_of, ranges
 from foldsmith.llm.components import connected_components
 from foldsmith.llm.frames import (
@@ -35,6 +39,9 @@ from foldsmith.session import checkpointed
 
 PIVOT_GROWTH = 16
 LOTTERY_TICKETS = 1 << 40
+SIGNATURE_WORDS = 8
+# The chance that the screen stops a pair at exactly the least similarity.
+SCREENING_LOSS = 1e-7
 
 
 @dataclass(frozen=True)
@@ -64,6 +71,15 @@ class NearDuplicates:
         """The chance that two sets of this Jaccard similarity share a table key."""
         return (1 - (1 - similarity**self.minhashes_per_half) ** self.half_keys) ** 2
 
+    def most_differing_bits(self) -> int:
+        """In how many bits the signatures of a linked pair differ, all but never more."""
+        bits, chance, beyond = 64 * SIGNATURE_WORDS, (100 - self.percent) / 200, 0.0
+        for most in range(bits, 0, -1):
+            beyond += math.comb(bits, most) * chance**most * (1 - chance) ** (bits - most)
+            if beyond > SCREENING_LOSS:
+                return most
+        return 0
+
     def components(
         self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
@@ -119,8 +135,8 @@ class NearDuplicates:
         candidates = checkpointed(texts.select("doc", "node").join(crowding, "node"))
         their_texts = restricted(corpus.rows, candidates.select("doc"), candidates.count())
         numbered = their_texts.select("doc", "text").dropDuplicates(["doc"]).join(candidates, "doc")
-        sets = convert_column(numbered.drop("doc"), "text", self._sets, "shingles array<bigint>")
-        sets = stored(sets, "shingles")
+        added = "shingles array<bigint>, signature array<bigint>"
+        sets = stored(convert_column(numbered.drop("doc"), "text", self._sets, added), "shingles")
 
         largest_partner = F.expr(f"size * 100 DIV {self.percent}").alias("reach")
         roomy = buckets.where("NOT crowded").select("bucket", "node", "size", largest_partner)
@@ -134,7 +150,8 @@ class NearDuplicates:
         pivots = PIVOT_GROWTH
         while True:
             members = checkpointed(_unsettled(members, parents, pivots))
-            links = self._confirmed(_pivot_pairs(members), sets)
+            signed = members.join(sets.select("node", "signature"), "node")
+            links = self._confirmed(_pivot_pairs(signed, self.most_differing_bits()), sets)
             if pivots == PIVOT_GROWTH or links.count():
                 parents = connected_components(parents.union(links))
             if not members.where("outsider AND NOT pivot").count():
@@ -217,8 +234,14 @@ class NearDuplicates:
         return shingles[fresh[:-1]], offsets_of(fresh[:-1])[offsets]
 
     def _sets(self, texts: pa.Array) -> list[pa.Array]:
+        """The shingles and the signature of each text, which must have a word."""
         shingles, offsets = self._shingles(texts)
-        return [cut_lists(shingles.view(np.int64), offsets)]
+        short, random = shingles.astype(np.uint32) | 1, np.random.default_rng(self.seed + 1)
+        multipliers = random.integers(1 << 32, size=64 * SIGNATURE_WORDS, dtype=np.uint32) | 1
+        minhashes = [np.minimum.reduceat(short * own, offsets[:-1]) for own in multipliers]
+        bits = mix(np.stack(minhashes, axis=1, dtype=np.uint64)) & 1
+        signatures = np.packbits(bits, axis=1).view(np.int64)
+        return [cut_lists(shingles.view(np.int64), offsets), to_lists(signatures)]
 
     def _sign(self, texts: pa.Array) -> list[pa.Array]:
         """Each text's set size and half keys, whose lowest bit names their collection."""
@@ -294,12 +317,14 @@ def _unsettled(members: DataFrame, parents: DataFrame, pivots: int) -> DataFrame
     )
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
+def _pivot_pairs(members: DataFrame, most_bits: int) -> DataFrame:
     """Each pivot with the members of other components that it could be similar to, once."""
-    lead = F.struct("node", "size", "reach", "component").alias("lead")
+    lead = F.struct("node", "size", "reach", "component", "signature").alias("lead")
+    words = (f"bit_count(signature[{at}] ^ lead.signature[{at}])" for at in range(SIGNATURE_WORDS))
     return (
         members.join(members.where("pivot").select("bucket", lead), "bucket")
         .where(_within_reach("lead") & (F.col("component") != F.col("lead.component")))
+        .where(F.expr(" + ".join(words)) <= most_bits)
         .select(
             F.greatest("node", "lead.node").alias("node"),
             F.least("node", "lead.node").alias("partner"),
