@@ -120,7 +120,8 @@ def encode(
     ``decoded`` from the ids, as :func:`decode` would but without a second Python worker per task.
 
     Null and empty texts have no tokens, long ones are encoded whole, and the spelling of a special
-    token is ordinary text. Rows are independent, so repeated rows and null ids simply stay.
+    token is ordinary text. Rows are independent, so repeated rows and null ids simply stay. Input
+    columns named like added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

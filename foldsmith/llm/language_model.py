@@ -121,7 +121,8 @@ class LanguageModel:
 
         A null or empty text is scored as its end alone, and long texts are scored whole. Rows are
         scored independently, so equal texts tie and ids may be null or repeated. ``block_bytes``
-        bounds the text that a task holds and doesn't affect the result. No rows give no rows.
+        bounds the text that a task holds and doesn't affect the result. No rows give no rows. Input
+        columns named like added ones are replaced.
         """
         corpus = Corpus(docs, id_column, text_column)
         _, most_per_id = id_counts(corpus.rows, "doc.id")

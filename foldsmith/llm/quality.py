@@ -102,7 +102,8 @@ def assess(
 
     A null or empty text has counts of 0 and undefined ratios, so only a rule on ``n_words`` can
     reject it. Long texts are counted whole. A measure equal to a bound passes. Each row is judged
-    alone, whatever its id and however often it occurs.
+    alone, whatever its id and however often it occurs. Input columns named like added ones are
+    replaced.
     """
     covered = F.lit(True)
     if language_column:

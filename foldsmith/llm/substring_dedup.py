@@ -64,7 +64,8 @@ def remove_repeated_passages(
     ``passages_per_anchor`` says when an anchor is split and doesn't affect the result.
 
     Null, empty and short texts stay as they are, and long ones are parsed whole. Repeated rows are
-    copies of each other. Ids may be null or repeated. No rows give no rows.
+    copies of each other. Ids may be null or repeated. No rows give no rows. Input columns named
+    like added ones are replaced.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from foldsmith.llm import jobs
 from foldsmith.llm.packing import SEQUENCE_BITS, HarmonicPacker
+from foldsmith.sources.tables import local_frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -56,6 +58,35 @@ def test_class_bins_hold_a_fixed_count_whatever_the_partitioning(spark, vocabula
     assert max(unfilled.values()) <= 4 and len(counts) > 200
 
 
+def plain_harmonic(lengths, capacity, classes):
+    """Bins of ids: class by class while a bin can be filled, and the rest by next fit."""
+    longest_first = sorted(lengths, key=lambda key: (-lengths[key], key))
+    bins, waiting = [], defaultdict(list)
+    for key in longest_first:
+        size_class = capacity // lengths[key]
+        waiting[size_class].append(key)
+        if len(waiting[size_class]) == size_class < classes:
+            bins.append(waiting.pop(size_class))
+    left, room = {key for keys in waiting.values() for key in keys}, 0
+    for key in filter(left.__contains__, longest_first):
+        if lengths[key] > room:
+            bins.append([])
+            room = capacity
+        bins[-1].append(key)
+        room -= lengths[key]
+    return sorted(bins)
+
+
+def test_placement_equals_a_plain_harmonic_packer(spark):
+    draw, bins = random.Random(0), defaultdict(list)
+    lengths = {key: draw.randint(1, draw.choice([12, 40, 96])) for key in range(1000)}
+    pieces = local_frame(spark, lengths.items(), "doc_id bigint, length bigint")
+    placed = HarmonicPacker(capacity=96, classes=8).place(pieces, shards=1)
+    for piece in placed.orderBy("offset").collect():
+        bins[piece.sequence_id].append(piece.doc_id)
+    assert sorted(bins.values()) == plain_harmonic(lengths, 96, 8)
+
+
 def test_one_row_repeated_through_half_the_table_is_spread_over_the_shards(spark, vocabulary):
     rows = [(7, "the same row")] * 1001 + [(n, f"row {n}") for n in range(10, 1010)]
     packer = HarmonicPacker(capacity=64, shard_documents=100)
