@@ -66,16 +66,25 @@ class _PipelineCodec(Codec):
         self._tokenizer.encode_special_tokens = True
 
     def _segment_ids(self, segment: bytes) -> bytes:
-        text = segment.decode("utf-8", "replace")
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        """A word of ASCII letters, which those steps would only lower-case, skips them."""
+        if not (word := segment.lstrip()).isalpha():
+            return self._text_ids(segment)
+        return _packed([token.id for token in self._merge(word.lower().decode())])
+
+    def _text_ids(self, text: bytes) -> bytes:
+        decoded = text.decode("utf-8", "replace")
+        return _packed(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._segment_ids(text) for text in as_binary(texts).to_pylist()]
+        encoded = [self._text_ids(text) for text in as_binary(texts).to_pylist()]
         id_bytes, offsets = flat_bytes(pa.array(encoded, pa.binary()))
         return id_bytes.view("<i4"), offsets // ID_BYTES
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
 def _codec_of(definition: str) -> _PipelineCodec:
     return _PipelineCodec(definition)
