@@ -1,26 +1,33 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it
-kept. All but the last return the columns of ``docs``, with ``n_chars`` kept true to the text. Null
-and empty texts go in the first stage, and so does, later, a document that deduplication empties.
-Repeated rows end as one. An empty table passes through every stage.
+kept. All but the last return the columns of ``docs``, with ``n_chars`` kept true to the text and
+any others unchanged, whatever their names. A document that deduplication shortens to under 50 words
+goes.
+
+Every stage takes long texts whole and passes an empty table through. Null and empty texts go in the
+first stage; given to a later one, they stay as they are, or are packed as the end token alone. Ids
+may be null, lower ids win ties, and repeated rows become one in the third stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.llm import bpe, jobs, quality
-from foldsmith.llm.frames import WORD_PATTERN
+from foldsmith.llm.frames import words_of
 from foldsmith.llm.line_dedup import remove_repeated_chunks
 from foldsmith.llm.near_dedup import NearDuplicates
 from foldsmith.llm.packing import HarmonicPacker
 from foldsmith.llm.substring_dedup import remove_repeated_passages
 from foldsmith.session import new_folder, spread
 
+LEAST_WORDS = 50
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule."""
@@ -29,8 +36,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first of each repeated run of lines."""
-    return _shortened(docs, remove_repeated_chunks, "n_removed_lines")
+    """Keep only the first of each repeated run of lines, leaving near copies to the next stage."""
+    operator = partial(remove_repeated_chunks, spare_near_copies=True)
+    return _shortened(docs, operator, "n_removed_lines")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +89,7 @@ def _shortened(
     known = ("doc_id", "text", "n_chars")
     names = [name if name in known else f"other_{at}" for at, name in enumerate(docs.columns)]
     left = operator(docs.toDF(*names))
-    left = left.where((F.col(removed) == 0) | F.col("text").rlike(WORD_PATTERN))
+    left = left.where((F.col(removed) == 0) | (F.size(words_of(F.col("text"))) >= LEAST_WORDS))
     if "n_chars" in names:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         current = F.when(F.col(removed) > 0, length).otherwise(F.col("n_chars"))

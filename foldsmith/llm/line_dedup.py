@@ -17,9 +17,19 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.llm.frames import WORD_PATTERN, Corpus, beside_documents, join_groups, let, stored
+from foldsmith.llm.frames import (
+    WORD_PATTERN,
+    Corpus,
+    beside_documents,
+    join_groups,
+    let,
+    stored,
+    words_of,
+)
 
 LEAST_LINES = 2
+# A near copy is taken to be a text that shares this much of the lowest hashes of its word pairs.
+SKETCH_SIZE, NEAR_COPY_SHARE = 64, 0.8
 
 
 def chunks_of(hashes: Column, window: int = 2, radius: int = 1) -> Column:
@@ -127,7 +137,11 @@ def _fingerprinted_chunks(lines: Column, window: int, radius: int) -> Column:
 
     settings = F.transform(lines, lambda line, at: F.array(line["place"] - at, line["count"]))
     chunks = F.flatten(F.transform(let(settings, _runs), in_stretch))
-    return F.transform(F.array_compact(F.transform(chunks, widened)), described)
+    return F.transform(let(F.array_compact(F.transform(chunks, widened)), _unrepeated), described)
+
+
+def _unrepeated(values: Column) -> Column:
+    return F.filter(values, lambda own, at: ~own.eqNullSafe(F.get(values, at - 1)))
 
 
 def _chunk_table(hashed: DataFrame, window: int, radius: int) -> DataFrame:
@@ -140,6 +154,22 @@ def _chunk_table(hashed: DataFrame, window: int, radius: int) -> DataFrame:
     return stored(repeated.groupBy("doc").agg(listed).select("doc", chunks), "line-chunks")
 
 
+def _sketch(text: Column) -> Column:
+    def pairs(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.hash(word, F.get(words, at + 1)))
+
+    return F.slice(F.sort_array(F.array_distinct(let(words_of(text), pairs))), 1, SKETCH_SIZE)
+
+
+def _in_near_copies(occurrences: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The occurrences of chunks in documents that resemble the one with the first occurrence."""
+    keyed = (side.withColumn("content", F.xxhash64("content")) for side in (occurrences, leaders))
+    sketches = ("sketch", "first.sketch")
+    shared = F.size(F.array_intersect(*sketches)) / F.greatest(*map(F.size, sketches))
+    alike = join_groups(*keyed, "content").where(shared >= NEAR_COPY_SHARE)
+    return alike.where("doc != first.doc").select("doc", "chunk")
+
+
 def _lines_around(lines: Column, gaps: Column) -> Column:
     """The lines of ``gaps``, which are ranges of worded lines, with the blank lines beside them."""
     places = F.transform(lines, lambda line, place: F.when(line.rlike(WORD_PATTERN), place))
@@ -157,6 +187,7 @@ def remove_repeated_chunks(
     *,
     window: int = 2,
     radius: int = 1,
+    spare_near_copies: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -169,6 +200,10 @@ def remove_repeated_chunks(
     more worded lines comes out empty. The edge of a pasted block can stay where the line beside it
     occurs exactly as often as the block's own.
 
+    A near copy that loses its unedited lines no longer resembles its original. If near copies are
+    sought afterwards, ``spare_near_copies`` leaves a chunk in a document that shares most of its
+    word pairs with the one where the chunk first stands.
+
     Earlier means a lower id, null first, and then a lower position. The first of equal worded lines
     always stays, and a run of equal lines shrinks to its first chunk. Rows equal in id and text are
     one document and get one result. A null text stays null with no lines, an empty text is one
@@ -202,15 +237,16 @@ def remove_repeated_chunks(
         .agg(F.collect_set("span").alias("suspects"))
     )
     contents = F.when(F.size("suspects") > 0, let(worded, suspect_contents))
-    # Only the first of each group of equal chunks is reported back, so no join has a hot key.
-    firsts = (
-        beside_documents(corpus.rows, suspects)
-        .select("doc", F.inline(contents))
-        .groupBy("content")
-        .agg(F.min(F.struct("doc", "chunk")).alias("first"))
-        .groupBy(F.col("first.doc").alias("doc"))
-        .agg(F.collect_list("first.chunk").alias("firsts"))
-    )
+    sketch = F.when(F.lit(spare_near_copies) & (F.size("suspects") > 0), _sketch(F.col("text")))
+    marked = beside_documents(corpus.rows, suspects).withColumn("sketch", sketch)
+    occurrences = marked.select("doc", "sketch", F.inline(contents))
+    first = F.min(F.struct("doc", "chunk", "sketch")).alias("first")
+    leaders = occurrences.groupBy("content").agg(first)
+    # Only the chunks that stay are reported back, so no join with the texts has a hot chunk.
+    staying = leaders.select("first.doc", "first.chunk")
+    if spare_near_copies:
+        staying = staying.union(_in_near_copies(occurrences, leaders))
+    firsts = staying.groupBy("doc").agg(F.collect_list("chunk").alias("firsts"))
     later = F.array_except(*(F.coalesce(spans, F.array()) for spans in ("suspects", "firsts")))
     judged = beside_documents(corpus.rows, suspects.join(firsts, "doc", "left"))
     judged = judged.withColumn("removed", F.transform(later, _unpacked))

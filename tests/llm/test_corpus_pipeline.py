@@ -1,5 +1,8 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, words
@@ -60,5 +63,39 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
     assert {piece.doc_id for piece in pieces} == final.keys()
 
 
+def test_neither_near_copies_of_many_lines_nor_stubs_are_packed(spark, tmp_path):
+    footer = f"{sentence('legal', 15)}\n{sentence('notice', 15)}"
+    rows = []
+    for number in range(8):
+        lines = [sentence(f"{number} {line}", 16) for line in range(12)]
+        rows.append((number, "\n".join([*lines, footer])))
+        for line in (number, number + 1, number + 3):
+            lines[line] += " edited"
+        rows.append((100 + number, "\n".join([*lines, footer])))
+    passage = sentence("passage", 60)
+    rows += [(200, f"{sentence(200, 20)}\n{footer}"), (201, f"{sentence(201, 30)} {passage}")]
+    rows.append((8, f"{passage} {sentence(8, 90)}"))
+    pieces = corpus_pipeline.run(spark, workspace(tmp_path, rows), f"{tmp_path}/out").collect()
+    assert spark.read.parquet(f"{tmp_path}/out/quality_rules").count() == len(rows)
+    assert {piece.doc_id for piece in pieces} == set(range(9))
+    final = by_id(spark.read.parquet(f"{tmp_path}/out/substring_dedup"))
+    assert [final[n].text.count("\n") for n in range(8)] == [13] + [11] * 7
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, stage):
+    good = [(None, sentence("nameless", 80)), *[(50, sentence("twice", 20))] * 2]
+    folder = workspace(tmp_path, [*enumerate(ODD_TEXTS), *good])
+    found = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
+    expected = Counter([*range(len(ODD_TEXTS)), None, 50, 50])
+    gone = {
+        "quality_rules": expected - Counter([None]),
+        "near_dedup": Counter([50]),
+        "substring_dedup": Counter([ODD_TEXTS.index("la " * 400)]),
+    }
+    rows = Counter(row.doc_id for row in found if name != "packing" or row.start == 0)
+    assert rows == expected - gone.get(name, Counter())
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, workspace(tmp_path, [])).collect() == []

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
 import pytest
@@ -59,15 +59,14 @@ def plain_chunks(lines, occurrences, window, radius):
 def plain_dedup(texts, window=2, radius=1):
     worded = {number: [*filter(words, (text or "").split("\n"))] for number, text in texts.items()}
     occurrences = Counter(line for lines in worded.values() for line in lines)
-    seen, left = set(), {}
+    places, gone = defaultdict(list), defaultdict(set)
     for number, lines in sorted(worded.items()):
-        gone = set()
         for start, stop in sorted(set(plain_chunks(lines, occurrences, window, radius))):
-            if (chunk := tuple(lines[start:stop])) in seen:
-                gone.update(range(start, stop))
-            seen.add(chunk)
-        left[number] = texts[number] and without(texts[number], gone)
-    return left
+            places[tuple(lines[start:stop])].append((number, range(start, stop)))
+    for equal in places.values():
+        for number, span in equal[1:]:
+            gone[number].update(span)
+    return {number: text and without(text, gone[number]) for number, text in texts.items()}
 
 
 def sample_texts():
