@@ -19,14 +19,14 @@ from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldsmith.functions.records import Record, map_records, to_batches, widened
 from foldsmith.learning.passes import Pending, Work, as_requested, merged, partial_sums, visits
-from foldsmith.session import checkpointed, ship_package, shuffle_partitions
+from foldsmith.session import checkpointed, checkpointed_with, ship_package, shuffle_partitions
 
 FAN_IN = 64
 # ``state`` is how a fit resumes or, once it has no more ``requests``, its result.
@@ -93,10 +93,7 @@ class KeyedBlocks:
         """Advance ``fits``, which have the keys and the columns of ``FIT``, to their results."""
         finished = [fits.limit(0)]
         while True:
-            seen = Observation()
-            counts = F.count("requests").alias("running"), F.count("*").alias("fits")
-            fits = checkpointed(fits.observe(seen, *counts))
-            running, total = (seen.get.get(name, 0) for name in ("running", "fits"))
+            fits, (running, total) = checkpointed_with(fits, F.count("requests"), F.count("*"))
             if running < total:
                 finished.append(fits.where("requests IS NULL"))
             if not running:

@@ -13,7 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from foldsmith.sources import files
 
@@ -87,6 +87,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpointed_with(frame: DataFrame, *figures: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`checkpointed`, and some aggregates of the rows that are taken on the way."""
+    seen = Observation()
+    saved = checkpointed(frame.observe(seen, *figures))
+    # Spark observes nothing in a plan that it has found to be empty.
+    return saved, list(seen.get.values() or saved.agg(*figures).first())
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give a small scan one partition per core before costly row work; leave large scans alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from foldsmith.functions.names import quoted
-from foldsmith.session import checkpointed
+from foldsmith.session import checkpointed_with
 from foldsmith.sources import files
 from foldsmith.sources.outputs import NOTES, SUPERSEDED
 from foldsmith.sources.tables import local_frame
@@ -89,39 +89,46 @@ class KeyedTable:
         if BUCKET in map(str.lower, frame.columns):
             raise ValueError(f"the column name {BUCKET!r} is taken by the table's folders")
         old = self._layout() or _Layout(frame.schema.toNullable().jsonValue())
-        seen, figures = Observation(), (F.count("*"), F.collect_set(self._bucket(old)))
-        changes = checkpointed(frame.observe(seen, *figures))
-        count, touched = seen.get.values() or (0, [])
+        figures = F.count("*"), F.collect_set(self._bucket(old))
+        changes, (count, touched) = checkpointed_with(frame, *figures)
         if old.change and not count:
             return
-        needed = math.ceil((old.rows + count) / self.bucket_rows)
-        new = old._replace(buckets=max(old.buckets, needed))
+        buckets = max(old.buckets, math.ceil((old.rows + count) / self.bucket_rows))
+        new = _Layout(old.schema, buckets, old.rows + count, uuid.uuid4().hex[:12])
         split = (_address(number, old.buckets) for number in range(old.buckets, new.buckets))
         replaced = self._folders({*touched, *split})
 
-        both = self._rows_in(replaced, old).withColumn("_fresh", F.lit(False))
-        both = both.unionByName(changes.withColumn("_fresh", F.lit(True)), allowMissingColumns=True)
-        schema = both.drop("_fresh").schema.toNullable()
+        draft = f"{self._parent}/_{self._name}.{new.change}"
+        if count:
+            new = self._merge(self._rows_in(replaced, old), changes, new, draft)
+        else:
+            changes.write.parquet(f"{draft}/{BUCKET}=0")
+        notes = json.dumps(new._replace(replaced=replaced)._asdict()).encode()
+        if files.exists(self.spark, self.path):
+            files.write_bytes(self.spark, f"{draft}/{NOTES}", notes)
+            files.move(self.spark, draft, self._ready)
+            self._swap()
+        else:
+            files.write_bytes(self.spark, f"{draft}/{STATE}/{NOTES}", notes)
+            files.move(self.spark, draft, self.path)
+
+    def _merge(self, stored: DataFrame, changes: DataFrame, layout: _Layout, draft: str) -> _Layout:
+        """Write both into the buckets of ``layout``, which counts the superseded rows as well."""
+        both = stored.withColumn("_fresh", F.lit(False)).unionByName(
+            changes.withColumn("_fresh", F.lit(True)), allowMissingColumns=True
+        )
         of_key, seen = Window.partitionBy(BUCKET, *map(quoted, self.keys)), Observation()
-        merged = (
-            both.withColumn(BUCKET, self._bucket(new))
+        current = (
+            both.withColumn(BUCKET, self._bucket(layout))
             .repartition(BUCKET)
             .withColumn("_stale", F.max("_fresh").over(of_key) != F.col("_fresh"))
             .observe(seen, F.count_if("_stale"))
             .where("NOT _stale")
             .drop("_fresh", "_stale")
         )
-        change = uuid.uuid4().hex[:12]
-        draft = f"{self._parent}/_{self._name}.{change}"
-        if count:
-            merged.write.partitionBy(BUCKET).parquet(draft)
-            new = new._replace(rows=old.rows + count - sum(seen.get.values()))
-        else:
-            changes.write.parquet(f"{draft}/{BUCKET}=0")
-        new = new._replace(schema=schema.jsonValue(), change=change, replaced=replaced)
-        files.write_bytes(self.spark, f"{draft}/{NOTES}", json.dumps(new._asdict()).encode())
-        files.move(self.spark, draft, self._ready)
-        self._swap()
+        current.write.partitionBy(BUCKET).parquet(draft)
+        schema = current.drop(BUCKET).schema.toNullable().jsonValue()
+        return layout._replace(schema=schema, rows=layout.rows - sum(seen.get.values()))
 
     def _bucket(self, layout: _Layout) -> Column:
         """:func:`_address` of a row's hash. Integer keys hash alike whatever their width."""
