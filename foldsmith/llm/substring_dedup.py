@@ -40,7 +40,14 @@ from foldsmith.llm.batches import (
     slices,
     window_hashes,
 )
-from foldsmith.llm.frames import DOC_KEY, Corpus, join_groups, map_batches, text_digest
+from foldsmith.llm.frames import (
+    DOC_KEY,
+    Corpus,
+    beside_documents,
+    join_groups,
+    map_batches,
+    text_digest,
+)
 
 DOC = f"doc {DOC_KEY}"
 RESULTS = "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
@@ -75,8 +82,9 @@ def remove_repeated_passages(
     firsts = corpus.rows.groupBy(text_digest("text")).agg(
         F.min("doc").alias("doc"), F.count("*").alias("copies")
     )
-    # Every use of these rows reads all their columns, so the texts are shuffled only once.
-    counted = corpus.rows.join(firsts.select("doc", "copies"), "doc", "left")
+    known = firsts.select("doc", "copies")
+    # Every use of the rows reads all their columns, so the texts are shuffled only once.
+    counted = beside_documents(corpus.rows, known)
 
     places = map_batches(counted, parser.anchor, f"{DOC}, start int, stop int, anchor bigint")
     shared = places.groupBy("anchor").count().where("count > 1")
@@ -86,7 +94,8 @@ def remove_repeated_passages(
         .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "stop", block)).alias("candidates"))
     )
-    marked = counted.join(candidates, "doc", "left")
+    known = known.join(candidates, "doc", "left")
+    marked = beside_documents(corpus.rows, known)
 
     passages = map_batches(marked, parser.quote, f"{DOC}, start int, block bigint, passage binary")
     owner = F.struct(F.min("doc.id").alias("id"), F.min("doc.text_hash").alias("text_hash"))
@@ -103,7 +112,7 @@ def remove_repeated_passages(
     )
 
     added = StructType.fromDDL(RESULTS)
-    parsed = marked.join(literals, "doc", "left")
+    parsed = beside_documents(corpus.rows, known.join(literals, "doc", "left"))
     schema = StructType(counted.schema.fields + added.fields)
     cleaned = map_batches(parsed, parser.excise, schema)
     return corpus.restore(cleaned, *added.names)

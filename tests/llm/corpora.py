@@ -7,6 +7,7 @@ import string
 from pyspark.sql import functions as F
 
 from foldsmith.sources.tables import local_frame
+from tests.support import configured, plan_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -48,3 +49,16 @@ def by_id(frame, key="doc_id"):
     rows = frame.collect()
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
+
+
+def joins_with_a_hot_row(spark, operator):
+    """The joins with the texts that ``operator`` makes when one row is half of the table."""
+    rows = [(n, "\n".join(prose(n, 60))) for n in range(2000)]
+    docs, adaptive = documents(spark, rows + rows[:1] * 2000, 8), "spark.sql.adaptive"
+    with (
+        configured(spark, f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes", "1"),
+        configured(spark, f"{adaptive}.skewJoin.skewedPartitionFactor", "1"),
+        configured(spark, f"{adaptive}.advisoryPartitionSizeInBytes", "40000"),
+    ):
+        plan = plan_of(operator(docs))
+    return [line for line in plan.split("\n") if "Join" in line and "_spread" in line]

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from foldsmith.llm import jobs, line_dedup
 from foldsmith.llm.line_dedup import remove_repeated_chunks
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashes, words
-from tests.support import configured, plan_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    joins_with_a_hot_row,
+    prose,
+    with_clashes,
+    words,
+)
+from tests.support import plan_of
 
 
 def without(text, gone):
@@ -97,16 +105,8 @@ def test_the_rolling_hash_finds_a_moved_block_among_equally_frequent_lines(spark
 
 
 def test_a_row_that_is_half_the_table_is_split_over_tasks(spark, no_broadcasts):
-    rows = [(n, "\n".join(prose(n, 30))) for n in range(2000)]
-    docs, adaptive = documents(spark, rows + rows[:1] * 2000, 8), "spark.sql.adaptive"
-    with (
-        configured(spark, f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes", "1"),
-        configured(spark, f"{adaptive}.skewJoin.skewedPartitionFactor", "1"),
-        configured(spark, f"{adaptive}.advisoryPartitionSizeInBytes", "10000"),
-    ):
-        plan = plan_of(remove_repeated_chunks(docs))
-    with_texts = [line for line in plan.split("\n") if "Join" in line and "_spread" in line]
-    assert len(with_texts) == 2 and all("skew=true" in join for join in with_texts)
+    joins = joins_with_a_hot_row(spark, remove_repeated_chunks)
+    assert len(joins) == 2 and all("skew=true" in join for join in joins)
 
 
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
