@@ -2,6 +2,7 @@
 
 from foldsmith.learning.bayes import BernoulliNaiveBayes, GaussianNaiveBayes
 from foldsmith.learning.boosting import AdaBoost
+from foldsmith.learning.collection import Collection
 from foldsmith.learning.discriminant import (
     LinearDiscriminantAnalysis,
     QuadraticDiscriminantAnalysis,
@@ -27,6 +28,7 @@ __all__ = [
     "AdaBoost",
     "AdamNetwork",
     "BernoulliNaiveBayes",
+    "Collection",
     "DecisionTree",
     "GaussianNaiveBayes",
     "Indicators",
