@@ -1,8 +1,9 @@
 """Permutation importances, with each feature shuffled across the whole held-out fold.
 
-Dealing gives every held-out row a number within its fold. A keyed permutation of those numbers,
-drawn anew for each shuffle, tells a row where to donate its values without any sort. One Spark
-shuffle then brings parcels of rows together with their donors.
+Dealing gives every held-out row a number within its fold. A keyed permutation of those numbers
+tells a row where to donate its values without any sort, and one Spark shuffle brings parcels of
+rows together with their donors. Each further shuffle only rearranges a parcel's donors: that is
+again a uniformly random permutation of the whole fold, and no row has to travel for it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import GroupedData
 
 from foldsmith.functions.matrices import scramble, to_lists
 from foldsmith.learning.fitted import Model, TableModel
-from foldsmith.learning.sides import NumberedSide, Request, Rows, Side, derived_seed
+from foldsmith.learning.sides import NumberedSide, Request, Rows, Side
 from foldsmith.learning.table import TrainingTable
 from foldsmith.session import shuffle_partitions
 
@@ -46,32 +47,31 @@ def permuted(numbers: np.ndarray, size: int, seed: int) -> np.ndarray:
 
 
 def _record(width: int) -> np.dtype:
-    return np.dtype([("shuffle", "i4"), ("y", "i4"), ("place", "i8"), ("x", "f8", (width,))])
+    return np.dtype([("donor", "?"), ("y", "i4"), ("place", "i8"), ("x", "f8", (width,))])
 
 
-def _parcels(rows: Rows, argument: tuple[int, int, Sequence[int]]) -> dict[str, pa.Array]:
-    """Each row once for its own place, as shuffle 0, and once for each place that it donates to."""
-    side, size, seeds = argument
-    records = np.empty((len(seeds) + 1, len(rows.ids)), _record(rows.x.shape[1]))
-    records["shuffle"] = np.arange(len(records))[:, None]
-    records["place"] = [rows.ids, *(permuted(rows.ids, size, seed) for seed in seeds)]
+def _parcels(rows: Rows, argument: tuple[int, int, int, int]) -> dict[str, pa.Array]:
+    """Each row once for its own place, and once for the place that it donates to."""
+    side, size, seed, shuffles = argument
+    records = np.empty((2, len(rows.ids)), _record(rows.x.shape[1]))
+    records["donor"] = [[False], [True]]
+    records["place"] = [rows.ids, permuted(rows.ids, size, seed)]
     records["x"], records["y"] = rows.x, rows.y
     records = records.ravel().take(np.argsort(records["place"], axis=None))
     parcels, starts = np.unique(records["place"] // PARCEL_ROWS, return_index=True)
-    return {
-        "side": pa.array(np.full(len(parcels), side)),
+    alike = {"side": side, "width": rows.x.shape[1], "seed": seed, "shuffles": shuffles}
+    return {name: pa.array(np.full(len(parcels), value)) for name, value in alike.items()} | {
         "parcel": pa.array(parcels),
-        "width": pa.array(np.full(len(parcels), rows.x.shape[1])),
         "records": pa.array([part.tobytes() for part in np.split(records, starts[1:])]),
     }
 
 
 def _gathered(table: TrainingTable, sides: Sequence[Side], shuffles: int) -> GroupedData:
-    requests = []
-    for number, side in enumerate(sides):
-        seeds = [derived_seed(side.seed, shuffle) for shuffle in range(shuffles)]
-        requests.append(Request(NumberedSide(**vars(side)), (number, side.test_rows, seeds)))
-    schema = "side bigint, parcel bigint, width bigint, records binary"
+    requests = [
+        Request(NumberedSide(**vars(side)), (number, side.test_rows, side.seed, shuffles))
+        for number, side in enumerate(sides)
+    ]
+    schema = "side long, width long, seed long, shuffles long, parcel long, records binary"
     tasks = max(table.tasks, shuffle_partitions(table.spark))
     parts = table.map_rows(_parcels, requests, schema, held_out=True)
     return parts.repartition(tasks, "side", "parcel").groupBy("side", "parcel")
@@ -82,14 +82,15 @@ def _variants(parcel: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
     The matrix is changed in place from one variant to the next.
     """
-    width = parcel["width"][0].as_py()
+    (about,) = parcel.drop_columns("records").slice(0, 1).to_pylist()
+    width, random = about["width"], np.random.default_rng([about["seed"], about["parcel"]])
     records = np.frombuffer(b"".join(parcel["records"].to_pylist()), _record(width))
-    records = records.take(np.lexsort((records["place"], records["shuffle"])))
-    own, *donors = records.reshape(records["shuffle"][-1] + 1, -1)
+    own, given = records.take(np.lexsort((records["place"], records["donor"]))).reshape(2, -1)
+    donors = [random.permutation(given["x"]) for _ in range(about["shuffles"])]
     x, y = own["x"].copy(), own["y"]
     for feature in range(width):
         for donor in donors:
-            x[:, feature] = donor["x"][:, feature]
+            x[:, feature] = donor[:, feature]
             yield feature, x, y
         x[:, feature] = own["x"][:, feature]
     yield width, x, y
@@ -115,7 +116,7 @@ def permutation_importances(
 ) -> list[tuple[float, np.ndarray]]:
     """Each classifier's held-out accuracy, and how much of it is lost by shuffling each feature.
 
-    Models on one side share its shuffles, which move ``shuffles + 1`` copies of its test rows.
+    Models on one side share its shuffles, which together move two copies of its test rows.
     """
     hits = [np.zeros(side.width + 1, np.int64) for _, side in jobs]
     by_side: dict[Side, dict[int, Model]] = defaultdict(dict)

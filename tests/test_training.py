@@ -219,6 +219,19 @@ def test_donors_come_from_all_over_the_fold(large, monkeypatch):
     assert crossing == pytest.approx(1 - 1 / table.tasks, abs=0.03)
 
 
+def test_five_different_shuffles_of_the_whole_fold_move_each_row_only_twice(large):
+    with TrainingTable(large.withColumn("id", F.col("row_id")), "y", ["id"]) as table:
+        side = table.sides(fs.SplitData())[1]
+        parcels = permutation._gathered(table, [side], shuffles=5)
+        schema = "shuffled bigint, label double, features array<double>"
+        variants = parcels.applyInArrow(permutation._variant_rows, schema).collect()
+        moved = sum(row[-1] for row in parcels.agg(F.sum(F.octet_length("records"))).collect())
+    donors, owners = ([r.features[0] for r in variants if r.shuffled == n] for n in (0, 1))
+    assert sorted(donors) == sorted(owners * 5)
+    assert len(set(zip(donors, donors[1:]))) > 0.99 * len(donors)
+    assert moved == 2 * side.test_rows * permutation._record(1).itemsize
+
+
 def test_each_row_is_summed_once_per_repetition_for_all_folds():
     x = np.random.default_rng(0).normal(size=(100, 2))
     table, summed = ArrayTable(x, np.zeros(100, int)), []
