@@ -10,7 +10,6 @@ and not the number of keys. A key with a third of all rows is simply one with ma
 from __future__ import annotations
 
 import itertools
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
@@ -59,7 +58,8 @@ class KeyedBlocks:
         self._key_schema = blocks.select(*keys).schema
         placed = blocks.select(*keys, "shard", "content").repartition(self._tasks, *keys, "shard")
         self._blocks = placed.sortWithinPartitions(*keys, "shard").persist()
-        self._most_shards = (self._blocks.agg(F.max("shard")).first()[0] or 0) + 1
+        last_shard = self._blocks.agg(F.max("shard")).first()[0] or 0
+        self._levels = next(n for n in itertools.count(1) if FAN_IN**n > last_shard)
 
     def __enter__(self) -> Self:
         return self
@@ -85,9 +85,14 @@ class KeyedBlocks:
             records = (record for fit in visitors.to_pylist() for record in function(fit, blocks))
             return pa.Table.from_batches(to_batches(records, layout), layout)
 
-        sent = fits.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        visitors = sent.repartition(self._tasks, *place).groupBy(*place)
-        return self._blocks.groupBy(*place).cogroup(visitors).applyInArrow(at_shard, schema)
+        # Fits fan out level by level, so that no task makes all the copies for a large key.
+        sent = fits.withColumn("shard", F.lit(0))
+        for step in (FAN_IN**level for level in reversed(range(self._levels))):
+            last = f"int(least(shard + {step * FAN_IN}L, shards)) - 1"
+            copies = sent.withColumn("shard", F.expr(f"explode(sequence(shard, {last}, {step}))"))
+            sent = copies.repartition(self._tasks, *place)
+        met = self._blocks.groupBy(*place).cogroup(sent.groupBy(*place))
+        return met.applyInArrow(at_shard, schema)
 
     def complete(self, fits: DataFrame) -> DataFrame:
         """Advance ``fits``, which have the keys and the columns of ``FIT``, to their results."""
@@ -104,7 +109,7 @@ class KeyedBlocks:
         """The ``running`` fits after one pass. No task adds more than ``FAN_IN`` sums for one."""
         fit, schema = [*self.keys, "fit"], self.schema("fit int, shard int, sums binary")
         sums = self.visit(running.drop("state"), _shard_sums, schema)
-        for _ in range(1, math.ceil(math.log(self._most_shards, FAN_IN))):
+        for _ in range(1, self._levels):
             nearby = sums.withColumn("shard", F.expr(f"int(shard div {FAN_IN})"))
             sums = self._reduced(nearby, [*fit, "shard"], "sums", _subtotal, schema)
         waiting = running.drop("requests").withColumn("shard", F.lit(_FIT_ITSELF))

@@ -58,7 +58,8 @@ class ResultStore:
         Only the buckets of their keys are read, and only those with a newer result are written. A
         receipt has the ids that its key held before and after, some of the row now stored, and the
         ``action``: ``inserted``, ``replaced``, ``stale`` or ``set_aside``. Delivering again under
-        the same ``name`` changes neither the store nor any receipt that was given.
+        the same ``name`` changes neither the store nor any receipt that was given. ``results`` is
+        read several times, so it should be a stored table.
         """
         if not DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery's name must match {DELIVERY_NAME.pattern}, not {name!r}")
