@@ -4,7 +4,9 @@ Each key, such as a dataset of a folder or a node of a tree, has its rows in one
 bounded size, which stay cached where they are. Its fits are rows of a second table. One pass joins
 the fits to their key's shards, adds up the shards' partial sums, advances every fit and checkpoints
 the table. The client sees only how many fits go on, so the number of jobs follows the longest fit
-and not the number of keys. A key with a third of all rows is simply one with many shards.
+and not the number of keys. A key with a third of all rows is simply one with many shards. Once few
+keys are left, only their shards are scanned, so one slow fit doesn't keep all the others' rows
+busy.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from foldsmith.learning.passes import Pending, Work, as_requested, merged, parti
 from foldsmith.session import checkpointed, checkpointed_with, ship_package, shuffle_partitions
 
 FAN_IN = 64
+# The shards that are still visited get a cache of their own when they are this share of all.
+NARROWING_SHARE = 0.5
 # ``state`` is how a fit resumes or, once it has no more ``requests``, its result.
 FIT = "shards int, fit int, requests binary, state binary"
 _FIT_ITSELF = -1
@@ -42,7 +46,7 @@ def as_fit(work: Work) -> Record:
 
 
 class KeyedBlocks:
-    """Blocks with the columns ``keys``, their ``shard``, from 0, and their ``content``.
+    """Stored blocks with the columns ``keys``, their ``shard``, from 0, and their ``content``.
 
     ``unpack`` turns the contents of a shard into the blocks from which sides pick their rows. Use
     the object as a context manager, which releases the cache.
@@ -54,12 +58,13 @@ class KeyedBlocks:
         spark = blocks.sparkSession
         ship_package(spark)
         self.keys, self._unpack = list(keys), unpack
-        self._tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-        self._key_schema = blocks.select(*keys).schema
-        placed = blocks.select(*keys, "shard", "content").repartition(self._tasks, *keys, "shard")
-        self._blocks = placed.sortWithinPartitions(*keys, "shard").persist()
-        last_shard = self._blocks.agg(F.max("shard")).first()[0] or 0
-        self._levels = next(n for n in itertools.count(1) if FAN_IN**n > last_shard)
+        self._key_schema, place = blocks.select(*keys).schema, [*keys, "shard"]
+        self._shards, last_shard = blocks.agg(F.count_distinct(*place), F.max("shard")).first()
+        self._levels = next(n for n in itertools.count(1) if FAN_IN**n > (last_shard or 0))
+        slots = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        self._tasks = min(slots, max(2 * self._shards - 1, 1))
+        placed = blocks.select(*place, "content").repartition(self._tasks, *place)
+        self._blocks = placed.sortWithinPartitions(*place).persist()
 
     def __enter__(self) -> Self:
         return self
@@ -97,13 +102,20 @@ class KeyedBlocks:
     def complete(self, fits: DataFrame) -> DataFrame:
         """Advance ``fits``, which have the keys and the columns of ``FIT``, to their results."""
         finished = [fits.limit(0)]
+        figures = F.expr("count_if(requests IS NULL)"), F.expr("sum(nvl2(requests, shards, 0))")
         while True:
-            fits, (running, total) = checkpointed_with(fits, F.count("requests"), F.count("*"))
-            if running < total:
+            fits, (results, wanted) = checkpointed_with(fits, *figures)
+            running = fits.where("requests IS NOT NULL")
+            if results:
                 finished.append(fits.where("requests IS NULL"))
-            if not running:
-                return checkpointed(reduce(DataFrame.union, finished).coalesce(self._tasks))
-            fits = self.advanced(fits.where("requests IS NOT NULL"))
+            if not wanted or wanted <= NARROWING_SHARE * self._shards:
+                break
+            fits = self.advanced(running)
+        if wanted:
+            visited = checkpointed(self._blocks.join(running, self.keys, "left_semi"))
+            with KeyedBlocks(visited, self.keys, self._unpack) as fewer:
+                finished.append(fewer.complete(running))
+        return checkpointed(reduce(DataFrame.union, finished).coalesce(self._tasks))
 
     def advanced(self, running: DataFrame) -> DataFrame:
         """The ``running`` fits after one pass. No task adds more than ``FAN_IN`` sums for one."""

@@ -39,6 +39,13 @@ class Weighting:
     change: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
+class Memo(dict):
+    """A dictionary that can be pickled while other fits are adding to it."""
+
+    def __reduce__(self) -> tuple:
+        return Memo, (self.copy(),)
+
+
 @dataclass(frozen=True, eq=False)
 class Side:
     """One train/test pair: which rows are held out, and how the others are mapped and weighted.
@@ -58,13 +65,9 @@ class Side:
     seed: int
     maps: tuple[FeatureMap, ...] = ()
     weighting: Weighting | None = None
-    memo: dict = field(default_factory=dict)
+    memo: Memo = field(default_factory=Memo)
     kept_as: str | None = None
 
-    def __getstate__(self) -> dict:
-        """Leave the memo behind: tasks don't need it, and other fits may be adding to it."""
-        return {**vars(self), "memo": {}}
-
     @property
     def train_rows(self) -> int:
         """How many rows a model on this side learns from."""
@@ -94,7 +97,8 @@ class Side:
     def then(self, feature_map: FeatureMap, kept_as: str | None = None) -> Side:
         """This side as seen through one more feature stage."""
         names = feature_map.names(self.names)
-        return replace(self, maps=(*self.maps, feature_map), names=names, memo={}, kept_as=kept_as)
+        maps = (*self.maps, feature_map)
+        return replace(self, maps=maps, names=names, memo=Memo(), kept_as=kept_as)
 
     def weighted(
         self, seed: int, carried: int | None = None, change: Callable | None = None
