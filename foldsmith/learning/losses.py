@@ -27,12 +27,14 @@ class Probe(NamedTuple):
 
     Rows whose curvature is below the share ``thinning`` of the mean are left out of the Hessian.
     That only affects the route to the minimum, since they still count in the loss and gradient.
+    An ``implicit`` probe measures only the Hessian's diagonal.
     """
 
     origin: np.ndarray
     step: np.ndarray
     smoothing: float
     thinning: float
+    implicit: bool = False
 
 
 class Measurement(NamedTuple):
@@ -40,7 +42,7 @@ class Measurement(NamedTuple):
 
     ``line`` holds the smoothed loss at each of the ``STEP_SIZES``, and the rest describes the full
     step. ``gap`` bounds what the smoothing hides there, and ``drift`` is the derivative of the
-    gradient by the logarithm of the smoothing. ``hessian`` is an upper triangle.
+    gradient by the logarithm of the smoothing. ``hessian`` is an upper triangle, or a diagonal.
     """
 
     line: np.ndarray
@@ -69,6 +71,15 @@ def _weighted_gram(x: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return scaled.T @ scaled
 
 
+def _bent_rows(
+    terms: Violations, curvature: np.ndarray, thinning: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that count in the Hessian, and their weights there."""
+    bent = np.flatnonzero(curvature > thinning * divide(curvature.sum(), len(curvature)))
+    design = np.hstack([terms.x[bent], terms.extra[bent]], dtype=terms.x.dtype)
+    return design, (terms.cost * curvature)[bent]
+
+
 class Violations(NamedTuple):
     """Terms of the form ``offset - sign * ([x, extra] @ parameters)``, each with its ``cost``."""
 
@@ -90,29 +101,45 @@ class Loss:
 
     def measure(self, rows: Rows, probe: Probe) -> Measurement:
         """Sum the function that ``shape`` names over the violations."""
-        x, extra, sign, offset, cost = self.violations(rows)
+        x, extra, sign, offset, cost = terms = self.violations(rows)
         weights, others = np.split(np.column_stack([probe.origin, probe.step]), [x.shape[1]])
         start, change = sign * (x @ weights.astype(x.dtype) + extra @ others).T
         line = (offset - start) - np.outer(STEP_SIZES, change)
         u = line[-1]
         if self.shape == SQUARED_HINGE:
             values = np.maximum(line, 0) ** 2 @ cost
-            slope, curvature = 2 * np.maximum(u, 0), 2.0 * (u > 0)
         else:
-            width = probe.smoothing if self.shape == HINGE else 1
-            values = _soft_positive_part(line, width) @ cost
-            slope = sigmoid(np.maximum(u / width, FLAT_BELOW))
-            curvature = slope * (1 - slope) / width
+            values = _soft_positive_part(line, self._width(probe)) @ cost
+        slope, curvature = self._derivatives(u, probe)
         loss, gap = values[-1], 0.0
         if self.shape == HINGE:
             loss = np.maximum(u, 0) @ cost
             gap = loss - (slope * u) @ cost
         pulls = sign * cost * [-slope, curvature * u]
         gradient, drift = np.hstack([pulls.astype(x.dtype) @ x, pulls @ extra])
-        bent = np.flatnonzero(curvature > probe.thinning * divide(curvature.sum(), len(u)))
-        design = np.hstack([x[bent], extra[bent]], dtype=x.dtype)
-        hessian = _weighted_gram(design, (cost * curvature)[bent])
-        return Measurement(values, loss, gap, gradient, drift, hessian[upper_triangle(len(drift))])
+        design, weight = _bent_rows(terms, curvature, probe.thinning)
+        if probe.implicit:
+            hessian = weight @ design**2
+        else:
+            hessian = _weighted_gram(design, weight)[upper_triangle(len(drift))]
+        return Measurement(values, loss, gap, gradient, drift, hessian)
+
+    def bend(self, rows: Rows, probe: Probe, directions: np.ndarray) -> np.ndarray:
+        """The Hessian at the end of ``probe`` times each column of ``directions``."""
+        x, extra, sign, offset, _ = terms = self.violations(rows)
+        weights, others = np.split(probe.origin + probe.step, [x.shape[1]])
+        u = offset - sign * (x @ weights.astype(x.dtype) + extra @ others)
+        design, weight = _bent_rows(terms, self._derivatives(u, probe)[1], probe.thinning)
+        return design.T @ (weight[:, None] * (design @ directions))
+
+    def _width(self, probe: Probe) -> float:
+        return probe.smoothing if self.shape == HINGE else 1
+
+    def _derivatives(self, u: np.ndarray, probe: Probe) -> tuple[np.ndarray, np.ndarray]:
+        if self.shape == SQUARED_HINGE:
+            return 2 * np.maximum(u, 0), 2.0 * (u > 0)
+        slope = sigmoid(np.maximum(u / self._width(probe), FLAT_BELOW))
+        return slope, slope * (1 - slope) / self._width(probe)
 
 
 @dataclass(frozen=True)
@@ -205,9 +232,28 @@ class JointHingeLoss(Loss):
         expected = (shares * u).sum(axis=1, keepdims=True)
         drift = ((shares * (expected - u) * cost[:, None]).T @ x).ravel() / probe.smoothing
         bent = np.flatnonzero(shares.max(axis=1) < 1)
-        hessian = self._hessian(x[bent], shares[bent], cost[bent] / probe.smoothing)
-        gap = loss - expected[:, 0] @ cost
-        return Measurement(line, loss, gap, gradient, drift, hessian[upper_triangle(len(drift))])
+        summary = self._diagonal if probe.implicit else self._hessian
+        hessian = summary(x[bent], shares[bent], cost[bent] / probe.smoothing)
+        return Measurement(line, loss, loss - expected[:, 0] @ cost, gradient, drift, hessian)
+
+    def bend(self, rows: Rows, probe: Probe, directions: np.ndarray) -> np.ndarray:
+        x = np.column_stack([rows.x, np.full(len(rows.x), self.intercept_scale)])
+        scores = x @ (probe.origin + probe.step).reshape(len(self.labels), -1).T
+        shares = softmax((scores + (rows.y[:, None] != self.labels)) / probe.smoothing)
+        bent = np.flatnonzero(shares.max(axis=1) < 1)
+        x, shares = x[bent], shares[bent]
+        weighted = shares * (self.costs[rows.y] * rows.weight)[bent, None] / probe.smoothing
+
+        def product(direction: np.ndarray) -> np.ndarray:
+            change = x @ direction.reshape(len(self.labels), -1).T
+            change -= (shares * change).sum(axis=1, keepdims=True)
+            return ((weighted * change).T @ x).ravel()
+
+        return np.column_stack([product(direction) for direction in directions.T])
+
+    @staticmethod
+    def _diagonal(x: np.ndarray, shares: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return ((shares * (1 - shares) * weight[:, None]).T @ x**2).ravel()
 
     @staticmethod
     def _hessian(x: np.ndarray, shares: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -217,4 +263,4 @@ class JointHingeLoss(Loss):
         for label, share in enumerate(shares.T):
             own = slice(label * width, (label + 1) * width)
             hessian[own, own] = _weighted_gram(x, weight * share * (1 - share))
-        return hessian
+        return hessian[upper_triangle(len(hessian))]

@@ -4,17 +4,23 @@ On a large table the cost of fitting is the number of scans. Each scan here sums
 and Hessian of every unfinished problem together with a whole line search, so a grid of models
 usually converges in five to fifteen scans. Newton steps don't depend on the units of the features,
 which lets the penalties apply to unscaled weights.
+
+A Hessian grows with the square of the parameters. Beyond ``DENSE_PARAMETERS`` it is never formed:
+``learning.curvature`` then finds the steps towards the same minimum, in more scans but in memory
+that grows only linearly.
 """
 
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from foldsmith.learning.curvature import ImplicitHessian, Step
 from foldsmith.learning.losses import (
     FIRST_SMOOTHING,
     HINGE,
@@ -32,6 +38,9 @@ SMOOTH_TOLERANCE = 1e-10
 SMOOTHING_DECAY = 1 / 3
 SUFFICIENT_SHARE = 0.1
 MAX_PASSES = 300
+DENSE_PARAMETERS = 2048
+# Without a ridge a wide Hessian is often singular, so it is stiffened by this share of the lasso.
+LASSO_DAMPING = 0.01
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,7 @@ class Problem:
     A smooth loss is solved to full precision. One with kinks stops within ``tolerance`` times its
     objective of the minimum; objectives below ``floor`` count as ``floor`` for that purpose.
     ``damping`` enlarges the Hessian's diagonal by a share that outweighs its rounding errors.
+    ``max_passes`` limits the points that are tried, not the scans for products with the Hessian.
     """
 
     side: Side
@@ -102,13 +112,26 @@ def lasso_target(
     return point
 
 
+class _DenseHessian(NamedTuple):
+    matrix: np.ndarray
+
+    def step(self, point: np.ndarray, gradient: np.ndarray, lasso: float) -> Step:
+        if lasso:
+            move = lasso_target(self.matrix, gradient, point, lasso) - point
+        else:
+            move = solve_scaled(self.matrix, -gradient)
+        shrinkage = lasso * (np.abs(point).sum() - np.abs(point + move).sum())
+        return Step(move, shrinkage - move @ (gradient + self.matrix @ move / 2))
+
+
 class _Descent:
     """The state of one problem between passes."""
 
     def __init__(self, problem: Problem):
         self.problem = problem
         origin = np.zeros(len(problem.ridge)) if problem.start is None else problem.start
-        self.probe = Probe(origin, 0 * origin, problem.smoothing, problem.thinning)
+        implicit = len(origin) > DENSE_PARAMETERS
+        self.probe = Probe(origin, 0 * origin, problem.smoothing, problem.thinning, implicit)
         self.best = Solution(origin, np.inf)
         self.passes = 0
         self.converged = self.narrowing = False
@@ -120,7 +143,8 @@ class _Descent:
             if not self.converged:
                 warnings.warn("a fit reached its pass limit before converging", stacklevel=2)
             return self.best._replace(converged=bool(self.converged))
-        size = 4 * (len(problem.ridge) + 2) ** 2
+        width = len(problem.ridge) + 2
+        size = 24 * width if self.probe.implicit else 4 * width**2
         return then(summed(_measure, problem.side, (problem.loss, self.probe), size), self.advance)
 
     def advance(self, measured: Measurement) -> Work[Solution]:
@@ -131,51 +155,53 @@ class _Descent:
         gains = np.nan_to_num(line[0] - line, nan=-np.inf)
         noise = 1e-14 * abs(line[0])
         if gains[-1] >= SUFFICIENT_SHARE * gains.max() - noise:
-            self._move_to(origin + step, measured)
-        elif step.any():
+            return self._move_to(origin + step, measured)
+        if step.any():
             size = STEP_SIZES[gains.argmax()] or (0 if self.narrowing else STEP_SIZES[1] / 2)
             self.probe = self.probe._replace(step=size * step)
         else:
             self.converged = True
         return self.work()
 
-    def _move_to(self, point: np.ndarray, measured: Measurement) -> None:
+    def _move_to(self, point: np.ndarray, measured: Measurement) -> Work[Solution]:
         problem = self.problem
         objective = measured.loss + problem.penalty(point)
         if objective <= self.best.objective:
             self.best = Solution(point, float(objective))
         gradient = measured.gradient + problem.ridge * point + problem.linear
-        hessian = self._full_hessian(measured.hessian)
-        step = self._newton_step(point, gradient, hessian)
-        shrinkage = problem.lasso * (np.abs(point).sum() - np.abs(point + step).sum())
-        promised = shrinkage - step @ (gradient + hessian @ step / 2)
+        step_for = partial(self._hessian(measured.hessian).step, point, lasso=problem.lasso)
+        narrower = partial(step_for, gradient - (1 - SMOOTHING_DECAY) * measured.drift)
         tolerance = problem.tolerance if problem.loss.shape == HINGE else SMOOTH_TOLERANCE
         allowed = tolerance * max(abs(objective), problem.floor)
-        self.converged = not promised + measured.gap > allowed
+        self.probe = self.probe._replace(origin=point)
+        return then(step_for(gradient), partial(self._judge, allowed, measured.gap, narrower))
+
+    def _judge(
+        self, allowed: float, gap: float, narrower: Callable[[], Work[Step]], step: Step
+    ) -> Work[Solution]:
+        self.converged = step.settled and not step.promised + gap > allowed
 
         # Once the smoothing hides more than is left to gain, narrow it and aim for where the
         # minimum will then be.
-        self.narrowing = 0 <= promised < measured.gap
-        smoothing = self.probe.smoothing
-        if self.narrowing:
-            smoothing *= SMOOTHING_DECAY
-            gradient -= (1 - SMOOTHING_DECAY) * measured.drift
-            step = self._newton_step(point, gradient, hessian)
-        self.probe = Probe(point, step, smoothing, problem.thinning)
-
-    def _full_hessian(self, triangle: np.ndarray) -> np.ndarray:
-        size = len(self.problem.ridge)
+        self.narrowing = 0 <= step.promised < gap
+        if self.narrowing and not self.converged:
+            self.probe = self.probe._replace(smoothing=self.probe.smoothing * SMOOTHING_DECAY)
+            return then(narrower(), self._aim)
+        return self._aim(step)
+
+    def _aim(self, step: Step) -> Work[Solution]:
+        self.probe = self.probe._replace(step=step.move)
+        return self.work()
+
+    def _hessian(self, sums: np.ndarray) -> _DenseHessian | ImplicitHessian:
+        problem, size = self.problem, len(self.problem.ridge)
+        if self.probe.implicit:
+            added = problem.ridge + problem.damping * (sums + 1) + LASSO_DAMPING * problem.lasso
+            return ImplicitHessian(problem.side, problem.loss, self.probe, sums + added, added)
         hessian = np.zeros((size, size))
-        hessian[upper_triangle(size)] = triangle
-        diagonal = self.problem.ridge + self.problem.damping * (np.diag(hessian) + 1)
-        return hessian + np.triu(hessian, 1).T + np.diag(diagonal)
-
-    def _newton_step(
-        self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
-    ) -> np.ndarray:
-        if self.problem.lasso:
-            return lasso_target(hessian, gradient, point, self.problem.lasso) - point
-        return solve_scaled(hessian, -gradient)
+        hessian[upper_triangle(size)] = sums
+        diagonal = problem.ridge + problem.damping * (np.diag(hessian) + 1)
+        return _DenseHessian(hessian + np.triu(hessian, 1).T + np.diag(diagonal))
 
 
 def _measure(rows: Rows, argument: tuple[Loss, Probe]) -> Measurement:

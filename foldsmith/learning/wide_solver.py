@@ -32,7 +32,7 @@ from foldsmith.functions.records import Record, map_records
 from foldsmith.learning.blocks import Block
 from foldsmith.learning.keyed import FAN_IN
 from foldsmith.learning.losses import LOGISTIC
-from foldsmith.learning.newton import Problem, Solution, lasso_target, solve_scaled
+from foldsmith.learning.newton import LASSO_DAMPING, Problem, Solution, lasso_target, solve_scaled
 from foldsmith.learning.passes import merged
 from foldsmith.learning.table import TrainingTable
 from foldsmith.session import checkpointed, shuffle_partitions
@@ -43,8 +43,6 @@ SLAB_OCCURRENCES = 1 << 22
 MIXED_STEPS = 4
 # A step promises less than there is to gain, so it must fall this far below the tolerance.
 PROMISE_SHARE = 1e-3
-# Without a ridge, the indicators of a column add up to the intercept and the Hessian is singular.
-LASSO_DAMPING = 0.01
 
 _MESSAGES = "slab int, shard int, content binary"
 _SLABS = "slab int, content binary, reports binary"
