@@ -13,6 +13,7 @@ made again.
 
 from __future__ import annotations
 
+import math
 import re
 from functools import partial, reduce
 from operator import and_
@@ -23,13 +24,15 @@ from pyspark.sql.types import StructType
 
 from foldsmith.operators.ranking import first_by
 from foldsmith.operators.registry import UNRESOLVED
-from foldsmith.plans.result_store import RESULT_KEY
+from foldsmith.plans.result_store import RESULT_KEY, results_table
 from foldsmith.session import in_parallel
 from foldsmith.sources import files
-from foldsmith.sources.keyed_table import BUCKET_ROWS, KeyedTable
+from foldsmith.sources.keyed_table import BUCKET_ROWS
 from foldsmith.sources.outputs import Output
 from foldsmith.sources.tables import local_frame
 
+# About this many delivered and stored rows meet in one task.
+TASK_ROWS = 1 << 18
 DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 RECEIPT_SCHEMA = """
     result_id bigint, delivery string, action string, previous_id bigint, stored_id bigint,
@@ -49,8 +52,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, folder: str, bucket_rows: int = BUCKET_ROWS):
         self.spark, self.folder = spark, files.absolute(spark, folder)
-        path = f"{self.folder}/fold_results"
-        self.results = KeyedTable(spark, path, RESULT_KEY, bucket_rows=bucket_rows)
+        self.results = results_table(spark, self.folder, bucket_rows)
 
     def deliver(self, results: DataFrame, name: str) -> DataFrame:
         """Store any number of rows laid out as ``fold_results``, and return their receipts.
@@ -63,14 +65,15 @@ class ResultStore:
         """
         if not DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery's name must match {DELIVERY_NAME.pattern}, not {name!r}")
-        results = results.withColumn("delivery", F.lit(name))
+        tasks = self._tasks_for(results.count())
+        results = results.coalesce(tasks).withColumn("delivery", F.lit(name))
         usable, set_aside = results.where(_REGISTERED), results.where(f"NOT ({_REGISTERED})")
 
         def store() -> DataFrame:
-            self.results.upsert(self._newer(usable))
+            self.results.upsert(self._newer(usable, tasks))
             unmatched = set_aside.select("result_id", "delivery")
-            found = self._read_back(usable).unionByName(unmatched, allowMissingColumns=True)
-            judged = found.withColumn("action", F.expr(_ACTION))
+            found = self._read_back(usable, tasks).unionByName(unmatched, allowMissingColumns=True)
+            judged = found.coalesce(tasks).withColumn("action", F.expr(_ACTION))
             return self._record(f"receipts/{name}", judged.to(StructType.fromDDL(RECEIPT_SCHEMA)))
 
         quarantine = partial(self._record, f"quarantine/{name}", set_aside)
@@ -83,20 +86,24 @@ class ResultStore:
             return local_frame(self.spark, [], RECEIPT_SCHEMA)
         return self.spark.read.schema(RECEIPT_SCHEMA).parquet(folder, recursiveFileLookup=True)
 
-    def _beside_stored(self, results: DataFrame) -> DataFrame:
+    def _tasks_for(self, delivered: int) -> int:
+        """Tasks follow the rows at stake, so a small delivery stays cheap on a large cluster."""
+        return max(math.ceil((delivered + self.results.rows_around(delivered)) / TASK_ROWS), 1)
+
+    def _beside_stored(self, results: DataFrame, tasks: int) -> DataFrame:
         """Each result, as ``own``, with the row that its key holds, as ``held``."""
         nothing = results.selectExpr("*", "bigint(NULL) AS previous_id").limit(0)
         same_key = reduce(and_, (F.expr(f"own.{name} <=> held.{name}") for name in RESULT_KEY))
-        held = self.results.around(results, default=nothing)
+        held = self.results.around(results, default=nothing).coalesce(tasks)
         return results.alias("own").join(held.alias("held"), same_key, "left")
 
-    def _newer(self, results: DataFrame) -> DataFrame:
-        newest = self._beside_stored(first_by(results, RESULT_KEY, [F.desc("result_id")]))
+    def _newer(self, results: DataFrame, tasks: int) -> DataFrame:
+        newest = self._beside_stored(first_by(results, RESULT_KEY, [F.desc("result_id")]), tasks)
         winning = newest.where("held.result_id IS NULL OR own.result_id > held.result_id")
         return winning.selectExpr("own.*", "held.result_id AS previous_id")
 
-    def _read_back(self, results: DataFrame) -> DataFrame:
-        return self._beside_stored(results).selectExpr(
+    def _read_back(self, results: DataFrame, tasks: int) -> DataFrame:
+        return self._beside_stored(results, tasks).selectExpr(
             "own.result_id",
             "own.delivery",
             "if(held.delivery = own.delivery, held.previous_id, held.result_id) AS previous_id",
@@ -110,7 +117,7 @@ class ResultStore:
         """Write the ``rows`` whose result isn't in ``table`` yet, and return all of it."""
         output = Output(self.spark, f"{self.folder}/{table}")
         if not output.exists():
-            return output.replace(rows.hint("rebalance"))
+            return output.replace(rows)
         if not (missing := rows.join(output.read(), "result_id", "left_anti")).isEmpty():
             output.append(missing)
         return output.read()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldsmith.functions.params import canonical
@@ -19,7 +19,7 @@ from foldsmith.operators.ranking import first_by, with_position
 from foldsmith.operators.registry import STAGE_IDS, UNRESOLVED, next_free_id
 from foldsmith.operators.selection import leaders, merit
 from foldsmith.session import checkpointed, in_parallel
-from foldsmith.sources.keyed_table import KeyedTable
+from foldsmith.sources.keyed_table import BUCKET_ROWS, KeyedTable
 from foldsmith.sources.outputs import Output
 
 FOLD = ("output_id", "file_id")
@@ -110,41 +110,34 @@ def fresh_results(predictions: DataFrame, manifests: DataFrame, lineage: DataFra
     return _with_lineage(_stack(scores).drop("n_rows"), lineage)
 
 
-def merge_results(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The store after an upsert: one row per ``RESULT_KEY``, with its ``origin``.
+def results_table(spark: SparkSession, folder: str, bucket_rows: int = BUCKET_ROWS) -> KeyedTable:
+    """The results of the store in ``folder``, one row per ``RESULT_KEY``."""
+    path = f"{folder}/fold_results"
+    return KeyedTable(spark, path, RESULT_KEY, bucket_rows=bucket_rows, serial="result_id")
 
-    A fresh result beats a stored one, and otherwise the later output or result wins. A new result
-    gets an unused ``result_id``. One that was already merged from the same output keeps its id,
-    time and origin, so merging again leaves the store as it is.
+
+def merge_results(fresh: DataFrame, store: KeyedTable, least_id: int = 1) -> None:
+    """Upsert ``fresh`` results, reading and writing only the buckets of their keys.
+
+    A fresh result beats a stored one, and among fresh ones the later output wins. It gets an
+    ``origin`` and an unused ``result_id``, no lower than ``least_id``. One that was already merged
+    from the same output is skipped, so merging again writes nothing.
     """
     key = list(RESULT_KEY)
-    for name, kind in (("output_id", "bigint"), ("origin", "string")):
-        if name not in stored.columns:
-            stored = stored.withColumn(name, F.lit(None).cast(kind))
-    old = first_by(stored.where(f"NOT ({_UNREGISTERED})"), key, [F.desc("result_id")])
-    new = first_by(fresh.where(f"NOT ({_UNREGISTERED})"), key, [F.desc("output_id")])
-    values = [name for name in fresh.columns if name not in key]
-    known = "(new.output_id IS NULL OR new.output_id <=> old.output_id)"
-    merged = checkpointed(
-        new.alias("new")
-        .join(old.alias("old"), key, "full")
-        .selectExpr(
-            *key,
-            *(f"if(new.output_id IS NULL, old.{name}, new.{name}) AS {name}" for name in values),
-            f"if({known}, old.result_id, NULL) AS result_id",
-            f"if({known}, old.computed_at, current_timestamp()) AS computed_at",
-            f"""CASE WHEN {known} THEN nvl(old.origin, 'kept')
-                WHEN old.result_id IS NULL THEN 'inserted' ELSE 'replaced' END AS origin""",
-        )
+    new = checkpointed(first_by(fresh.where(f"NOT ({_UNREGISTERED})"), key, [F.desc("output_id")]))
+    nothing = new.limit(0)
+    held = _stack([store.around(new, default=nothing), nothing]).selectExpr(
+        *key, "output_id AS held_output", "'replaced' AS origin"
     )
-    numbered = with_position(
-        merged.where("result_id IS NULL"),
-        [],
-        [F.col(name) for name in FOLD],
-        "result_id",
-        start=next_free_id(stored, "result_id"),
+    changes = (
+        new.join(held, key, "left")
+        .where("NOT (output_id <=> held_output)")
+        .drop("held_output")
+        .fillna({"origin": "inserted"})
+        .withColumn("computed_at", F.current_timestamp())
     )
-    return merged.where("result_id IS NOT NULL").unionByName(numbered).select(*stored.columns)
+    order, start = [F.col(name) for name in FOLD], max(store.next_serial(), least_id)
+    store.upsert(with_position(checkpointed(changes), [], order, "result_id", start=start))
 
 
 def merge_into_store(
@@ -154,21 +147,30 @@ def merge_into_store(
     initial: DataFrame,
     output: str,
 ) -> DataFrame:
-    """Score the waiting predictions and merge them into the store under ``output``.
+    """Score the waiting predictions, merge them into the store under ``output`` and read it.
 
-    The store starts out as ``initial``. Results whose split or learner isn't registered have no
-    usable key; they are kept in ``quarantine`` instead.
+    The store starts out as the latest result of each key in ``initial``. Results whose split or
+    learner isn't registered have no usable key; they are kept in ``quarantine`` instead.
     """
     spark = predictions.sparkSession
-    store = Output(spark, f"{output}/fold_results")
-    fresh = fresh_results(predictions, manifests, lineage)
+    store = results_table(spark, output)
+
+    def start_store() -> int:
+        if not store.exists():
+            usable = initial.where(f"NOT ({_UNREGISTERED})").withColumn("origin", F.lit("kept"))
+            store.upsert(first_by(usable, RESULT_KEY, [F.desc("result_id")]))
+        return next_free_id(initial, "result_id")
+
+    fresh, least_id = in_parallel(
+        spark, lambda: checkpointed(fresh_results(predictions, manifests, lineage)), start_store
+    )
     set_aside = _stack([initial, fresh]).where(_UNREGISTERED)
-    merged, _ = in_parallel(
+    in_parallel(
         spark,
-        lambda: store.replace(merge_results(fresh, store.read(default=initial))),
-        lambda: Output(spark, f"{output}/quarantine").replace(set_aside),
+        partial(merge_results, fresh, store, least_id),
+        partial(Output(spark, f"{output}/quarantine").replace, set_aside),
     )
-    return merged
+    return store.read()
 
 
 def unfinished_folds(predictions: DataFrame, lineage: DataFrame, stored: DataFrame) -> DataFrame:

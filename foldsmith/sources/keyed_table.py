@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from foldsmith.functions.names import quoted
-from foldsmith.session import checkpointed_with
+from foldsmith.session import checkpointed_with, shuffle_partitions
 from foldsmith.sources import files
 from foldsmith.sources.outputs import NOTES, SUPERSEDED
 from foldsmith.sources.tables import local_frame
@@ -34,20 +34,25 @@ STATE = "_state"
 
 
 class _Layout(NamedTuple):
-    """The table after its last ``change``, which ``replaced`` these bucket folders."""
+    """The table after its last ``change``, which ``replaced`` these bucket folders.
+
+    ``highest`` is the largest serial number that it has ever held.
+    """
 
     schema: dict
     buckets: int = 1
     rows: int = 0
     change: str = ""
     replaced: Sequence[str] = ()
+    highest: int = 0
 
 
 class KeyedTable:
     """The table at ``path``, in which new rows supersede all stored rows with the same ``keys``.
 
     Null is a key value like any other. A bucket holds ``bucket_rows`` rows on average. It is chosen
-    by the keys, or by those in ``bucket_by`` to keep small groups of related keys together. Only
+    by the keys, or by those in ``bucket_by`` to keep small groups of related keys together. If rows
+    are numbered in a ``serial`` column, the table knows its next free number without a scan. Only
     one writer may work on a table at a time.
     """
 
@@ -59,14 +64,24 @@ class KeyedTable:
         *,
         bucket_by: Sequence[str] = (),
         bucket_rows: int = BUCKET_ROWS,
+        serial: str | None = None,
     ):
         if not set(bucket_by) <= set(keys) or bucket_rows < 1:
             raise ValueError("buckets must be chosen by keys, and hold at least one row")
-        self.spark, self.path = spark, files.absolute(spark, path)
+        self.spark, self.path, self.serial = spark, files.absolute(spark, path), serial
         self.keys, self.bucket_by, self.bucket_rows = list(keys), bucket_by or keys, bucket_rows
         self._parent, self._name = self.path.rsplit("/", 1)
         self._ready = f"{self._parent}/_{self._name}.ready"
 
+    def exists(self) -> bool:
+        """Whether an upsert has finished, even one without rows."""
+        return self._layout() is not None
+
+    def next_serial(self) -> int:
+        """A positive number above all that the ``serial`` column has held, superseded ones too."""
+        layout = self._layout()
+        return layout.highest + 1 if layout else 1
+
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """All rows, or ``default`` if there was no upsert yet. Use them before the next one."""
         if layout := self._layout():
@@ -84,23 +99,32 @@ class KeyedTable:
         (buckets,) = wanted.agg(F.collect_set(self._bucket(layout))).first()
         return self._rows_in(self._folders(buckets), layout)
 
+    def rows_around(self, keys: int) -> int:
+        """About how many rows :meth:`around` reads for this many keys, if no two share a bucket."""
+        layout = self._layout()
+        return min(layout.rows, keys * self.bucket_rows) if layout else 0
+
     def upsert(self, frame: DataFrame) -> None:
         """Store the rows of ``frame``. Repeating an upsert leaves the same rows."""
         if BUCKET in map(str.lower, frame.columns):
             raise ValueError(f"the column name {BUCKET!r} is taken by the table's folders")
         old = self._layout() or _Layout(frame.schema.toNullable().jsonValue())
-        figures = F.count("*"), F.collect_set(self._bucket(old))
-        changes, (count, touched) = checkpointed_with(frame, *figures)
+        serial = F.col(quoted(self.serial)) if self.serial else F.lit(0)
+        figures = F.count("*"), F.collect_set(self._bucket(old)), F.max(serial)
+        changes, (count, touched, highest) = checkpointed_with(frame, *figures)
         if old.change and not count:
             return
         buckets = max(old.buckets, math.ceil((old.rows + count) / self.bucket_rows))
         new = _Layout(old.schema, buckets, old.rows + count, uuid.uuid4().hex[:12])
+        new = new._replace(highest=max(old.highest, highest or 0))
         split = (_address(number, old.buckets) for number in range(old.buckets, new.buckets))
         replaced = self._folders({*touched, *split})
 
         draft = f"{self._parent}/_{self._name}.{new.change}"
         if count:
-            new = self._merge(self._rows_in(replaced, old), changes, new, draft)
+            written = max(len(replaced), len(touched)) + new.buckets - old.buckets
+            tasks = min(written, shuffle_partitions(self.spark))
+            new = self._merge(self._rows_in(replaced, old), changes, new, draft, tasks)
         else:
             changes.write.parquet(f"{draft}/{BUCKET}=0")
         notes = json.dumps(new._replace(replaced=replaced)._asdict()).encode()
@@ -112,7 +136,9 @@ class KeyedTable:
             files.write_bytes(self.spark, f"{draft}/{STATE}/{NOTES}", notes)
             files.move(self.spark, draft, self.path)
 
-    def _merge(self, stored: DataFrame, changes: DataFrame, layout: _Layout, draft: str) -> _Layout:
+    def _merge(
+        self, stored: DataFrame, changes: DataFrame, layout: _Layout, draft: str, tasks: int
+    ) -> _Layout:
         """Write both into the buckets of ``layout``, which counts the superseded rows as well."""
         both = stored.withColumn("_fresh", F.lit(False)).unionByName(
             changes.withColumn("_fresh", F.lit(True)), allowMissingColumns=True
@@ -120,7 +146,7 @@ class KeyedTable:
         of_key, seen = Window.partitionBy(BUCKET, *map(quoted, self.keys)), Observation()
         current = (
             both.withColumn(BUCKET, self._bucket(layout))
-            .repartition(BUCKET)
+            .repartitionById(tasks, BUCKET)
             .withColumn("_stale", F.max("_fresh").over(of_key) != F.col("_fresh"))
             .observe(seen, F.count_if("_stale"))
             .where("NOT _stale")
@@ -138,7 +164,7 @@ class KeyedTable:
         hashed = F.xxhash64(*(F.col(quoted(n)).cast(k) for n, k in zip(self.bucket_by, kinds)))
         span = _span(layout.buckets)
         number = F.pmod(hashed, F.lit(span))
-        return F.when(number < layout.buckets, number).otherwise(number - span // 2)
+        return F.when(number < layout.buckets, number).otherwise(number - span // 2).cast("int")
 
     def _folders(self, buckets: Iterable[int]) -> list[str]:
         names = (f"{BUCKET}={number}" for number in sorted(buckets))
