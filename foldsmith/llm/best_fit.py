@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from foldsmith.functions.names import quoted
 from foldsmith.llm import bpe
 from foldsmith.llm.batches import offsets_of, ranges, slices
-from foldsmith.llm.bin_packing import best_fit_decreasing, lower_bound
+from foldsmith.llm.bin_packing import best_fit_decreasing, histogram_bound, lower_bound
 from foldsmith.llm.frames import map_batches, stored
 from foldsmith.llm.tokenizing import TokenizerFile
 from foldsmith.operators.joins import lookup
@@ -46,6 +46,14 @@ class Packing(NamedTuple):
     certificates: DataFrame
 
 
+class Certificate(NamedTuple):
+    """A whole packing's ``sequences``, a ``lower_bound`` for any packing, and its ``padding``."""
+
+    sequences: int
+    lower_bound: int
+    padding: int
+
+
 @dataclass(frozen=True)
 class BestFitPacker:
     """Packs documents, each closed by ``end_id``, into sequences of at most ``capacity`` tokens.
@@ -141,6 +149,35 @@ class BestFitPacker:
         placed = reduce(DataFrame.union, settled, offered)
         return Packing(placed, reduce(DataFrame.union, certificates))
 
+    def certify(self, placed: DataFrame) -> Certificate:
+        """How close ``placed`` pieces come to the best packing of the whole corpus.
+
+        The partitions' bounds don't add up to this one, since pieces of different partitions could
+        share a sequence. It needs only a count per length, so one row per length is collected.
+        No pieces give zeros.
+        """
+        counts, sequences = np.zeros(self.capacity + 1, np.int64), 0
+        by_length = placed.groupBy("length").agg(F.count("*"), F.count_if(F.col("offset") == 0))
+        for length, pieces, leading in by_length.collect():
+            counts[length], sequences = pieces, sequences + leading
+        tokens = int(counts @ np.arange(len(counts)))
+        return Certificate(sequences, histogram_bound(counts), sequences * self.capacity - tokens)
+
+    def sequences(self, placed: DataFrame, padding_id: int = 0) -> DataFrame:
+        """Join ``placed`` pieces into training rows. No group exceeds one sequence's tokens.
+
+        Each ``sequence_id`` gets ``capacity`` packed ``ids`` and the number ``n_tokens`` of those
+        that aren't padding. Its ``pieces`` list, in order, each one's ``offset`` and ``length``
+        for attention masks, and the ``doc_id`` and ``start`` that trace it back to its text.
+        """
+        source = F.struct("offset", "length", "doc_id", "start").alias("source")
+        parts = F.sort_array(F.collect_list(F.struct(source, "ids"))).alias("parts")
+        joined = placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
+        ids = F.aggregate("parts.ids", F.lit(b""), lambda head, part: F.concat(head, part))
+        padding = F.lit(padding_id.to_bytes(bpe.ID_BYTES, "little"))
+        padded = F.rpad(ids, self.capacity * bpe.ID_BYTES, padding).alias("ids")
+        return joined.select("sequence_id", padded, "n_tokens", F.expr("parts.source AS pieces"))
+
     def _exchanged(self, offered: DataFrame, exchange: int, partitions: int) -> DataFrame:
         """Deal whole sequences to ``partitions`` and repack each."""
         schema = StructType([*offered.schema.fields, *StructType.fromDDL(_VERDICT).fields])

@@ -37,17 +37,22 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing of ``lengths`` can go below.
+    """A number of bins that no packing of ``lengths`` can go below."""
+    return histogram_bound(np.bincount(lengths, minlength=capacity + 1))
+
+
+def histogram_bound(counts: np.ndarray) -> int:
+    """:func:`lower_bound`, given the ``counts`` of all lengths from 0 to the capacity.
 
     A dual feasible function changes the sizes so that whatever fits a bin still does. The changed
     sizes' total therefore bounds the bins, often more tightly than the plain total. Each function
     of :func:`_staircases` is tried after every threshold function (Martello and Toth, 1990), which
     drops the sizes below a threshold and lets those that leave less room than that fill a bin.
     """
-    counts = np.bincount(lengths, minlength=capacity + 1)
+    capacity = len(counts) - 1
     thresholds = np.arange(capacity // 2 + 1)
     beyond = capacity + 1 - thresholds
-    alone = len(lengths) - np.append(0, np.cumsum(counts))[beyond]
+    alone = counts.sum() - np.append(0, np.cumsum(counts))[beyond]
     best = 0
     for sizes in _staircases(capacity):
         before = np.append(0, np.cumsum(counts * sizes))

@@ -139,3 +139,22 @@ def test_the_job_holds_every_token_in_nearly_the_fewest_sequences(spark, data_di
     assert sorted(tuple(row[:5]) for row in found) == sorted(expected)
     loads = loads_of(places(found), 2048)
     assert len(loads) <= 1.002 * sum(loads) / 2048 + 1
+
+
+def test_training_rows_give_back_every_piece_and_agree_with_the_certificate(spark):
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "long " * 70), *[(4, "repeated row")] * 3]
+    packer = BestFitPacker(capacity=16)
+    placed = packer.pack(documents(spark, rows), tokenizers()[0]).pieces
+    sequences, recovered = packer.sequences(placed, padding_id=7).collect(), Counter()
+    for sequence in sequences:
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert ids[sequence.n_tokens :].tolist() == [7] * (16 - sequence.n_tokens)
+        for offset, length, doc_id, start in sequence.pieces:
+            own = ids[offset : offset + length].tobytes()
+            recovered[doc_id, start // 16, start, length, own] += 1
+    assert recovered == Counter(plain_pieces(rows, 16))
+    lengths = np.array([piece[3] for piece in recovered.elements()])
+    padding = 16 * len(sequences) - lengths.sum()
+    assert packer.certify(placed) == (len(sequences), lower_bound(lengths, 16), padding)
+    assert packer.certify(placed.limit(0)) == (0, 0, 0)
+    assert packer.sequences(placed.limit(0)).collect() == []
