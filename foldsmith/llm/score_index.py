@@ -265,17 +265,19 @@ class _Cell:
         queries, labels = _Queries(batch, radius), self.labels.indices.to_numpy()
         wanted = pc.index_in(batch["label"], self.labels.dictionary).fill_null(-1).to_numpy()
         exact = float if queries.top_scores.max() < EXACT_IN_DOUBLES else np.int64
-        best, vectors = _Leaders(queries.lows, count), queries.vectors.astype(exact)
+        best, vectors = _Leaders(queries.lows, queries.highs, count), queries.vectors.astype(exact)
         for leaf, asking in self.tree.search(queries.directions, queries.annuli):
             for rows in _in_runs(self.members[leaf], QUERIES_PER_TRAVERSAL):
                 products = vectors[asking] @ self.vectors[rows].T.astype(exact)
-                fitting = (wanted[asking, None] == labels[rows]) == same
-                fitting &= queries.ids[asking, None] != self.ids[rows]
-                scores = np.where(fitting, products.astype(np.int64), NOTHING)
-                for window in range(queries.lows.shape[1]):
-                    low, high = (ends[asking, window, None] for ends in (best.lows, queries.highs))
-                    query, row = np.nonzero((low <= scores) & (scores <= high))
-                    best.offer(asking[query], window, self.ids[rows[row]], scores[query, row])
+                # Few scores reach any window, so one comparison leaves little to look at.
+                lows, highs = best.lows[asking], queries.highs[asking]
+                floors = np.where(lows <= highs, lows, HIGHEST).min(axis=1, keepdims=True)
+                reached = np.flatnonzero(products >= floors.astype(exact))
+                query, row = asking[reached // len(rows)], rows[reached % len(rows)]
+                fitting = (wanted[query] == labels[row]) == same
+                fitting &= queries.ids[query] != self.ids[row]
+                scores = products.take(reached[fitting]).astype(np.int64)
+                best.offer(query[fitting], self.ids[row[fitting]], scores)
         query, window, _ = found = np.nonzero(best.scores != NOTHING)
         columns = [queries.ids[query], window.astype(np.int32), best.ids[found], best.scores[found]]
         return pa.table(columns, ["query_id", "window", "id", "score"])
@@ -288,12 +290,19 @@ def _in_runs(values: np.ndarray, size: int) -> list[np.ndarray]:
 class _Leaders:
     """The ``count`` best rows so far of each window, whose ``lows`` rise to the last of them."""
 
-    def __init__(self, lows: np.ndarray, count: int):
-        self.lows, self.count = lows, count
+    def __init__(self, lows: np.ndarray, highs: np.ndarray, count: int):
+        self.lows, self.highs, self.count = lows, highs, count
         self.scores = np.full((*lows.shape, count), NOTHING)
         self.ids = np.zeros_like(self.scores)
 
-    def offer(self, query: np.ndarray, window: int, ids: np.ndarray, scores: np.ndarray) -> None:
+    def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Enter each score in those windows of its query that it lies in."""
+        inside = (self.lows[query] <= scores[:, None]) & (scores[:, None] <= self.highs[query])
+        for window in np.flatnonzero(inside.any(axis=0)):
+            own = inside[:, window]
+            self._enter(query[own], window, ids[own], scores[own])
+
+    def _enter(self, query: np.ndarray, window: int, ids: np.ndarray, scores: np.ndarray) -> None:
         changed = np.unique(query)
         query = np.append(query, changed.repeat(self.count))
         ids = np.append(ids, self.ids[changed, window])
