@@ -94,7 +94,9 @@ class ResultStore:
         """Each result, as ``own``, with the row that its key holds, as ``held``."""
         nothing = results.selectExpr("*", "bigint(NULL) AS previous_id").limit(0)
         same_key = reduce(and_, (F.expr(f"own.{name} <=> held.{name}") for name in RESULT_KEY))
-        held = self.results.around(results, default=nothing).coalesce(tasks)
+        stored = self.results.around(results, default=nothing)
+        # Rows that were merged in, not delivered, have no delivery and no previous id.
+        held = stored.unionByName(nothing, allowMissingColumns=True).coalesce(tasks)
         return results.alias("own").join(held.alias("held"), same_key, "left")
 
     def _newer(self, results: DataFrame, tasks: int) -> DataFrame:
