@@ -28,6 +28,8 @@ ARRANGEMENTS = {
     SPM: (SUFFIX_MARK, SUFFIX, PREFIX_MARK, PREFIX, MIDDLE_MARK, MIDDLE),
 }
 HEX_DIGITS_PER_DRAW = 8
+# The places where a text may be cut, by unit. A word keeps the white space after it.
+BOUNDARIES = {"character": None, "word": r"(?<=\s)(?=\S)", "line": r"(?<=\n)"}
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ class FillInMiddle:
     """Rearranges ``percent`` of the documents, with the suffix first in ``spm_percent`` of those.
 
     A document's cuts and form follow from the SHA-256 digest of ``<seed>:<id>``, so they are the
-    same on every run. No sentinel may lie within another or begin as another one ends.
+    same on every run. Cuts fall evenly between the text's units: a ``unit`` is a ``character``, a
+    ``word`` or a ``line``. No sentinel may lie within another or begin as another one ends.
     """
 
     percent: int = 90
@@ -44,8 +47,11 @@ class FillInMiddle:
     prefix_sentinel: str = "<P>"
     middle_sentinel: str = "<M>"
     suffix_sentinel: str = "<S>"
+    unit: str = "character"
 
     def __post_init__(self):
+        if self.unit not in BOUNDARIES:
+            raise ValueError(f"the unit must be one of {list(BOUNDARIES)}, not {self.unit!r}")
         if not (0 <= self.percent <= 100 and 0 <= self.spm_percent <= 100):
             raise ValueError("percentages must be from 0 to 100")
         nested = any(one in other for one, other in itertools.permutations(self.sentinels, 2))
@@ -111,15 +117,14 @@ class FillInMiddle:
         """The length, form and cuts of a text, from the first four draws of ``digest``."""
         reserved = F.exists(F.lit(list(self.sentinels)), lambda own: text.contains(own))
 
-        def decided(known: Column) -> Column:
+        def decided(known: Column, cuts: Column) -> Column:
             n, draws = known["n"], known["draws"]
-            cuts = draws[0] % (n + 1), draws[1] % (n + 1)
             moved = (n > 0) & (draws[2] % 100 < self.percent) & ~known["reserved"]
             form = F.when(~moved, PLAIN).when(draws[3] % 100 < self.spm_percent, SPM)
             return F.struct(
                 n.alias("n"),
                 form.otherwise(PSM).alias("form"),
-                F.when(moved, F.least(*cuts)).alias("prefix_chars"),
+                F.when(moved, F.least(cuts[0], cuts[1])).alias("prefix_chars"),
                 F.when(moved, F.abs(cuts[0] - cuts[1])).alias("middle_chars"),
             )
 
@@ -128,7 +133,19 @@ class FillInMiddle:
             let(digest, _draws).alias("draws"),
             reserved.alias("reserved"),
         )
-        return let(known, decided)
+        return let(known, lambda own: let(self._cuts(text, own), lambda cuts: decided(own, cuts)))
+
+    def _cuts(self, text: Column, known: Column) -> Column:
+        """The code points before each of the two boundaries that the first draws choose."""
+        draws = [known["draws"][at] for at in range(2)]
+        if not (boundary := BOUNDARIES[self.unit]):
+            return F.array(*(draw % (known["n"] + 1) for draw in draws))
+
+        def lengths(units: Column) -> Column:
+            counts = ((draw % (F.size(units) + 1)).cast("int") for draw in draws)
+            return F.array(*(F.length(F.array_join(F.slice(units, 1, own), "")) for own in counts))
+
+        return let(F.array_remove(F.split(text, boundary), ""), lengths)
 
     def _arranged(self, text: Column) -> Column:
         """The piece table of a text's output, given its form and cuts as columns."""

@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import duckdb
 import pytest
@@ -9,6 +10,8 @@ from foldsmith.sources.tables import local_frame
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 from tests.support import plan_of, rows_of
 
+UNITS = {"character": r"(?s:.)", "word": r"\S+\s*|\s+", "line": r"[^\n]*\n|[^\n]+"}
+
 
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
@@ -21,7 +24,8 @@ def plain_example(infilling, doc_id, text):
     reserved = any(sentinel in text for sentinel in infilling.sentinels)
     if not text or reserved or draws[2] % 100 >= infilling.percent:
         return "plain", None, None, text
-    low, high = sorted(draw % (len(text) + 1) for draw in draws[:2])
+    units = re.findall(UNITS[infilling.unit], text, re.ASCII)
+    low, high = sorted(len("".join(units[: draw % (len(units) + 1)])) for draw in draws[:2])
     prefix = infilling.prefix_sentinel + text[:low]
     middle = infilling.middle_sentinel + text[low:high]
     suffix = infilling.suffix_sentinel + text[high:]
@@ -31,12 +35,19 @@ def plain_example(infilling, doc_id, text):
 
 
 @pytest.mark.parametrize(
-    "infilling", [FillInMiddle(), FillInMiddle(100, 50, 7, "«vor»", "«mitte»", "«日本»")]
+    "infilling",
+    [
+        FillInMiddle(),
+        FillInMiddle(100, 50, 7, "«vor»", "«mitte»", "«日本»"),
+        FillInMiddle(unit="word"),
+        FillInMiddle(unit="line"),
+    ],
 )
 def test_examples_equal_string_slicing_and_restore_exactly(spark, infilling):
     texts = [*ODD_TEXTS, "a <M> b", "<P", "S><", "<<>>", "é", "😀é" * 150_000]
     rows = [(number - 20, text) for number, text in enumerate(texts * 6)]
     rows += [(None, "no id"), (5000, "twice"), (5000, "twice")]
+    rows += [(6000 + lines, "a 😀 line\r\n\n" * lines) for lines in (1, 2, 3, 40_000)]
     examples = infilling.transform(documents(spark, rows))
     found = infilling.restore(examples.withColumnRenamed("text", "source")).collect()
     assert len(found) == len(rows) and {row.form for row in found} == {"plain", "psm", "spm"}
@@ -85,6 +96,11 @@ def test_sentinels_that_could_overlap_are_refused(sentinels):
         FillInMiddle(90, 20, 1, *sentinels)
 
 
+def test_an_unknown_unit_is_refused():
+    with pytest.raises(ValueError, match="unit"):
+        FillInMiddle(unit="page")
+
+
 def test_the_job_equals_its_sql_and_the_operator_never_shuffles(spark, data_dir):
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
