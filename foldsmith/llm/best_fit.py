@@ -149,6 +149,26 @@ class BestFitPacker:
         placed = reduce(DataFrame.union, settled, offered)
         return Packing(placed, reduce(DataFrame.union, certificates))
 
+    def withdraw(self, placed: DataFrame, withdrawn: DataFrame) -> Packing:
+        """Take the ``withdrawn`` values of ``doc_id`` out of ``placed`` pieces, and close the gaps.
+
+        Only the sequences that lose a piece are packed again, under ids above all former ones, and
+        the certificates are theirs. All others keep their id and content, so training rows made
+        from them stay valid. Null, unknown and repeated ids are harmless, and other columns of
+        ``withdrawn`` are ignored. ``placed`` is read several times, so it should be a stored table.
+        """
+        gone = withdrawn.select("doc_id", F.lit(True).alias("_gone")).distinct()
+        marked = lookup(placed, gone, ["doc_id"], "left")
+        opened = marked.where("_gone").select("sequence_id", F.lit(True).alias("_opened"))
+        marked = lookup(marked, opened.distinct(), ["sequence_id"], "left")
+        loose = marked.where("_opened AND _gone IS NULL").select(*map(quoted, placed.columns))
+        former = ("sequence_id", "offset")
+        again = self.place(loose.withColumn("_copy", F.xxhash64(*former)).drop(*former))
+        (highest,) = placed.agg(F.max("sequence_id")).first()
+        moved = again.pieces.withColumn("sequence_id", F.col("sequence_id") + (highest or 0) + 1)
+        untouched = marked.where("_opened IS NULL").select(*map(quoted, placed.columns))
+        return again._replace(pieces=untouched.unionByName(moved))
+
     def certify(self, placed: DataFrame) -> Certificate:
         """How close ``placed`` pieces come to the best packing of the whole corpus.
 

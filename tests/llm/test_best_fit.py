@@ -158,3 +158,27 @@ def test_training_rows_give_back_every_piece_and_agree_with_the_certificate(spar
     assert packer.certify(placed) == (len(sequences), lower_bound(lengths, 16), padding)
     assert packer.certify(placed.limit(0)) == (0, 0, 0)
     assert packer.sequences(placed.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("gone", [[*range(0, 200, 9), 9, None, 999], []])
+def test_withdrawing_documents_repacks_only_the_sequences_that_held_them(spark, gone):
+    def by_sequence(rows):
+        found = defaultdict(list)
+        for doc_id, length, sequence, offset in sorted(rows, key=lambda row: row[2:]):
+            assert offset == sum(size for _, size in found[sequence]) <= 64 - length
+            found[sequence].append((doc_id, length))
+        return found
+
+    rows = [*enumerate(np.random.default_rng(1).integers(1, 50, 200).tolist()), *[(5, 7)] * 20]
+    packer = BestFitPacker(capacity=64)
+    placed = packer.place(local_frame(spark, rows, "doc_id bigint, length bigint")).pieces
+    withdrawn = local_frame(spark, [(doc_id,) for doc_id in gone], "doc_id bigint")
+    amended = packer.withdraw(placed, with_clashes(withdrawn, "length", "_gone")).pieces
+    before, after = by_sequence(rows_of(placed)), by_sequence(rows_of(amended))
+    kept = {n: own for n, own in before.items() if not any(doc_id in gone for doc_id, _ in own)}
+    assert {n: own for n, own in after.items() if n <= max(before)} == kept
+    loose = [piece for n in before.keys() - kept for piece in before[n] if piece[0] not in gone]
+    repacked = [after[n] for n in after.keys() - kept]
+    assert sorted(sum(repacked, [])) == sorted(loose)
+    loads = sorted(sum(length for _, length in own) for own in repacked)
+    assert loads == plain_best_fit([length for _, length in loose], 64)
