@@ -15,6 +15,7 @@ from foldsmith.learning.pca import PCA, RandomizedPCA
 from foldsmith.learning.predictor import Predictor
 from foldsmith.learning.stage import Indicators, PreProcessing, SplitData
 from foldsmith.learning.trees import DecisionTree, RandomForest
+from foldsmith.plans.collection_search import CollectionSearch
 from foldsmith.plans.deliveries import ResultStore
 from foldsmith.plans.search import Search, SearchResult
 from foldsmith.plans.submitted import search_from_settings
@@ -29,6 +30,7 @@ __all__ = [
     "AdamNetwork",
     "BernoulliNaiveBayes",
     "Collection",
+    "CollectionSearch",
     "DecisionTree",
     "GaussianNaiveBayes",
     "Indicators",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from foldsmith.jobs import (
     features,
+    file_models,
     importances,
     learners,
     preparation,
@@ -23,6 +24,7 @@ from foldsmith.jobs import (
 
 MODULES = (
     searches,
+    file_models,
     raw_files,
     preparation,
     features,

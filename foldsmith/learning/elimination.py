@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from foldsmith.learning import options
 from foldsmith.learning.fitted import FeatureMap, Fitted
 from foldsmith.learning.losses import FIRST_SMOOTHING, TubeLoss
-from foldsmith.learning.newton import Problem, Solution, minimise
+from foldsmith.learning.newton import Problem, Solution, minimise, solutions
 from foldsmith.learning.options import Option
+from foldsmith.learning.passes import Work, then
 from foldsmith.learning.sides import Side
 from foldsmith.learning.stage import Transform
 from foldsmith.learning.table import TrainingTable
@@ -69,6 +71,20 @@ class RecursiveElimination(Transform):
         record = Elimination(entering, weights, intercept, solution.objective, entering[weakest])
         return Selection(np.delete(entering, weakest), (*selection.history, record))
 
+    def training(self, side: Side) -> Work[Selection]:
+        return self._narrowed(side, Selection(np.arange(side.width)))
+
+    def _narrowed(
+        self, side: Side, selection: Selection, solved: Sequence[Solution] = ()
+    ) -> Work[Selection]:
+        """The refits that are left once the last one, if there was any, is ``solved``."""
+        if solved:
+            selection = self._without_weakest(side, selection, *solved)
+        if self._surplus(side, selection) <= 0:
+            return selection
+        refit = solutions([_regression(side, selection)])
+        return then(refit, partial(self._narrowed, side, selection))
+
     @staticmethod
     def fit_all(
         table: TrainingTable, jobs: Sequence[tuple[RecursiveElimination, Side]]

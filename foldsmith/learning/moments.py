@@ -109,6 +109,11 @@ def _moments(rows: Rows, layout: tuple[int, bool]) -> Moments:
     return Moments.of(rows._replace(y=y), classes, with_scatter)
 
 
+def overall_moments(side: Side) -> Work[Moments]:
+    """The moments, with the scatter, of all training rows of one side together."""
+    return summed(_moments, side, (1, True))
+
+
 def class_moments(
     table: TrainingTable, sides: Iterable[Side], with_scatter: bool, by_class: bool = True
 ) -> dict[Side, Moments]:

@@ -87,11 +87,7 @@ class Predictor(Fitted):
         if isinstance(self.model, TableModel):
             folder = files.qualified(spark, f"{path}.parts")
             saved = replace(self, model=self.model.copy_to(spark, folder))
-        arrays: dict[str, np.ndarray] = {}
-        arrays[_STRUCTURE] = np.array(json.dumps(_describe(saved, arrays)).encode())
-        content = io.BytesIO()
-        np.savez(content, allow_pickle=False, **arrays)
-        files.write_bytes(spark, path, content.getvalue())
+        files.write_bytes(spark, path, to_archive(saved))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Predictor:
@@ -99,12 +95,26 @@ class Predictor(Fitted):
         if not files.is_file(spark, path):
             raise FileNotFoundError(f"no model file at {path}")
         try:
-            with np.load(io.BytesIO(files.read_bytes(spark, path))) as arrays:
-                return _rebuild(json.loads(arrays[_STRUCTURE].item()), arrays)
+            return from_archive(files.read_bytes(spark, path))
         except (EOFError, KeyError, TypeError, ValueError, zipfile.BadZipFile) as error:
             raise ValueError(f"{path} is not a readable model file: {error!r}") from error
 
 
+def to_archive(fitted: Fitted) -> bytes:
+    """The content of a model file that holds ``fitted``."""
+    arrays: dict[str, np.ndarray] = {}
+    arrays[_STRUCTURE] = np.array(json.dumps(_describe(fitted, arrays)).encode())
+    content = io.BytesIO()
+    np.savez(content, allow_pickle=False, **arrays)
+    return content.getvalue()
+
+
+def from_archive(content: bytes) -> Any:
+    """The reverse of :func:`to_archive`."""
+    with np.load(io.BytesIO(content)) as arrays:
+        return _rebuild(json.loads(arrays[_STRUCTURE].item()), arrays)
+
+
 def _describe(value: Any, arrays: dict[str, np.ndarray]) -> Any:
     if isinstance(value, np.ndarray):
         name = str(len(arrays))

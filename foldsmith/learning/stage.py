@@ -142,6 +142,15 @@ class Trainable(Stage):
         fits = [partial(stage.fit, table.training_frame(side)) for stage, side in jobs]
         return in_parallel(table.spark, *fits)
 
+    def training(self, side: Side) -> Work:
+        """The fit on one side as a series of sums, by which it can also run as a row of a table."""
+        raise NotImplementedError
+
+    @property
+    def fits_by_sums(self) -> bool:
+        """Whether the stage has a :meth:`training`, as all the built-in learners do."""
+        return type(self).training is not Trainable.training
+
 
 class Transform(Trainable):
     """A feature extraction or selection stage; fitting gives a ``FeatureMap``."""
@@ -153,15 +162,6 @@ class Learner(Trainable):
     importance_by_permutation: ClassVar[bool] = False
     takes_indicators: ClassVar[bool] = False
 
-    def training(self, side: Side) -> Work:
-        """The fit on one side as a series of sums, by which it can also run as a row of a table."""
-        raise NotImplementedError
-
-    @property
-    def fits_by_sums(self) -> bool:
-        """Whether the learner has a :meth:`training`, as all the built-in ones do."""
-        return type(self).training is not Learner.training
-
 
 class Classifier(Learner):
     """A learner that needs class labels, and so can't take part in a regression search."""
