@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -37,7 +38,7 @@ class KMeansTree:
         while waiting:
             node, own = waiting.pop()
             parts = min(branching, math.ceil(len(own) / leaf_size))
-            centres, nearest = _cluster(own, parts, random) if parts > 1 else ((), ())
+            centres, nearest = cluster(own, parts, random) if parts > 1 else ((), ())
             if len(centres) < 2:
                 node.leaf = next(numbers)
                 continue
@@ -45,6 +46,19 @@ class KMeansTree:
             waiting += [(child, own[nearest == at]) for at, child in enumerate(node.children)]
         return cls(root, next(numbers))
 
+    def deepened(self, centres: Mapping[int, np.ndarray]) -> KMeansTree:
+        """A tree in which these leaves have become branches, with all leaves numbered anew."""
+        root, numbers = copy.deepcopy(self.root), count()
+        waiting = [root]
+        while waiting:
+            node = waiting.pop()
+            if node.leaf in centres:
+                node.centres = centres[node.leaf]
+                node.children = [Node() for _ in node.centres]
+            node.leaf = None if node.children else next(numbers)
+            waiting += node.children
+        return KMeansTree(root, next(numbers))
+
     def assign(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest centre."""
         leaves = np.empty(len(points), np.int32)
@@ -77,7 +91,7 @@ class KMeansTree:
             yield node.leaf
 
 
-def _cluster(
+def cluster(
     points: np.ndarray, parts: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``parts`` centres, none without points, and the nearest centre of each point."""

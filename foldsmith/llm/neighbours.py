@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by cosine, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and broadcast; every row is then filed under a leaf. Leaves
-are laid end to end and cut into *cells* of similar size, so a leaf that holds a third of the rows
-simply spans many cells. Queries go, in bounded blocks, to the cells of the leaves that they visit,
-and a cell is copied once per block of its own visitors. How many leaves they visit is calibrated
-against an exact scan for a sample of the queries.
+The top of the tree is fitted on a bounded sample and broadcast; every row is then filed under a
+leaf, and the executors split the leaves that turn out crowded. Leaves are laid end to end and cut
+into *cells* of similar size, so a leaf of equal vectors that holds a third of the rows simply spans
+many cells. Queries go, in bounded blocks, to the cells of the leaves that they visit, and a cell is
+copied once per block of its own visitors. How many leaves they visit is calibrated against an exact
+scan for a sample of the queries.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from foldsmith.functions.names import quoted
 from foldsmith.llm.batches import cut_lists, mix, offsets_of, ranges, slices
 from foldsmith.llm.frames import in_blocks, map_batches, stored
-from foldsmith.llm.kmeans_tree import KMeansTree
+from foldsmith.llm.kmeans_tree import KMeansTree, cluster
+from foldsmith.operators.joins import broadcast_limit
 from foldsmith.session import shuffle_partitions
+from foldsmith.sources.tables import local_frame
 
 VECTORS = "id bigint, vector array<double>"
 MATCHES = "query_id bigint, vec_id bigint, score double, leaf int"
@@ -32,6 +35,8 @@ WIDENING = 1.15
 ROUNDING_MARGIN = 1e-12
 QUERIES_PER_PRODUCT = 128
 QUERIES_PER_BLOCK = 8192
+DEEPENINGS = 6
+NODE_OVERHEAD_BYTES = 64
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -68,28 +73,32 @@ class TreeIndex:
         branching: int = 32,
         leaf_size: int = 32,
         sample_size: int = 32_768,
+        crowded_rows: int = 2048,
         seed: int = 42,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> TreeIndex:
-        """Fit the tree on at most ``sample_size`` rows, with ``leaf_size`` of them per leaf."""
+        """Fit the tree on at most ``sample_size`` rows, with ``leaf_size`` of them per leaf.
+
+        A leaf that gets over ``crowded_rows`` of all rows is split, by up to ``DEEPENINGS`` more
+        levels, as far as its vectors differ and the tree stays within the broadcast limit. One that
+        stays crowded is slower to search, and loses nothing.
+        """
         usable = _usable(table, id_column, vector_column)
         lengths = usable.groupBy(F.size("vector").alias("dimensions")).count()
         dimensions, total = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
         usable = usable.where(F.size("vector") == dimensions)
         sample = _sample(usable, total, sample_size, seed)
         tree = KMeansTree.fit(_directions(sample["vector"], dimensions), branching, leaf_size, seed)
-        shared = table.sparkSession.sparkContext.broadcast(tree)
-
-        def filed(batches: Batches) -> Batches:
-            for batch in slices(batches, "vector"):
-                leaves = shared.value.assign(_directions(batch["vector"], dimensions))
-                yield batch.append_column("leaf", pa.array(leaves))
-
-        rows = stored(map_batches(usable, filed, f"{VECTORS}, leaf int"), "vector-index")
-        leaf_rows = np.zeros(tree.leaves, np.int64)
-        for leaf, count in rows.groupBy("leaf").count().collect():
-            leaf_rows[leaf] = count
+        rows, leaf_rows = _filed(usable, tree, dimensions)
+        most = broadcast_limit(table.sparkSession) // (2 * (8 * dimensions + NODE_OVERHEAD_BYTES))
+        for _ in range(DEEPENINGS):
+            parts = _parts(leaf_rows, crowded_rows, branching, most - tree.leaves)
+            centres = _new_centres(rows, leaf_rows, parts, leaf_size, dimensions, seed)
+            if not centres:
+                break
+            tree = tree.deepened(centres)
+            rows, leaf_rows = _filed(rows.drop("leaf"), tree, dimensions)
         return cls(rows, tree, leaf_rows, dimensions, id_column, vector_column)
 
     def calibrate(
@@ -114,8 +123,8 @@ class TreeIndex:
         needed = np.zeros(len(truth), np.int64)
         points = _directions(sample["vector"], dimensions)
         for query_id, point in zip(sample["id"].to_numpy(), points, strict=True):
-            turn = np.argsort(list(self.tree.visit(point))) + 1
-            needed[owners == query_id] = turn[leaves[owners == query_id]]
+            own = owners == query_id
+            needed[own] = _turns(self.tree.visit(point), leaves[own].tolist())
         visits = 1
         while np.sum(needed <= visits) < recall * len(needed):
             visits = min(math.ceil(visits * WIDENING), self.tree.leaves)
@@ -180,6 +189,67 @@ def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return rows.where(sound).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _filed(vectors: DataFrame, tree: KMeansTree, dimensions: int) -> tuple[DataFrame, np.ndarray]:
+    """The vectors with their ``leaf``, and how many each leaf has."""
+    shared = vectors.sparkSession.sparkContext.broadcast(tree)
+
+    def filed(batches: Batches) -> Batches:
+        for batch in slices(batches, "vector"):
+            leaves = shared.value.assign(_directions(batch["vector"], dimensions))
+            yield batch.append_column("leaf", pa.array(leaves))
+
+    rows = stored(map_batches(vectors, filed, f"{VECTORS}, leaf int"), "vector-index")
+    leaf_rows = np.zeros(tree.leaves, np.int64)
+    for leaf, count in rows.groupBy("leaf").count().collect():
+        leaf_rows[leaf] = count
+    return rows, leaf_rows
+
+
+def _parts(leaf_rows: np.ndarray, crowded_rows: int, branching: int, room: int) -> dict[int, int]:
+    """How many ways to split each crowded leaf, largest first, while more leaves have ``room``."""
+    leaves = np.argsort(-leaf_rows, kind="stable")[: np.sum(leaf_rows > crowded_rows)]
+    parts = np.minimum(-(-2 * leaf_rows[leaves] // crowded_rows), branching)
+    fitting = np.cumsum(parts - 1) <= room
+    return dict(zip(leaves[fitting].tolist(), parts[fitting].tolist()))
+
+
+def _new_centres(
+    rows: DataFrame,
+    leaf_rows: np.ndarray,
+    parts: dict[int, int],
+    per_part: int,
+    dimensions: int,
+    seed: int,
+) -> dict[int, np.ndarray]:
+    """The centres that split each leaf into its ``parts``, from ``per_part`` rows for each."""
+    if not parts:
+        return {}
+
+    def split(sample: pa.Table) -> pa.Table:
+        points = np.unique(_directions(sample["vector"], dimensions), axis=0)
+        count = min(sample["parts"][0].as_py(), len(points))
+        centres, _ = cluster(points, count, np.random.default_rng(seed))
+        return pa.table({"leaf": sample["leaf"][:1], "centres": [centres.tobytes()]})
+
+    shares = [(leaf, own, own * per_part / int(leaf_rows[leaf])) for leaf, own in parts.items()]
+    wanted = local_frame(rows.sparkSession, shares, "leaf int, parts int, share double")
+    drawn = F.xxhash64("id", "leaf", F.lit(seed)) / 2.0**64 + 0.5 <= F.col("share")
+    samples = rows.join(F.broadcast(wanted), "leaf").where(drawn).groupBy("leaf")
+    found = samples.applyInArrow(split, "leaf int, centres binary").collect()
+    centres = {leaf: np.frombuffer(own).reshape(-1, dimensions) for leaf, own in found}
+    return {leaf: own for leaf, own in centres.items() if len(own) > 1}
+
+
+def _turns(order: Iterator[int], leaves: list[int]) -> list[int]:
+    """How many visits it takes to reach each of these ``leaves``."""
+    turns, missing = {}, set(leaves)
+    while missing:
+        leaf = next(order)
+        turns[leaf] = len(turns) + 1
+        missing.discard(leaf)
+    return [turns[leaf] for leaf in leaves]
+
+
 def _enough_leaves(order: Iterator[int], sizes: np.ndarray, visits: int, k: int) -> list[int]:
     """The first ``visits`` leaves, and more until ``k`` rows remain without the query's own."""
     leaves = list(islice(order, visits))

@@ -8,8 +8,10 @@ import pytest
 from foldsmith.llm import jobs, neighbours
 from foldsmith.llm.kmeans_tree import KMeansTree
 from foldsmith.llm.neighbours import TreeIndex
+from foldsmith.operators.joins import BROADCAST_SETTING
 from foldsmith.sources.tables import local_frame
 from tests.llm.corpora import with_clashes
+from tests.support import configured
 
 
 def embeddings(spark, rows):
@@ -85,6 +87,22 @@ def test_only_visited_cells_are_copied_and_only_as_often_as_they_are_visited(spa
     assert few < 6000 / 10 and probes * 50 / 10 * 0.8 < many < probes * 50 / 10 * 1.5
 
 
+def test_crowded_leaves_are_split_within_the_broadcast_limit(spark):
+    points = np.random.default_rng(4).normal(size=(6000, 6))
+    points[1::50] = points[1]
+    vectors = dict(enumerate(points.tolist()))
+    table, shape = embeddings(spark, vectors.items()), {"sample_size": 64, "crowded_rows": 100}
+    index = TreeIndex.build(table, **shape)
+    *ordinary, with_copies = sorted(index.leaf_rows)
+    assert max(ordinary) <= 100 and 120 <= with_copies < 130 and index.leaf_rows.sum() == 6000
+    visits = index.calibrate(table.where("vec_id % 50 = 2"), 5).visits
+    assert visits < index.tree.leaves / 5
+    assert recall(ranked(index.search(table.where("vec_id % 50 = 0"), 5, visits)), vectors) >= 0.9
+    with configured(spark, BROADCAST_SETTING, "10000"):
+        confined = TreeIndex.build(table, **shape)
+    assert 8 < confined.tree.leaves <= 44 and confined.leaf_rows.sum() == 6000
+
+
 def test_unusable_vectors_ties_a_hot_vector_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(unusable), (None, [1.0, 2.0]), (10, [-1e300, 0.0]), (11, [-1e-300, 0.0])]
