@@ -7,7 +7,7 @@ best rows of other labels inside it are mined. Both searches are exact; see :mod
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from foldsmith.functions.names import quoted
 from foldsmith.llm.frames import stored
 from foldsmith.llm.score_index import HIGHEST, LOWEST, ScoreIndex, TreeShape
+from foldsmith.operators.joins import lookup, measured_bytes
 
 LONGEST_SQUARE = 2.0**61
 
@@ -80,6 +81,43 @@ class HardNegativeMiner:
             "score AS negative_score",
         )
 
+    def mine_for_pairs(
+        self,
+        table: DataFrame,
+        pairs: DataFrame,
+        *,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+        label_column: str = "label",
+    ) -> DataFrame:
+        """As :meth:`mine`, for known ``pairs`` of ``anchor_id`` and ``positive_id``, like clicks.
+
+        Each pair is a query of its own, so an anchor may have any number of them. A repeated pair
+        counts once. A pair gives no triple unless both of its rows take part and share their label;
+        thus no positive is ever mined as a negative of its anchor. Other columns are ignored.
+        """
+        named = (F.col(quoted(name)) for name in (id_column, label_column, vector_column))
+        rows = stored(self._quantised(table, F.lit(False), *named).drop("anchor"), "quantised")
+        ends, size = ("anchor_id", "positive_id"), measured_bytes(rows)
+        known = pairs.select(*(F.col(end).cast("bigint") for end in ends)).distinct()
+        known = lookup(known, rows.toDF(ends[0], "label", "vector"), ends[:1], "inner", size)
+        partners = rows.toDF("positive_id", "label", "partner")
+        known = lookup(known, partners, ["positive_id", "label"], "inner", size).selectExpr(
+            "monotonically_increasing_id() AS query_id",
+            *ends,
+            "label",
+            "vector",
+            """aggregate(zip_with(vector, partner, (a, b) -> a * b), 0L, (total, x) -> total + x)
+                AS positive_score""",
+        )
+        known = stored(known, "pairs")
+        queries = known.selectExpr("query_id AS id", "label", "vector")
+        windowed = stored(queries.join(replace(self, positives=1)._windows(known), "id"), "windows")
+        negatives = ScoreIndex(rows, self.shape).search(windowed, self.negatives, same_label=False)
+        return negatives.join(known, "query_id").selectExpr(
+            *ends, "rank", "id AS negative_id", "positive_score", "score AS negative_score"
+        )
+
     def _quantised(
         self, table: DataFrame, is_anchor: Column, ids: Column, label: Column, vector: Column
     ) -> DataFrame:

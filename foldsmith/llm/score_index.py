@@ -275,7 +275,8 @@ class _Cell:
                 reached = np.flatnonzero(products >= floors.astype(exact))
                 query, row = asking[reached // len(rows)], rows[reached % len(rows)]
                 fitting = (wanted[query] == labels[row]) == same
-                fitting &= queries.ids[query] != self.ids[row]
+                if same:
+                    fitting &= queries.ids[query] != self.ids[row]
                 scores = products.take(reached[fitting]).astype(np.int64)
                 best.offer(query[fitting], self.ids[row[fitting]], scores)
         query, window, _ = found = np.nonzero(best.scores != NOTHING)

@@ -98,3 +98,21 @@ def test_cells_are_bounded_and_only_those_near_a_window_are_visited(spark):
     window = {"lows": F.lit([64_000]).cast("array<bigint>"), "highs": F.lit([HIGHEST])}
     visits = index.further_visits(table.where("id < 50").withColumns(window))
     assert visits.count() < 0.2 * 50 * len(sizes)
+
+
+def test_known_pairs_equal_brute_force_when_one_anchor_has_most_of_them(spark):
+    vectors = clustered(240, spread=0.3)
+    table = local_frame(spark, [(n, own.tolist(), n % 3) for n, own in enumerate(vectors)], SCHEMA)
+    sound = [(0, positive) for positive in range(3, 240, 3)] + [(1, 4), (4, 1), (5, 5)]
+    odd = [(0, 3), (0, 1), (None, 3), (0, None), (999, 0), (0, 999)]
+    pairs = local_frame(spark, sound + odd, "anchor_id int, positive_id int")
+    found = HardNegativeMiner(shape=SMALL).mine_for_pairs(table, with_clashes(pairs, "label", "id"))
+    whole, expected = np.floor(256 * vectors).astype(int), []
+    for anchor, positive in sound:
+        scores = (whole @ whole[anchor]).tolist()
+        high = scores[positive]
+        inside = [n for n, score in enumerate(scores) if 30 * high <= 100 * score <= 90 * high]
+        others = sorted((n for n in inside if n % 3 != anchor % 3), key=lambda n: -scores[n])
+        for rank, negative in enumerate(others[:10], 1):
+            expected.append((anchor, positive, rank, negative, high, scores[negative]))
+    assert len(expected) > 200 and rows_of(found) == sorted(expected)
