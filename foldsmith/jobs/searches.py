@@ -44,7 +44,11 @@ from foldsmith.operators.folds import DEFAULT_SEED, nonzero_training_rows, strat
 from foldsmith.operators.metrics import REGRESSION
 from foldsmith.operators.preparation import fill_missing
 from foldsmith.operators.selection import merit
-from foldsmith.plans.collection_benchmark import benchmark_collection, classification_datasets
+from foldsmith.plans.collection_benchmark import (
+    benchmark_collection,
+    classification_datasets,
+    skipped_files,
+)
 from foldsmith.plans.cross_validation import coefficients
 from foldsmith.plans.file_benchmark import benchmark, two_class_datasets
 from foldsmith.plans.file_preparation import all_files, arff_files, clustered_by_file, prepare
@@ -355,15 +359,13 @@ def benchmark_all_files(
     layouts = files.prepared_layouts()
     datasets = checkpointed(classification_datasets(prepared, layouts, LABEL, folds))
     accepted = datasets.where("reason IS NULL")
-    unread = lines.select("file_name").distinct().join(datasets, "file_name", "left_anti")
-    skipped = datasets.where("reason IS NOT NULL").select("file_name", "reason")
     results, _, _ = in_parallel(
         spark,
         lambda: to("fold_results").replace(
             benchmark_collection(prepared, accepted, learners, folds)
         ),
         lambda: to("quarantine").replace(files.malformed()),
-        lambda: to("skipped_files").replace(skipped.union(unread.selectExpr("*", "'unreadable'"))),
+        lambda: to("skipped_files").replace(skipped_files(lines, datasets)),
     )
     scores = _score_table(results, accepted, "n_rows", "n_features", "n_classes")
     return to("scores").replace(scores).drop("params")
