@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
@@ -111,3 +113,15 @@ def test_backpropagation_matches_finite_differences(network, activation):
             values[place] += 1e-6
             assert (loss() - before) / 1e-6 == pytest.approx(derivatives[place], abs=1e-3)
             values[place] -= 1e-6
+
+
+@pytest.mark.parametrize("kind", ["rbf", "poly", "sigmoid"])
+def test_landmark_features_take_little_memory_beside_their_result(kind):
+    x = np.random.default_rng(0).normal(size=(6000, 12))
+    features = LandmarkFeatures.through(Kernel(kind, 0.1, 3, 0.0), x[:128])
+    tracemalloc.start()
+    mapped = features.apply(x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2.5 * mapped.nbytes
+    assert_allclose(mapped, features.times(x, np.eye(mapped.shape[1])), atol=1e-3)
