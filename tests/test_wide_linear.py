@@ -14,10 +14,11 @@ from foldsmith.jobs import searches
 from foldsmith.learning import blocks, wide_solver
 from foldsmith.learning.preparation import Preparation
 from foldsmith.learning.table import TrainingTable
+from foldsmith.operators.joins import BROADCAST_SETTING
 from foldsmith.plans.cross_validation import Chain, Fold, fit_learners
 from foldsmith.sources.tables import SCREENING_FEATURES, SCREENING_TEXTS, local_frame
 from tests import brute_force as brute
-from tests.support import write_workspace
+from tests.support import configured, plan_of, write_workspace
 
 
 def coordinate_descent_gain(x, codes, sign, weights, squared_hinge, lasso):
@@ -141,3 +142,17 @@ def test_other_stages_are_refused_and_an_empty_table_gives_no_rows(spark, tmp_pa
         with pytest.raises(ValueError, match="indicators"):
             fs.Search(frame, "y", [learner], str(tmp_path), preparations=[fs.Indicators()])
     assert searches.search_wide_linear(spark, write_workspace(tmp_path)).collect() == []
+
+
+def test_scoring_shuffles_rows_only_for_columns_with_many_values(spark, tmp_path):
+    texts = ("string(id % 3) AS few", "string(id % 200) AS many", "string(id % 5) AS some")
+    frame = spark.range(800).selectExpr("id AS row_id", *texts, "int(id % 2) AS y")
+    names = ["few", "many", "some"]
+    preparation = Preparation.fit(fs.Indicators(), frame, names, f"{tmp_path}/codes")
+    (predictor,) = fitted(frame, names, [fs.LinearSVC()], preparation)
+    rows = preparation.apply(frame, names).select("y", F.array(*names).alias("features"))
+    with configured(spark, BROADCAST_SETTING, "1000"):
+        scored = predictor.model.score(rows.checkpoint())
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert plan_of(scored).count("BroadcastHashJoin") == 2
+    assert scored.where("prediction = y").count() == 800
