@@ -1,8 +1,11 @@
 """Tasks get large rows a few at a time, and the session's settings are left as they were."""
 
+from types import SimpleNamespace
+
 import pyarrow as pa
 
 from foldsmith.functions.records import ARROW_BYTES_SETTING, BATCH_BYTES, small_arrow_batches
+from foldsmith.jobs import file_models
 from foldsmith.learning.keyed import KeyedBlocks
 from tests.support import configured
 
@@ -30,3 +33,14 @@ def test_a_limit_of_the_session_itself_is_kept(spark):
         with small_arrow_batches(spark):
             assert spark.conf.get(ARROW_BYTES_SETTING) == before
         assert spark.conf.get(ARROW_BYTES_SETTING) == before
+
+
+def test_files_are_scored_in_small_batches(spark, monkeypatch, tmp_path):
+    def transform(examples):
+        return examples.selectExpr("*", f"{largest_batch(spark)} AS prediction")
+
+    examples = spark.range(1).selectExpr("'a' AS dataset", "id AS row_id", "0 AS label")
+    search = SimpleNamespace(predictor=lambda: SimpleNamespace(transform=transform))
+    monkeypatch.setattr(file_models, "_search_files", lambda *_: (search, examples, None))
+    (row,) = file_models.search_then_score_files(spark, "", str(tmp_path)).collect()
+    assert row.prediction < BATCH_BYTES + 2 * ROW_BYTES
