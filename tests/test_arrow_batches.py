@@ -7,6 +7,7 @@ import pyarrow as pa
 from foldsmith.functions.records import ARROW_BYTES_SETTING, BATCH_BYTES, small_arrow_batches
 from foldsmith.jobs import file_models
 from foldsmith.learning.keyed import KeyedBlocks
+from foldsmith.learning.table import TrainingTable
 from tests.support import configured
 
 ROW_BYTES = 1 << 20
@@ -44,3 +45,10 @@ def test_files_are_scored_in_small_batches(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(file_models, "_search_files", lambda *_: (search, examples, None))
     (row,) = file_models.search_then_score_files(spark, "", str(tmp_path)).collect()
     assert row.prediction < BATCH_BYTES + 2 * ROW_BYTES
+
+
+def test_batches_are_small_while_a_training_table_is_open(spark):
+    frame = spark.range(20).selectExpr("id AS row_id", "id / 2 AS x", "id % 2 AS y")
+    with TrainingTable(frame, "y", ["x"]):
+        assert largest_batch(spark) < BATCH_BYTES + 2 * ROW_BYTES
+    assert spark.conf.get(ARROW_BYTES_SETTING, None) is None
