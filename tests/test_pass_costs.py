@@ -16,6 +16,20 @@ def frame(spark, monkeypatch):
     return spark.range(600).selectExpr("id AS row_id", "id / 2 AS x", "id % 2 AS y")
 
 
+def test_tasks_come_in_whole_waves(frame, monkeypatch):
+    monkeypatch.setattr(blocks, "PARTITION_BYTES", 6000)
+    with TrainingTable(frame, "y", ["x"]) as table:
+        assert table.tasks == 6
+
+
+def test_passes_read_the_cache_as_it_is_and_go_on_without_it(frame):
+    with TrainingTable(frame, "y", ["x"]) as table:
+        assert table._blocks.is_cached
+        for _ in range(2):
+            assert table.totals(lambda rows, _: len(rows.y), [Request(table.whole())]) == [600]
+            table._blocks.unpersist(blocking=True)
+
+
 def test_large_sums_reach_the_client_once_however_many_tasks_there_are(frame):
     class Count(int):
         def __add__(self, other):
