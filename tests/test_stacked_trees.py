@@ -5,7 +5,7 @@ import pytest
 from numpy.testing import assert_array_equal
 
 import foldsmith as fs
-from foldsmith.learning import growth
+from foldsmith.learning import growth, trees
 from foldsmith.learning.passes import complete
 from foldsmith.learning.stage import fit_stages
 from foldsmith.learning.table import TrainingTable
@@ -70,3 +70,17 @@ def test_chains_that_share_a_model_share_its_predictions(frame, monkeypatch):
         )
         assert rows_of(both) == rows_of(first.union(second))
     assert models == [4, 2, 4]
+
+
+def test_trees_scan_their_bins_without_the_features(frame, monkeypatch):
+    learner, cached, grow = fs.RandomForest(trees=2, max_depth=7), [], trees.grow_crowns
+
+    def noted(table, saplings):
+        cached.append(table._blocks.map(lambda fields: len(fields[1])).sum())
+        grow(table, saplings)
+
+    monkeypatch.setattr(trees, "grow_crowns", noted)
+    with TrainingTable(frame, "y", FEATURES) as table:
+        evenly = table.whole().weighted(table.whole().seed, change=lambda x, y: 0 * x[:, 0])
+        assert_same_trees(fitted(table, learner), *fit_stages(table, [(learner, evenly)]))
+    assert cached == [0, 8 * len(FEATURES) * 3000]
