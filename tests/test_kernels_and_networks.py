@@ -125,3 +125,16 @@ def test_landmark_features_take_little_memory_beside_their_result(kind):
     tracemalloc.stop()
     assert peak < 2.5 * mapped.nbytes
     assert_allclose(mapped, features.times(x, np.eye(mapped.shape[1])), atol=1e-3)
+
+
+@pytest.mark.parametrize("kind", ["rbf", "poly", "sigmoid"])
+def test_margins_never_hold_the_kernel_of_a_whole_block(kind):
+    x = np.random.default_rng(0).normal(size=(6000, 12))
+    features = LandmarkFeatures.through(Kernel(kind, 0.1, 3, 0.0), x[:128])
+    whole, weights = features.kernel.between(x, x[:128]), np.ones((features.basis.shape[1], 1))
+    tracemalloc.start()
+    margins = features.times(x, weights)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < whole.nbytes / 2
+    assert_allclose(margins, whole @ features.basis @ weights, atol=1e-9)
