@@ -84,3 +84,13 @@ def test_trees_scan_their_bins_without_the_features(frame, monkeypatch):
         evenly = table.whole().weighted(table.whole().seed, change=lambda x, y: 0 * x[:, 0])
         assert_same_trees(fitted(table, learner), *fit_stages(table, [(learner, evenly)]))
     assert cached == [0, 8 * len(FEATURES) * 3000]
+
+
+def test_rows_stay_in_place_when_they_outweigh_the_histograms(frame, monkeypatch):
+    learner = fs.RandomForest(trees=2, max_depth=9, bins=8)
+    with TrainingTable(frame, "y", FEATURES) as table:
+        with monkeypatch.context() as patched:
+            patched.setattr(trees, "_grow_below", lambda *_: pytest.fail("rows were moved"))
+            in_place = fitted(table, learner)
+        monkeypatch.setattr(growth, "SPARE_LEVELS", 0)
+        assert_same_trees(fitted(table, learner), in_place)
