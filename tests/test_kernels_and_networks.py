@@ -7,8 +7,11 @@ from numpy.testing import assert_allclose, assert_array_equal
 from foldsmith.functions.activations import ACTIVATIONS, dense_scores
 from foldsmith.functions.matrices import softmax
 from foldsmith.jobs import learners
+from foldsmith.learning import kernel as kernel_module
 from foldsmith.learning.kernel import Kernel, KernelSVC, LandmarkFeatures
 from foldsmith.learning.networks import AdamNetwork, SgdNetwork
+from foldsmith.learning.passes import complete
+from foldsmith.learning.table import TrainingTable
 from tests import brute_force as brute
 from tests.support import ArrayTable
 
@@ -138,3 +141,21 @@ def test_margins_never_hold_the_kernel_of_a_whole_block(kind):
     tracemalloc.stop()
     assert peak < whole.nbytes / 2
     assert_allclose(margins, whole @ features.basis @ weights, atol=1e-9)
+
+
+def test_probability_curves_take_each_margin_once(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountedMargin(kernel_module._PairMargin):
+        def apply(self, x):
+            calls.add(len(x))
+            return super().apply(x)
+
+    monkeypatch.setattr(kernel_module, "_PairMargin", CountedMargin)
+    frame = spark.range(300).selectExpr("id AS row_id", "id % 3 + sin(id) AS x", "id % 3 AS y")
+    learner = KernelSVC(probability=True, landmarks=8)
+    with TrainingTable(frame, "y", ["x"]) as table:
+        (kept,) = learner.fit_all(table, [(learner, table.whole())])
+        assert calls.value == 3 * 300
+        (anew,) = complete(table, [kernel_module._with_curves(table.whole(), kept)])
+    assert_array_equal(kept.curves, anew.curves)
