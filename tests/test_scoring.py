@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -55,6 +57,19 @@ def test_loaded_models_predict_as_the_fitted_ones_did(spark, data_dir):
     assert (result.prediction == result.label).groupby(result.algorithm).mean().min() >= 0.75
 
 
+def test_loaded_and_fitted_predictions_meet_by_row_and_without_names(spark, data_dir, capsys):
+    result = jobs.model_roundtrip(spark, data_dir)
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert re.findall(r"Left keys \[2\]: \[(\w+)#", plan) == ["row_id"]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert len(shuffled) == 2 and not re.search("chain_id|algorithm", "".join(shuffled))
+    found = result.toPandas()
+    accuracy = (found.loaded_prediction == found.label).groupby(found.algorithm).mean()
+    assert set(accuracy.nsmallest(3).index) == {"gaussian_nb", "logistic_regression", "pca_lda"}
+
+
 def model(name, layers, features=("b", "a"), classes=(3, 7), activation=None):
     described = layers and [layer and {"weights": layer[0], "bias": layer[1]} for layer in layers]
     return name, "linear", features, classes, activation, described
